@@ -21,7 +21,7 @@ from logweir.functions.requests import (
 from logweir.functions.times import HOUR, MINUTE, slot_of, utc_day
 from logweir.functions.urls import API_PREFIX, STATIC_PREFIX, url_path
 from logweir.operators.rows import having
-from logweir.sources.workspace import cached, materialize, materialize_measuring
+from logweir.sources.workspace import cached, materialize
 
 # A 64-bit count falls into one of at most 64 times this many bins.
 _BINS_PER_DOUBLING = 2
@@ -105,8 +105,8 @@ def cluster_clients(logs: DataFrame, groups: int = 5, seed: int = 0) -> DataFram
     by_address = having(logs, "remote_addr").groupBy("remote_addr")
     clients = materialize(by_address.agg(*(feature.alias(name) for name, feature in features.items())))
     position = array_to_vector(F.array(*features))
-    points, found = materialize_measuring(clients.groupBy(*features).count(), points=F.count("*"))
-    clusters = min(groups, found["points"])
+    points = materialize(clients.groupBy(*features).count())
+    clusters = min(groups, points.count())
     if clusters < 2:
         return clients.withColumn("cluster_no", F.lit(0))
     # The default seeding can come up short of centres on few points; seeding with random points cannot.

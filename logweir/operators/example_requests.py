@@ -48,13 +48,14 @@ def _query_text(name: Column, entries: Column, style: Column, explode: Column) -
 
 def _serialized_parameters(documents: DataFrame, seed: int) -> DataFrame:
     """Each endpoint's parameters with the ``text`` that they add to a request, null without an example."""
-    rows = with_evaluated(effective_parameters(documents), "example", example_json("parameter.nodes", seed))
+    rows = effective_parameters(documents).select("*", "parameter.*").drop("parameter")
+    rows = with_evaluated(rows, "example", example_json("nodes", seed))
     rows = with_evaluated(rows, "entries", _entries(F.col("example")))
     name, location, entries = F.col("parameter_name"), F.col("parameter_in"), F.col("entries")
-    style = F.coalesce(unquote("parameter.style"), F.lit("form"))
+    style = F.coalesce(unquote("style"), F.lit("form"))
     simple = _listed(entries, F.lit(","))
     text = (
-        F.when(location == "query", _query_text(name, entries, style, F.col("parameter.explode")))
+        F.when(location == "query", _query_text(name, entries, style, F.col("explode")))
         .when(location == "path", simple)
         .when(location == "header", F.concat_ws(":", quote(name), quote(F.url_decode(simple))))
         .when(location == "cookie", F.concat_ws("=", encode_component(name), simple))
@@ -84,7 +85,7 @@ def example_requests(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
             F.nullif(F.array_join(texts("query", text), "&"), F.lit("")).alias("query"),
             F.nullif(F.array_join(texts("cookie", text), "; "), F.lit("")).alias("cookies"),
             texts("header", text).alias("headers"),
-            F.bool_or((F.col("parameter.required") == "true") & text.isNull()).alias("lacks_required"),
+            F.bool_or((F.col("required") == "true") & text.isNull()).alias("lacks_required"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.times import HOUR, slot_of, slot_start
 from logweir.operators.rows import having
 from logweir.operators.sequences import fill_gaps
-from logweir.sources.workspace import materialize, materialize_measuring
+from logweir.sources.workspace import materialize
 
 _HOURS_PER_WEEK = 7 * 24
 
@@ -17,11 +17,9 @@ def backtest_forecast(logs: DataFrame, held_out_hours: int = 72, half_life_weeks
     The forecast is the usual count at that hour of the day times a factor for the day of the week, both
     learnt with recent weeks weighing more. Without a full week to learn from there are no rows.
     """
-    counts = having(logs, "time_local").groupBy(slot_of("time_local", HOUR).alias("hour")).count()
-    counts, span = materialize_measuring(
-        counts, first=F.zeroifnull(F.min("hour")), last=F.zeroifnull(F.max("hour"))
-    )
-    cutoff = span["last"] + 1 - held_out_hours
+    counts = materialize(having(logs, "time_local").groupBy(slot_of("time_local", HOUR).alias("hour")).count())
+    first, last = counts.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
+    cutoff = last + 1 - held_out_hours
     hour, weight, requests = F.col("hour"), F.col("weight"), F.zeroifnull("count")
     hours = fill_gaps(counts, "hour").withColumns(
         {"hour_of_day": F.pmod(hour, F.lit(24)), "day_of_week": F.pmod(F.floor(hour / 24), F.lit(7))}
@@ -36,7 +34,7 @@ def backtest_forecast(logs: DataFrame, held_out_hours: int = 72, half_life_weeks
     )
     week_before = counts.select((hour + _HOURS_PER_WEEK).alias("hour"), F.col("count").alias("baseline"))
     return (
-        hours.where((hour >= cutoff) & (cutoff - span["first"] >= _HOURS_PER_WEEK))
+        hours.where((hour >= cutoff) & (cutoff - first >= _HOURS_PER_WEEK))
         .join(daily, "hour_of_day")
         .join(weekly, "day_of_week")
         .join(week_before, "hour", "left")

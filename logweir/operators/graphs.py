@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import total
-from logweir.sources.workspace import materialize, materialize_measuring
+from logweir.sources.workspace import materialize
 
 _LINKS_PER_SHARD = 100_000
 
@@ -83,9 +83,8 @@ def page_rank(
                     (damping * total(F.col("term") * F.col("share"))).alias("term"),
                 )
             )
-        state, sums = materialize_measuring(
-            state, summed=total("summed"), last_term=total("last_term"), term=total("term")
-        )
+        state = materialize(state)
+        sums = state.agg(*(total(name).alias(name) for name in ("summed", "last_term", "term"))).first()
         decay = sums["term"] / sums["last_term"] if sums["last_term"] else 0.0
         miss = F.abs(F.col("term") - decay * F.col("last_term")) / (1 - decay)
         # Dividing by the sum of all x can double the relative error.
@@ -127,8 +126,8 @@ def shortest_paths(links: DataFrame, start: str, links_per_shard: int = _LINKS_P
                 )
                 .where(F.col("shards").isNotNull())
             )
-        state, found = materialize_measuring(state, frontier=F.count_if("on_frontier"))
-        if not found["frontier"]:
+        state = materialize(state)
+        if state.where("on_frontier").isEmpty():
             return reduce(DataFrame.unionByName, settled, state).select("node", "depth", "via")
         settled.append(state.where(~is_open))
         state = state.where(is_open)
@@ -158,7 +157,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         contractions.append(labels)
         merged = _relabel(_relabel(edges, "left", labels), "right", labels).where("left != right")
         ordered = merged.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
-        edges, remaining = materialize_measuring(ordered.distinct(), edges=F.count("*"))
-        if not remaining["edges"]:
+        edges = materialize(ordered.distinct())
+        if edges.isEmpty():
             break
     return reduce(lambda later, earlier: _relabel(earlier, "label", later), reversed(contractions))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.urls import API_PREFIX, url_path
 from logweir.operators.rows import having
-from logweir.sources.workspace import materialize, materialize_measuring
+from logweir.sources.workspace import materialize
 
 # Segments that are variables by their looks; the first pattern that fits names the placeholder.
 _VARIABLE_LOOKS = {
@@ -70,10 +70,7 @@ def mine_url_templates(logs: DataFrame, min_variants: int = 20) -> DataFrame:
         F.count("*").alias("requests"), F.lit(1).alias("distinct_paths")
     )
     templates = _merged(paths.withColumn("segments", F.transform(F.split("example_path", "/"), _by_looks)))
-    while True:
-        variables, found = materialize_measuring(_word_variables(templates, min_variants), rows=F.count("*"))
-        if not found["rows"]:
-            break
+    while not (variables := materialize(_word_variables(templates, min_variants))).isEmpty():
         widened = F.transform("segments", lambda it, at: F.when(at == F.col("index"), _WORD_VARIABLE).otherwise(it))
         templates = _merged(templates.join(variables, "segments", "left").withColumn("segments", widened))
     return templates.select(
