@@ -4,12 +4,15 @@ A *slot* is a period of fixed length, numbered from the Unix epoch.
 """
 
 from datetime import UTC, datetime
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import ColumnOrName, as_column
 
+Rounding = Literal["nearest", "floor"]
+
 MINUTE = 60
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
@@ -40,7 +43,7 @@ def utc_day(time: ColumnOrName) -> Column:
     return F.date_from_unix_date(slot_of(time, DAY).cast("int"))
 
 
-def round_to_minute(time: ColumnOrName, mode: str = "nearest") -> Column:
+def round_to_minute(time: ColumnOrName, mode: Rounding = "nearest") -> Column:
     """Snap to a minute: the ``"nearest"`` one, half a minute going up, or the ``"floor"``."""
     shifts = {"nearest": MINUTE // 2, "floor": 0}
     if mode not in shifts:

@@ -6,6 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.times import Rounding
 from logweir.operators.events import character_stats, generate_events, snapshot
 from logweir.operators.snapshot_history import newest_per_character
 from logweir.schemas import EVENTS, SNAPSHOTS
@@ -24,7 +25,7 @@ def seed_events(spark: SparkSession, table: str, count: int = SEED_BATCH_SIZE, s
 
 
 def append_snapshot(
-    stats: DataFrame, snapshots: Table, batch: str, as_of: datetime | None = None, rounding: str = "nearest"
+    stats: DataFrame, snapshots: Table, batch: str, as_of: datetime | None = None, rounding: Rounding = "nearest"
 ) -> DataFrame:
     """Append the snapshot of cached ``character_stats`` once under the name ``batch``; return the stored rows."""
     rows = snapshot(stats, as_of, rounding)
@@ -38,7 +39,7 @@ def take_snapshot(
     destination: str,
     as_of: datetime | None = None,
     run_id: str | None = None,
-    rounding: str = "nearest",
+    rounding: Rounding = "nearest",
 ) -> DataFrame:
     """Append a snapshot of all events, stamped with the minute of ``as_of`` (default: now), and return it.
 

@@ -8,7 +8,7 @@ from logweir.operators.spec_examples import BAD_JSON, DEFAULT_SEED, NO_PATHS
 from logweir.operators.spec_structure import with_searches
 from logweir.operators.spec_versions import newest_per_service
 from logweir.schemas import API_SPECS, LONG, STRING, TIMESTAMP, schema_of
-from logweir.sources.documents import read_documents, write_documents
+from logweir.sources.documents import Layout, read_documents, write_documents
 from logweir.sources.keyed_tables import KeyedTable
 from logweir.sources.tables import Table, write_new_table
 from logweir.sources.workspace import cached
@@ -21,7 +21,7 @@ _CATALOG = schema_of(
 
 
 def write_parameter_examples(
-    spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED, source_layout: str = "table"
+    spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED, source_layout: Layout = "table"
 ) -> DataFrame:
     """Write a table with an example for every parameter, and return it.
 
@@ -36,15 +36,15 @@ def annotate_documents(
     source: str,
     output: str,
     seed: int = DEFAULT_SEED,
-    source_layout: str = "table",
-    output_layout: str = "table",
+    source_layout: Layout = "table",
+    output_layout: Layout = "table",
 ) -> None:
     """Write every document back with examples in its parameter schemas; faulty ones pass through unchanged."""
     specs = read_documents(spark, source, source_layout)
     write_documents(spec_examples.annotate(specs, seed), output, output_layout)
 
 
-def quarantine_documents(spark: SparkSession, source: str, output: str, source_layout: str = "table") -> DataFrame:
+def quarantine_documents(spark: SparkSession, source: str, output: str, source_layout: Layout = "table") -> DataFrame:
     """Write the documents that cannot be given examples, unchanged, with why and where. Returns that table."""
     return write_new_table(spec_examples.faulty_documents(read_documents(spark, source, source_layout)), output)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import seeded_draw
-from logweir.functions.times import instant, round_to_minute
+from logweir.functions.times import Rounding, instant, round_to_minute
 from logweir.operators.rows import with_table_totals
 
 LARGEST_DIGIT = 9
@@ -40,7 +40,7 @@ def character_stats(events: DataFrame) -> DataFrame:
     )
 
 
-def snapshot(stats: DataFrame, as_of: datetime | None = None, rounding: str = "nearest") -> DataFrame:
+def snapshot(stats: DataFrame, as_of: datetime | None = None, rounding: Rounding = "nearest") -> DataFrame:
     """Turn ``character_stats`` into a snapshot, stamped with the minute of ``as_of`` (default: now).
 
     ``sum_digits`` is the character's own. ``max_digit`` and ``count_all`` are table-wide, and are taken

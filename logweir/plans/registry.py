@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,11 +11,16 @@ from logweir.plans import events, nested, raw_logs, requests, specs
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def named_queries() -> dict[str, Query]:
-    """The public functions of the query modules."""
+def queries_of(*modules: ModuleType) -> dict[str, Query]:
+    """The public functions that these modules define."""
     return {
         name: function
-        for module in (events, raw_logs, requests, specs, nested)
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def named_queries() -> dict[str, Query]:
+    """Every query of this package."""
+    return queries_of(events, raw_logs, requests, specs, nested)

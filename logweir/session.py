@@ -1,14 +1,18 @@
-"""A Spark session with the settings that suit these jobs."""
+"""A Spark session with the settings that suit these jobs. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these settings; they only affect speed, memory and how times are displayed.
-DEFAULT_SETTINGS = {
+_STARTUP_SETTINGS = {
+    # Recording the Python call site of every expression makes plan building several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These apply unless the cluster or the caller sets them.
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams that accept rows of any age keep more state than fits on the heap.
@@ -16,13 +20,16 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Recording the Python call site of every expression makes plan building several times slower.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return the active session or start one; ``settings`` override the defaults."""
-    builder = SparkSession.builder.appName("logweir").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """Start a session, or return the running one with ``settings`` applied."""
+    settings = dict(settings or {})
+    builder = SparkSession.builder.appName("logweir").config(map=_STARTUP_SETTINGS | settings)
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    configured = spark.sparkContext.getConf()
+    for key, value in _SQL_DEFAULTS.items():
+        if key not in settings and not configured.contains(key):
+            spark.conf.set(key, value)
+    return spark

@@ -1,20 +1,22 @@
 """Whole JSON documents, as rows of ``spec_id`` and ``spec_json``."""
 
+from typing import Literal, get_args
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.sources.datasets import read_parquet
 from logweir.sources.log_files import relative_path
 
-LAYOUTS = ("table", "files")
+Layout = Literal["table", "files"]
 
 
 def _check_layout(layout: str) -> None:
-    if layout not in LAYOUTS:
-        raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+    if layout not in get_args(Layout):
+        raise ValueError(f"layout must be one of {get_args(Layout)}, not {layout!r}")
 
 
-def read_documents(spark: SparkSession, path: str, layout: str = "table") -> DataFrame:
+def read_documents(spark: SparkSession, path: str, layout: Layout = "table") -> DataFrame:
     """Read a Parquet ``"table"`` of documents, or ``"files"`` that hold one each and lend it their path as id."""
     _check_layout(layout)
     if layout == "table":
@@ -23,7 +25,7 @@ def read_documents(spark: SparkSession, path: str, layout: str = "table") -> Dat
     return files.select(relative_path(spark, path).alias("spec_id"), F.col("value").alias("spec_json"))
 
 
-def write_documents(documents: DataFrame, path: str, layout: str = "table") -> None:
+def write_documents(documents: DataFrame, path: str, layout: Layout = "table") -> None:
     """Write to a new folder: a Parquet ``"table"`` of all columns, or ``"files"`` under ``spec_id=ID/``."""
     _check_layout(layout)
     if layout == "table":

@@ -33,9 +33,16 @@ def relative_path(spark: SparkSession, root: str) -> Column:
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
 
 
+def _scan(spark: SparkSession, file_format: str, options: dict[str, str], bucket: str, folder: str) -> DataFrame:
+    """A bucket without the folder has no such logs yet, whereas a missing bucket is an error."""
+    files, path = FileSystem(spark, bucket), f"{bucket}/{folder}"
+    has_no_logs = files.exists(bucket) and not files.exists(path)
+    return spark.read.format(file_format).options(**options).load([] if has_no_logs else [path])
+
+
 def read_log_files(spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER) -> DataFrame:
     """One row per non-empty file. The files are opened only if ``file_bytes`` is used."""
-    files = spark.read.format("binaryFile").options(**_LISTING).load(f"{bucket}/{folder}")
+    files = _scan(spark, "binaryFile", _LISTING, bucket, folder)
     return files.select(
         F.lit(bucket).alias("bucket_name"),
         relative_path(spark, bucket).alias("file_path"),
@@ -59,8 +66,7 @@ def read_log_folder(spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDE
     A block does not know how many lines precede it, so the rows carry ``block_start`` and ``scan_order``
     in place of ``line_no``; ``with_line_numbers`` works that out for the few rows that need it.
     """
-    text = spark.read.format("text").options(**_LINES).load(f"{bucket}/{folder}")
-    return with_scan_order(_placed_lines(text, bucket))
+    return with_scan_order(_placed_lines(_scan(spark, "text", _LINES, bucket, folder), bucket))
 
 
 def watch_log_folder(

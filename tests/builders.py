@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -94,3 +95,10 @@ def upload(spec_id: int, content: dict | str | None, service: str | None = "shop
 
 def specs(spark: SparkSession, *contents: dict | str | None) -> DataFrame:
     return frame(spark, [upload(index, content) for index, content in enumerate(contents)], schemas.API_SPECS)
+
+
+def write_files(root: Path, contents: dict[str, str | bytes]) -> str:
+    for name, content in contents.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(root)

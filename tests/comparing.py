@@ -54,10 +54,11 @@ def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """The result has the columns and rows that DuckDB computes from the folder's tables."""
+    """The result has the columns and rows that DuckDB computes from the folder's tables, and is not empty."""
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)
         expected = database.sql(statement).to_arrow_table()
+    assert expected.num_rows > 0
     assert result.columns == expected.column_names
     assert_rows(result, _tuples(expected))
