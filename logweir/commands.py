@@ -62,9 +62,10 @@ def load_logs(
     destination: str,
     on_bad_envelope: Literal["fail", "reject"] = "fail",
     grammar: Literal[*GRAMMARS] = "strict",
+    load_id: str | None = None,
 ) -> None:
     """Append the access logs under a bucket's stdout/ to a log store, and their bad lines to its rejects."""
-    log_loads.load_folder(spark, bucket, destination, on_bad_envelope == "fail", GRAMMARS[grammar])
+    log_loads.load_folder(spark, bucket, destination, on_bad_envelope == "fail", GRAMMARS[grammar], load_id)
 
 
 def load_error_logs(spark: SparkSession, bucket: str, destination: str) -> None:

@@ -17,6 +17,7 @@ _SPACE = r"[ \t\r\n]"
 STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _STRING = f'"{STRING_CONTENT}"'
 _KEY = f"{_STRING}{_SPACE}*+:"
+_LOOKS_LIKE_OTHER_JSON = r"\A(?:[{\[\"]|(?:true|false|[-+.\deE]++)\z)"
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -50,11 +51,18 @@ def string_members(text: ColumnOrName, *names: str) -> Column:
 
     A field is null unless the text is such an object and the member (the last, if repeated) is a string.
     """
-    members = ", ".join(f"`{name}`: variant" for name in names)
-    return F.transform(
-        _sole_value(text, f"struct<{members}>"),
-        lambda found: F.struct(*(variant_string(found[name]).alias(name) for name in names)),
-    )[0]
+
+    def fields(kind: str) -> str:
+        return "struct<" + ", ".join(f"`{name}`: {kind}" for name in names) + ">"
+
+    def if_string(member: Column, name: str) -> Column:
+        # Any other value is read as its JSON text. Only the rare member that looks like such text is parsed again.
+        is_plainly_text = member.isNull() | ~member.rlike(_LOOKS_LIKE_OTHER_JSON)
+        is_confirmed = variant_string(F.from_json(text, fields("variant"))[name]) == member
+        return F.when(is_plainly_text | is_confirmed, member).alias(name)
+
+    found = _sole_value(text, fields("string"))
+    return F.transform(found, lambda it: F.struct(*(if_string(it[name], name) for name in names)))[0]
 
 
 def variant_string(value: Column) -> Column:
@@ -116,5 +124,5 @@ def skeleton(text: ColumnOrName) -> Column:
 
     Keys, types and syntax errors all survive, so a large set of documents has few distinct skeletons.
     """
-    no_strings = F.regexp_replace(text, rf'\G((?:[^"]++|{_KEY})*+){_STRING}', '$1""')
+    no_strings = F.regexp_replace(text, rf'\G((?:[^"]++|(?<!:){_KEY})*+){_STRING}', '$1""')
     return F.regexp_replace(no_strings, rf'\G((?:[^"1-9]++|{_STRING})*+)[1-9]\d*+', r"$1\1")

@@ -9,7 +9,7 @@ STATIC_PREFIX = "/static/"
 API_PREFIX = "/api/"
 
 _MALFORMED_ESCAPE = r"%(?!\p{XDigit}{2})"
-_REPLACEMENT_CHARACTER = "�"
+_REPLACEMENT_CHARACTER = "\N{REPLACEMENT CHARACTER}"
 
 
 def url_path(url: ColumnOrName) -> Column:

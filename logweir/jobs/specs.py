@@ -23,12 +23,15 @@ _CATALOG = schema_of(
 def write_parameter_examples(
     spark: SparkSession, source: str, output: str, seed: int = DEFAULT_SEED, source_layout: Layout = "table"
 ) -> DataFrame:
-    """Write a table with an example for every parameter, and return it.
+    """Write an example for every parameter to the table ``OUTPUT/examples``, and return it.
 
-    Faulty documents are left out; ``quarantine_documents`` lists them.
+    Faulty documents do not stop the run; they are set aside, unchanged, in the table ``OUTPUT/set_aside``.
     """
-    specs = read_documents(spark, source, source_layout)
-    return write_new_table(spec_examples.parameter_examples(specs, seed), output)
+    judged = spec_examples.judge(read_documents(spark, source, source_layout))
+    faulty_text = F.when(F.col("error").isNotNull(), F.col("spec_json"))
+    with cached(judged.withColumn("spec_json", faulty_text)) as documents:
+        write_new_table(spec_examples.faulty_documents(documents), f"{output}/set_aside")
+        return write_new_table(spec_examples.parameter_examples(documents, seed), f"{output}/examples")
 
 
 def annotate_documents(
@@ -46,7 +49,8 @@ def annotate_documents(
 
 def quarantine_documents(spark: SparkSession, source: str, output: str, source_layout: Layout = "table") -> DataFrame:
     """Write the documents that cannot be given examples, unchanged, with why and where. Returns that table."""
-    return write_new_table(spec_examples.faulty_documents(read_documents(spark, source, source_layout)), output)
+    judged = spec_examples.judge(read_documents(spark, source, source_layout))
+    return write_new_table(spec_examples.faulty_documents(judged), output)
 
 
 class SpecCatalog:

@@ -31,16 +31,12 @@ def _share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
 
 
-def _distinct_paths() -> Column:
-    return F.count_distinct(url_path("request_url"))
-
-
 def _robot_features(logs: DataFrame) -> DataFrame:
     """Per address, a list of numbers that describe its requests and say nothing of the address itself."""
     url, status, method = F.col("request_url"), F.col("status"), F.col("http_method")
     features = [
         F.log(F.count("*")),
-        _distinct_paths() / F.count("*"),
+        F.approx_count_distinct(url_path(url), rsd=0.1) / F.count("*"),
         F.log1p(F.zeroifnull(F.max(slot_of("time_local", MINUTE)) - F.min(slot_of("time_local", MINUTE)))),
         _share(F.pmod(slot_of("time_local", HOUR), F.lit(24)) < 6),
         _share(declares_robot("http_user_agent")),
@@ -100,7 +96,7 @@ def cluster_clients(logs: DataFrame, groups: int = 5, seed: int = 0) -> DataFram
         "error_share": _share(is_client_error()),
         "get_share": _share(F.col("http_method") == "GET"),
         "referer_share": _share(is_given("http_referer")),
-        "path_variety": _distinct_paths() / F.count("*"),
+        "path_variety": F.count_distinct(url_path("request_url")) / F.count("*"),
     }
     by_address = having(logs, "remote_addr").groupBy("remote_addr")
     clients = materialize(by_address.agg(*(feature.alias(name) for name, feature in features.items())))
@@ -163,7 +159,8 @@ def anomaly_scores(logs: DataFrame) -> DataFrame:
         return F.get(F.lit([math.log2(tails[0] / tail) for tail in tails] or [0.0]), bin_no)
 
     surprises = [surprise(bin_no, histogram) for bin_no, histogram in zip(bins, sizes)]
-    strongest = F.greatest(*(F.struct(bits.alias("bits"), F.lit(it).alias("name")) for bits, it in zip(surprises, signals)))
+    named = (F.struct(bits.alias("bits"), F.lit(name).alias("name")) for bits, name in zip(surprises, signals))
+    strongest = F.greatest(*named)
     return days.withColumns(
         {"anomaly_score": reduce(add, surprises), "main_signal": F.when(strongest["bits"] > 0, strongest["name"])}
     )

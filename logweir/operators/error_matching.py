@@ -22,11 +22,11 @@ def failures_and_matches(lines: DataFrame, lead_seconds: int = 5) -> DataFrame:
     includes a short block of time, so a client that fails all day meets only the errors of the moment.
     """
     block_seconds = 2 * lead_seconds
-    request_line = F.concat_ws(" ", "http_method", "request_url", "http_protocol")
+    request_line = F.concat_ws(" ", "http_method", "request_url", "http_protocol").alias("request_line")
     failures = (
         valid_requests(lines, "file_path", "line_no")
         .where(is_server_error())
-        .select(*FAILURE_COLUMNS, request_line.alias("request_line"), slot_of("time_local", block_seconds).alias("block"))
+        .select(*FAILURE_COLUMNS, request_line, slot_of("time_local", block_seconds).alias("block"))
     )
     # Both uses below read this one shuffle, so the access log is parsed only once.
     failures = having(failures, *_REQUEST, "time_local").repartition(*_REQUEST)

@@ -11,37 +11,50 @@ from logweir.sources.workspace import materialize
 _HOURS_PER_WEEK = 7 * 24
 
 
+def _with_rhythm(hours: DataFrame, training: DataFrame) -> DataFrame:
+    """Add ``expected``: the usual count at that hour of the day times a factor for the day of the week."""
+    weight, requests = F.col("weight"), F.col("requests")
+    daily = training.groupBy("hour_of_day").agg(F.try_divide(F.sum(weight * requests), F.sum(weight)).alias("usual"))
+    weekly = (
+        training.join(daily, "hour_of_day")
+        .groupBy("day_of_week")
+        .agg(F.try_divide(F.sum(weight * requests), F.sum(weight * F.col("usual"))).alias("factor"))
+    )
+    fitted = hours.join(daily, "hour_of_day").join(weekly, "day_of_week")
+    return fitted.withColumn("expected", F.zeroifnull(F.col("usual") * F.col("factor")))
+
+
 def backtest_forecast(logs: DataFrame, held_out_hours: int = 72, half_life_weeks: float = 4) -> DataFrame:
     """Forecast the last hours from the earlier ones, beside the true count and that of a week before.
 
-    The forecast is the usual count at that hour of the day times a factor for the day of the week, both
-    learnt with recent weeks weighing more. Without a full week to learn from there are no rows.
+    The forecast follows the daily and weekly rhythm. It adds as much of the same hour's surprise of a week
+    before as such surprises have tended to recur, which catches a weekly peak and ignores a one-off burst.
+    Recent weeks weigh more. Without a full week to learn from there are no rows.
     """
+    if not 0 < held_out_hours <= _HOURS_PER_WEEK:
+        raise ValueError("between one hour and one week can be held out")
     counts = materialize(having(logs, "time_local").groupBy(slot_of("time_local", HOUR).alias("hour")).count())
     first, last = counts.agg(F.zeroifnull(F.min("hour")), F.zeroifnull(F.max("hour"))).first()
-    cutoff = last + 1 - held_out_hours
-    hour, weight, requests = F.col("hour"), F.col("weight"), F.zeroifnull("count")
+    cutoff, hour, weight = last + 1 - held_out_hours, F.col("hour"), F.col("weight")
     hours = fill_gaps(counts, "hour").withColumns(
-        {"hour_of_day": F.pmod(hour, F.lit(24)), "day_of_week": F.pmod(F.floor(hour / 24), F.lit(7))}
+        {
+            "requests": F.zeroifnull("count"),
+            "hour_of_day": F.pmod(hour, F.lit(24)),
+            "day_of_week": F.pmod(F.floor(hour / 24), F.lit(7)),
+            "weight": F.pow(0.5, (cutoff - hour) / (half_life_weeks * _HOURS_PER_WEEK)),
+        }
     )
-    half_lives = (cutoff - hour) / (half_life_weeks * _HOURS_PER_WEEK)
-    training = hours.where(hour < cutoff).withColumn("weight", F.pow(0.5, half_lives))
-    daily = training.groupBy("hour_of_day").agg((F.sum(weight * requests) / F.sum(weight)).alias("usual"))
-    weekly = (
-        training.join(daily, "hour_of_day")
-        .groupBy("day_of_week")
-        .agg(F.try_divide(F.sum(weight * requests), F.sum(weight * F.col("usual"))).alias("factor"))
+    fitted = materialize(_with_rhythm(hours, hours.where(hour < cutoff)))
+    surprise, earlier = F.col("requests") - F.col("expected"), F.col("earlier_surprise")
+    week_before = fitted.select(
+        (hour + _HOURS_PER_WEEK).alias("hour"), F.col("requests").alias("baseline"), surprise.alias("earlier_surprise")
     )
-    week_before = counts.select((hour + _HOURS_PER_WEEK).alias("hour"), F.col("count").alias("baseline"))
-    return (
-        hours.where((hour >= cutoff) & (cutoff - first >= _HOURS_PER_WEEK))
-        .join(daily, "hour_of_day")
-        .join(weekly, "day_of_week")
-        .join(week_before, "hour", "left")
-        .select(
-            slot_start(hour, HOUR).alias("hour_start"),
-            requests.alias("actual_requests"),
-            F.zeroifnull("baseline").alias("baseline_requests"),
-            F.zeroifnull(F.col("usual") * F.col("factor")).alias("forecast_requests"),
-        )
+    paired = fitted.join(week_before, "hour")
+    slope = F.try_divide(F.sum(weight * earlier * surprise), F.sum(weight * earlier * earlier))
+    recurrence = paired.where(hour < cutoff).agg(F.least(F.greatest(slope, F.lit(0)), F.lit(1))).scalar()
+    return paired.where((hour >= cutoff) & (cutoff - first >= _HOURS_PER_WEEK)).select(
+        slot_start(hour, HOUR).alias("hour_start"),
+        F.col("requests").alias("actual_requests"),
+        F.col("baseline").alias("baseline_requests"),
+        F.greatest(F.col("expected") + recurrence * earlier, F.lit(0)).alias("forecast_requests"),
     )

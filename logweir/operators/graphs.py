@@ -3,19 +3,24 @@
 Every loop runs until its answer is certain, and stores its progress in the shared folder as it goes.
 """
 
+from collections.abc import Sequence
 from functools import reduce
-from itertools import count
+from itertools import accumulate, count, pairwise
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import total
+from logweir.operators.rows import having, with_table_totals
 from logweir.sources.workspace import materialize
 
 _LINKS_PER_SHARD = 100_000
 
 # Steps that are planned and run together between two stored states.
-_STEPS_PER_PASS = 6
+_STEPS_PER_PASS = 8
+
+_TERMS = [f"term_{step}" for step in range(_STEPS_PER_PASS + 1)]
 
 
 def _index(links: DataFrame, links_per_shard: int) -> tuple[DataFrame, DataFrame]:
@@ -43,18 +48,39 @@ def _index(links: DataFrame, links_per_shard: int) -> tuple[DataFrame, DataFrame
     return nodes.drop("out_weight"), materialize(routes)
 
 
-def _send(state: DataFrame, routes: DataFrame, sends: Column) -> DataFrame:
-    """Each node's row addressed to itself (``is_own``) and, if it ``sends``, to each of its targets."""
+def _send(state: DataFrame, routes: DataFrame, sends: Column) -> GroupedData:
+    """Group by receiving ``node``: its own row (shard -1), and that of each neighbour that ``sends``."""
     last_shard = F.when(sends, F.col("shards") - 1).otherwise(-1)
     copies = state.withColumn("shard", F.explode(F.sequence(F.lit(-1), last_shard)))
-    return copies.join(routes, ["node", "shard"], "left").withColumns(
-        {"receiver": F.coalesce("target", "node"), "is_own": F.col("shard") == -1}
-    )
+    return copies.join(routes, ["node", "shard"], "left").groupBy(F.coalesce("target", "node").alias("node"))
 
 
 def _own(column: str) -> Column:
     """Aggregate over the rows sent to a node: the value that the node itself held."""
-    return F.max(F.when(F.col("is_own"), F.col(column)))
+    return F.expr(f"max(if(shard = -1, {column}, NULL))")
+
+
+def _with_more_terms(state: DataFrame, routes: DataFrame, damping: float) -> DataFrame:
+    """From the first of the ``_TERMS``, compute the others: each is what the links pass on of the one before."""
+    for step, (last, new) in enumerate(pairwise(_TERMS), start=1):
+        kept = (_own(name).alias(name) for name in ("shards", "summed", *_TERMS[:step]))
+        received = damping * total(F.col(last) * F.col("share"))
+        state = _send(state, routes, F.col(last) > 0).agg(*kept, received.alias(new))
+    return materialize(state)
+
+
+def _least_miss_weights(state: DataFrame) -> list[float]:
+    """Weights that add up to 1 and make the weighted sum of the ``_TERMS`` as small as possible."""
+    products = state.selectExpr(*(f"coalesce(sum({a} * {b}), 0)" for a in _TERMS for b in _TERMS)).first()
+    gram = np.reshape(products, (len(_TERMS), len(_TERMS)))
+    last_only = np.eye(len(_TERMS))[-1]
+    moves = np.eye(len(_TERMS))[:-1] - last_only
+    amounts = np.linalg.lstsq(moves @ gram @ moves.T, -moves @ gram @ last_only, rcond=None)[0]
+    return (last_only + amounts @ moves).tolist()
+
+
+def _weighted_terms(weights: Sequence[float]) -> Column:
+    return sum(F.col(name) * weight for name, weight in zip(_TERMS, weights))
 
 
 def page_rank(
@@ -62,37 +88,29 @@ def page_rank(
 ) -> DataFrame:
     """Weighted PageRank: ``node``, ``in_links`` and a ``score`` within ``tolerance`` of its own true value.
 
-    Scores are proportional to the solution of x = 1 + Mx, where M passes damped shares along the links;
-    jumps and dead ends only change the scale. x is summed as 1 + M1 + M²1 + ..., and the rest of that series
-    is estimated as geometric. If the estimate misses the equation by at most e at every node, then every x
-    is within a fraction e of the truth, which gives a proven point to stop.
+    Scores are proportional to the solution of x = 1 + Mx, where M passes damped shares along the links; jumps
+    and dead ends only change the scale. A partial sum of 1 + M1 + M²1 + ... misses that equation by exactly
+    its next term, and the best mix of the latest partial sums misses it by far less (reduced rank
+    extrapolation), which halves the steps. A miss of at most e at every node proves every x to be within a
+    fraction e of the truth.
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("damping must lie in [0, 1) and tolerance above 0")
+    # Dividing by the sum of all x can double the relative error.
+    allowed_miss = tolerance / (2 + tolerance)
     nodes, routes = _index(links, links_per_shard)
-    state = nodes.select("node", "shards", F.lit(0.0).alias("summed"), F.lit(1.0).alias("term"))
+    state = nodes.withColumns({"summed": F.lit(0.0), _TERMS[0]: F.lit(1.0)})
     while True:
-        for _ in range(_STEPS_PER_PASS):
-            state = (
-                _send(state, routes, F.col("term") > 0)
-                .groupBy(F.col("receiver").alias("node"))
-                .agg(
-                    _own("shards").alias("shards"),
-                    (_own("summed") + _own("term")).alias("summed"),
-                    _own("term").alias("last_term"),
-                    (damping * total(F.col("term") * F.col("share"))).alias("term"),
-                )
-            )
-        state = materialize(state)
-        sums = state.agg(*(total(name).alias(name) for name in ("summed", "last_term", "term"))).first()
-        decay = sums["term"] / sums["last_term"] if sums["last_term"] else 0.0
-        miss = F.abs(F.col("term") - decay * F.col("last_term")) / (1 - decay)
-        # Dividing by the sum of all x can double the relative error.
-        if state.where(miss > tolerance / (2 + tolerance)).isEmpty():
+        state = _with_more_terms(state, routes, damping)
+        weights = _least_miss_weights(state)
+        if state.where(F.abs(_weighted_terms(weights)) > allowed_miss).isEmpty():
             break
-    tail = decay / (1 - decay)
-    score = (F.col("summed") + tail * F.col("last_term")) / (sums["summed"] + tail * sums["last_term"])
-    return state.join(nodes, "node").select("node", score.alias("score"), "in_links")
+        summed = sum(map(F.col, _TERMS[:-1]), start=F.col("summed"))
+        state = state.select("node", "shards", summed.alias("summed"), F.col(_TERMS[-1]).alias(_TERMS[0]))
+    # A term is part of all the partial sums that come after it.
+    estimate = F.col("summed") + _weighted_terms([1 - so_far for so_far in accumulate(weights)])
+    scaled = with_table_totals(state.select("node", estimate.alias("x")), all_x=F.sum("x"))
+    return scaled.join(nodes, "node").select("node", (F.col("x") / F.col("all_x")).alias("score"), "in_links")
 
 
 def shortest_paths(links: DataFrame, start: str, links_per_shard: int = _LINKS_PER_SHARD) -> DataFrame:
@@ -102,30 +120,23 @@ def shortest_paths(links: DataFrame, start: str, links_per_shard: int = _LINKS_P
     """
     nodes, routes = _index(links, links_per_shard)
     at_start = F.col("node") == start
-    state = nodes.select(
-        "node",
-        "shards",
-        F.when(at_start, 0).alias("depth"),
-        F.lit(None).cast("string").alias("via"),
-        at_start.alias("on_frontier"),
+    state = nodes.withColumns(
+        {"depth": F.when(at_start, 0), "via": F.lit(None).cast("string"), "on_frontier": at_start}
     )
-    is_open = F.col("on_frontier") | F.col("depth").isNull()
     arrives = F.col("target").isNotNull()
+    is_reached = _own("depth").isNull() & F.bool_or(arrives)
+    after_step = [
+        _own("shards").alias("shards"),
+        F.coalesce(_own("depth"), F.min(F.when(arrives, F.col("depth") + 1))).alias("depth"),
+        F.when(is_reached, F.min(F.when(arrives, F.col("node")))).otherwise(_own("via")).alias("via"),
+        is_reached.alias("on_frontier"),
+    ]
+    is_open = F.col("on_frontier") | F.col("depth").isNull()
     settled = []
     while True:
         for _ in range(_STEPS_PER_PASS):
-            reached = _own("depth").isNull() & F.bool_or(arrives)
-            state = (
-                _send(state, routes, F.col("on_frontier"))
-                .groupBy(F.col("receiver").alias("node"))
-                .agg(
-                    _own("shards").alias("shards"),
-                    F.coalesce(_own("depth"), F.min(F.when(arrives, F.col("depth") + 1))).alias("depth"),
-                    F.when(reached, F.min(F.when(arrives, F.col("node")))).otherwise(_own("via")).alias("via"),
-                    reached.alias("on_frontier"),
-                )
-                .where(F.col("shards").isNotNull())
-            )
+            # A node without a row of its own was settled in an earlier pass.
+            state = having(_send(state, routes, F.col("on_frontier")).agg(*after_step), "shards")
         state = materialize(state)
         if state.where("on_frontier").isEmpty():
             return reduce(DataFrame.unionByName, settled, state).select("node", "depth", "via")
@@ -146,17 +157,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of itself and its neighbours hashes lowest. Each pass removes a fixed share of the nodes on average, so
     even a long chain needs only a logarithmic number of ever smaller passes.
     """
-    contractions = []
+    ends, contractions = ("left", "right"), []
     edges = materialize(edges)
     for pass_no in count():
-        lowest_end = F.least(
-            *(F.struct(F.xxhash64(F.lit(pass_no), end).alias("hash"), F.col(end).alias("node")) for end in edges.columns)
-        )
-        offers = edges.select(F.explode(F.array("left", "right")).alias("node"), lowest_end.alias("offer"))
+        hashed_ends = (F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("node")) for end in ends)
+        offers = edges.select(F.explode(F.array(*ends)).alias("node"), F.least(*hashed_ends).alias("offer"))
         labels = materialize(offers.groupBy("node").agg(F.min("offer")["node"].alias("label")))
         contractions.append(labels)
         merged = _relabel(_relabel(edges, "left", labels), "right", labels).where("left != right")
-        ordered = merged.select(F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right"))
+        ordered = merged.select(F.least(*ends).alias("left"), F.greatest(*ends).alias("right"))
         edges = materialize(ordered.distinct())
         if edges.isEmpty():
             break

@@ -5,7 +5,7 @@ A parser keeps every input row and adds the typed columns and ``reason``, which
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import parse_integer
@@ -57,7 +57,7 @@ _ERROR_TIME_FORMAT = "yyyy/MM/dd HH:mm:ssX"
 def unwrap(lines: DataFrame, with_insert_id: bool = False) -> DataFrame:
     """Add ``payload``: the string ``textPayload`` of the envelope in ``line_text``, else null."""
     members = {"payload": "textPayload"} | ({"insert_id": "insertId"} if with_insert_id else {})
-    envelope = string_members(F.try_validate_utf8("line_text"), *members.values())
+    envelope = F.when(F.is_valid_utf8("line_text"), string_members("line_text", *members.values()))
     opened = with_evaluated(lines, "_envelope", envelope)
     return opened.withColumns({name: F.col("_envelope")[key] for name, key in members.items()}).drop("_envelope")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logweir.functions import examples
 from logweir.functions.examples import EXAMPLE_KEYWORDS, example_json, node_examples, schema_error
 from logweir.functions.json_walk import COMPONENT_PREFIX, Search, set_members
-from logweir.operators.rows import with_evaluated
+from logweir.operators.rows import having, with_evaluated
 from logweir.operators.spec_structure import parameter_rows, readable, type_name, with_parameters, with_searches
 
 BAD_JSON = "bad_json"
@@ -45,13 +45,17 @@ def sound(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("error").isNull())
 
 
+def _count(items: Column | str) -> Column:
+    return F.zeroifnull(F.array_size(items)).cast("bigint")
+
+
 def _example_columns(nodes: str, seed: int, unless: Column | None = None) -> list[Column]:
     """``example_json``, and ``lowest_json`` with every drawn integer at its lower bound."""
     texts = {"example_json": example_json(nodes, seed), "lowest_json": example_json(nodes, None)}
     return [(text if unless is None else F.when(~unless, text)).alias(name) for name, text in texts.items()]
 
 
-def faulty_documents(specs: DataFrame) -> DataFrame:
+def faulty_documents(judged: DataFrame) -> DataFrame:
     """The documents with an ``error``, unchanged, with the number of ``faulty_nodes`` and the first ``pointer``."""
 
     def shows_error(node: Column) -> Column:
@@ -59,19 +63,14 @@ def faulty_documents(specs: DataFrame) -> DataFrame:
         return F.when(is_about_types, examples.has_unknown_type(node)).otherwise(examples.has_bad_bounds(node))
 
     pointers = F.filter(_own_nodes(), shows_error)["pointer"]
-    faulty = judge(specs).where(F.col("error").isNotNull()).withColumn("pointers", pointers)
-    return faulty.select(
-        *specs.columns,
-        "error",
-        F.zeroifnull(F.array_size("pointers")).cast("bigint").alias("faulty_nodes"),
-        F.array_min("pointers").alias("pointer"),
-    )
+    located = {"faulty_nodes": _count(pointers), "pointer": F.array_min(pointers)}
+    return having(judged, "error").withColumns(located).drop("is_json", "path_count", "parameters")
 
 
-def parameter_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """An example for every parameter of every sound document."""
+def parameter_examples(judged: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An example for every parameter of the sound ones among ``judged`` documents."""
     described = ["spec_id", "pointer", "api_path", "api_method", "parameter_name"]
-    return parameter_rows(sound(judge(specs))).select(*described, *_example_columns("parameter.nodes", seed))
+    return parameter_rows(sound(judged)).select(*described, *_example_columns("parameter.nodes", seed))
 
 
 def typed_node_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -142,16 +141,12 @@ def annotate(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     documents = with_evaluated(
         judge(specs, {"old_example": "example"}), "written", F.when(is_sound, F.flatten(examples_by_tree))
     )
-    edits = F.transform("written", lambda it: F.struct(it["pointer"].alias("pointer"), it["json"].alias("json")))
-    annotated = set_members(F.when(is_sound, F.col("spec_json")), "example", edits)
-
-    def count(items: Column | str) -> Column:
-        return F.zeroifnull(F.array_size(items)).cast("bigint")
-
+    source = F.when(is_sound, F.col("spec_json"))
+    annotated = set_members(source, "example", F.col("written.pointer"), F.col("written.json"))
     return documents.select(
         "spec_id",
         F.coalesce(annotated, "spec_json").alias("spec_json"),
         "error",
-        count("written").alias("examples_written"),
-        count(F.array_compact("written.old_example")).alias("examples_replaced"),
+        _count("written").alias("examples_written"),
+        _count(F.array_compact("written.old_example")).alias("examples_replaced"),
     )

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.json_text import STRING_CONTENT, unquote
-from logweir.functions.json_walk import COMPONENT_PREFIX, Search, search_json
+from logweir.functions.json_walk import COMPONENT_PREFIX, Search, indent_json, search_json
 from logweir.operators.rows import with_evaluated
 
 _PARAMETER_SCHEMAS = ("paths/*/parameters/#/schema", "paths/*/*/parameters/#/schema")
@@ -100,6 +100,11 @@ def schema_nodes(specs: DataFrame) -> DataFrame:
     return trees.select("spec_id", F.inline(F.transform("nodes", described)))
 
 
+def indent_documents(specs: DataFrame) -> DataFrame:
+    """Every document indented by four spaces and in ASCII; text that is not JSON stays as it is."""
+    return specs.withColumn("spec_json", F.coalesce(indent_json("spec_json"), "spec_json"))
+
+
 def _referenced_names(component_json: Column) -> Column:
     """The component names in the ``$ref`` members anywhere inside compact JSON."""
     pattern = rf'[{{,]"\$ref":"{COMPONENT_PREFIX}({STRING_CONTENT}")'

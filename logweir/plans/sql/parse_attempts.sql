@@ -17,7 +17,8 @@ WITH repairs AS (
                        || '"([^"]*)" "([^"]*)" "([^"]*)")\n?$',
                    'TOKEN', '[^\s\v\x85\pZ]*'
                ),
-               ['line', 'addr', 'account', 'clock', 'verb', 'url', 'protocol', 'code', 'size', 'referer', 'agent', 'ratio']
+               ['line', 'addr', 'account', 'clock', 'verb', 'url', 'protocol',
+                'code', 'size', 'referer', 'agent', 'ratio']
            ) AS m
     FROM repairs, (VALUES (false), (true)) AS modes(is_lenient)
 ), clocks AS (

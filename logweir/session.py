@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 _STARTUP_SETTINGS = {
     # Recording the Python call site of every expression makes plan building several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Streams and loops run the same plans again and again; these two let them reuse the compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from logweir import schemas
-from logweir.sources.filesystem import FileSystem
 
 # Tables that are not listed have their schema read from the files.
 _SCHEMAS = {
@@ -23,6 +22,10 @@ _RAW_TEXT = {"log_lines", "log_files", "api_specs", "named_literals"}
 _SMALL_INPUT_BYTES_PER_CORE = 8 << 20
 
 
+def _file_bytes(scan: DataFrame) -> int:
+    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+
+
 def read_parquet(
     spark: SparkSession, path: str, schema: StructType | None = None, spread: bool = False
 ) -> DataFrame:
@@ -33,9 +36,7 @@ def read_parquet(
     """
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    if spread and FileSystem(spark, path).size(path) < cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    return rows.repartition(cores) if spread and _file_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def table_path(data_dir: str, name: str) -> str:

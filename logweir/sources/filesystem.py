@@ -11,7 +11,8 @@ class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path = self._jvm.org.apache.hadoop.fs.Path
         self._store = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -21,16 +22,15 @@ class FileSystem:
         """The sorted names in a folder; none if it does not exist."""
         if not self.exists(folder):
             return []
-        return sorted(entry.getPath().getName() for entry in self._store.listStatus(self._path(folder)))
+        # Fetching the paths as one text saves several calls into the JVM per name.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._store.listStatus(self._path(folder)))
+        listing = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
     def data_names(self, folder: str) -> list[str]:
         """The ``names`` that Spark's readers do not hide."""
         return [name for name in self.names(folder) if not name.startswith(("_", "."))]
 
-    def size(self, path: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._store.getContentSummary(self._path(path)).getLength()
-
     def depth(self, path: str) -> int:
         """How many names lead from the root of the file system to ``path``."""
         return self._store.makeQualified(self._path(path)).depth()

@@ -102,7 +102,8 @@ class Table:
     def next_run(self) -> tuple[int, str]:
         """Number and batch name for a job that counts its runs here: the unfinished run, else a new one."""
         runs = [batch for batch in self.batches() if re.fullmatch(r"run-\d{9}", batch)]
-        number = len(runs) if runs and not self._is_published(runs[-1]) else len(runs) + 1
+        last = int(runs[-1].removeprefix("run-")) if runs else 0
+        number = last if runs and not self._is_published(runs[-1]) else last + 1
         return number, f"run-{number:09d}"
 
     def _read(self, path: str, **options: str) -> DataFrame:

@@ -66,9 +66,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` cached for several actions. Lineage stays, so lost blocks are recomputed."""
+    """Compute ``rows`` now and keep them for several actions. Lineage stays, so lost blocks are recomputed."""
     rows.persist()
     try:
+        rows.count()
         yield rows
     finally:
         rows.unpersist()

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from logweir.jobs.log_store import LogStore
 from logweir.operators.error_matching import FAILURE_COLUMNS, failures_and_matches
 from logweir.operators.log_parsing import accepted, parse_access_lines, rejected, unwrap
+from logweir.operators.log_tables import repeat_rows
 from logweir.operators.rows import having
 from logweir.schemas import LINE_PLACE, LOG_LINES, LONG, STRING, TIMESTAMP, schema_of
 from logweir.sources.keyed_tables import KeyedTable
@@ -43,19 +44,18 @@ def stream_distinct_entries(
 ) -> StreamingQuery:
     """Append each entry under the bucket's ``stdout/`` the first time it is delivered.
 
-    An entry is its id together with its payload; lines without an id are all kept. The state holds a digest
-    of the payload rather than its text.
+    An entry is its id together with its payload; lines without an id are all kept. ``dropDuplicates`` would
+    send every copy of an entry to one task, so this is an aggregation, which folds copies where they are read.
     """
+    table = entry_table(spark, destination).create_if_absent()
     lines = watch_log_folder(spark, bucket, **schedule.source_options)
-    entries = having(unwrap(lines, with_insert_id=True), "payload").select(_ENTRIES.names)
-    first_seen = (
-        having(entries, "insert_id")
-        .withColumn("digest", F.unhex(F.sha2("payload", 256)))
-        .dropDuplicates(["insert_id", "digest"])
-        .drop("digest")
+    entries = having(unwrap(lines, with_insert_id=True), "payload").withColumn("batch_at", F.current_timestamp())
+    lacks_id = F.col("insert_id").isNull()
+    seen = entries.groupBy("insert_id", "payload", F.when(lacks_id, F.col("batch_at")).alias("own_batch")).agg(
+        (F.min("batch_at") == F.max("batch_at")).alias("is_new"), F.count("*").alias("lines")
     )
-    kept = first_seen.unionByName(entries.where(F.col("insert_id").isNull()))
-    return start(kept, "append", entry_table(spark, destination).create_if_absent().append_once, schedule)
+    kept = seen.where("is_new").select(*_ENTRIES.names, F.when(lacks_id, F.col("lines")).otherwise(1).alias("times"))
+    return start(kept, "update", lambda rows, batch: table.append_once(repeat_rows(rows, "times"), batch), schedule)
 
 
 def match_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -47,9 +47,9 @@ def start(
     def on_batch(rows: DataFrame, batch_no: int) -> None:
         spark = rows.sparkSession
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        # Caching also commits the state of every partition, even if ``write`` skips a replayed batch.
         with cached(rows), scratch_scope(spark):
-            # Counting also commits the state of every partition, even if ``write`` skips a replayed batch.
-            if rows.count():
+            if not rows.isEmpty():
                 write(rows, f"stream-{UUID(stream_id).hex}-{batch_no:09d}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}

@@ -4,7 +4,7 @@ from collections import defaultdict
 from itertools import pairwise
 from typing import NamedTuple
 
-from tests.brute_force.json_values import NOT_JSON, compact, is_number, object_at, parse, pointer, string_at
+from tests.brute_force.json_values import NOT_JSON, is_number, object_at, parse, pointer, string_at
 
 # The fixed examples of the types and of the string formats.
 BY_TYPE = {

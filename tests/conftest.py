@@ -15,7 +15,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -21,45 +21,72 @@ _QUERY_PIECES = [
     *("flag=true", "flag=True", "state=NEW", "state=new", "state=7", "q=a+b", "q=a%20b", "q=cr%C3%A8me"),
     *("q=%FF+x", "q=100%", "q=%+1", "q=%EF%BF%BD", "q=%ED%A0%80", "q=a=b", "q=", "=x", "", "%71=z", "w=?"),
 ]
-_API_PATHS = ["/api/a/things", "/api/a/things/{id}", "/api/a/things/search", "/api/{x}/things/7", "/api/{x}/{y}", "/{x}"]
+_API_PATHS = [
+    *("/api/a/things", "/api/a/things/{id}", "/api/a/things/search"),
+    *("/api/{x}/things/7", "/api/{x}/{y}", "/{x}"),
+]
+_CALLS = [*(f"/api/a/things{rest}" for rest in ("", "/7", "/", "/search")), "/api/b/things/7", "/api/1/2/3x"]
+_PAGES = ["/", "/pricing", "/signup", "/welcome", "/pricing?x=1", "/é", "/🙂", "/\uffff", "/Z", "/static/a.CSS"]
+_PROBES = ["/a/../b", "/..%2F", "/<SCRIPT>", "/x'%20Or", "/%27--", "/it\\'s", "/a.tar.gz", "/a.", "", "?", "*"]
+
+# What each field of a request is drawn from; repeats make a value more likely.
+_REQUEST_FIELDS = {
+    "remote_addr": 6 * ["10.0.0.1"] + ["10.0.0.2", "10.0.1.255", "10.0.0.256", "01.2.3.4", "::1", "", "bob", None],
+    "remote_user": 20 * ["", "-", None] + ["bob", "Bob", "10.0.0.2", "o'neil"],
+    "http_method": 8 * ["GET"] + ["POST", "get", "G'ET", " GET", None],
+    "http_protocol": ["HTTP/1.1", "HTTP/1.1", "HTTP'2", None],
+    "status": 8 * [200] + [204, 302, 401, 401, 403, 404, 404, 404, 500, 500, 599, 600, None],
+    "body_bytes_sent": [0, 1, 10, 5_000_000_000, -3, None],
+    "http_referer": [
+        *(f"https://{SITE}{page}" for page in _PAGES),
+        *(None, "-", f"http://{SITE}/", f"https://{SITE}", "HTTPS://Find.Example:8/", "https://a#b", "https:///"),
+    ],
+    "http_user_agent": 6 * ["Lumora/12.3 (x)"] + [" 'MossBOT/2' ", "a b/1", "-", "-/1", "/1", "x/y", "", None],
+    "gzip_ratio": ["-", "2.50", "3", "0.00", "0.5", "2,75", "NaN", "2.", "2\n", None],
+}
+
+# Parts of an access-log line, and what may stand in their place.
+_LINE_DAMAGE = {
+    " 10 ": [f" {size} " for size in ("-", "2.0", "", "+7", "-1", "007", "9223372036854775808", "١", "1_0")],
+    " +0000": [" +0530", " -03:30", " Z", "", " +1800", " +1801", " +0060", " z", " +05"],
+    "05/Feb": ["5/FEB", "29/feb", "30/Feb", "05/Mrz", "005/Feb"],
+    ":00:00:00": [":0:1:2", ":24:00:00", ":23:59:60"],
+    "tester": ["it's", "two\nlines", "a]b", 'a"b', "a\u00a0b", "$1\\"],
+    '1.0" "-"': ['1.0"', '1.0" ""', '1.0" "-" "x"', '1.0" "-"\n', '1.0" "-"\r\n', '1.0"\r\n'],
+    " - - [": [" - bob [", " - bob- [", " -  - [", " - bob\u00a0- [", " - a b ["],
+    "GET /": ["GET /\u2003", "/"],
+}
 
 
 def _requests(random: Random) -> list[dict]:
     pick = random.choice
-    pages = ["/", "/pricing", "/signup", "/welcome", "/pricing?x=1", "/é", "/🙂", "/￿", "/Z", "/static/a.CSS"]
-    probes = ["/a/../b", "/..%2F", "/<SCRIPT>", "/x'%20Or", "/%27--", "/it\\'s", "/a.tar.gz", "/a.", "", "?", "*"]
-    calls = ["/api/a/things", "/api/a/things/7", "/api/a/things/", "/api/a/things/search", "/api/b/things/7", "/api/1/2/3x"]
 
     def url() -> str | None:
-        call = pick(calls) + "?" + "&".join(random.choices(_QUERY_PIECES, k=random.randrange(4)))
-        return pick([None, pick(probes), pick(probes), call, call, call, *random.choices(pages, k=6)])
+        call = pick(_CALLS) + "?" + "&".join(random.choices(_QUERY_PIECES, k=random.randrange(4)))
+        return pick([None, pick(_PROBES), pick(_PROBES), call, call, call, *random.choices(_PAGES, k=6)])
 
     def seconds() -> float | None:
         edge = pick([0, 1, 59, 60, 61, 29.999, 30, 299, 300, 301, 599.5, 1799, -1, -0.25])
         return pick([None] + 20 * [pick([0, 0, 0, 1, 9]) * 86400 + pick([0, 0, 1, 2, 3, 5]) * 1800 + edge])
 
     rows = [
-        request(
-            seconds(),
-            remote_addr=pick(6 * ["10.0.0.1"] + ["10.0.0.2", "10.0.1.255", "10.0.0.256", "01.2.3.4", "::1", "", "bob", None]),
-            remote_user=pick(20 * ["", "-", None] + ["bob", "Bob", "10.0.0.2", "o'neil"]),
-            http_method=pick(8 * ["GET"] + ["POST", "get", "G'ET", " GET", None]),
-            request_url=url(),
-            http_protocol=pick(["HTTP/1.1", "HTTP/1.1", "HTTP'2", None]),
-            status=pick(8 * [200] + [204, 302, 401, 401, 403, 404, 404, 404, 500, 500, 599, 600, None]),
-            body_bytes_sent=pick([0, 1, 10, 5_000_000_000, -3, None]),
-            http_referer=pick(
-                [f"https://{SITE}{page}" for page in pages]
-                + [None, "-", f"http://{SITE}/", f"https://{SITE}", "HTTPS://Find.Example:8/", "https://a#b", "https:///"]
-            ),
-            http_user_agent=pick(6 * ["Lumora/12.3 (x)"] + [" 'MossBOT/2' ", "a b/1", "-", "-/1", "/1", "x/y", "", None]),
-            gzip_ratio=pick(["-", "2.50", "3", "0.00", "0.5", "2,75", "NaN", "2.", "2\n", None]),
-        )
+        request(seconds(), request_url=url(), **{name: pick(values) for name, values in _REQUEST_FIELDS.items()})
         for _ in range(2500)
     ]
     return rows + random.choices(rows, k=200) + [dict.fromkeys(schemas.ACCESS_LOGS.names)] * 2
 
 
+def _odd_envelopes(line: str) -> list[str]:
+    return [
+        *("", " ", "null", '"x"', "{}", payload(), "{'textPayload': 'x'}"),
+        *('{"textPayload": 7}', '{"textPayload": {"a": "b"}}', *map(envelope, ["7", "true", "{}", "[1]", '"x"', ""])),
+        *(line[:-9], f"[{line}]", f"{line} x", f"{line}]", f"{line},{line}", f'{{"inner": {line}}}'),
+        *(f"{line}\r", f" {line}", f"\ufeff{line}", line[:-1] + ', "textPayload": null}'),
+        *(line.replace("textP", spelling) for spelling in ("TextP", "text\\u0050")),
+        *(line.replace("{", f"{{{member}, ", 1) for member in ('"textPayload": 1', '"n": 01', '"n": "a\tb"')),
+    ]
+
+
 def _access_line(random: Random) -> str:
     pick = random.choice
     text = payload(
@@ -68,33 +95,17 @@ def _access_line(random: Random) -> str:
         request_url=pick(["/", "/a", '/q"x', "/é"]),
         remote_user=pick(["", "", "bob", "-"]),
     )
-    damages = [
-        *((" 10 ", f" {size} ") for size in ("-", "2.0", "", "+7", "-1", "007", "9223372036854775808", "١٢", "1_0")),
-        *((" +0000", zone) for zone in (" +0530", " -03:30", " Z", "", " +1800", " +1801", " +0060", " z", " +05")),
-        *(("05/Feb", date) for date in ("5/FEB", "29/feb", "30/Feb", "05/Mrz", "005/Feb")),
-        *((":00:00:00", clock) for clock in (":0:1:2", ":24:00:00", ":23:59:60")),
-        *(("tester", agent) for agent in ("it's", "two\nlines", "a]b", 'a"b', "a b", "$1\\")),
-        *(('1.0" "-"', end) for end in ('1.0"', '1.0" ""', '1.0" "-" "x"', '1.0" "-"\n', '1.0" "-"\r\n', '1.0"\r\n')),
-        *((" - - [", user) for user in (" - bob [", " - bob- [", " -  - [", " - bob - [", " - a b [")),
-        ("GET /", "GET / "),
-        ("GET ", ""),
-    ]
-    for old, new in random.choices(damages, k=pick([0, 0, 1, 1, 2])):
-        text = text.replace(old, new)
-    line = envelope(text, **pick([{}, {"insertId": pick(["a", "b", "", None, 7])}, {"r": {"a/b": [1], "n": {"~": 1.50}}}]))
-    broken = [
-        *("", " ", "null", '"x"', "{}", text.strip().replace("\n", " "), line[:-9], f"[{line}]", f"{line} x", f"{line}]"),
-        *(f"{line},{line}", f"{line}\r", f" {line}", f"﻿{line}", line.replace("textP", "TextP")),
-        *(line.replace("textPayload", "text\\u0050ayload"), line.replace("{", '{"textPayload": 1, ', 1)),
-        *(line[:-1] + ', "textPayload": null}', '{"textPayload": 7}', '{"textPayload": {"a": "b"}}', "{'textPayload': 'x'}"),
-        *(line.replace("{", '{"n": 01, ', 1), line.replace("{", '{"n": "a\tb", ', 1), f'{{"inner": {line}}}'),
-    ]
-    return pick(broken) if random.random() < 0.15 else line
+    for part in random.choices(list(_LINE_DAMAGE), k=pick([0, 0, 1, 1, 2])):
+        text = text.replace(part, pick(_LINE_DAMAGE[part]))
+    members = pick([{}, {"insertId": pick(["a", "b", "", None, 7, "7"])}, {"r": {"a/b": [1], "n": {"~": 1.50}}}])
+    line = envelope(text, **members)
+    return pick(_odd_envelopes(line)) if random.random() < 0.15 else line
 
 
 def _error_line(random: Random) -> str:
     pick = random.choice
-    text = error_payload(pick([-6, -5, 0, 4, 5, 9, 11]), pick(["failed", "a, client: b", "x\ry"]), pick(["/", "/a", "/b"]))
+    message = pick(["failed", "a, client: b", "x\ry"])
+    text = error_payload(pick([-6, -5, 0, 4, 5, 9, 11]), message, pick(["/", "/a", "/b"]))
     variants = [text.replace("*1 ", ""), text.replace("02/05", "02/30"), text.replace("error", "Error"), text + "\n"]
     return pick(4 * [envelope(text)] + [envelope(pick(variants)), pick(["", "{", envelope("  in handler")])])
 
@@ -109,14 +120,14 @@ def _log_lines(random: Random) -> list[tuple]:
 
 
 def _log_files(random: Random) -> list[tuple]:
-    good = [envelope(text).encode() for text in (payload(), payload(1, request_url="/é"), "notice")] + [b""]
-    bad = [b"\xff", b"\xef\xbb\xbf" + good[0], b" ", b"\r", good[0].replace(b"GET", b"\xed\xa0\x80"), good[0] + b"\r" + good[0]]
-    harmless = [good[0] + b"\r", good[0].replace(b"tester", "a b\u0085".encode())]
+    line = envelope(payload()).encode()
+    harmless = [line, line + b"\r", line.replace(b"tester", "é\u2028\u0085".encode()), envelope("notice").encode(), b""]
+    fatal = [b"\xff", b"\xef\xbb\xbf" + line, b" ", b"\r", line.replace(b"GET", b"\xed\xa0\x80"), line + b"\r" + line]
     rows = [("idle", "stderr/a", at(0), b"\xff"), ("hollow", "stdout/folder/", at(0), b"")]
     for bucket in range(20):
-        for name in ("stdout/_a 1:2", "stdout/🙂", "stdout/￿", "Stdout/a"):
-            pieces = random.choices(good + harmless, k=random.randrange(5))
-            pieces += [random.choice(bad)] if random.random() < 0.25 else []
+        for name in ("stdout/_a 1:2", "stdout/🙂", "stdout/\uffff", "Stdout/a"):
+            pieces = random.choices(harmless, k=random.randrange(5))
+            pieces += [random.choice(fatal)] if random.random() < 0.25 else []
             rows.append((f"bucket-{bucket}", name, at(0), b"\n".join(random.sample(pieces, len(pieces)))))
     return rows
 
@@ -138,16 +149,24 @@ def _schema(random: Random, depth: int = 0):
     if depth < 4 and shape < 0.4:
         return {"example": "old", "type": "array", "items": _schema(random, depth + 1)}
     if shape > 0.993:
-        bounds = [{"minimum": 2, "maximum": 1}, {"minimum": 1.0}, {"maximum": "5"}, {"maximum": True}, {"minimum": 2**63}]
-        return pick([{"type": pick(["file", "String", ["string"]])}, {"type": "integer", **pick(bounds)}])
-    ranges = [(0, None), (None, -100), (5, 5), (1, 500), (None, None), (-(2**63), 2**63 - 1), (2**63 - 1, None)]
+        low, high = pick([(2, 1), (1.0, None), (None, "5"), (None, True), (2**63, None)])
+        unknown = {"type": pick(["file", "String", ["string"]])}
+        return pick([unknown, {"type": "integer", "minimum": low, "maximum": high}])
+    return _leaf_schema(random)
+
+
+def _leaf_schema(random: Random):
+    pick, top = random.choice, 2**63 - 1
+    low, high = pick([(0, None), (None, -100), (5, 5), (1, 500), (None, None), (-top - 1, top), (top, None)])
+    string_enum = pick([[], ["NEW", 7], [_json_value(random)], "NEW", {"0": "x"}])
+    integer_enum = pick([[], [777.0], ["777", None], [1, 777]])
     return pick(
         [
             {"type": "string", "format": pick(["date", "date-time", "byte", "binary", "uuid", 7]), "maxLength": 8},
-            {"type": "string", "enum": pick([[], ["NEW", 7], [_json_value(random)], "NEW", {"0": "x"}]), "minLength": 7.5},
+            {"type": "string", "enum": string_enum, "minLength": 7.5},
             {"type": "string", "minLength": "99", "$ref": _REF + "A"},
-            {"type": "integer", **dict(zip(("minimum", "maximum"), pick(ranges))), "exclusiveMinimum": pick([777, True])},
-            {"type": "integer", "enum": pick([[], [777.0], ["777", None], [1, 777]]), "exclusiveMaximum": pick([777, 778])},
+            {"type": "integer", "minimum": low, "maximum": high, "exclusiveMinimum": pick([777, True])},
+            {"type": "integer", "enum": integer_enum, "exclusiveMaximum": pick([777, 778])},
             {"type": "number", "minimum": pick([0.198, 1, "1"]), "maximum": pick([0.198, 0]), "example": None},
             {"type": "boolean"},
             {"$ref": pick([_REF + name for name in ("A", "B", "C", 'q"\\', "a/b", "Gone")] + ["other.json#/A", 7])},
@@ -174,7 +193,8 @@ def _document(random: Random) -> dict:
 
     def operation():
         body = {"content": {"application/json": {"schema": _schema(random)}}}
-        return {"parameters": parameters(), "deprecated": pick([True, False, "true"]), "requestBody": body, "responses": {"200": body}}
+        deprecated = pick([True, False, "true"])
+        return {"parameters": parameters(), "deprecated": deprecated, "requestBody": body, "responses": {"200": body}}
 
     def path_item():
         operations = {name: operation() for name in random.sample(["get", "get", "post", "GET", "x-note"], 2)}
@@ -188,26 +208,22 @@ def _document(random: Random) -> dict:
 
 
 def _uploads(random: Random) -> list[dict]:
-    texts = [
-        json.dumps(_document(random), indent=random.choice([None, 2]), ensure_ascii=random.random() < 0.5)
-        for _ in range(90)
-    ]
-    texts += [None, "", "null", "[]", '{"paths": []}', '{"paths": "{}"}', '{"paths": {}, "x": NaN}'[:-1], texts[0] + "x"]
+    pick = random.choice
+    texts = [json.dumps(_document(random), indent=pick([None, 2]), ensure_ascii=pick([True, False])) for _ in range(90)]
+    texts += [None, "", "null", "[]", '{"paths": []}', '{"paths": "{}"}', '{"paths": {}', texts[0] + "x"]
     texts += [texts[1].replace("{", '{"paths": 7, ', 1), texts[2].replace('"paths"', '"routes"'), texts[3], texts[3]]
     services = ["a", "A", "b", "c", "d", "e", "f", "", None]
-    return [upload(number, text, random.choice(services), random.randrange(4) * 2000) for number, text in enumerate(texts)]
+    return [upload(number, text, pick(services), random.randrange(4) * 2000) for number, text in enumerate(texts)]
 
 
 def _literals(random: Random) -> pa.Table:
-    names = ["DEFAULT_EXAMPLES", "STRING_EXAMPLES_WITH_FORMAT"]
+    pick, names = random.choice, ["DEFAULT_EXAMPLES", "STRING_EXAMPLES_WITH_FORMAT"]
     targets = [names, names[:1], [None, names[1]], names[:1], names[1:], None, [], [None], ["default_examples"]]
-    texts = [
-        json.dumps(_json_value(random), ensure_ascii=random.random() < 0.5, separators=(" ,\n", " : ")) for _ in range(400)
-    ]
-    texts += 6 * [None, "", " ", "{", "1 2", "1,2", "[1]]", "NaN", "'x'", '"a\tb"', "[1,]", "01", "[" * 40 + '"x"' + "]" * 40]
-    return pa.table(
-        {"literal_id": range(len(texts)), "targets": [random.choice(targets) for _ in texts], "value_json": texts}
-    )
+    spaced = (" ,\n", " : ")
+    texts = [json.dumps(_json_value(random), ensure_ascii=pick([True, False]), separators=spaced) for _ in range(400)]
+    texts += 6 * [None, "", " ", "{", "1 2", "1,2", "[1]]", "NaN", "'x'", '"a\tb"', "[1,]", "01"]
+    texts += 6 * ["[" * 40 + '"x"' + "]" * 40]
+    return pa.table({"literal_id": range(len(texts)), "targets": [pick(targets) for _ in texts], "value_json": texts})
 
 
 def _nested_values(random: Random) -> pa.Table:
@@ -246,7 +262,7 @@ def _nested_values(random: Random) -> pa.Table:
 def odd_tables(seed: int = 0) -> dict[str, pa.Table]:
     random = Random(seed)
     pick = random.choice
-    characters = ["a", "A", "b", "é", "É", "é", "ж", "", " a", "null", None]
+    characters = ["a", "A", "b", "é", "É", "e\u0301", "ж", "", " a", "null", None]
     events = [(pick(characters), pick([1, 9, 0, -4, 2**40, None])) for _ in range(200)] + [("?", None)]
     stamps = [None, at(0), at(60), at(299.5), at(900), at(86400), at(3 * 86400)]
     history = [

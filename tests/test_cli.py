@@ -66,7 +66,7 @@ def test_tables_of_raw_input_are_loaded(run, stored, odd_dir):
 def test_documents_and_nested_values_are_rewritten(run, stored, tmp_path, odd_dir):
     write_files(tmp_path / "specs", {"a.json": json.dumps(document({"type": "boolean"}))})
     run("write-parameter-examples @specs @examples --source-layout files --seed 2")
-    assert_rows(stored("examples").select("spec_id", "example_json"), [("a.json", "true")])
+    assert_rows(stored("examples/examples").select("spec_id", "example_json"), [("a.json", "true")])
     run(f"update-spec-catalog {table_path(odd_dir, 'api_specs')} @catalog first")
     run("current-rows spec-catalog @catalog --output @services")
     run(f"rewrite-columns {table_path(odd_dir, 'nested_values')} @values note aliases --suffix !")

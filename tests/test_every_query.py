@@ -1,13 +1,88 @@
-"""Properties that every named query has."""
+"""Properties that every named query has: it copes with empty tables, and its plans would scale."""
+
+import re
+from contextlib import redirect_stdout
+from io import StringIO
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from logweir.plans.registry import named_queries
+from logweir.operators.journeys import VISITOR
+from logweir.plans import specs
+from logweir.plans.registry import named_queries, queries_of
 from tests.comparing import rows_of
 
 QUERIES = named_queries()
 
+# Only JSON of unknown depth is walked in Python.
+MAY_USE_PYTHON = {*queries_of(specs), "envelope_key_profile"}
+
+
+def plan_of(rows):
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+@pytest.fixture(scope="module")
+def large_session(spark):
+    """Plans as if no table were small enough to broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    return session
+
+
+def run_recording_plans(session, name, data_dir):
+    """The result, and the plans of it and of everything that was written on the way."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", recording):
+        result = QUERIES[name](session, data_dir)
+    return result, "\n".join([*plans, plan_of(result)])
+
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_dir, name):
     assert len(rows_of(QUERIES[name](spark, empty_dir))) == (20 if name == "seed_events" else 0)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_no_plan_needs_a_table_to_fit_in_one_place(large_session, odd_dir, name):
+    result, plans = run_recording_plans(large_session, name, odd_dir)
+    assert not re.search("Broadcast|CartesianProduct|Coalesce 1|BatchEvalPython", plans)
+    assert "ArrowEvalPython" not in plans or name in MAY_USE_PYTHON
+    for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plans):
+        assert "Aggregate(keys=[]" in gathered or "Aggregate(key=[]" in gathered
+    # Pruning columns rewrites a plan a good deal, most of all around generators.
+    assert result.count() == len(rows_of(result.select(result.columns[-1])))
+
+
+@pytest.mark.parametrize(
+    "name", ["filter_valid_logs", "read_log_lines", "spec_parameter_examples", "annotate_specs", "spec_ref_closure"]
+)
+def test_parsing_needs_no_shuffle_and_happens_once(large_session, odd_dir, name):
+    with patch("logweir.sources.datasets._SMALL_INPUT_BYTES_PER_CORE", 0):
+        result, plans = run_recording_plans(large_session, name, odd_dir)
+    assert "Exchange" not in plans
+    assert plan_of(result).count("regexp_replace(") <= 1 and plan_of(result).count("ArrowEvalPython") <= 1
+
+
+@pytest.mark.parametrize(
+    "name, pushed, columns",
+    [
+        ("filter_valid_logs", "StringStartsWith(file_path,stdout/)", {"file_path", "line_no", "line_text"}),
+        ("page_funnel", "EqualTo(status,200)", {*VISITOR, "time_local", "request_url", "status"}),
+        ("query_parameter_usage", "StringContains(request_url,?)", {"request_url"}),
+        ("client_rate_peaks", "IsNotNull(remote_addr)", {"remote_addr", "time_local"}),
+    ],
+)
+def test_filters_and_column_choices_reach_the_scan(large_session, odd_dir, name, pushed, columns):
+    (scan,) = re.findall("FileScan parquet.*", plan_of(QUERIES[name](large_session, odd_dir)))
+    assert pushed in scan
+    assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == columns

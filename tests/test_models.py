@@ -120,6 +120,12 @@ def test_held_out_hours_do_not_reach_the_forecast(spark):
     assert_rows(forecast, [(1.0,), (2.0,)] * 36)
 
 
+def test_a_peak_that_recurs_every_week_is_forecast(spark):
+    hours = [hour for hour in range(3 * 168) for _ in range(21 if hour % 168 == 150 else 1)]
+    for _, actual, _, forecast in rows_of(backtest_forecast(logs(spark, [request(hour * 3600) for hour in hours]))):
+        assert forecast == pytest.approx(actual)
+
+
 @pytest.mark.parametrize("hours, rows", [(239, 0), (240, 72), (500_000, 72)])
 def test_a_forecast_needs_a_week_to_learn_from(spark, hours, rows):
     forecast = backtest_forecast(logs(spark, [request(0), request((hours - 1) * 3600), request(None)]))

@@ -7,6 +7,7 @@ from urllib.parse import urlsplit
 from logweir.jobs import specs as jobs
 from logweir.operators import spec_examples, spec_structure
 from logweir.operators.example_requests import example_requests
+from logweir.operators.spec_examples import judge
 from logweir.plans.specs import spec_example_requests
 from logweir.schemas import API_SPECS
 from tests.brute_force import specs as brute
@@ -34,7 +35,7 @@ EXAMPLES = [
 
 
 def examples_of(spark, *schemas, seed=0):
-    rows = records(spec_examples.parameter_examples(specs(spark, document(*schemas)), seed))
+    rows = records(spec_examples.parameter_examples(judge(specs(spark, document(*schemas))), seed))
     return [row["example_json"] for row in sorted(rows, key=lambda row: int(row["parameter_name"][1:]))]
 
 
@@ -54,7 +55,7 @@ def test_draws_cover_both_ends_and_follow_the_seed(spark):
 def test_depth_is_not_limited(spark):
     depth = 1200
     schema = '{"type": "array", "items": ' * depth + json.dumps(FLAG) + "}" * depth
-    deep = specs(spark, json.dumps(document(REF)).replace(json.dumps(REF), schema))
+    deep = judge(specs(spark, json.dumps(document(REF)).replace(json.dumps(REF), schema)))
     assert_rows(spec_examples.parameter_examples(deep).select("example_json"), [("[" * depth + "true" + "]" * depth,)])
 
 
@@ -74,7 +75,7 @@ def test_annotation_keeps_exact_numbers_and_half_surrogates(spark):
 
 
 def test_constants_that_json_lacks_make_a_document_bad(spark):
-    faulty = spec_examples.faulty_documents(specs(spark, '{"paths": {}, "x": NaN}'))
+    faulty = spec_examples.faulty_documents(judge(specs(spark, '{"paths": {}, "x": NaN}')))
     assert_rows(faulty.select("error"), [("bad_json",)])
 
 
@@ -87,6 +88,15 @@ def test_a_folder_of_documents_is_annotated_into_files_and_faulty_ones_are_quara
     assert_rows(quarantine, [("torn.json", "{", "bad_json", 0, None)])
 
 
+def test_the_example_job_sets_faulty_documents_aside(spark, tmp_path):
+    faulty = json.dumps(document(FLAG, {"type": "file"}))
+    source = write_files(tmp_path / "in", {"good": json.dumps(document(FLAG)), "faulty": faulty})
+    examples = jobs.write_parameter_examples(spark, source, str(tmp_path / "out"), source_layout="files")
+    assert_rows(examples.select("spec_id", "example_json"), [("good", "true")])
+    set_aside = spark.read.parquet(str(tmp_path / "out" / "set_aside"))
+    assert_rows(set_aside, [("faulty", faulty, "unknown_type", 1, "/paths/~1things/get/parameters/1/schema")])
+
+
 def test_the_catalog_ignores_late_broken_and_repeated_uploads(spark, tmp_path):
     catalog, newest = jobs.SpecCatalog(spark, str(tmp_path / "catalog")), '{"paths": {"/a": 1, "/a": 2, "/b": 3}}'
     first = [upload(1, document(), seconds=10), upload(2, newest, seconds=10), upload(3, document(), service=None)]
