@@ -138,9 +138,10 @@ def stream(
     interval: str = "5 minutes",
     once: bool = False,
     max_files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Run a stream until it is stopped or, with --once, until it has caught up."""
-    schedule = Schedule(checkpoint, None if once else interval, max_files_per_batch)
+    schedule = Schedule(checkpoint, None if once else interval, max_files_per_batch, state_partitions)
     _STREAMS[name](spark, source, destination, schedule).awaitTermination()
 
 

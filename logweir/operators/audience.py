@@ -50,13 +50,9 @@ def agent_products(logs: DataFrame) -> DataFrame:
 
 def client_retention(logs: DataFrame) -> DataFrame:
     """Of the addresses first seen on each UTC day, how many were active so many days later."""
-    # An address's set holds each calendar day at most once, however many requests it makes.
-    visits = (
-        having(logs, "remote_addr", "time_local")
-        .groupBy("remote_addr")
-        .agg(F.sort_array(F.collect_set(utc_day("time_local"))).alias("days"))
-        .select(F.col("days")[0].alias("cohort_day"), F.explode("days").alias("day"))
-    )
+    # Once its requests are folded, an address has one row per calendar day at most.
+    days = having(logs, "remote_addr", "time_local").select("remote_addr", utc_day("time_local").alias("day"))
+    visits = days.distinct().withColumn("cohort_day", F.min("day").over(Window.partitionBy("remote_addr")))
     active = visits.groupBy("cohort_day", F.datediff("day", "cohort_day").alias("days_later")).agg(
         F.count("*").alias("active_clients")
     )

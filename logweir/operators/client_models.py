@@ -1,9 +1,6 @@
-"""Models of client behaviour: telling robots from people, segmenting clients and spotting odd days."""
+"""Models of client behaviour: telling robots from people, and segmenting clients."""
 
-import math
-from functools import reduce
 from itertools import count
-from operator import add
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
@@ -11,21 +8,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.requests import (
-    attempts_injection,
-    declares_robot,
-    is_client_error,
-    is_given,
-    is_refusal,
-)
-from logweir.functions.times import HOUR, MINUTE, slot_of, utc_day
+from logweir.functions.requests import attempts_injection, declares_robot, is_client_error, is_given, is_refusal
+from logweir.functions.times import HOUR, MINUTE, slot_of
 from logweir.functions.urls import API_PREFIX, STATIC_PREFIX, url_path
 from logweir.operators.rows import having
 from logweir.sources.workspace import cached, materialize
 
-# A 64-bit count falls into one of at most 64 times this many bins.
-_BINS_PER_DOUBLING = 2
-
 
 def _share(condition: Column) -> Column:
     return F.count_if(condition) / F.count("*")
@@ -112,55 +100,3 @@ def cluster_clients(logs: DataFrame, groups: int = 5, seed: int = 0) -> DataFram
         model = learner.setPredictionCol("cluster_no").fit(points.withColumn("features", position))
         if all(model.summary.clusterSizes):
             return model.transform(clients.withColumn("features", position)).drop("features")
-
-
-def _client_days(logs: DataFrame) -> DataFrame:
-    """Per address and UTC day, counts that are larger the more suspect the day is."""
-    url, size = F.col("request_url"), F.greatest("body_bytes_sent", F.lit(0))
-    counts = {
-        "requests": F.count("*"),
-        "missing_pages": F.count_if(F.col("status") == 404),
-        "refusals": F.count_if(is_refusal()),
-        "other_client_errors": F.count_if(is_client_error() & ~is_refusal() & (F.col("status") != 404)),
-        "writes": F.count_if(~F.col("http_method").isin("GET", "HEAD")),
-        "unreferred_pages": F.count_if(~is_given("http_referer") & ~url.startswith(API_PREFIX)),
-        "odd_urls": F.count_if(url.rlike(r"[^\w/.,?&=+%~-]|\.\.|//|%(?!\p{XDigit}{2})")),
-        "kilobytes": F.floor(F.sum(size) / 1024),
-    }
-    minutes = (
-        having(logs, "remote_addr", "time_local")
-        .groupBy("remote_addr", utc_day("time_local").alias("log_day"), slot_of("time_local", MINUTE))
-        .agg(*(counted.alias(name) for name, counted in counts.items()))
-    )
-    return minutes.groupBy("remote_addr", "log_day").agg(
-        *(F.sum(name).alias(name) for name in counts),
-        F.max("requests").alias("busiest_minute"),
-        F.count("*").alias("active_minutes"),
-    )
-
-
-def anomaly_scores(logs: DataFrame) -> DataFrame:
-    """Score each address's days by how far out in the upper tails their counts lie, without labels.
-
-    A count's surprise is -log2 of the share of all client days that reach it. ``anomaly_score`` sums these
-    bits and ``main_signal`` names the largest (after ECOD; Li et al., 2022). The tails come from logarithmic
-    histograms, whose size does not depend on the data.
-    """
-    days = materialize(_client_days(logs))
-    signals = [name for name in days.columns if name not in ("remote_addr", "log_day")]
-    bins = [F.floor(F.log2(F.col(name) + 1) * _BINS_PER_DOUBLING).cast("int") for name in signals]
-    histograms = days.select(F.posexplode(F.array(*bins)).alias("signal", "bin")).groupBy("signal", "bin").count()
-    sizes = [{} for _ in signals]
-    for signal, bin_no, size in histograms.collect():
-        sizes[signal][bin_no] = size
-
-    def surprise(bin_no: Column, histogram: dict[int, int]) -> Column:
-        tails = [sum(n for at, n in histogram.items() if at >= low) for low in range(max(histogram, default=-1) + 1)]
-        return F.get(F.lit([math.log2(tails[0] / tail) for tail in tails] or [0.0]), bin_no)
-
-    surprises = [surprise(bin_no, histogram) for bin_no, histogram in zip(bins, sizes)]
-    named = (F.struct(bits.alias("bits"), F.lit(name).alias("name")) for bits, name in zip(surprises, signals))
-    strongest = F.greatest(*named)
-    return days.withColumns(
-        {"anomaly_score": reduce(add, surprises), "main_signal": F.when(strongest["bits"] > 0, strongest["name"])}
-    )

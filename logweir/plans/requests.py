@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from logweir.jobs import log_upkeep
 from logweir.operators import (
     abuse,
+    anomalies,
     audience,
     client_models,
     content,
@@ -200,4 +201,4 @@ def client_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def client_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each address's behaviour was on each day, and in what respect."""
-    return client_models.anomaly_scores(_logs(spark, data_dir))
+    return anomalies.anomaly_scores(_logs(spark, data_dir))

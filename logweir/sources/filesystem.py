@@ -62,5 +62,6 @@ class FileSystem:
         self._store.createNewFile(self._path(path))
 
     def move(self, source: str, target: str) -> None:
-        if not self._store.rename(self._path(source), self._path(target)):
+        """Move a file, unless it has arrived: an object store copies first, and may have been stopped then."""
+        if not self.exists(target) and not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")

@@ -28,9 +28,11 @@ def is_under(folder: str) -> Column:
 
 def relative_path(spark: SparkSession, root: str) -> Column:
     """The path of the file being scanned, relative to ``root``."""
-    depth = FileSystem(spark, root).depth(root)
-    encoded = F.regexp_replace("_metadata.file_path", rf"\A[^:/]+:(?://[^/]*)?(?:/[^/]+){{{depth}}}/", "")
-    return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    slashes = FileSystem(spark, root).depth(root) + F.when(uri.contains("://"), 3).otherwise(1)
+    encoded = F.substr(uri, F.length(F.call_function("substring_index", uri, F.lit("/"), slashes)) + 2)
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
 
 
 def _scan(spark: SparkSession, file_format: str, options: dict[str, str], bucket: str, folder: str) -> DataFrame:

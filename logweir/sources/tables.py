@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 from logweir.sources.filesystem import FileSystem
 
 COMPLETE_MARKER = "_COMPLETE"
+_PUBLISHED_MARKER = "_PUBLISHED"
 
 
 def check_batch_name(batch: str) -> str:
@@ -90,6 +91,7 @@ class Table:
             raise LookupError(f"batch {batch!r} is not staged in {self.path}")
         for name in self._files.data_names(folder):
             self._files.move(f"{folder}/{name}", f"{self.path}/{batch}.{name}")
+        self._files.touch(f"{folder}/{_PUBLISHED_MARKER}")
 
     def read_batch(self, batch: str) -> DataFrame:
         """The published rows of one batch."""
@@ -119,4 +121,4 @@ class Table:
 
     def _is_published(self, batch: str) -> bool:
         folder = self._staged_folder(batch)
-        return folder is not None and not self._files.data_names(folder)
+        return folder is not None and self._files.exists(f"{folder}/{_PUBLISHED_MARKER}")

@@ -11,18 +11,22 @@ from pyspark.sql.types import StructType
 from logweir.sources.filesystem import FileSystem
 from logweir.sources.workspace import cached, scratch_scope
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class Schedule:
     """Where a stream keeps its progress, and when it runs a batch.
 
     With an ``interval`` it runs until stopped. With None it takes what has arrived and then stops.
-    ``max_files_per_batch`` cuts a backlog into several batches.
+    ``max_files_per_batch`` cuts a backlog into several batches. ``state_partitions`` replaces the session's
+    number of shuffle partitions; every batch commits each of them, and the first run fixes them for good.
     """
 
     checkpoint: str
     interval: str | None = "5 minutes"
     max_files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     @property
     def source_options(self) -> dict[str, str]:
@@ -54,4 +58,11 @@ def start(
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
-    return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    # A stream takes a copy of the session's settings as it starts.
+    settings = stream.sparkSession.conf
+    usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, schedule.state_partitions or usual_partitions)
+    try:
+        return writer.foreachBatch(on_batch).trigger(**trigger).start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual_partitions)

@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.operators.client_models import anomaly_scores, classify_robots, cluster_clients
+from logweir.operators.anomalies import anomaly_scores
+from logweir.operators.client_models import classify_robots, cluster_clients
 from logweir.operators.forecast import backtest_forecast
 from logweir.plans import requests as queries
 from logweir.schemas import BOT_LABELS
@@ -90,6 +91,8 @@ def test_planted_abuse_stands_out_among_real_clients(spark, sample_dir):
     ranking = [row["remote_addr"] for row in records(anomaly_scores(requests).orderBy(F.desc("anomaly_score")))]
     assert {"guesser", "prober"} <= set(ranking[: len(ranking) // 100])
     assert ranking.index("quiet") > len(ranking) * 0.9
+    busiest = requests.groupBy("remote_addr").count().orderBy(F.desc("count")).first().remote_addr
+    assert ranking.index(busiest) > max(ranking.index("guesser"), ranking.index("prober"))
 
 
 def test_every_client_day_has_a_score(spark, data_dir):
