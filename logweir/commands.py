@@ -7,7 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
-from logweir.jobs import log_loads, log_upkeep, rewrites, snapshots, specs
+from logweir.jobs import bucket_loads, incremental_loads, log_loads, log_upkeep, rewrites, snapshots, specs
 from logweir.jobs.log_store import LogStore
 from logweir.operators.log_parsing import GRAMMARS
 from logweir.operators.sketches import clients_between
@@ -24,6 +24,7 @@ _STREAMS = {
     "snapshots": stream_snapshots,
     "access-logs": raw_logs.stream_access_logs,
     "distinct-entries": raw_logs.stream_distinct_entries,
+    "lines": raw_logs.stream_lines,
     "error-matches": raw_logs.stream_error_matches,
     "traffic-windows": requests.stream_traffic_windows,
     "refusal-alerts": requests.stream_refusal_alerts,
@@ -76,13 +77,18 @@ def load_error_logs(spark: SparkSession, bucket: str, destination: str) -> None:
 def load_buckets(spark: SparkSession, source: str, destination: str, report: str | None = None) -> DataFrame | None:
     """Load a table of many buckets' whole files into a log store, each bucket all or nothing."""
     files = read_parquet(spark, source, schemas.LOG_FILES, spread=True)
-    return _deliver(log_loads.load_buckets(files, LogStore(spark, destination)), report)
+    return _deliver(bucket_loads.load_buckets(files, LogStore(spark, destination)), report)
 
 
-def load_new_files(spark: SparkSession, source: str, destination: str, cutoff: datetime | None = None) -> None:
+def load_new_files(spark: SparkSession, bucket: str, destination: str, cutoff: datetime | None = None) -> None:
+    """Load the files under a bucket's stdout/ that arrived before the cutoff and are not in the ledger."""
+    incremental_loads.load_new_files(spark, bucket, LogStore(spark, destination), cutoff)
+
+
+def load_new_lines(spark: SparkSession, source: str, destination: str, cutoff: datetime | None = None) -> None:
     """From a table of log lines, load the files that arrived before the cutoff and are not in the ledger."""
     lines = read_parquet(spark, source, schemas.LOG_LINES, spread=True)
-    log_loads.load_new_files(lines, LogStore(spark, destination), cutoff)
+    incremental_loads.load_new_lines(lines, LogStore(spark, destination), cutoff)
 
 
 def merge_logs(spark: SparkSession, bucket: str, destination: str, report: str | None = None) -> DataFrame | None:
@@ -167,6 +173,7 @@ COMMANDS = (
     load_error_logs,
     load_buckets,
     load_new_files,
+    load_new_lines,
     merge_logs,
     replay_rejects,
     compact_logs,

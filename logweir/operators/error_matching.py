@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from logweir.functions.requests import is_server_error
 from logweir.functions.times import slot_of
 from logweir.operators.log_parsing import accepted, parse_error_lines, valid_requests
-from logweir.operators.rows import having
 from logweir.operators.sequences import with_time_blocks
 from logweir.sources.log_files import ERROR_FOLDER, is_under
 
@@ -15,24 +14,31 @@ FAILURE_COLUMNS = ("file_path", "line_no", "remote_addr", "time_local", "status"
 _REQUEST = ["remote_addr", "request_line", "block"]
 
 
+def _failures(lines: DataFrame) -> DataFrame:
+    """The valid requests with a server error. A look at the raw text spares parsing most other lines.
+
+    After the request's closing quote, such a status begins with 5, a sign or a zero, unless escapes hide that.
+    """
+    text = F.col("line_text")
+    may_have_failed = text.contains('" 5') | text.contains('" +') | text.contains('" 0') | text.contains("\\u00")
+    failures = valid_requests(lines.where(may_have_failed), "file_path", "line_no").where(is_server_error())
+    request_line = F.concat_ws(" ", "http_method", "request_url", "http_protocol")
+    return failures.select(*FAILURE_COLUMNS, request_line.alias("request_line"))
+
+
 def failures_and_matches(lines: DataFrame, lead_seconds: int = 5) -> DataFrame:
     """One row for each failed request, with null error columns, and one more for each error that matches it.
 
     An error matches if it names the same client and request at most ``lead_seconds`` earlier. The join key
     includes a short block of time, so a client that fails all day meets only the errors of the moment.
     """
-    block_seconds = 2 * lead_seconds
-    request_line = F.concat_ws(" ", "http_method", "request_url", "http_protocol").alias("request_line")
-    failures = (
-        valid_requests(lines, "file_path", "line_no")
-        .where(is_server_error())
-        .select(*FAILURE_COLUMNS, request_line, slot_of("time_local", block_seconds).alias("block"))
-    )
-    # Both uses below read this one shuffle, so the access log is parsed only once.
-    failures = having(failures, *_REQUEST, "time_local").repartition(*_REQUEST)
+    block_seconds = 2 * lead_seconds + 1
+    failures = _failures(lines).withColumn("block", slot_of("time_local", block_seconds))
     errors = accepted(parse_error_lines(lines.where(is_under(ERROR_FOLDER))))
-    errors = with_time_blocks(errors, "logged_at", block_seconds, lead_seconds).select(
-        *_REQUEST, "logged_at", F.col("file_path").alias("error_file"), F.col("line_no").alias("error_line"), "message"
+    errors = (
+        with_time_blocks(errors, "logged_at", block_seconds, lead_seconds)
+        .select(*_REQUEST, "logged_at", "file_path", "line_no", "message")
+        .withColumnsRenamed({"file_path": "error_file", "line_no": "error_line"})
     )
     lead = F.unix_seconds("time_local") - F.unix_seconds("logged_at")
     matches = failures.join(errors, _REQUEST).where(lead.between(0, lead_seconds))

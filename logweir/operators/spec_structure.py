@@ -1,4 +1,4 @@
-"""Tables of OpenAPI documents (``spec_id``, ``spec_json``) flattened into parameters, nodes and references.
+"""Tables of OpenAPI documents (``spec_id``, ``spec_json``) flattened into parameters and schema nodes.
 
 Each document is parsed once and unfolded within its own row, so nothing here shuffles.
 """
@@ -8,8 +8,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions.json_text import STRING_CONTENT, unquote
-from logweir.functions.json_walk import COMPONENT_PREFIX, Search, indent_json, search_json
+from logweir.functions.json_text import unquote
+from logweir.functions.json_walk import Search, indent_json, search_json
 from logweir.operators.rows import with_evaluated
 
 _PARAMETER_SCHEMAS = ("paths/*/parameters/#/schema", "paths/*/*/parameters/#/schema")
@@ -103,53 +103,3 @@ def schema_nodes(specs: DataFrame) -> DataFrame:
 def indent_documents(specs: DataFrame) -> DataFrame:
     """Every document indented by four spaces and in ASCII; text that is not JSON stays as it is."""
     return specs.withColumn("spec_json", F.coalesce(indent_json("spec_json"), "spec_json"))
-
-
-def _referenced_names(component_json: Column) -> Column:
-    """The component names in the ``$ref`` members anywhere inside compact JSON."""
-    pattern = rf'[{{,]"\$ref":"{COMPONENT_PREFIX}({STRING_CONTENT}")'
-    ends = F.array_distinct(F.regexp_extract_all(component_json, F.lit(pattern), 1))
-    return F.transform(ends, lambda end: unquote(F.concat(F.lit('"'), end)))
-
-
-def _levels_from(first_level: Column, links: Column) -> Column:
-    """Breadth-first search: the numbers first reached after one, two and more steps along ``links``."""
-
-    def advance(levels: Column, _: Column) -> Column:
-        frontier = F.element_at(levels, -1)
-        neighbours = F.flatten(F.array_compact(F.transform(frontier, lambda it: F.try_element_at(links, it))))
-        deeper = F.array_append(levels, F.array_except(neighbours, F.flatten(levels)))
-        return F.when(F.size(frontier) == 0, levels).otherwise(deeper)
-
-    # No shortest route has more steps than there are components.
-    return F.aggregate(links, F.array(first_level).cast("array<array<int>>"), advance)
-
-
-def ref_closure(specs: DataFrame) -> DataFrame:
-    """Every name that a component schema reaches by ``$ref``, with the fewest ``hops`` needed.
-
-    A component that reaches itself is part of a cycle, and ``is_defined`` is false for a dangling name.
-    References never leave their document, so each component searches its own document's links.
-    """
-    documents = with_searches(specs, components=Search(("components/schemas/*",), {"json": ""}))
-    graphs = with_evaluated(documents, "refs", F.transform("components.json", _referenced_names))
-    graphs = with_evaluated(graphs, "names", F.array_union(F.flatten("components.keys"), F.flatten("refs")))
-
-    def numbered(names: Column) -> Column:
-        return F.transform(names, lambda name: F.array_position("names", name).cast("int"))
-
-    graphs = with_evaluated(graphs, "links", F.transform("refs", numbered))
-    starts = graphs.select("spec_id", "names", "links", F.posexplode("links").alias("index", "direct"))
-
-    def dependencies(level: Column, level_index: Column) -> Column:
-        return F.transform(
-            level,
-            lambda number: F.struct(
-                F.element_at("names", number).alias("depends_on"),
-                (level_index + 1).alias("hops"),
-                (number <= F.size("links")).alias("is_defined"),
-            ),
-        )
-
-    reached = F.flatten(F.transform(_levels_from(F.col("direct"), F.col("links")), dependencies))
-    return starts.select("spec_id", F.get("names", "index").alias("component"), F.inline(reached))

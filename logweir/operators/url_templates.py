@@ -29,6 +29,7 @@ def _merged(templates: DataFrame) -> DataFrame:
     """Store the templates with equal ones folded together."""
     return materialize(
         templates.groupBy("segments", "http_method").agg(
+            F.xxhash64("segments").alias("template_id"),
             F.sum("requests").alias("requests"),
             F.sum("distinct_paths").alias("distinct_paths"),
             F.min("example_path").alias("example_path"),
@@ -41,10 +42,13 @@ def _word_variables(templates: DataFrame, min_variants: int) -> DataFrame:
 
     A word that takes a notable share of its prefix's requests, like "search" among user names, stays fixed.
     """
-    words = (
-        templates.select("segments", "requests", F.posexplode("segments").alias("index", "word"))
-        .where((F.col("index") > _SERVICE_INDEX) & ~F.col("word").isin("", _WORD_VARIABLE, *_VARIABLE_LOOKS))
-        .withColumn("prefix", F.xxhash64(F.slice("segments", 1, "index")))
+
+    def in_context(word: Column, index: Column) -> Column:
+        prefix = F.xxhash64(F.slice("segments", 1, index))
+        return F.struct(index.alias("index"), word.alias("word"), prefix.alias("prefix"))
+
+    words = templates.select("template_id", "requests", F.inline(F.transform("segments", in_context))).where(
+        (F.col("index") > _SERVICE_INDEX) & ~F.col("word").isin("", _WORD_VARIABLE, *_VARIABLE_LOOKS)
     )
     variants = words.groupBy("prefix", "word").agg(F.sum("requests").alias("word_requests"))
     crowded = (
@@ -53,7 +57,7 @@ def _word_variables(templates: DataFrame, min_variants: int) -> DataFrame:
         .where(F.col("variants") >= min_variants)
     )
     rare = variants.join(crowded, "prefix").where(F.col("word_requests") * 5 < F.col("prefix_requests"))
-    return words.join(rare, ["prefix", "word"], "semi").groupBy("segments").agg(F.min("index").alias("index"))
+    return words.join(rare, ["prefix", "word"], "semi").groupBy("template_id").agg(F.min("index").alias("index"))
 
 
 def mine_url_templates(logs: DataFrame, min_variants: int = 20) -> DataFrame:
@@ -72,7 +76,7 @@ def mine_url_templates(logs: DataFrame, min_variants: int = 20) -> DataFrame:
     templates = _merged(paths.withColumn("segments", F.transform(F.split("example_path", "/"), _by_looks)))
     while not (variables := materialize(_word_variables(templates, min_variants))).isEmpty():
         widened = F.transform("segments", lambda it, at: F.when(at == F.col("index"), _WORD_VARIABLE).otherwise(it))
-        templates = _merged(templates.join(variables, "segments", "left").withColumn("segments", widened))
+        templates = _merged(templates.join(variables, "template_id", "left").withColumn("segments", widened))
     return templates.select(
         F.col("segments")[_SERVICE_INDEX].alias("service"),
         F.array_join("segments", "/").alias("url_template"),

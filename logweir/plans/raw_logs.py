@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.jobs import log_loads, log_upkeep
+from logweir.jobs import bucket_loads, incremental_loads, log_loads, log_upkeep
 from logweir.jobs.log_store import LogStore
 from logweir.operators import log_parsing, log_quality
 from logweir.schemas import ACCESS_LOGS, LINE_PLACE
@@ -100,7 +100,7 @@ def recover_rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def access_log_strict_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of loading each bucket's files all or nothing."""
-    return log_loads.load_buckets(read_table(spark, data_dir, "log_files"), _scratch_store(spark))
+    return bucket_loads.load_buckets(read_table(spark, data_dir, "log_files"), _scratch_store(spark))
 
 
 def access_log_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,7 +116,7 @@ def access_log_incremental_load(
     """The ledger after one incremental run per cutoff."""
     store, lines = _scratch_store(spark), _lines(spark, data_dir)
     for cutoff in cutoffs:
-        log_loads.load_new_files(lines, store, cutoff)
+        incremental_loads.load_new_lines(lines, store, cutoff)
     return store.ledger.read()
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.jobs import specs as jobs
-from logweir.operators import api_usage, example_requests, spec_examples, spec_structure, spec_versions
+from logweir.operators import api_usage, example_requests, spec_examples, spec_refs, spec_structure, spec_versions
 from logweir.sources.datasets import read_parquet, read_table, table_path
 from logweir.sources.documents import write_documents
 from logweir.sources.workspace import scratch_path
@@ -34,7 +34,7 @@ def spec_schema_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spec_ref_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every component schema that another depends on, directly or not."""
-    return spec_structure.ref_closure(_specs(spark, data_dir))
+    return spec_refs.ref_closure(_specs(spark, data_dir))
 
 
 def spec_errors(spark: SparkSession, data_dir: str) -> DataFrame:

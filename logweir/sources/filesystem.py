@@ -13,7 +13,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, path: str):
         self._jvm = spark._jvm
         self._path = self._jvm.org.apache.hadoop.fs.Path
-        self._store = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._store = self._path(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))

@@ -11,7 +11,7 @@ from logweir.operators.log_tables import repeat_rows
 from logweir.operators.rows import having
 from logweir.schemas import LINE_PLACE, LOG_LINES, LONG, STRING, TIMESTAMP, schema_of
 from logweir.sources.keyed_tables import KeyedTable
-from logweir.sources.log_files import watch_log_folder, with_scan_order
+from logweir.sources.log_files import watch_log_folder, with_line_numbers, with_scan_order
 from logweir.sources.tables import Table
 from logweir.streaming.runner import Schedule, start, watch_table
 
@@ -58,6 +58,17 @@ def stream_distinct_entries(
     return start(kept, "update", lambda rows, batch: table.append_once(repeat_rows(rows, "times"), batch), schedule)
 
 
+def stream_lines(spark: SparkSession, bucket: str, destination: str, schedule: Schedule) -> StreamingQuery:
+    """Append the numbered lines of each new file, in any folder of the bucket, to a table of log lines."""
+    table = Table(spark, destination, LOG_LINES).create_if_absent()
+
+    def write(lines: DataFrame, batch: str) -> None:
+        scanned = with_scan_order(lines)
+        table.append_once(with_line_numbers(scanned, scanned), batch)
+
+    return start(watch_log_folder(spark, bucket, folder="", **schedule.source_options), "append", write, schedule)
+
+
 def match_table(spark: SparkSession, path: str) -> KeyedTable:
     """The table that ``stream_error_matches`` keeps."""
     return KeyedTable(spark, path, _MATCHES, _MATCH_KEY.names)

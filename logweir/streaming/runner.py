@@ -30,7 +30,9 @@ class Schedule:
 
     @property
     def source_options(self) -> dict[str, str]:
-        return {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
+        """Options for a file source, which by default would skip a file a week older than the newest."""
+        limit = {"maxFilesPerTrigger": str(self.max_files_per_batch)} if self.max_files_per_batch else {}
+        return {"maxFileAge": "36500d", **limit}
 
 
 def watch_table(spark: SparkSession, path: str, schema: StructType, schedule: Schedule) -> DataFrame:

@@ -36,6 +36,8 @@ def test_logs_are_loaded_repaired_summarised_and_exported(run, stored, tmp_path,
     with pytest.raises(ValueError, match="bad envelope"):
         run("load-logs @bucket @store")
     run("load-logs @bucket @store --on-bad-envelope reject")
+    run("load-new-files @bucket @other-store")
+    assert_rows(stored("other-store/ledger"), [("stdout/a", 1, 3, 0, 1, 2)])
     run("merge-logs @bucket @store")
     run("replay-rejects @store")
     run("load-error-logs @bucket @store")
@@ -58,7 +60,7 @@ def test_logs_are_loaded_repaired_summarised_and_exported(run, stored, tmp_path,
 
 def test_tables_of_raw_input_are_loaded(run, stored, odd_dir):
     run(f"load-buckets {table_path(odd_dir, 'log_files')} @store --report @report")
-    run(f"load-new-files {table_path(odd_dir, 'log_lines')} @store --cutoff 2024-03-01T00:00+00:00")
+    run(f"load-new-lines {table_path(odd_dir, 'log_lines')} @store --cutoff 2024-03-01T00:00+00:00")
     loaded = [stored(name).groupBy().sum("loaded_rows").first()[0] for name in ("report", "store/ledger")]
     assert all(loaded) and stored("store/access_logs").count() == sum(loaded)
 

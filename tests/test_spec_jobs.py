@@ -4,8 +4,10 @@ import json
 import re
 from urllib.parse import urlsplit
 
+import pytest
+
 from logweir.jobs import specs as jobs
-from logweir.operators import spec_examples, spec_structure
+from logweir.operators import spec_examples, spec_refs
 from logweir.operators.example_requests import example_requests
 from logweir.operators.spec_examples import judge
 from logweir.plans.specs import spec_example_requests
@@ -59,9 +61,10 @@ def test_depth_is_not_limited(spark):
     assert_rows(spec_examples.parameter_examples(deep).select("example_json"), [("[" * depth + "true" + "]" * depth,)])
 
 
-def test_a_long_cycle_of_components(spark):
+@pytest.mark.parametrize("max_names_in_row", [60, 59])
+def test_a_long_cycle_of_components(spark, max_names_in_row):
     ring = {f"C{n}": {"allOf": [{"$ref": f"#/components/schemas/C{(n + 1) % 60}"}]} for n in range(60)}
-    closure = spec_structure.ref_closure(specs(spark, {"components": {"schemas": ring}}))
+    closure = spec_refs.ref_closure(specs(spark, {"components": {"schemas": ring}}), max_names_in_row)
     assert closure.count() == 60 * 60
     assert_rows(closure.where("component = depends_on").select("hops"), [(60,)] * 60)
 

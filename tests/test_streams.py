@@ -1,5 +1,6 @@
 """Streams that are fed in steps, and stopped and restarted between them. The broken lines are made up."""
 
+import os
 import time
 from datetime import UTC, datetime
 
@@ -90,6 +91,15 @@ def test_log_files_load_exactly_once_across_a_crash_between_the_tables(spark, tm
     assert_rows(store.rejects.read(), [("stdout/a", 3, "bad_envelope", "{"), ("stdout/x/c:d", 1, "no_match", "notice")])
 
 
+def test_a_file_is_loaded_however_old_it_is(spark, tmp_path):
+    feed = Feed(spark, tmp_path, raw_logs.stream_access_logs)
+    feed.step({"stdout/new": envelope(payload())})
+    feed.deliver({"stdout/restored": envelope(payload())})
+    os.utime(tmp_path / "source" / "stdout" / "restored", (1000, 1000))
+    feed.run()
+    assert LogStore(spark, feed.destination).logs.read().count() == 2
+
+
 def test_a_new_checkpoint_is_not_mistaken_for_a_replay(spark, tmp_path):
     feed = Feed(spark, tmp_path, raw_logs.stream_access_logs)
     feed.step({"stdout/a": envelope(payload())})
@@ -107,6 +117,15 @@ def test_only_redelivered_entries_are_dropped(spark, tmp_path):
     assert_rows(raw_logs.entry_table(spark, feed.destination).read(), expected)
 
 
+def test_a_bucket_streams_into_a_table_of_numbered_lines(spark, tmp_path):
+    feed = Feed(spark, tmp_path, raw_logs.stream_lines)
+    feed.step({"stdout/a": "one\n\nthree\n"})
+    feed.step_with_replay({"stderr/x/b": "other"})
+    stored = spark.read.parquet(feed.destination).where("delivered_at IS NOT NULL").drop("delivered_at")
+    expected = [("stdout/a", 1, "one"), ("stdout/a", 2, ""), ("stdout/a", 3, "three"), ("stderr/x/b", 1, "other")]
+    assert_rows(stored, expected)
+
+
 def test_failures_and_errors_wait_for_each_other(spark, tmp_path):
     def failures(name, *seconds):
         return file_lines(f"stdout/{name}", [envelope(payload(it, status=502)) for it in seconds])
