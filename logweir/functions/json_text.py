@@ -1,6 +1,7 @@
 """JSON text handled by built-in functions: strict parsing, quoting and rewriting."""
 
 from collections.abc import Callable
+from json import dumps
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ _STRING = f'"{STRING_CONTENT}"'
 _KEY = f"{_STRING}{_SPACE}*+:"
 _LOOKS_LIKE_OTHER_JSON = r"\A(?:[{\[\"]|(?:true|false|[-+.\deE]++)\z)"
 
+# The escape of half a surrogate pair without its other half, which UTF-8 cannot hold.
+_HALF_SURROGATE = r"(?i)\\ud[89ab]..(?!\\ud[c-f])|(?<!\\ud[89ab]..)\\ud[c-f]"
+
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` evaluated once, however often ``use`` mentions it."""
@@ -102,20 +106,22 @@ def is_string_value(token: Column) -> Column:
     return token.endswith('"')
 
 
-def rewrite_strings(json_tokens: ColumnOrName, rewrite: Callable[[Column], Column]) -> Column:
-    """Compact JSON from ``tokens``, with ``rewrite`` applied to each string value.
+def suffix_strings(json_tokens: ColumnOrName, suffix: str) -> Column:
+    """Compact JSON from ``tokens``, non-ASCII characters unescaped, with ``suffix`` on each string value.
 
     Working on tokens needs no recursion, and keeps key order and every digit of every number.
     """
 
+    def unescaped(string: Column) -> Column:
+        has_needless_escapes = string.contains("\\") & ~string.rlike(_HALF_SURROGATE)
+        return F.when(has_needless_escapes, quote(unquote(string))).otherwise(string)
+
     def rewritten(token: Column) -> Column:
-        key = unquote(F.rtrim(token, F.lit(" \t\r\n:")))
-        return (
-            F.when(is_string_value(token), quote(rewrite(unquote(token))))
-            .when(token.startswith('"'), F.concat(quote(key), F.lit(":")))
-            .otherwise(token)
-        )
+        suffixed = bind(unescaped(token), lambda it: F.overlay(it, F.lit(ending), F.length(it), 1))
+        key = F.concat(unescaped(F.rtrim(token, F.lit(" \t\r\n:"))), F.lit(":"))
+        return F.when(is_string_value(token), suffixed).when(token.startswith('"'), key).otherwise(token)
 
+    ending = dumps(suffix, ensure_ascii=False).removeprefix('"')
     return F.array_join(F.transform(json_tokens, rewritten), "")
 
 

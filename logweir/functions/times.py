@@ -19,8 +19,11 @@ DAY = 24 * HOUR
 MICROS_PER_SECOND = 1_000_000
 
 # Access-log time, like 05/Feb/2024:01:02:03 +0530. Spark's formats alone would accept more than the shape.
-_ACCESS_TIME_SHAPE = r"\A\d\d?/[A-Za-z]{3}/(?!0000)\d{4}:\d\d?:\d\d?:\d\d? (?:Z|[+-]\d\d:?\d\d)\z"
-_ACCESS_TIME_FORMAT = "d/MMM/yyyy:H:m:s [XX][XXX]"
+_ACCESS_TIME_SHAPE = (
+    r"\A[ \d]?\d/[A-Za-z]{3}/(?!0000)\d{4}:\d\d?:\d\d?:\d\d?"
+    r"\p{IsWhite_Space}+(?:Z|[+-]\d\d(:?)\d\d(?:\1\d\d)?)\z"
+)
+_ACCESS_TIME_FORMAT = "d/MMM/yyyy:H:m:s [XXXX][XXXXX]"
 
 
 def instant(moment: datetime) -> Column:
@@ -64,7 +67,9 @@ def is_within(start: ColumnOrName, end: ColumnOrName, seconds: int) -> Column:
 def parse_log_time(text: ColumnOrName) -> Column:
     """The instant that an access-log time names; null unless it is a real time with an offset.
 
-    Unpadded numbers, any month case, ``Z`` and ``+05:30`` are accepted.
+    Unpadded numbers, any month case, wider spacing, ``Z`` and ``+05:30`` are accepted.
     """
-    text = as_column(text)
-    return F.when(text.rlike(_ACCESS_TIME_SHAPE), F.try_to_timestamp(text, F.lit(_ACCESS_TIME_FORMAT)))
+    text, time_format = as_column(text), F.lit(_ACCESS_TIME_FORMAT)
+    respaced = F.trim(F.regexp_replace(text, r"\p{IsWhite_Space}+", " "))
+    parsed = F.coalesce(F.try_to_timestamp(text, time_format), F.try_to_timestamp(respaced, time_format))
+    return F.when(text.rlike(_ACCESS_TIME_SHAPE), parsed)

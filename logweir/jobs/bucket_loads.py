@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.columns import total
 from logweir.jobs.log_store import LogStore
 from logweir.operators.log_parsing import BAD_ENVELOPE, accepted, parse_access_lines
+from logweir.operators.lookups import look_up
 from logweir.sources.log_files import ACCESS_FOLDER, is_under, split_lines
 from logweir.sources.workspace import cached, materialize
 
@@ -54,5 +55,5 @@ def load_buckets(files: DataFrame, store: LogStore) -> DataFrame:
     with cached(parse_access_lines(lines.drop("line_bytes")).withColumns(verdict)) as parsed:
         report = materialize(_bucket_report(files, parsed))
         store.bucket_rejects.append(parsed.where(F.col("reason").isNotNull()))
-        store.logs.append(accepted(parsed).join(report.where("NOT succeeded"), "bucket_name", "anti"))
+        store.logs.append(look_up(accepted(parsed), report.where("NOT succeeded"), ["bucket_name"], "anti"))
     return report

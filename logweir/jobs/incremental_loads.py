@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from logweir.functions.times import instant
 from logweir.jobs.log_store import LogStore
 from logweir.operators.log_parsing import EMPTY, accepted, parse_access_lines, rejected
+from logweir.operators.lookups import look_up
 from logweir.sources.log_files import ACCESS_FOLDER, is_under, read_log_files, read_log_folder
 from logweir.sources.workspace import cached, materialize
 
@@ -47,7 +48,7 @@ def _run(
     (since,) = files.agg(F.unix_micros(F.min("began"))).first()
     # The bound lets the scan skip the text of files that were loaded long ago.
     recent = lines_where(F.col("delivered_at") >= F.timestamp_micros(F.lit(since)))
-    with cached(parse_access_lines(recent.join(files, "file_path", "semi"))) as parsed:
+    with cached(parse_access_lines(look_up(recent, files, ["file_path"], "semi"))) as parsed:
         store.ledger.stage(_ledger_entries(parsed, run_no), batch)
         store.rejects.append_once(rejected(parsed), batch)
         store.logs.append_once(accepted(parsed), batch)

@@ -9,6 +9,7 @@ from logweir.functions.requests import is_served, is_server_error
 from logweir.functions.urls import API_PREFIX, url_path
 from logweir.operators.content import with_query_parameters
 from logweir.operators.endpoints import ENDPOINT, OPERATIONS, assign_endpoints, effective_parameters, endpoint_rows
+from logweir.operators.lookups import look_up
 from logweir.operators.rows import having
 from logweir.operators.spec_structure import parameter_columns, with_parameters, with_searches
 from logweir.sources.workspace import materialize
@@ -122,8 +123,7 @@ def query_parameter_violations(catalog: DataFrame, logs: DataFrame) -> DataFrame
 
     findings = F.array_compact(F.array(_violation(), F.when(F.col("is_required"), "missing")))
     sent = (
-        with_query_parameters(calls)
-        .join(rules, _PARAMETER, "left")
+        look_up(with_query_parameters(calls), rules, _PARAMETER, "left")
         .select(*_PARAMETER, "request_url", "rows", F.explode(findings).alias("violation"))
         .distinct()
         .withColumn("rows", F.when(F.col("violation") == "missing", -F.col("rows")).otherwise(F.col("rows")))

@@ -7,6 +7,7 @@ from logweir.functions.columns import most_frequent, total
 from logweir.functions.requests import is_served
 from logweir.functions.times import utc_day
 from logweir.functions.urls import file_extension, query_parameter, query_pieces, site_path, url_host, url_path
+from logweir.operators.lookups import look_up
 from logweir.operators.rows import having, with_evaluated
 from logweir.sources.workspace import materialize
 
@@ -32,14 +33,10 @@ def top_paths_daily(logs: DataFrame, top: int = 10) -> DataFrame:
         .withColumn("day_share", F.col("requests") / F.first("requests").over(by_requests))
         .where(F.col("place") > 1)
     )
-    clients = requests.join(leaders, key, "semi").groupBy(key).agg(F.count_distinct("remote_addr").alias("clients"))
+    winning = look_up(requests, leaders, key, "semi")
+    clients = winning.groupBy(key).agg(F.count_distinct("remote_addr").alias("client_count"))
     return leaders.join(clients, key).select(
-        "log_day",
-        (F.col("place") - 1).alias("path_rank"),
-        "request_path",
-        "requests",
-        F.col("clients").alias("client_count"),
-        "day_share",
+        "log_day", (F.col("place") - 1).alias("path_rank"), "request_path", "requests", "client_count", "day_share"
     )
 
 

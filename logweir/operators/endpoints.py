@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.json_walk import Search
+from logweir.operators.lookups import look_up
 from logweir.operators.rows import having
 from logweir.operators.spec_structure import parameter_rows
 from logweir.sources.workspace import materialize
@@ -80,14 +81,11 @@ def assign_endpoints(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
     placeholders in few different positions; a call is blanked in each of these ways and joined by equality.
     """
     routes = materialize(_routes(endpoints))
-    masks = materialize(routes.select("mask").distinct())
-    segments = F.col("segments")
-    candidates = (
-        calls.withColumn("segments", F.split("path", "/"))
-        .join(masks, F.size(segments) == F.size("mask"), "left")
-        .withColumn("shape", _shape(segments, F.col("mask")))
-        .join(routes, ["mask", "shape"], "left")
-    )
+    masks = materialize(routes.select("mask", F.size("mask").alias("length")).distinct())
+    segments = F.split("path", "/")
+    masked = look_up(calls.withColumn("length", F.size(segments)), masks, ["length"], "left")
+    shaped = masked.withColumn("shape", _shape(segments, F.col("mask")))
+    candidates = look_up(shaped, routes, ["mask", "shape"], "left")
     assigned = candidates.groupBy(calls.columns).agg(
         F.min(F.try_element_at("by_method", F.col("http_method"))).alias("endpoint"),
         F.bool_or(F.col("by_method").isNotNull()).alias("path_is_known"),

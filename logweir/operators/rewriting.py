@@ -39,7 +39,7 @@ def suffix_literals(
     outcome = F.when(is_named, F.when(json_text.is_json("value_json"), "rewritten").otherwise("bad_json"))
     judged = with_evaluated(literals, "outcome", outcome.otherwise("skipped"))
     tokens = F.when(F.col("outcome") == "rewritten", json_text.tokens("value_json"))
-    rewritten = json_text.rewrite_strings("_tokens", lambda text: F.concat(text, F.lit(suffix)))
+    rewritten = json_text.suffix_strings("_tokens", suffix)
     changed = F.array_size(F.filter("_tokens", json_text.is_string_value))
     columns = {
         "value_json": F.coalesce(rewritten, "value_json"),

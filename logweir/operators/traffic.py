@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.columns import total
 from logweir.functions.requests import is_client_error, is_server_error
 from logweir.functions.times import HOUR, MINUTE, round_to_minute, slot_of, slot_start, utc_day
+from logweir.operators.lookups import look_up
 from logweir.operators.rows import having
 from logweir.operators.sequences import fill_gaps, with_running_totals
 from logweir.sources.workspace import materialize
@@ -102,8 +103,7 @@ def outage_episodes(
     # Along a run of adjacent windows, the window's number and its rank rise in step.
     bad = with_running_totals(bad, ["slot"], rank=F.lit(1)).withColumn("episode", F.col("slot") - F.col("rank"))
     victims = (
-        requests.where(is_server_error())
-        .join(bad.select("slot", "episode"), "slot")
+        look_up(requests.where(is_server_error()), bad.select("slot", "episode"), ["slot"])
         .groupBy("episode")
         .agg(F.count_distinct("remote_addr").alias("clients_hit"))
     )

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from logweir.jobs import snapshots
 from logweir.operators import events, snapshot_history
 from logweir.operators.rows import with_table_totals
-from logweir.schemas import SNAPSHOTS
 from logweir.sources.datasets import read_table, table_path
 from logweir.sources.tables import Table
 from logweir.sources.workspace import materialize, scratch_path
@@ -85,27 +84,6 @@ def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return _events(spark, data_dir)
 
 
-def create_table_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A snapshot table that was created, filled with the history and created again, which must change nothing."""
-    table = Table(spark, scratch_path(spark, "snapshots"), SNAPSHOTS).create_if_absent()
-    table.append(_history(spark, data_dir))
-    return table.create_if_absent().read()
-
-
-def append_query_result(spark: SparkSession, data_dir: str, as_of: datetime = DRY_RUN_TIME) -> DataFrame:
-    """The whole history after a snapshot, whose columns come in another order, was appended to it by name."""
-    history = _scratch_copy(_history(spark, data_dir))
-    history.append(events.snapshot(materialize(character_stats(spark, data_dir)), as_of))
-    return history.read()
-
-
-def insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The event table after each character's total was inserted into it by column position."""
-    table = _scratch_copy(_events(spark, data_dir))
-    table.append(sum_by_character(spark, data_dir), by_name=False)
-    return table.read()
-
-
 def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each character gained between consecutive snapshots."""
     return snapshot_history.snapshot_deltas(_history(spark, data_dir))

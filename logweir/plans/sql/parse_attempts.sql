@@ -24,10 +24,13 @@ WITH repairs AS (
 ), clocks AS (
     SELECT *,
            regexp_extract(
-               m.clock, '^(\d\d?/\w{3}/\d{4}:(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d) (?:Z|([+-])(\d\d):?([0-5]\d))$',
-               ['wall', 'sign', 'hours', 'minutes']
+               m.clock,
+               '^([ \d]?\d/\w{3}/\d{4}:(?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)[\s\v\x85\pZ]+'
+                   || '(?:Z|([+-])(\d\d)((?:[0-5]\d){1,2}|(?::[0-5]\d){1,2}))$',
+               ['wall', 'sign', 'hours', 'rest']
            ) AS c,
-           coalesce(try_cast(c['hours'] AS INT) * 3600 + try_cast(c['minutes'] AS INT) * 60, 0) AS shift
+           rpad(c['hours'] || replace(c['rest'], ':', ''), 6, '0')::INT AS zone_digits,
+           zone_digits // 10000 * 3600 + zone_digits // 100 % 100 * 60 + zone_digits % 100 AS shift
     FROM matches
 )
 SELECT is_lenient, file_path, line_no,

@@ -19,11 +19,14 @@ _SCHEMAS = {
 # Tables of raw text, whose rows cost far more to parse than to move.
 _RAW_TEXT = {"log_lines", "log_files", "api_specs", "named_literals"}
 
-_SMALL_INPUT_BYTES_PER_CORE = 8 << 20
+# Spark does not cut files into splits smaller than this.
+_SMALL_INPUT_BYTES_PER_CORE = 4 << 20
 
 
-def _file_bytes(scan: DataFrame) -> int:
-    return int(str(scan._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files that ``rows`` are read from, as Spark found it when it listed them."""
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
 
 
 def read_parquet(
@@ -36,7 +39,7 @@ def read_parquet(
     """
     rows = (spark.read.schema(schema) if schema else spark.read).parquet(path)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if spread and _file_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if spread and stored_bytes(rows) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -5,7 +5,6 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +13,7 @@ from logweir.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_application_folders: dict[tuple[str, str], str] = {}
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -29,21 +29,24 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-@cache
-def _application_folder(spark: SparkSession, parent: str) -> str:
-    return FileSystem(spark, parent).make_application_folder(parent, "logweir")
+def _application_folder(spark: SparkSession) -> str:
+    parent = shared_folder(spark)
+    key = spark.sparkContext.applicationId, parent
+    if key not in _application_folders:
+        _application_folders[key] = FileSystem(spark, parent).make_application_folder(parent, "logweir")
+    return _application_folders[key]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder, which lasts until the ``scratch_scope`` or the application ends."""
-    folder = _scope_folder.get() or _application_folder(spark, shared_folder(spark))
+    folder = _scope_folder.get() or _application_folder(spark)
     return f"{folder}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove, on leaving, the scratch tables made inside. Long-running applications need this."""
-    parent = _application_folder(spark, shared_folder(spark))
+    parent = _application_folder(spark)
     with FileSystem(spark, parent).temporary_folder(parent, "scope") as folder:
         token = _scope_folder.set(folder)
         try:

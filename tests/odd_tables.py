@@ -48,7 +48,7 @@ _REQUEST_FIELDS = {
 # Parts of an access-log line, and what may stand in their place.
 _LINE_DAMAGE = {
     " 10 ": [f" {size} " for size in ("-", "2.0", "", "+7", "-1", "007", "9223372036854775808", "١", "1_0")],
-    " +0000": [" +0530", " -03:30", " Z", "", " +1800", " +1801", " +0060", " z", " +05"],
+    " +0000": [" +0530", " -03:30", " Z", "", " +1800", " +1801", " +0060", " z", " +05", "  +053015"],
     "05/Feb": ["5/FEB", "29/feb", "30/Feb", "05/Mrz", "005/Feb"],
     ":00:00:00": [":0:1:2", ":24:00:00", ":23:59:60"],
     "tester": ["it's", "two\nlines", "a]b", 'a"b', "a\u00a0b", "$1\\"],

@@ -8,10 +8,11 @@ from unittest.mock import patch
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from logweir.operators import lookups
 from logweir.operators.journeys import VISITOR
 from logweir.plans import specs
 from logweir.plans.registry import named_queries, queries_of
-from tests.comparing import rows_of
+from tests.comparing import assert_rows, rows_of
 
 QUERIES = named_queries()
 
@@ -25,9 +26,10 @@ def plan_of(rows):
     return printed.getvalue()
 
 
-@pytest.fixture(scope="module")
-def large_session(spark):
+@pytest.fixture
+def large_session(spark, monkeypatch):
     """Plans as if no table were small enough to broadcast."""
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "2000")
@@ -63,6 +65,15 @@ def test_no_plan_needs_a_table_to_fit_in_one_place(large_session, odd_dir, name)
     assert result.count() == len(rows_of(result.select(result.columns[-1])))
 
 
+@pytest.mark.parametrize(
+    "name", ["top_paths_daily", "outage_episodes", "access_log_incremental_load", "query_parameter_violations"]
+)
+def test_salted_joins_give_the_same_rows_as_broadcast_ones(spark, odd_dir, name, monkeypatch):
+    expected = rows_of(QUERIES[name](spark, odd_dir))
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
+    assert_rows(QUERIES[name](spark, odd_dir), expected)
+
+
 @pytest.mark.parametrize(
     "name", ["filter_valid_logs", "read_log_lines", "spec_parameter_examples", "annotate_specs", "spec_ref_closure"]
 )

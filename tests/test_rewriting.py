@@ -57,6 +57,7 @@ def test_literals_keep_their_digits_and_any_suffix_is_escaped(spark):
     deep = "[" * 900 + '"x"' + "]" * 900
     cases = {
         '[1.10, 1E5, -0, 0.12345678901234567890123, "x"]': '[1.10,1E5,-0,0.12345678901234567890123,"x\\""]',
+        json.dumps([chr(0xD83D), chr(0xDE42)]): json.dumps([chr(0xD83D) + '"', chr(0xDE42) + '"']).replace(" ", ""),
         deep: deep.replace("x", 'x\\"'),
         json.dumps({"\x01": "x\t\x7f/"}): compact({"\x01": 'x\t\x7f/"'}),
     }
