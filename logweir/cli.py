@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import date, datetime
 from types import UnionType
@@ -61,6 +62,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and preview the rows that it returns, if any."""
     arguments = vars(build_parser().parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("logweir").setLevel(logging.INFO)
     spark = build_session(arguments.pop("master"), dict(arguments.pop("conf")))
     rows = arguments.pop("command")(spark, **arguments)
     if rows is not None:

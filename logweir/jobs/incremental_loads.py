@@ -63,4 +63,4 @@ def load_new_lines(lines: DataFrame, store: LogStore, cutoff: datetime | None =
 
 def load_new_files(spark: SparkSession, bucket: str, store: LogStore, cutoff: datetime | None = None) -> None:
     """One run over a bucket. A file counts if it was last modified before ``cutoff``."""
-    _run(read_log_files(spark, bucket), lambda recent: read_log_folder(spark, bucket, files=recent), store, cutoff)
+    _run(read_log_files(spark, bucket), lambda new: read_log_folder(spark, bucket, only_files=new), store, cutoff)

@@ -1,5 +1,7 @@
 """Jobs on the event table and its snapshots."""
 
+import logging
+import random
 from datetime import datetime
 from uuid import uuid4
 
@@ -14,13 +16,20 @@ from logweir.sources.keyed_tables import KeyedTable
 from logweir.sources.tables import Table
 from logweir.sources.workspace import cached
 
+logger = logging.getLogger(__name__)
+
 SEED_BATCH_SIZE = 20
 
 
-def seed_events(spark: SparkSession, table: str, count: int = SEED_BATCH_SIZE, seed: int = 0) -> DataFrame:
-    """Append ``count`` random events to the event table, and return them. The same seed gives the same events."""
+def seed_events(spark: SparkSession, table: str, count: int = SEED_BATCH_SIZE, seed: int | None = None) -> DataFrame:
+    """Append ``count`` random events to the event table, and return them.
+
+    The same seed gives the same events. Without one, a new seed is drawn and logged.
+    """
+    seed = random.getrandbits(63) if seed is None else seed
     events = generate_events(spark, count, seed)
     Table(spark, table, EVENTS).append(events)
+    logger.info("appended %d events with seed %d to %s", count, seed, table)
     return events
 
 

@@ -1,5 +1,6 @@
 """Tables with one row per key, on plain Parquet."""
 
+import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -11,6 +12,8 @@ from logweir.schemas import BOOLEAN, LONG, schema_of
 from logweir.sources.filesystem import FileSystem
 from logweir.sources.tables import COMPLETE_MARKER, check_batch_name, conform, empty_table
 
+logger = logging.getLogger(__name__)
+
 _FULL_COPY = "_full"
 
 
@@ -72,6 +75,7 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch: str, delete_if: Column | bool = False) -> None:
         """Store ``rows``, at most one per key. Those that satisfy ``delete_if`` remove their key instead."""
         if self.has_batch(check_batch_name(batch)):
+            logger.info("batch %s of %s was applied before and is ignored", batch, self.path)
             return
         if len(self._live_versions()) > self._max_changes:
             self._write(self.read(), _FULL_COPY, False)

@@ -64,15 +64,15 @@ def _placed_lines(text: DataFrame, bucket: str) -> DataFrame:
 
 
 def read_log_folder(
-    spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER, files: Column | bool = True
+    spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER, only_files: Column | bool = True
 ) -> DataFrame:
     """One row per line, split at LF only. Large files are read in parallel blocks.
 
     A block does not know how many lines precede it, so the rows carry ``block_start`` and ``scan_order``
     in place of ``line_no``; ``with_line_numbers`` works that out for the few rows that need it.
-    ``files`` is a condition on ``file_path`` and ``delivered_at``; other files are not opened.
+    ``only_files`` is a condition on ``file_path`` and ``delivered_at``; other files are not opened.
     """
-    return with_scan_order(_placed_lines(_scan(spark, "text", _LINES, bucket, folder), bucket).where(F.lit(files)))
+    return with_scan_order(_placed_lines(_scan(spark, "text", _LINES, bucket, folder), bucket).where(F.lit(only_files)))
 
 
 def watch_log_folder(

@@ -1,5 +1,6 @@
 """Append-only tables: plain folders of Parquet files that any reader can open."""
 
+import logging
 import re
 from collections.abc import Sequence
 from uuid import uuid4
@@ -9,6 +10,8 @@ from pyspark.sql.types import StructType
 
 from logweir.sources.filesystem import FileSystem
 
+logger = logging.getLogger(__name__)
+
 COMPLETE_MARKER = "_COMPLETE"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
@@ -77,6 +80,8 @@ class Table:
             folder = f"{self._batch_folder(batch)}/{uuid4().hex}"
             conform(rows, self.schema).write.parquet(folder)
             self._files.touch(f"{folder}/{COMPLETE_MARKER}")
+        else:
+            logger.info("batch %s of %s was stored before and is not written again", batch, self.path)
         return self._read(folder)
 
     def staged(self, batch: str) -> DataFrame | None:

@@ -77,6 +77,14 @@ def test_annotation_keeps_exact_numbers_and_half_surrogates(spark):
     assert '"example": "\\ud800"' in row["spec_json"]
 
 
+def test_text_that_utf8_cannot_hold_does_not_stop_a_run(spark, tmp_path):
+    odd_key = document({"type": "object", "properties": {chr(0xD800): FLAG}})
+    source = write_files(tmp_path / "in", {"odd-key": json.dumps(odd_key), "bad-bytes": b'{"paths": {"\xff": {}}}'})
+    jobs.annotate_documents(spark, source, str(tmp_path / "out"), source_layout="files")
+    written = spark.read.parquet(str(tmp_path / "out")).select("spec_id", "error", "examples_written")
+    assert_rows(written, [("odd-key", None, 2), ("bad-bytes", "bad_json", 0)])
+
+
 def test_constants_that_json_lacks_make_a_document_bad(spark):
     faulty = spec_examples.faulty_documents(judge(specs(spark, '{"paths": {}, "x": NaN}')))
     assert_rows(faulty.select("error"), [("bad_json",)])
