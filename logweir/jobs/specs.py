@@ -27,9 +27,9 @@ def write_parameter_examples(
 
     Faulty documents do not stop the run; they are set aside, unchanged, in the table ``OUTPUT/set_aside``.
     """
-    judged = spec_examples.judge(read_documents(spark, source, source_layout))
+    validated = spec_examples.validate(read_documents(spark, source, source_layout))
     faulty_text = F.when(F.col("error").isNotNull(), F.col("spec_json"))
-    with cached(judged.withColumn("spec_json", faulty_text)) as documents:
+    with cached(validated.withColumn("spec_json", faulty_text)) as documents:
         write_new_table(spec_examples.faulty_documents(documents), f"{output}/set_aside")
         return write_new_table(spec_examples.parameter_examples(documents, seed), f"{output}/examples")
 
@@ -49,8 +49,8 @@ def annotate_documents(
 
 def quarantine_documents(spark: SparkSession, source: str, output: str, source_layout: Layout = "table") -> DataFrame:
     """Write the documents that cannot be given examples, unchanged, with why and where. Returns that table."""
-    judged = spec_examples.judge(read_documents(spark, source, source_layout))
-    return write_new_table(spec_examples.faulty_documents(judged), output)
+    validated = spec_examples.validate(read_documents(spark, source, source_layout))
+    return write_new_table(spec_examples.faulty_documents(validated), output)
 
 
 class SpecCatalog:
@@ -75,9 +75,9 @@ class SpecCatalog:
             .when(~F.col("is_json"), BAD_JSON)
             .when(F.col("path_count").isNull(), NO_PATHS)
         )
-        with cached(with_searches(unseen).withColumn("reason", reason)) as judged:
-            usable = judged.where(F.col("reason").isNull()).withColumn("uploads", F.lit(1))
+        with cached(with_searches(unseen).withColumn("reason", reason)) as validated:
+            usable = validated.where(F.col("reason").isNull()).withColumn("uploads", F.lit(1))
             stored = self.current.read().join(usable.select("service").distinct(), "service", "semi")
             self.current.upsert(newest_per_service(stored.unionByName(usable.select(stored.columns))), batch)
-            self.set_aside.append_once(judged.where(F.col("reason").isNotNull()), batch)
-            self._seen.append_once(judged, batch)
+            self.set_aside.append_once(validated.where(F.col("reason").isNotNull()), batch)
+            self._seen.append_once(validated, batch)

@@ -8,7 +8,7 @@ from logweir.functions.json_text import quote, unquote
 from logweir.functions.urls import encode_component
 from logweir.operators.endpoints import ENDPOINT, OPERATIONS, effective_parameters, endpoint_rows
 from logweir.operators.rows import with_evaluated
-from logweir.operators.spec_examples import DEFAULT_SEED, judge, sound
+from logweir.operators.spec_examples import DEFAULT_SEED, sound, validate
 from logweir.sources.workspace import materialize
 
 # Stands in for a path placeholder that no parameter gives an example for.
@@ -69,7 +69,7 @@ def example_requests(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     ``is_complete`` is false if a required parameter or a path placeholder had no example, as for a ``$ref``.
     """
     members = {"style": "../style", "explode": "../explode"}
-    documents = sound(judge(specs, members=members, operations=OPERATIONS))
+    documents = sound(validate(specs, members=members, operations=OPERATIONS))
     documents = materialize(documents.select("spec_id", "service", "operations", "parameters"))
 
     def texts(location: str, value: Column) -> Column:

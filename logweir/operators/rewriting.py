@@ -37,7 +37,7 @@ def suffix_literals(
     """
     is_named = F.exists("targets", lambda target: target.isin(*names))
     outcome = F.when(is_named, F.when(json_text.is_json("value_json"), "rewritten").otherwise("bad_json"))
-    judged = with_evaluated(literals, "outcome", outcome.otherwise("skipped"))
+    validated = with_evaluated(literals, "outcome", outcome.otherwise("skipped"))
     tokens = F.when(F.col("outcome") == "rewritten", json_text.tokens("value_json"))
     rewritten = json_text.suffix_strings("_tokens", suffix)
     changed = F.array_size(F.filter("_tokens", json_text.is_string_value))
@@ -45,4 +45,4 @@ def suffix_literals(
         "value_json": F.coalesce(rewritten, "value_json"),
         "strings_changed": F.zeroifnull(changed).cast("bigint"),
     }
-    return with_evaluated(judged, "_tokens", tokens).withColumns(columns).drop("_tokens")
+    return with_evaluated(validated, "_tokens", tokens).withColumns(columns).drop("_tokens")

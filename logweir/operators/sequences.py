@@ -90,6 +90,7 @@ def with_running_totals(rows: DataFrame, order: Sequence[ColumnOrName], **amount
     columns = {}
     for name, amount in amounts.items():
         starts = list(accumulate((subtotals[it][name] if it in subtotals else 0 for it in ranges), initial=0))
-        columns[name] = F.get(F.lit(starts), "_range") + F.sum(amount).over(so_far)
+        listed_starts = F.split(F.lit(" ".join(map(str, starts))), " ").cast("array<bigint>")
+        columns[name] = F.get(listed_starts, "_range") + F.sum(amount).over(so_far)
         columns[f"{name}_total"] = F.lit(starts[-1])
     return ranged.withColumns(columns).drop("_range")

@@ -15,6 +15,9 @@ _HLL_LOG_REGISTERS = 14
 # A percentile's rank is off by at most the group's size divided by this.
 _PERCENTILE_ACCURACY = 2000
 
+# URL sketches are large, so those of all tasks are first merged in this many groups.
+_MERGERS = 1024
+
 
 def daily_client_sketches(logs: DataFrame) -> DataFrame:
     """Per UTC day, the exact number of requests and a mergeable sketch of the distinct addresses."""
@@ -73,9 +76,17 @@ def heavy_urls(logs: DataFrame, share: float = 0.005, error: float = 0.001) -> D
         raise ValueError("error must lie between 0 and share")
     counters = math.ceil(10 / error)
     candidates = min(counters, math.ceil(1 / (share - error)))
-    sketched = having(logs, "request_url").agg(
-        F.call_function("approx_top_k", F.col("request_url"), F.lit(candidates), F.lit(counters)).alias("top"),
-        F.count("*").alias("total_requests"),
+    accumulated = F.call_function("approx_top_k_accumulate", F.col("request_url"), F.lit(counters))
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
+    merged = (
+        having(logs, "request_url")
+        .withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(accumulated.alias("sketch"), F.count("*").alias("rows"))
+        # Unlike a table-wide aggregate, a constant group yields no row, and no unusable sketch, for empty input.
+        .groupBy(F.lit("all"))
+        .agg(combined.alias("sketch"), F.sum("rows").alias("total_requests"))
     )
-    urls = sketched.select(F.inline("top").alias("request_url", "estimated_requests"), "total_requests")
+    top = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(candidates))
+    urls = merged.select(F.inline(top).alias("request_url", "estimated_requests"), "total_requests")
     return urls.where(F.col("estimated_requests") >= F.col("total_requests") * (share - error / 2))

@@ -29,7 +29,7 @@ def _own_nodes() -> Column:
     return F.filter(F.flatten("parameters.nodes"), lambda node: ~node["via_ref"])
 
 
-def judge(specs: DataFrame, keywords: dict[str, str] | None = None, **options) -> DataFrame:
+def validate(specs: DataFrame, keywords: dict[str, str] | None = None, **options) -> DataFrame:
     """``with_parameters``, unfolded into nodes with any further ``keywords``, plus the document's ``error``."""
     documents = with_parameters(specs, node_members=EXAMPLE_KEYWORDS | (keywords or {}), **options)
     error = (
@@ -40,9 +40,9 @@ def judge(specs: DataFrame, keywords: dict[str, str] | None = None, **options) -
     return with_evaluated(documents, "error", error)
 
 
-def sound(judged: DataFrame) -> DataFrame:
-    """The judged documents that have no error."""
-    return judged.where(F.col("error").isNull())
+def sound(validated: DataFrame) -> DataFrame:
+    """The validated documents that have no error."""
+    return validated.where(F.col("error").isNull())
 
 
 def _count(items: Column | str) -> Column:
@@ -55,7 +55,7 @@ def _example_columns(nodes: str, seed: int, unless: Column | None = None) -> lis
     return [(text if unless is None else F.when(~unless, text)).alias(name) for name, text in texts.items()]
 
 
-def faulty_documents(judged: DataFrame) -> DataFrame:
+def faulty_documents(validated: DataFrame) -> DataFrame:
     """The documents with an ``error``, unchanged, with the number of ``faulty_nodes`` and the first ``pointer``."""
 
     def shows_error(node: Column) -> Column:
@@ -64,18 +64,18 @@ def faulty_documents(judged: DataFrame) -> DataFrame:
 
     pointers = F.filter(_own_nodes(), shows_error)["pointer"]
     located = {"faulty_nodes": _count(pointers), "pointer": F.array_min(pointers)}
-    return having(judged, "error").withColumns(located).drop("is_json", "path_count", "parameters")
+    return having(validated, "error").withColumns(located).drop("is_json", "path_count", "parameters")
 
 
-def parameter_examples(judged: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """An example for every parameter of the sound ones among ``judged`` documents."""
+def parameter_examples(validated: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """An example for every parameter of the sound ones among ``validated`` documents."""
     described = ["spec_id", "pointer", "api_path", "api_method", "parameter_name"]
-    return parameter_rows(sound(judged)).select(*described, *_example_columns("parameter.nodes", seed))
+    return parameter_rows(sound(validated)).select(*described, *_example_columns("parameter.nodes", seed))
 
 
 def typed_node_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """An example for every typed node, at any depth, of the parameters of every sound document."""
-    trees = sound(judge(specs)).select("spec_id", F.explode("parameters.nodes").alias("nodes"))
+    trees = sound(validate(specs)).select("spec_id", F.explode("parameters.nodes").alias("nodes"))
     nodes = trees.select("spec_id", F.explode(node_examples(F.col("nodes"), seed)).alias("node"))
     return nodes.select(
         "spec_id",
@@ -87,12 +87,12 @@ def typed_node_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame
 
 def _with_own_verdict(schemas: DataFrame, seed: int) -> DataFrame:
     """Replace each row's ``nodes`` by their own ``error`` and, without one, their examples."""
-    judged = with_evaluated(schemas, "error", schema_error("nodes"))
-    return judged.select("*", *_example_columns("nodes", seed, unless=F.col("error").isNotNull())).drop("nodes")
+    validated = with_evaluated(schemas, "error", schema_error("nodes"))
+    return validated.select("*", *_example_columns("nodes", seed, unless=F.col("error").isNotNull())).drop("nodes")
 
 
 def body_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Examples for the schemas of request bodies, responses and components, each judged on its own."""
+    """Examples for the schemas of request bodies, responses and components, each validated on its own."""
     searches = {name: Search((pattern,), node_members=EXAMPLE_KEYWORDS) for name, pattern in _SECTIONS.items()}
     by_section = F.map_from_arrays(F.lit(list(_SECTIONS)), F.array(*_SECTIONS))
     schemas = (
@@ -113,14 +113,14 @@ def resolved_ref_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFra
     def refers(node: Column) -> Column:
         return node["via_ref"] | (~examples.is_typed(node) & node["ref"].startswith(f'"{COMPONENT_PREFIX}'))
 
-    parameters = parameter_rows(sound(judge(specs, {"ref": "$ref"}, follow_refs=True)))
+    parameters = parameter_rows(sound(validate(specs, {"ref": "$ref"}, follow_refs=True)))
     schemas = parameters.select("spec_id", "pointer", "parameter.nodes").where(F.exists("nodes", refers))
     return _with_own_verdict(schemas, seed)
 
 
 def example_conflicts(specs: DataFrame) -> DataFrame:
     """One row per node and keyword that the node's own example breaks."""
-    documents = sound(judge(specs, examples.LIMIT_KEYWORDS))
+    documents = sound(validate(specs, examples.LIMIT_KEYWORDS))
     node = F.col("node")
     return documents.select("spec_id", F.explode(_own_nodes()).alias("node")).select(
         "spec_id",
@@ -139,7 +139,7 @@ def annotate(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     is_sound = F.col("error").isNull()
     examples_by_tree = F.transform("parameters.nodes", lambda nodes: node_examples(nodes, seed))
     documents = with_evaluated(
-        judge(specs, {"old_example": "example"}), "written", F.when(is_sound, F.flatten(examples_by_tree))
+        validate(specs, {"old_example": "example"}), "written", F.when(is_sound, F.flatten(examples_by_tree))
     )
     source = F.when(is_sound, F.col("spec_json"))
     annotated = set_members(source, "example", F.col("written.pointer"), F.col("written.json"))

@@ -1,11 +1,14 @@
 """The few file operations that DataFrame readers and writers do not offer."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_PARALLEL_MOVES = 32
+
 
 class FileSystem:
     """The Hadoop file system that holds ``path``, with the session's credentials."""
@@ -65,3 +68,12 @@ class FileSystem:
         """Move a file, unless it has arrived: an object store copies first, and may have been stopped then."""
         if not self.exists(target) and not self._store.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
+
+    def move_all(self, moves: Mapping[str, str]) -> None:
+        """Move files from their keys to their values, many at a time if there are many."""
+        if len(moves) <= _PARALLEL_MOVES:
+            for source, target in moves.items():
+                self.move(source, target)
+        else:
+            with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+                list(pool.map(self.move, moves.keys(), moves.values()))

@@ -94,8 +94,7 @@ class Table:
         folder = self._staged_folder(batch)
         if folder is None:
             raise LookupError(f"batch {batch!r} is not staged in {self.path}")
-        for name in self._files.data_names(folder):
-            self._files.move(f"{folder}/{name}", f"{self.path}/{batch}.{name}")
+        self._files.move_all({f"{folder}/{it}": f"{self.path}/{batch}.{it}" for it in self._files.data_names(folder)})
         self._files.touch(f"{folder}/{_PUBLISHED_MARKER}")
 
     def read_batch(self, batch: str) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from logweir.jobs import specs as jobs
 from logweir.operators import spec_examples, spec_refs
 from logweir.operators.example_requests import example_requests
-from logweir.operators.spec_examples import judge
+from logweir.operators.spec_examples import validate
 from logweir.plans.specs import spec_example_requests
 from logweir.schemas import API_SPECS
 from tests.brute_force import specs as brute
@@ -37,7 +37,7 @@ EXAMPLES = [
 
 
 def examples_of(spark, *schemas, seed=0):
-    rows = records(spec_examples.parameter_examples(judge(specs(spark, document(*schemas))), seed))
+    rows = records(spec_examples.parameter_examples(validate(specs(spark, document(*schemas))), seed))
     return [row["example_json"] for row in sorted(rows, key=lambda row: int(row["parameter_name"][1:]))]
 
 
@@ -57,7 +57,7 @@ def test_draws_cover_both_ends_and_follow_the_seed(spark):
 def test_depth_is_not_limited(spark):
     depth = 1200
     schema = '{"type": "array", "items": ' * depth + json.dumps(FLAG) + "}" * depth
-    deep = judge(specs(spark, json.dumps(document(REF)).replace(json.dumps(REF), schema)))
+    deep = validate(specs(spark, json.dumps(document(REF)).replace(json.dumps(REF), schema)))
     assert_rows(spec_examples.parameter_examples(deep).select("example_json"), [("[" * depth + "true" + "]" * depth,)])
 
 
@@ -86,7 +86,7 @@ def test_text_that_utf8_cannot_hold_does_not_stop_a_run(spark, tmp_path):
 
 
 def test_constants_that_json_lacks_make_a_document_bad(spark):
-    faulty = spec_examples.faulty_documents(judge(specs(spark, '{"paths": {}, "x": NaN}')))
+    faulty = spec_examples.faulty_documents(validate(specs(spark, '{"paths": {}, "x": NaN}')))
     assert_rows(faulty.select("error"), [("bad_json",)])
 
 

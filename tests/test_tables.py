@@ -60,10 +60,11 @@ def test_failed_appends_add_nothing_and_can_be_repeated(spark, table):
     assert_rows(table.read(), [("a", 1)])
 
 
-def test_a_named_batch_lands_once_even_if_publishing_was_cut_short(spark, table):
-    rows = [("a", digit) for digit in range(8)]
+@pytest.mark.parametrize("files", [4, 80])
+def test_a_named_batch_lands_once_even_if_publishing_was_cut_short(spark, table, files):
+    rows = [("a", digit) for digit in range(800)]
     with crash_on_call(FileSystem, "move", 2), pytest.raises(SimulatedCrash):
-        table.append_once(frame(spark, rows, EVENTS).repartition(4), "first")
+        table.append_once(frame(spark, rows, EVENTS).repartition(files), "first")
     for _ in range(2):
         table.append_once(frame(spark, [("other", 0)], EVENTS), "first")
     table.append_once(frame(spark, [("b", 1)], EVENTS), "first-and-more")
