@@ -23,6 +23,9 @@ _VERBATIM = uuid4().hex
 _COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), check_circular=False)
 _INDENTED = json.JSONEncoder(indent=4, check_circular=False)
 
+# Results take many times more memory as Python objects than in Arrow, so a batch is converted in slices.
+_SLICE_ROWS = 100
+
 
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
@@ -73,13 +76,17 @@ def per_document(function: Callable, result_type: str, text: Column | str, *argu
             return None
         return function(document, *rest)
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), 20_000))
+    def on_slice(columns: list[pa.Array]) -> pa.Array:
         results = [on_row(*row) for row in zip(*(column.to_pylist() for column in columns))]
         try:
             return pa.array(results, arrow_type)
         except UnicodeEncodeError:
             return pa.array(escape_surrogates(results), arrow_type)
 
+    def on_batch(*columns: pa.Array) -> pa.Array:
+        sys.setrecursionlimit(max(sys.getrecursionlimit(), 20_000))
+        starts = range(0, max(len(columns[0]), 1), _SLICE_ROWS)
+        return pa.concat_arrays([on_slice([it.slice(start, _SLICE_ROWS) for it in columns]) for start in starts])
+
     on_batch.__name__ = function.__name__
     return F.arrow_udf(on_batch, spark_type)(F.try_validate_utf8(text), *arguments)

@@ -33,6 +33,8 @@ def _scratch_copy(rows: DataFrame) -> Table:
 
 def event_snapshot(spark: SparkSession, data_dir: str, as_of: datetime = DRY_RUN_TIME) -> DataFrame:
     """The rows that one snapshot run appends to the history: digit sums per character, with table-wide totals."""
+    # Reading fails on a missing event table, which the job would otherwise create in the data folder.
+    _events(spark, data_dir)
     history = _scratch_copy(_history(spark, data_dir))
     return snapshots.take_snapshot(spark, table_path(data_dir, "char_events"), history.path, as_of)
 

@@ -7,6 +7,7 @@ from itertools import product
 from string import ascii_lowercase
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from logweir.jobs import snapshots
 from logweir.operators.events import generate_events
@@ -54,6 +55,13 @@ def test_a_first_run_creates_both_tables_and_appends_nothing(spark, tmp_path):
     assert (spark.read.parquet(source).schema, spark.read.parquet(destination).schema) == (EVENTS, SNAPSHOTS)
 
 
+def test_a_dry_run_creates_nothing_in_the_data_folder(spark, tmp_path):
+    Table(spark, str(tmp_path / "aggregated_events.parquet"), SNAPSHOTS).create_if_absent()
+    with pytest.raises(AnalysisException, match="char_events"):
+        queries.event_snapshot(spark, str(tmp_path))
+    assert len(list(tmp_path.iterdir())) == 1
+
+
 def test_only_a_later_snapshot_replaces_current_figures(spark, tmp_path):
     current = snapshots.current_table(spark, str(tmp_path / "current"))
     rows = [(at(60), "A", 1, 2, 3), (at(60), None, 4, 2, 3)]
