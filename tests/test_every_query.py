@@ -74,14 +74,40 @@ def test_salted_joins_give_the_same_rows_as_broadcast_ones(spark, odd_dir, name,
     assert_rows(QUERIES[name](spark, odd_dir), expected)
 
 
+# How each costly step of parsing shows in a plan.
+PARSING_STEPS = {
+    "envelope": "from_json(StructField(items",
+    "line pattern": "regexp_replace(payload",
+    "time respacing": "regexp_replace(substring_index",
+    "document search": "ArrowEvalPython [search_all",
+    "document edit": "ArrowEvalPython [edited",
+}
+
+
 @pytest.mark.parametrize(
     "name", ["filter_valid_logs", "read_log_lines", "spec_parameter_examples", "annotate_specs", "spec_ref_closure"]
 )
-def test_parsing_needs_no_shuffle_and_happens_once(large_session, odd_dir, name):
+def test_parsing_needs_no_shuffle(large_session, odd_dir, name):
     with patch("logweir.sources.datasets._SMALL_INPUT_BYTES_PER_CORE", 0):
-        result, plans = run_recording_plans(large_session, name, odd_dir)
+        _, plans = run_recording_plans(large_session, name, odd_dir)
     assert "Exchange" not in plans
-    assert plan_of(result).count("regexp_replace(") <= 1 and plan_of(result).count("ArrowEvalPython") <= 1
+
+
+@pytest.mark.parametrize(
+    "name, steps",
+    [
+        ("filter_valid_logs", {"envelope", "line pattern", "time respacing"}),
+        ("read_log_lines", {"envelope"}),
+        ("annotate_specs", {"document search", "document edit"}),
+        ("spec_body_examples", {"document search"}),
+        ("spec_ref_closure", {"document search"}),
+    ],
+)
+def test_each_parsing_step_happens_exactly_once(large_session, odd_dir, name, steps):
+    _, plans = run_recording_plans(large_session, name, odd_dir)
+    for step, mark in PARSING_STEPS.items():
+        assert plans.count(mark) == (step in steps), step
+    assert len(re.findall(r"regexp_replace\(|ArrowEvalPython", plans)) == len(steps - {"envelope"})
 
 
 @pytest.mark.parametrize(
