@@ -1,28 +1,52 @@
-"""Joining many rows, of which one key may hold a large share, to a much smaller table."""
+"""Joining many rows, of which one key may hold a large share, to a table with few rows per key."""
 
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.sources.datasets import stored_bytes
 
+JoinType = Literal["inner", "left", "semi", "anti"]
+
 MAX_BROADCAST_BYTES = 8 << 20
 
-_SALTS = 16
+_ROWS_PER_SALT = 200
+
+
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys worth dividing, each with as many ``_salts`` as its number of rows calls for.
+
+    No more keys than there are partitions can each exceed a partition's fair share, which bounds the result.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > _ROWS_PER_SALT)
+    salts = F.least(F.ceil(F.col("_rows") / _ROWS_PER_SALT), F.lit(partitions))
+    return sizes.orderBy(F.desc("_rows"), *on).limit(partitions).select(*on, salts.alias("_salts"))
 
 
-def look_up(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: Literal["inner", "left", "semi", "anti"] = "inner"
+def salted_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", spread_by: Column | str | None = None
 ) -> DataFrame:
+    """Join through a shuffle in which the keys that are measured to be hot in ``rows`` are divided.
+
+    Only their rows of ``table`` are repeated. A hot key's rows are dealt by ``spread_by``; by default that is the
+    task that reads them, which divides even a group of identical rows.
+    """
+    on, hot = list(on), F.broadcast(_hot_keys(rows, on))
+    salts = F.coalesce("_salts", F.lit(1))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id() if spread_by is None else spread_by), salts)
+    salted_rows = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
+    salted_table = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted_rows.join(salted_table.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join ``rows`` to a ``table`` that is read from files, such as one from ``materialize``.
 
-    The table is broadcast if its files are small. Otherwise each of its rows is repeated for several salts,
-    and each task salts all of its ``rows`` alike, which divides even a group of identical rows.
+    The table is broadcast if its files are small. Otherwise this is a ``salted_join``.
     """
     if stored_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % _SALTS)
-    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted_rows.join(salted_table, [*on, "_salt"], how).drop("_salt")
+    return salted_join(rows, table, on, how)
