@@ -25,11 +25,12 @@ _ANSWERS = "block bigint, slots array<int>, counts array<bigint>, firsts array<b
 
 
 class Tally(NamedTuple):
-    """The distinct keys of a block, by their 64-bit ``hashes``, with a count and perhaps the first ``doc_id``.
+    """The distinct keys of a block, by their 64-bit ``hashes``, with ``counts`` to add up.
 
-    With ``words``, these are the keys and their totals are exact. Without, 32 bits of the hash stand for a key
-    within its bucket. About one key in several thousand then shares its totals with another, the same one in every
-    block: a count is never too low, and a first document never too late.
+    ``firsts``, if given, say where each key first occurs; the corpus keeps the smallest. With ``words``, these are
+    the keys and their totals are exact. Without, 32 bits of the hash stand for a key within its bucket. About one
+    key in several thousand then shares its totals with another, the same one in every block: a count is never too
+    low, and a first place never too late.
     """
 
     hashes: np.ndarray
@@ -121,9 +122,10 @@ def map_with_census(
 ) -> DataFrame:
     """Compute rows of ``schema`` from blocks of ``docs`` and the corpus-wide totals of their keys.
 
-    ``docs`` start with ``doc_id`` and have a ``text`` that is never null. A block is sorted by its columns.
-    ``count`` returns the block's own tally and whatever else ``finish`` needs. ``finish`` gets the block, the tally
-    with the totals of the corpus, and that second value; it returns the result's columns by name.
+    ``docs`` start with ``doc_id`` and have a ``text`` that is never null. A block is sorted by its columns,
+    and also has its number, ``block``. ``count`` returns the block's own tally and whatever else ``finish`` needs.
+    ``finish`` gets the block, the tally with the totals of the corpus, and that second value; it returns the
+    result's columns by name.
     """
     total_bytes = docs.agg(F.sum(F.octet_length("text") + F.lit(_ROW_BYTES).cast("bigint"))).first()[0] or 0
     n_blocks = max(ceil(total_bytes / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
