@@ -130,3 +130,14 @@ def mix_sources(
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
     )
+
+
+def apply_mix(docs: DataFrame, mix: DataFrame) -> DataFrame:
+    """The rows of ``docs``, each as many times as their ``mix`` takes it.
+
+    Rows that share both ``doc_id`` and ``source`` cannot be told apart, and all get the largest of their counts.
+    """
+    key = F.struct("doc_id", F.col("source").cast("string").alias("source")).alias("key")
+    taken = materialize(mix.where("copies > 0").groupBy(key).agg(F.max("copies").alias("copies")))
+    rows = look_up(docs.select(key, F.struct("*").alias("row")), taken, ["key"])
+    return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

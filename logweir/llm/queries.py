@@ -3,9 +3,26 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import jaccard_join, mixing, quality_rules, repeated_passages
+from logweir.llm import (
+    bpe,
+    html_extraction,
+    jaccard_join,
+    lm_scoring,
+    mixing,
+    neighbours,
+    quality_classifier,
+    quality_rules,
+    repeated_passages,
+    token_counts,
+)
+from logweir.llm.vocabularies import vocabulary_file
 from logweir.sources.datasets import read_parquet, table_path
 
+# The vocabulary files, in the tokenizer folder, that the queries use.
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Scan a table whose rows cost far more to process than to move."""
@@ -17,6 +34,41 @@ def standard_mix(docs: DataFrame) -> DataFrame:
     return mixing.mix_sources(docs, mixing.repeating_weights([3, 1, 2]), budget_share=1.5, max_epochs=2)
 
 
+def quality_model(spark: SparkSession, data_dir: str) -> quality_classifier.OrdinalModel:
+    """Fit three grades to the labels: 0 for junk, 1 for sound but toxic text, and 2 for clean text."""
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.expr("quality = 1 AND toxic = 0"), 2)
+    labels, docs = (read_parquet(spark, table_path(data_dir, name)) for name in ("labels", "documents"))
+    return quality_classifier.fit_grades(docs, labels.select("doc_id", grade.alias("grade")), n_grades=3)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of being clean, and whether that is enough to keep it."""
+    return quality_classifier.grade_documents(read_corpus_table(spark, data_dir), quality_model(spark, data_dir))
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without the furniture around it."""
+    model = html_extraction.fit_extractor(html_extraction.composed_examples(spark))
+    return html_extraction.extract_main_text(read_corpus_table(spark, data_dir, "pages"), model)
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest among all embeddings, for each one whose id is divisible by 20."""
+    vectors = read_parquet(spark, table_path(data_dir, "embeddings"))
+    return neighbours.search(neighbours.build_index(vectors), vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, with digests of their ids and of the text that they decode to."""
+    encoded = bpe.encode(read_corpus_table(spark, data_dir), vocabulary_file(WORD_VOCABULARY), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measurements and failure bits, with the verdicts of the base and the current policy."""
     ledger = quality_rules.apply_policy(quality_rules.rule_ledger(read_corpus_table(spark, data_dir)))
@@ -37,7 +89,20 @@ def jaccard_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join.near_duplicate_groups(read_corpus_table(spark, data_dir), shingle_words=4, threshold=0.85)
 
 
+def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under a model that learns from four fifths of them, and under word counts."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    docs = read_parquet(spark, table_path(data_dir, "documents"))
+    return lm_scoring.score_corpus(docs, held_out, vocabulary_file(MULTILINGUAL_VOCABULARY))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the ``standard_mix`` takes."""
     mix = standard_mix(read_corpus_table(spark, data_dir))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs", "copies")
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each line of each document, out of one encoding of the whole document."""
+    docs = read_corpus_table(spark, data_dir)
+    return token_counts.count_tokens(docs, token_counts.line_sections(), vocabulary_file(BYTE_VOCABULARY))
