@@ -9,7 +9,7 @@ from logweir.llm.arrays import offsets_of, run_borders
 
 # Seven symbols of nine bits, for a byte or the end of the text, fit one sort key.
 _FIRST_DEPTH = 7
-_LANE_LENGTH = 32
+_LANE_LENGTH = 16
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -50,28 +50,32 @@ def common_prefixes(data: np.ndarray, suffixes: np.ndarray, depth: int) -> np.nd
     last one did, so comparing resumes there. The text is cut into lanes that all advance at once.
     """
     size = len(data)
-    padded = np.concatenate([data, np.zeros(depth + 16, np.uint8)])
-    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,)).copy()
-    before = np.full(size, size)
+    padded = np.concatenate([data, np.zeros(depth + _LANE_LENGTH + 8, np.uint8)])
+    eight_bytes = np.ndarray(len(padded) - 7, "<u8", padded, strides=(1,))
+
+    def equal_bytes(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        differences = eight_bytes[left] ^ eight_bytes[right]
+        return np.bitwise_count(~differences & (differences - 1)) >> 3
+
+    here = np.arange(0, size, _LANE_LENGTH)
+    before = np.full(len(here) * _LANE_LENGTH, size)
     before[suffixes[1:]] = suffixes[:-1]
-    shared = np.zeros(size, np.int64)
-    for step in range(min(_LANE_LENGTH, size)):
-        here, there = np.arange(step, size, _LANE_LENGTH), before[step::_LANE_LENGTH]
-        length = np.zeros(len(here), np.int64)
-        if step:
-            last = shared[here - 1]
-            # Suffixes that are equal to the full depth lie in any order, so only the same pair can carry on.
-            length = np.maximum(last - 1, 0) * ((last < depth) | (there == before[here - 1] + 1))
-        limit = np.minimum(size - np.maximum(here, there), depth)
-        lanes = np.flatnonzero(length < limit)
+    length, last_there, by_step = np.zeros(len(here), np.int64), here, []
+    for there in before.reshape(-1, _LANE_LENGTH).T.copy():
+        # Suffixes that are equal to the full depth lie in any order, so only the same pair can carry on.
+        length = np.maximum(length - 1, 0) * ((length < depth) | (there == last_there + 1))
+        gained = equal_bytes(here + length, there + length)
+        length += gained
+        lanes = np.flatnonzero((gained == 8) & (length < depth))
         while len(lanes):
             done = length[lanes]
-            differences = eight_bytes[here[lanes] + done] ^ eight_bytes[there[lanes] + done]
-            equal_bytes = np.bitwise_count(~differences & (differences - 1)) >> 3
-            length[lanes] = done = done + equal_bytes
-            lanes = lanes[(equal_bytes == 8) & (done < limit[lanes])]
-        shared[step::_LANE_LENGTH] = np.minimum(length, limit)
-    return shared[suffixes]
+            gained = equal_bytes(here[lanes] + done, there[lanes] + done)
+            length[lanes] = done = done + gained
+            lanes = lanes[(gained == 8) & (done < depth)]
+        length = np.minimum(length, (size - np.maximum(here, there)).clip(0, depth))
+        by_step.append(length.astype(np.min_scalar_type(depth)))
+        here, last_there = here + 1, there
+    return np.stack(by_step, axis=1).take(suffixes)
 
 
 def merge_runs(keys: np.ndarray, run_lengths: Sequence[int]) -> np.ndarray:
