@@ -36,9 +36,8 @@ _LEAST_EVIDENCE = 4.0
 _STEPS, _RATE = 400, 0.2
 _L1, _L2 = 0.3, 0.003
 
-# The first steps hide a share of the words, so that words which occur together all earn a weight. The others see
-# whole texts and only adjust the weights that have survived, which calibrates the probabilities.
-_WORD_DROPOUT, _DROPOUT_STEPS = 0.7, 360
+# Each step hides this share of the words, so that words which occur together all earn a weight.
+_WORD_DROPOUT = 0.7
 
 
 class OrdinalModel(NamedTuple):
@@ -119,6 +118,14 @@ def _ordered(free: np.ndarray) -> np.ndarray:
     return np.cumsum([free[0], *-np.exp(free[1:])])[::-1]
 
 
+def _sharpness(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -> float:
+    """The likeliest factor by which whole texts make the model surer than texts with hidden words did."""
+    factors = np.linspace(1, 1 / (1 - _WORD_DROPOUT), 10)
+    cuts = np.array([-np.inf, *thresholds, np.inf])
+    at_most, below = (sigmoid(np.outer(factors, cuts[it] - scores)) for it in (grades + 1, grades))
+    return factors[np.log(at_most - below + 1e-12).sum(axis=1).argmax()]
+
+
 def _maximize_likelihood(features: _Features, grades: np.ndarray, n_grades: int) -> OrdinalModel:
     telling = _telling_buckets(features, grades)
     rows, buckets, all_values = (column[np.isin(features.buckets, telling)] for column in features)
@@ -127,10 +134,8 @@ def _maximize_likelihood(features: _Features, grades: np.ndarray, n_grades: int)
     prior = np.array([-2.0, *[0.0] * (n_grades - 2)])
     weights, free = np.zeros(len(telling)), prior.copy()
     weight_steps, threshold_steps = Adam(weights), Adam(free)
-    for step, rate in enumerate(np.linspace(_RATE, _RATE / 10, _STEPS)):
-        explores = step < _DROPOUT_STEPS
-        is_drawn = (buckets < _STYLE_BUCKETS) | (rng.random(len(buckets)) >= _WORD_DROPOUT)
-        values = all_values * (is_drawn if explores else weights[columns] != 0)
+    for rate in np.linspace(_RATE, _RATE / 10, _STEPS):
+        values = all_values * ((buckets < _STYLE_BUCKETS) | (rng.random(len(buckets)) >= _WORD_DROPOUT))
         scores = np.bincount(rows, values * weights[columns], len(grades))
         cuts = np.array([-np.inf, *_ordered(free), np.inf])
         at_most, below = sigmoid(cuts[grades + 1] - scores), sigmoid(cuts[grades] - scores)
@@ -140,11 +145,12 @@ def _maximize_likelihood(features: _Features, grades: np.ndarray, n_grades: int)
         d_cuts += np.bincount(grades, below + narrowness, n_grades + 1)
         d_free = np.cumsum(d_cuts[1:-1])[::-1] * np.array([1, *-np.exp(free[1:])])
         d_weights = np.bincount(columns, values * (1 - at_most - below)[rows], len(weights))
-        weight_steps.step(d_weights + explores * _L2 * weights, rate, l1=explores * _L1)
+        weight_steps.step(d_weights + _L2 * weights, rate, l1=_L1)
         threshold_steps.step(d_free + _L2 * (free - prior), rate)
+    sharpness = _sharpness(np.bincount(rows, all_values * weights[columns], len(grades)), _ordered(free), grades)
     all_weights = np.zeros(1 << HASH_BITS, np.float32)
-    all_weights[telling] = weights
-    return OrdinalModel(all_weights, _ordered(free))
+    all_weights[telling] = sharpness * weights
+    return OrdinalModel(all_weights, sharpness * _ordered(free))
 
 
 def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, max_examples: int = 6000) -> OrdinalModel:
