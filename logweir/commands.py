@@ -1,13 +1,23 @@
 """The commands of the command line. Each takes a session, then paths, then options."""
 
 import os
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir import schemas
-from logweir.jobs import bucket_loads, incremental_loads, log_loads, log_upkeep, rewrites, snapshots, specs
+from logweir.jobs import (
+    bucket_loads,
+    catalog_runs,
+    incremental_loads,
+    log_loads,
+    log_upkeep,
+    retention,
+    rewrites,
+    snapshots,
+    specs,
+)
 from logweir.jobs.log_store import LogStore
 from logweir.operators.log_parsing import GRAMMARS
 from logweir.operators.sketches import clients_between
@@ -16,7 +26,7 @@ from logweir.sources.datasets import read_parquet
 from logweir.sources.log_files import ERROR_FOLDER, read_log_folder
 from logweir.streaming import raw_logs, requests
 from logweir.streaming.runner import Schedule
-from logweir.streaming.snapshots import stream_snapshots
+from logweir.streaming.snapshots import snapshot_at_ticks, stream_snapshots
 
 SECRET_VARIABLE = "LOGWEIR_EXPORT_SECRET"
 
@@ -43,7 +53,7 @@ _KEYED_TABLES = {
 
 
 def _requests(spark: SparkSession, path: str) -> DataFrame:
-    return read_parquet(spark, path, schemas.ACCESS_LOGS)
+    return read_parquet(spark, path, schemas.ACCESS_LOGS).select(schemas.ACCESS_LOGS.names)
 
 
 def _deliver(rows: DataFrame, output: str | None) -> DataFrame | None:
@@ -69,15 +79,29 @@ def load_logs(
     log_loads.load_folder(spark, bucket, destination, on_bad_envelope == "fail", GRAMMARS[grammar], load_id)
 
 
-def load_error_logs(spark: SparkSession, bucket: str, destination: str) -> None:
+def load_logs_into_table(
+    spark: SparkSession,
+    bucket: str,
+    table: str,
+    rejects_table: str | None = None,
+    on_bad_envelope: Literal["fail", "reject"] = "fail",
+) -> DataFrame:
+    """Insert the access logs under a bucket's stdout/ into a catalog table, and preview the rejected lines."""
+    lines = read_log_folder(spark, bucket)
+    return catalog_runs.load_lines_into_table(lines, table, rejects_table, on_bad_envelope == "fail")
+
+
+def load_error_logs(spark: SparkSession, bucket: str, destination: str, load_id: str | None = None) -> None:
     """Append the error logs under a bucket's stderr/ to a log store."""
-    log_loads.load_error_lines(read_log_folder(spark, bucket, ERROR_FOLDER), LogStore(spark, destination))
+    log_loads.load_error_lines(read_log_folder(spark, bucket, ERROR_FOLDER), LogStore(spark, destination), load_id)
 
 
-def load_buckets(spark: SparkSession, source: str, destination: str, report: str | None = None) -> DataFrame | None:
+def load_buckets(
+    spark: SparkSession, source: str, destination: str, report: str | None = None, load_id: str | None = None
+) -> DataFrame | None:
     """Load a table of many buckets' whole files into a log store, each bucket all or nothing."""
     files = read_parquet(spark, source, schemas.LOG_FILES, spread=True)
-    return _deliver(bucket_loads.load_buckets(files, LogStore(spark, destination)), report)
+    return _deliver(bucket_loads.load_buckets(files, LogStore(spark, destination), load_id), report)
 
 
 def load_new_files(spark: SparkSession, bucket: str, destination: str, cutoff: datetime | None = None) -> None:
@@ -151,6 +175,11 @@ def stream(
     _STREAMS[name](spark, source, destination, schedule).awaitTermination()
 
 
+def schedule_snapshots(spark: SparkSession, source: str, destination: str, checkpoint: str, minutes: int = 5) -> None:
+    """Append a cumulative snapshot of an event table every few minutes, even if idle, until stopped."""
+    snapshot_at_ticks(spark, source, destination, checkpoint, timedelta(minutes=minutes))
+
+
 def current_rows(
     spark: SparkSession, kind: Literal[*_KEYED_TABLES], table: str, output: str | None = None
 ) -> DataFrame | None:
@@ -168,8 +197,12 @@ def query(
 COMMANDS = (
     snapshots.seed_events,
     snapshots.take_snapshot,
+    catalog_runs.seed_table,
+    catalog_runs.snapshot_table,
     upsert_current_snapshot,
     load_logs,
+    load_logs_into_table,
+    log_loads.load_bucket_folders,
     load_error_logs,
     load_buckets,
     load_new_files,
@@ -177,6 +210,7 @@ COMMANDS = (
     merge_logs,
     replay_rejects,
     compact_logs,
+    retention.expire_logs,
     export_anonymized,
     update_daily_summary,
     update_client_sketches,
@@ -188,6 +222,7 @@ COMMANDS = (
     rewrites.rewrite_columns,
     rewrites.rewrite_literals,
     stream,
+    schedule_snapshots,
     current_rows,
     query,
 )

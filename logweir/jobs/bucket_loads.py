@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.columns import total
+from logweir.jobs.log_loads import load_name
 from logweir.jobs.log_store import LogStore
 from logweir.operators.log_parsing import BAD_ENVELOPE, accepted, parse_access_lines
 from logweir.operators.lookups import look_up
 from logweir.sources.log_files import ACCESS_FOLDER, is_under, split_lines
-from logweir.sources.workspace import cached, materialize
+from logweir.sources.workspace import materialize
 
 BAD_ENCODING = "bad_encoding"
 
@@ -37,11 +38,11 @@ def _bucket_report(files: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def load_buckets(files: DataFrame, store: LogStore) -> DataFrame:
+def load_buckets(files: DataFrame, store: LogStore, load_id: str | None = None) -> DataFrame:
     """Load the whole ``files`` of many buckets at once, each bucket all or nothing. Returns a row per bucket.
 
     Invalid UTF-8 or a bad envelope is fatal to its file and fails its bucket; other bad lines are skipped.
-    Both kinds are written to ``bucket_rejects``.
+    Both kinds are written to ``bucket_rejects``. A retry under the same ``load_id`` repeats no row.
     """
     store.logs.create_if_absent()
     lines = split_lines(files.where(is_under(ACCESS_FOLDER)))
@@ -52,8 +53,11 @@ def load_buckets(files: DataFrame, store: LogStore) -> DataFrame:
         "is_fatal": F.col("reason").eqNullSafe(BAD_ENVELOPE),
         "reason": F.when(F.col("is_utf8"), F.col("reason")).otherwise(BAD_ENCODING),
     }
-    with cached(parse_access_lines(lines.drop("line_bytes")).withColumns(verdict)) as parsed:
-        report = materialize(_bucket_report(files, parsed))
-        store.bucket_rejects.append(parsed.where(F.col("reason").isNotNull()))
-        store.logs.append(look_up(accepted(parsed), report.where("NOT succeeded"), ["bucket_name"], "anti"))
+    # No line can be staged for the log table before every file of its bucket has been judged.
+    parsed = materialize(parse_access_lines(lines.drop("line_bytes")).withColumns(verdict))
+    report, batch = materialize(_bucket_report(files, parsed)), load_name(load_id)
+    store.bucket_rejects.stage(parsed.where(F.col("reason").isNotNull()), batch)
+    store.placed_logs.stage(look_up(accepted(parsed), report.where("NOT succeeded"), ["bucket_name"], "anti"), batch)
+    store.bucket_rejects.publish(batch)
+    store.placed_logs.publish(batch)
     return report

@@ -1,66 +1,91 @@
-"""Loading only the log files that no earlier run loaded, with a ledger that accounts for every line.
+"""Loading only what no earlier run loaded, with a ledger that accounts for every line.
 
-A run's ledger rows are staged first and published last. A run that stopped midway is therefore resumed with
-the same files, whatever has arrived since, and loads none of them twice.
+The ledger has a row for each run that took something from a file, and knows how far that run read. A file that has
+grown since is read on from there. A run's ledger rows are staged first and published last, so a run that stopped
+midway is resumed with the same lines, whatever has arrived since, and loads none of them twice.
+
+One store follows one source: either a bucket or a table of lines.
 """
 
-from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.functions.times import instant
-from logweir.jobs.log_store import LogStore
-from logweir.operators.log_parsing import EMPTY, accepted, parse_access_lines, rejected
-from logweir.operators.lookups import look_up
-from logweir.sources.log_files import ACCESS_FOLDER, is_under, read_log_files, read_log_folder
-from logweir.sources.workspace import cached, materialize
+from logweir.jobs.log_store import LogStore, staging_valid_lines
+from logweir.operators.log_parsing import EMPTY, parse_access_lines, rejected
+from logweir.operators.lookups import look_up, sieve
+from logweir.sources.log_files import ACCESS_FOLDER, is_under, lines_of
+from logweir.sources.raw_files import Folder, list_files, with_fingerprints
+from logweir.sources.workspace import materialize
 
+# What a run takes of a file: the bytes of a bucket's file, or the lines of a table's, between two marks.
+_PORTION = ["file_path", "delivered_at", "read_from", "read_to", "fingerprint"]
 
-def _files_to_load(deliveries: DataFrame, store: LogStore, batch: str, cutoff: datetime | None) -> DataFrame:
-    files = deliveries.groupBy("file_path").agg(
-        F.min("delivered_at").alias("began"), F.max("delivered_at").alias("arrived")
-    )
-    if (claimed := store.ledger.staged(batch)) is not None:
-        return files.join(claimed, "file_path", "semi")
-    if cutoff is not None:
-        files = files.where(F.col("arrived") < instant(cutoff))
-    return files.join(store.ledger.read(), "file_path", "anti")
 
+def _with_last_run(files: DataFrame, store: LogStore, cutoff: datetime | None) -> DataFrame:
+    """The files delivered before ``cutoff``, with the ``last`` portion that was loaded of each, if any."""
+    last = store.progress.read().groupBy("file_path").agg(F.max_by(F.struct(*_PORTION), "run_no").alias("last"))
+    seen = files if cutoff is None else files.where(F.col("delivered_at") < instant(cutoff))
+    return seen.join(last, "file_path", "left")
 
-def _ledger_entries(parsed: DataFrame, run_no: int) -> DataFrame:
-    reason = F.col("reason")
-    return parsed.groupBy("file_path").agg(
-        F.lit(run_no).alias("run_no"),
-        F.count("*").alias("total_lines"),
-        F.count_if(reason == EMPTY).alias("empty_lines"),
-        F.count_if(reason.isNull()).alias("loaded_rows"),
-        F.count_if(reason != EMPTY).alias("rejected_lines"),
-    )
 
-
-def _run(
-    deliveries: DataFrame, lines_where: Callable[[Column], DataFrame], store: LogStore, cutoff: datetime | None
-) -> None:
-    run_no, batch = store.ledger.next_run()
-    files = materialize(_files_to_load(deliveries, store, batch, cutoff))
-    (since,) = files.agg(F.unix_micros(F.min("began"))).first()
-    # The bound lets the scan skip the text of files that were loaded long ago.
-    recent = lines_where(F.col("delivered_at") >= F.timestamp_micros(F.lit(since)))
-    with cached(parse_access_lines(look_up(recent, files, ["file_path"], "semi"))) as parsed:
-        store.ledger.stage(_ledger_entries(parsed, run_no), batch)
-        store.rejects.append_once(rejected(parsed), batch)
-        store.logs.append_once(accepted(parsed), batch)
-    store.ledger.publish(batch)
+def _load(portions: DataFrame, lines: DataFrame, store: LogStore, run_no: int, batch: str) -> None:
+    reason = F.col("reason")
+    if store.logs.create_if_absent().staged(batch) is None:
+        with staging_valid_lines(parse_access_lines(lines), store.placed_logs, batch) as (valid, others):
+            counts = valid.select("file_path").unionByName(others, allowMissingColumns=True).groupBy("file_path")
+            entries = counts.agg(
+                F.lit(run_no).alias("run_no"),
+                F.count("*").alias("total_lines"),
+                F.count_if(reason == EMPTY).alias("empty_lines"),
+                F.count_if(reason.isNull()).alias("loaded_rows"),
+                F.count_if(reason != EMPTY).alias("rejected_lines"),
+            )
+            store.progress.stage(entries.join(portions.select(_PORTION), "file_path"), batch)
+            store.rejects.stage(rejected(others), batch)
+    for table in store.rejects, store.logs, store.ledger:
+        table.publish(batch)
 
 
 def load_new_lines(lines: DataFrame, store: LogStore, cutoff: datetime | None = None) -> None:
     """One run over a table of lines. A file counts if its latest ``delivered_at`` is before ``cutoff``."""
-    access_lines = lines.where(is_under(ACCESS_FOLDER))
-    _run(access_lines, access_lines.where, store, cutoff)
+    run_no, batch = store.ledger.next_run()
+    lines = lines.where(is_under(ACCESS_FOLDER))
+    files = lines.groupBy("file_path").agg(
+        F.min("delivered_at").alias("began"),
+        F.max("delivered_at").alias("delivered_at"),
+        F.min("line_no").alias("first_line"),
+        F.max("line_no").alias("read_to"),
+    )
+    if (claimed := store.progress.staged(batch)) is not None:
+        portions = claimed.join(files.select("file_path", "began"), "file_path")
+    else:
+        marks = {"read_from": F.coalesce("last.read_to", F.col("first_line") - 1), "fingerprint": F.lit("")}
+        portions = _with_last_run(files, store, cutoff).withColumns(marks).where("read_from < read_to")
+    portions = materialize(portions.select(*_PORTION, "began"))
+    # The bound lets the scan skip the text of files that were loaded long ago.
+    since = F.timestamp_micros(F.lit(portions.agg(F.unix_micros(F.min("began"))).first()[0]))
+    recent = sieve(lines.where(F.col("delivered_at") >= since), portions.select("file_path"))
+    marked = look_up(recent, portions.select("file_path", "read_from", "read_to"), ["file_path"])
+    _load(portions, marked.where("read_from < line_no AND line_no <= read_to"), store, run_no, batch)
 
 
 def load_new_files(spark: SparkSession, bucket: str, store: LogStore, cutoff: datetime | None = None) -> None:
-    """One run over a bucket. A file counts if it was last modified before ``cutoff``."""
-    _run(read_log_files(spark, bucket), lambda new: read_log_folder(spark, bucket, only_files=new), store, cutoff)
+    """One run over a bucket. A file counts if it was last modified before ``cutoff``.
+
+    Files that are neither newer nor larger than when they were loaded are not opened. One that no longer holds
+    what was loaded of it, as after a rotation, counts as new.
+    """
+    run_no, batch = store.ledger.next_run()
+    if (portions := store.progress.staged(batch)) is None:
+        folder = Folder.at(spark, bucket)
+        files = list_files(spark, folder, ACCESS_FOLDER).withColumnRenamed("byte_count", "read_to")
+        changed = _with_last_run(files, store, cutoff).where(
+            "last IS NULL OR delivered_at > last.delivered_at OR read_to > last.read_to"
+        )
+        probed = with_fingerprints(folder, changed, fingerprint="read_to", old_part="last.read_to")
+        read_from = F.expr("if(old_part = last.fingerprint, last.read_to, 0)")
+        portions = materialize(probed.withColumn("read_from", read_from).select(_PORTION))
+    _load(portions, lines_of(bucket, portions.withColumnRenamed("read_to", "byte_count")), store, run_no, batch)

@@ -11,7 +11,7 @@ from logweir.sources.log_files import ERROR_FOLDER, is_under
 
 FAILURE_COLUMNS = ("file_path", "line_no", "remote_addr", "time_local", "status")
 
-_REQUEST = ["remote_addr", "request_line", "block"]
+_REQUEST = ["remote_addr", "request_line", "block", "salt"]
 
 
 def _failures(lines: DataFrame) -> DataFrame:
@@ -26,17 +26,20 @@ def _failures(lines: DataFrame) -> DataFrame:
     return failures.select(*FAILURE_COLUMNS, request_line.alias("request_line"))
 
 
-def failures_and_matches(lines: DataFrame, lead_seconds: int = 5) -> DataFrame:
+def failures_and_matches(lines: DataFrame, lead_seconds: int = 5, salts: int = 16) -> DataFrame:
     """One row for each failed request, with null error columns, and one more for each error that matches it.
 
     An error matches if it names the same client and request at most ``lead_seconds`` earlier. The join key
-    includes a short block of time, so a client that fails all day meets only the errors of the moment.
+    includes a short block of time, so a client that fails all day meets only the errors of the moment. A
+    stream cannot measure which keys are hot, so all failures are dealt to ``salts`` parts and errors go to each.
     """
     block_seconds = 2 * lead_seconds + 1
     failures = _failures(lines).withColumn("block", slot_of("time_local", block_seconds))
+    failures = failures.withColumn("salt", F.pmod(F.hash("file_path", "line_no"), F.lit(salts)))
     errors = accepted(parse_error_lines(lines.where(is_under(ERROR_FOLDER))))
     errors = (
         with_time_blocks(errors, "logged_at", block_seconds, lead_seconds)
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
         .select(*_REQUEST, "logged_at", "file_path", "line_no", "message")
         .withColumnsRenamed({"file_path": "error_file", "line_no": "error_line"})
     )

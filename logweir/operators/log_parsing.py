@@ -13,7 +13,7 @@ from logweir.functions.json_text import string_members
 from logweir.functions.times import parse_log_time
 from logweir.operators.rows import with_evaluated
 from logweir.schemas import ACCESS_LOGS
-from logweir.sources.log_files import ACCESS_FOLDER, is_under, with_line_numbers
+from logweir.sources.log_files import ACCESS_FOLDER, is_under
 
 EMPTY = "empty"
 BAD_ENVELOPE = "bad_envelope"
@@ -156,8 +156,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The non-empty lines that are not valid, with their place, reason and text."""
-    refused = with_line_numbers(parsed.where(F.col("reason") != EMPTY), parsed)
-    return refused.select("file_path", "line_no", "reason", "raw_text")
+    return parsed.where(F.col("reason") != EMPTY).select("file_path", "line_no", "reason", "raw_text")
 
 
 def valid_requests(lines: DataFrame, *extra_columns: str) -> DataFrame:
@@ -167,7 +166,7 @@ def valid_requests(lines: DataFrame, *extra_columns: str) -> DataFrame:
 
 
 def reparse_rejects(rejects: DataFrame, grammar: Grammar = LENIENT) -> DataFrame:
-    """The rejected lines that are valid under a wider grammar, with their place and typed columns."""
+    """The rejected lines that are valid under a wider grammar, with their other columns and the typed ones."""
     candidates = rejects.where(F.col("reason").isin(NO_MATCH, BAD_INTEGER))
     parsed = parse_payloads(candidates.withColumnRenamed("raw_text", "payload"), grammar)
-    return accepted(parsed).select("file_path", "line_no", *ACCESS_LOGS.names)
+    return accepted(parsed).drop("reason", "payload")

@@ -1,11 +1,14 @@
 """Joining many rows, of which one key may hold a large share, to a table with few rows per key."""
 
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logweir.operators.rows import shuffle_partitions
 from logweir.sources.datasets import stored_bytes
 
 JoinType = Literal["inner", "left", "semi", "anti"]
@@ -14,32 +17,37 @@ MAX_BROADCAST_BYTES = 8 << 20
 
 _ROWS_PER_SALT = 200
 
+# A Bloom filter has at most this many 64-bit words, and each key sets this many bits in one of them.
+_BLOOM_WORDS, _BLOOM_BITS = 1 << 20, 4
 
-def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The keys worth dividing, each with as many ``_salts`` as its number of rows calls for.
 
-    No more keys than there are partitions can each exceed a partition's fair share, which bounds the result.
+def _salts(rows: DataFrame, on: Sequence[str]) -> Column:
+    """Into how many parts each key is divided: a power of two that suits its measured number of ``rows``.
+
+    No more keys than there are partitions can each exceed a partition's fair share, which bounds what is collected.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(*on).agg(F.count("*").alias("_rows")).where(F.col("_rows") > _ROWS_PER_SALT)
-    salts = F.least(F.ceil(F.col("_rows") / _ROWS_PER_SALT), F.lit(partitions))
-    return sizes.orderBy(F.desc("_rows"), *on).limit(partitions).select(*on, salts.alias("_salts"))
+    partitions = shuffle_partitions(rows)
+    # The cast makes a key hash alike on both sides of a join, even where they differ in type.
+    key = F.xxhash64(*(F.col(name).try_cast(kind) for name, kind in rows.select(*on).dtypes))
+    sizes = rows.groupBy(key).count().where(F.col("count") > _ROWS_PER_SALT)
+    hot_keys = defaultdict(list)
+    for hashed, size in sizes.orderBy(F.desc("count")).head(partitions):
+        hot_keys[min(1 << (size // _ROWS_PER_SALT).bit_length(), partitions)].append(hashed)
+    return F.coalesce(*(F.when(key.isin(hashes), salts) for salts, hashes in hot_keys.items()), F.lit(1))
 
 
 def salted_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", spread_by: Column | str | None = None
 ) -> DataFrame:
-    """Join through a shuffle in which the keys that are measured to be hot in ``rows`` are divided.
+    """Join through a shuffle that divides the keys which are hot in ``rows``.
 
     Only their rows of ``table`` are repeated. A hot key's rows are dealt by ``spread_by``; by default that is the
     task that reads them, which divides even a group of identical rows.
     """
-    on, hot = list(on), F.broadcast(_hot_keys(rows, on))
-    salts = F.coalesce("_salts", F.lit(1))
-    salt = F.pmod(F.xxhash64(F.spark_partition_id() if spread_by is None else spread_by), salts)
-    salted_rows = rows.join(hot, on, "left").withColumn("_salt", salt).drop("_salts")
-    salted_table = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted_rows.join(salted_table.drop("_salts"), [*on, "_salt"], how).drop("_salt")
+    salts = _salts(rows, on)
+    salt = F.pmod(F.hash(F.spark_partition_id() if spread_by is None else spread_by), salts)
+    salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return rows.withColumn("_salt", salt).join(salted_table, [*on, "_salt"], how).drop("_salt")
 
 
 def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
@@ -50,3 +58,23 @@ def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType
     if stored_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
     return salted_join(rows, table, on, how)
+
+
+def fetch(rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"] = "semi") -> DataFrame:
+    """The wide ``rows`` whose unique key is, or is not, among some stored ``keys``. The rows are never sorted."""
+    strategy = "broadcast" if stored_bytes(keys) <= MAX_BROADCAST_BYTES else "shuffle_hash"
+    return rows.join(keys.hint(strategy), keys.columns, how)
+
+
+def sieve(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All ``rows`` whose key is among ``keys``, and a few others, without a shuffle of the rows.
+
+    What is broadcast is a Bloom filter of fixed size. Beyond some ten million keys it only lets more rows pass.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    word = F.pmod(hashed, F.lit(_BLOOM_WORDS))
+    places = (F.shiftright(hashed, 32 + 6 * number).bitwiseAND(63).cast("int") for number in range(_BLOOM_BITS))
+    bits = reduce(lambda a, b: a.bitwiseOR(b), (F.call_function("shiftleft", F.expr("1L"), it) for it in places))
+    bloom = keys.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
+    is_set = (word == F.col("_bloom_word")) & (bits.bitwiseAND(F.bitwise_not("_bloom_bits")) == 0)
+    return rows.join(F.broadcast(bloom), is_set, "semi")

@@ -27,3 +27,8 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
     for column in columns:
         rows = rows.where(F.col(column).isNotNull())
     return rows
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's number of shuffle partitions. Naming it keeps Spark from merging small but costly ones."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -46,11 +46,6 @@ def seed_events(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     return snapshots.seed_events(spark, table.path, batches * snapshots.SEED_BATCH_SIZE, seed)
 
 
-def generate_events(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A synthetic stand-in for the event table: as many random events as it has rows."""
-    return events.generate_events(spark, _events(spark, data_dir).count(), seed)
-
-
 def character_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upper-cased character's own counts, sum and maximum."""
     return events.character_stats(_events(spark, data_dir))

@@ -30,12 +30,6 @@ def _scratch_store(spark: SparkSession) -> LogStore:
     return LogStore(spark, scratch_path(spark, "log-store"))
 
 
-def list_log_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The access-log files of all buckets, with their size."""
-    byte_count = F.octet_length("file_bytes").cast("bigint").alias("byte_count")
-    return _access_files(spark, data_dir).select("bucket_name", "file_path", "delivered_at", byte_count)
-
-
 def read_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The non-empty lines of all buckets' access-log files, numbered, with their payloads."""
     lines = log_parsing.unwrap(split_lines(_access_files(spark, data_dir)))

@@ -54,6 +54,8 @@ ACCESS_LOGS = schema_of(
     gzip_ratio=STRING,
 )
 
+PLACED_LOGS = schema_of(schema_of(bucket_name=STRING), LINE_PLACE, ACCESS_LOGS)
+
 ERROR_LOGS = schema_of(
     LINE_PLACE, logged_at=TIMESTAMP, log_level=STRING, message=STRING, remote_addr=STRING, request_line=STRING
 )

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.sources.datasets import read_parquet
-from logweir.sources.log_files import relative_path
+from logweir.sources.filesystem import FileSystem
+from logweir.sources.raw_files import Folder, list_files, read_whole, write_files
 
 Layout = Literal["table", "files"]
 
@@ -17,18 +18,24 @@ def _check_layout(layout: str) -> None:
 
 
 def read_documents(spark: SparkSession, path: str, layout: Layout = "table") -> DataFrame:
-    """Read a Parquet ``"table"`` of documents, or ``"files"`` that hold one each and lend it their path as id."""
+    """Read a Parquet ``"table"`` of documents, or ``"files"`` that hold one each and lend it their path as id.
+
+    Every file counts, whatever its name and however empty, and keeps its bytes.
+    """
     _check_layout(layout)
     if layout == "table":
         return read_parquet(spark, path, spread=True)
-    files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return files.select(relative_path(spark, path).alias("spec_id"), F.col("value").alias("spec_json"))
+    folder = Folder.at(spark, path)
+    files = read_whole(folder, list_files(spark, folder))
+    return files.select(F.col("file_path").alias("spec_id"), F.col("file_bytes").cast("string").alias("spec_json"))
 
 
 def write_documents(documents: DataFrame, path: str, layout: Layout = "table") -> None:
-    """Write to a new folder: a Parquet ``"table"`` of all columns, or ``"files"`` under ``spec_id=ID/``."""
+    """Write to a new folder: a Parquet ``"table"`` of all columns, or ``"files"`` named by id with just the text."""
     _check_layout(layout)
     if layout == "table":
         documents.write.parquet(path)
-    else:
-        documents.select("spec_id", "spec_json").write.partitionBy("spec_id").text(path)
+        return
+    FileSystem(documents.sparkSession, path).make_new_folder(path)
+    files = documents.selectExpr("cast(spec_id AS string) AS file_path", "cast(spec_json AS binary) AS file_bytes")
+    write_files(files, Folder.at(documents.sparkSession, path))

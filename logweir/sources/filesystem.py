@@ -34,13 +34,27 @@ class FileSystem:
         """The ``names`` that Spark's readers do not hide."""
         return [name for name in self.names(folder) if not name.startswith(("_", "."))]
 
-    def depth(self, path: str) -> int:
-        """How many names lead from the root of the file system to ``path``."""
-        return self._store.makeQualified(self._path(path)).depth()
+    def data_files(self, folder: str) -> list[str]:
+        """The relative paths of the data files in a table's folder and in its ``column=value`` folders."""
+        names = self.data_names(folder)
+        nested = [f"{name}/{it}" for name in names if "=" in name for it in self.data_names(f"{folder}/{name}")]
+        return [name for name in names if "=" not in name] + nested
+
+    def resolve(self, path: str) -> tuple[str, str, str]:
+        """The scheme, authority and path at which an existing file really lies, behind any mount point."""
+        if not self.exists(path):
+            raise FileNotFoundError(path)
+        uri = self._store.resolvePath(self._path(path)).toUri()
+        return uri.getScheme(), uri.getAuthority() or "", uri.getPath()
 
     def make_folder(self, path: str) -> None:
         self._store.mkdirs(self._path(path))
 
+    def make_new_folder(self, path: str) -> None:
+        if self.exists(path):
+            raise FileExistsError(path)
+        self.make_folder(path)
+
     def _make_unique_folder(self, parent: str, prefix: str) -> str:
         path = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self.make_folder(path)
@@ -61,6 +75,16 @@ class FileSystem:
         finally:
             self._store.delete(self._path(own_folder), True)
 
+    @contextmanager
+    def tentative_folder(self, parent: str, prefix: str, temporary_name: str) -> Iterator[str]:
+        """Make a new, uniquely named folder that stays only if all goes well, and then without ``temporary_name``."""
+        own_folder = unwanted = self._make_unique_folder(parent, prefix)
+        try:
+            yield own_folder
+            unwanted = f"{own_folder}/{temporary_name}"
+        finally:
+            self._store.delete(self._path(unwanted), True)
+
     def touch(self, path: str) -> None:
         self._store.createNewFile(self._path(path))
 
@@ -71,6 +95,8 @@ class FileSystem:
 
     def move_all(self, moves: Mapping[str, str]) -> None:
         """Move files from their keys to their values, many at a time if there are many."""
+        for folder in {target.rpartition("/")[0] for target in moves.values()}:
+            self.make_folder(folder)
         if len(moves) <= _PARALLEL_MOVES:
             for source, target in moves.items():
                 self.move(source, target)

@@ -1,103 +1,64 @@
 """Log buckets: folders that keep access logs under ``stdout/`` and error logs under ``stderr/``.
 
-Paths in the results are relative to the bucket, like ``stdout/2024/02/27/0600_S0.json``. As everywhere in
-Spark, files and folders whose names start with ``_`` or ``.`` count as unfinished and are not listed.
+Paths in the results are relative to the bucket, like ``stdout/2024/02/27/0600_S0.json``. Every file counts, whatever
+its name, and is read as stored. A bucket without the folder has no such logs yet; a missing bucket is an error.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.sources.filesystem import FileSystem
+from logweir.sources import raw_files
+from logweir.sources.raw_files import BLOCK_BYTES, Folder
 
 ACCESS_FOLDER = "stdout"
 ERROR_FOLDER = "stderr"
 
-_LISTING = {
-    "recursiveFileLookup": "true",
-    # The checksumming local file system cannot open names with a colon, which log sinks like to write.
-    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "fs.file.impl.disable.cache": "true",
-}
-_LINES = {**_LISTING, "lineSep": "\n"}
-
 
 def is_under(folder: str) -> Column:
     """Whether ``file_path`` lies at any depth below that top-level folder; case matters."""
     return F.col("file_path").startswith(f"{folder}/")
 
 
-def relative_path(spark: SparkSession, root: str) -> Column:
-    """The path of the file being scanned, relative to ``root``."""
-    uri = F.col("_metadata.file_path")
-    slashes = FileSystem(spark, root).depth(root) + F.when(uri.contains("://"), 3).otherwise(1)
-    encoded = F.substr(uri, F.length(F.call_function("substring_index", uri, F.lit("/"), slashes)) + 2)
-    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
-    return F.when(encoded.contains("%"), decoded).otherwise(encoded)
+def read_log_files(spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER) -> DataFrame:
+    """One row per file: ``bucket_name``, ``file_path``, ``delivered_at``, ``byte_count`` and ``file_bytes``."""
+    root = Folder.at(spark, bucket)
+    files = raw_files.read_whole(root, raw_files.list_files(spark, root, folder))
+    return files.select(F.lit(bucket).alias("bucket_name"), "*")
 
 
-def _scan(spark: SparkSession, file_format: str, options: dict[str, str], bucket: str, folder: str) -> DataFrame:
-    """A bucket without the folder has no such logs yet, whereas a missing bucket is an error."""
-    files, path = FileSystem(spark, bucket), f"{bucket}/{folder}"
-    has_no_logs = files.exists(bucket) and not files.exists(path)
-    return spark.read.format(file_format).options(**options).load([] if has_no_logs else [path])
+def lines_of(bucket: str, files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The lines of some listed ``files`` of a bucket. ``line_text`` keeps bytes that are not UTF-8 as they are."""
+    lines = raw_files.read_lines(Folder.at(files.sparkSession, bucket), files, block_bytes)
+    named = {"bucket_name": F.lit(bucket), "line_text": F.col("line_bytes").cast("string")}
+    return lines.withColumns(named).drop("line_bytes")
 
 
-def read_log_files(spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER) -> DataFrame:
-    """One row per non-empty file. The files are opened only if ``file_bytes`` is used."""
-    files = _scan(spark, "binaryFile", _LISTING, bucket, folder)
-    return files.select(
-        F.lit(bucket).alias("bucket_name"),
-        relative_path(spark, bucket).alias("file_path"),
-        F.col("modificationTime").alias("delivered_at"),
-        F.col("length").alias("byte_count"),
-        F.col("content").alias("file_bytes"),
-    )
+def read_log_folder(
+    spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The numbered lines, split at LF only, of all files at any depth under one folder of a bucket."""
+    return lines_of(bucket, raw_files.list_files(spark, Folder.at(spark, bucket), folder), block_bytes)
 
 
-def _placed_lines(text: DataFrame, bucket: str) -> DataFrame:
-    return text.select(
-        relative_path(text.sparkSession, bucket).alias("file_path"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
-        F.col("_metadata.file_block_start").alias("block_start"),
-        F.col("value").alias("line_text"),
-    )
+def _access_files_of_buckets(spark: SparkSession, buckets: str) -> DataFrame:
+    files = raw_files.list_files(spark, Folder.at(spark, buckets))
+    return files.where(F.col("file_path").rlike(rf"\A[^/]+/{ACCESS_FOLDER}/"))
 
 
-def read_log_folder(
-    spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER, only_files: Column | bool = True
-) -> DataFrame:
-    """One row per line, split at LF only. Large files are read in parallel blocks.
+def _by_bucket(rows: DataFrame) -> DataFrame:
+    names = F.split("file_path", "/", 2)
+    return rows.withColumns({"bucket_name": names[0], "file_path": names[1]})
 
-    A block does not know how many lines precede it, so the rows carry ``block_start`` and ``scan_order``
-    in place of ``line_no``; ``with_line_numbers`` works that out for the few rows that need it.
-    ``only_files`` is a condition on ``file_path`` and ``delivered_at``; other files are not opened.
-    """
-    return with_scan_order(_placed_lines(_scan(spark, "text", _LINES, bucket, folder), bucket).where(F.lit(only_files)))
 
+def list_bucket_folders(spark: SparkSession, buckets: str) -> DataFrame:
+    """The access-log files of every bucket in the folder ``buckets``. No file is opened."""
+    files = _by_bucket(_access_files_of_buckets(spark, buckets))
+    return files.select("bucket_name", *raw_files.LISTING.names)
 
-def watch_log_folder(
-    spark: SparkSession, bucket: str, folder: str = ACCESS_FOLDER, **options: str
-) -> DataFrame:
-    """A stream of the lines of each new file. Pass its batches through ``with_scan_order``."""
-    FileSystem(spark, bucket).make_folder(f"{bucket}/{folder}")
-    text = spark.readStream.format("text").options(**_LINES, **options).load(f"{bucket}/{folder}")
-    return _placed_lines(text, bucket)
-
-
-def with_scan_order(lines: DataFrame) -> DataFrame:
-    """Count freshly scanned, unfiltered lines consecutively within each block."""
-    return lines.withColumn("scan_order", F.monotonically_increasing_id())
-
-
-def with_line_numbers(chosen: DataFrame, scanned: DataFrame) -> DataFrame:
-    """Give ``line_no`` to ``chosen``, a subset of all ``scanned`` lines, unless the source supplied it."""
-    if "line_no" in chosen.columns:
-        return chosen
-    block = ["file_path", "block_start"]
-    sizes = scanned.groupBy(block).agg(F.count("*").alias("lines"), F.max("scan_order").alias("last"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block_start"))
-    shifts = sizes.select(*block, (last_line_no - F.col("last")).alias("shift"))
-    return chosen.join(shifts, block).withColumn("line_no", F.col("scan_order") + F.col("shift")).drop("shift")
+
+def read_bucket_folders(spark: SparkSession, buckets: str) -> DataFrame:
+    """The numbered access-log lines of every bucket in the folder ``buckets``."""
+    return _by_bucket(lines_of(buckets, _access_files_of_buckets(spark, buckets)))
 
 
 def split_lines(files: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from logweir.functions.times import utc_day
+from logweir.schemas import DATE, schema_of
 from logweir.sources.filesystem import FileSystem
 
 logger = logging.getLogger(__name__)
@@ -15,6 +19,9 @@ logger = logging.getLogger(__name__)
 COMPLETE_MARKER = "_COMPLETE"
 _PUBLISHED_MARKER = "_PUBLISHED"
 
+# The folders into which a staging write divides its rows.
+_OWN_ROWS, _OTHER_ROWS = "is_aside=false", "is_aside=true"
+
 
 def check_batch_name(batch: str) -> str:
     """Batch names become parts of file names, so only a safe alphabet is allowed."""
@@ -56,17 +63,21 @@ class Table:
     def create_if_absent(self) -> "Table":
         """Store the declared schema as an empty table, unless the table exists."""
         if not self._files.data_names(self.path):
-            self.append(empty_table(self.spark, self.schema))
+            empty_table(self.spark, self.schema).write.mode("append").parquet(self.path)
         return self
 
     def read(self) -> DataFrame:
         """All rows; none if the table does not exist yet."""
-        return self._read(self.path) if self._files.exists(self.path) else empty_table(self.spark, self.schema)
+        return self._read(self.path)
+
+    def read_with_row_ids(self) -> DataFrame:
+        """All rows, each with a ``row_id`` that no other row has and that never changes."""
+        return self.read().withColumn("row_id", F.concat_ws("#", "_metadata.file_name", "_metadata.row_index"))
 
     def append(self, rows: DataFrame, by_name: bool = True) -> None:
         """Add rows by column name or by position, creating the table if absent. A failed write adds nothing."""
         named = rows if by_name else rows.toDF(*self.schema.names)
-        conform(named, self.schema).write.mode("append").parquet(self.path)
+        self._writer(named).mode("append").parquet(self.path)
 
     def append_once(self, rows: DataFrame, batch: str) -> None:
         """Add rows as the named batch, unless that batch was added before."""
@@ -75,26 +86,41 @@ class Table:
 
     def stage(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store a batch without showing it. Returns what is staged, which an earlier attempt may have fixed."""
-        folder = self._staged_folder(batch)
-        if folder is None:
+        if self._staged_folder(batch) is None:
             folder = f"{self._batch_folder(batch)}/{uuid4().hex}"
-            conform(rows, self.schema).write.parquet(folder)
+            self._writer(rows).parquet(f"{folder}/{_OWN_ROWS}")
             self._files.touch(f"{folder}/{COMPLETE_MARKER}")
         else:
             logger.info("batch %s of %s was stored before and is not written again", batch, self.path)
-        return self._read(folder)
+        return self.staged(batch)
+
+    @contextmanager
+    def staging(self, rows: DataFrame, batch: str, aside: Column) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """Stage a new batch in one pass over ``rows``, without those for which the struct ``aside`` is not null.
+
+        Gives the staged rows and, until the block ends, the fields of those structs. The batch counts as staged
+        only if the block ends well. Its files have a further column, ``_aside``, of nulls.
+        """
+        marked = rows.withColumns({"_aside": aside, "is_aside": aside.isNotNull()})
+        with self._files.tentative_folder(self._batch_folder(batch), "attempt", _OTHER_ROWS) as folder:
+            self._writer(marked, "_aside", "is_aside").mode("append").parquet(folder)
+            others = Table(self.spark, f"{folder}/{_OTHER_ROWS}", marked.select("_aside").schema)
+            yield self._read(f"{folder}/{_OWN_ROWS}"), others.read().select("_aside.*")
+        self._files.touch(f"{folder}/{COMPLETE_MARKER}")
 
     def staged(self, batch: str) -> DataFrame | None:
         """The rows of a batch that wait to be published; None if it was never completely staged."""
         folder = self._staged_folder(batch)
-        return None if folder is None else self._read(folder)
+        return None if folder is None else self._read(f"{folder}/{_OWN_ROWS}")
 
     def publish(self, batch: str) -> None:
         """Move what is left of a staged batch into the table."""
         folder = self._staged_folder(batch)
         if folder is None:
             raise LookupError(f"batch {batch!r} is not staged in {self.path}")
-        self._files.move_all({f"{folder}/{it}": f"{self.path}/{batch}.{it}" for it in self._files.data_names(folder)})
+        staged = f"{folder}/{_OWN_ROWS}"
+        named = {it: re.sub("([^/]+)$", rf"{batch}.\1", it) for it in self._files.data_files(staged)}
+        self._files.move_all({f"{staged}/{old}": f"{self.path}/{new}" for old, new in named.items()})
         self._files.touch(f"{folder}/{_PUBLISHED_MARKER}")
 
     def read_batch(self, batch: str) -> DataFrame:
@@ -113,7 +139,18 @@ class Table:
         return number, f"run-{number:09d}"
 
     def _read(self, path: str, **options: str) -> DataFrame:
-        return self.spark.read.schema(self.schema).options(**options).parquet(path)
+        reader = self.spark.read.schema(self.schema).options(recursiveFileLookup="true", **options)
+        return reader.parquet(*filter(self._files.exists, [path]))
+
+    def _folder_columns(self, rows: DataFrame) -> dict[str, Column]:
+        """The values by which rows are divided into folders."""
+        return {}
+
+    def _writer(self, rows: DataFrame, *staging_columns: str) -> DataFrameWriter:
+        """A writer of the declared columns. The last of any ``staging_columns`` divides the rows first."""
+        stored = conform(rows, schema_of(self.schema, StructType([rows.schema[it] for it in staging_columns])))
+        folders = self._folder_columns(stored)
+        return stored.withColumns(folders).write.partitionBy(*staging_columns[-1:], *folders)
 
     def _batch_folder(self, batch: str) -> str:
         return f"{self.path}/_batches/{check_batch_name(batch)}"
@@ -126,3 +163,33 @@ class Table:
     def _is_published(self, batch: str) -> bool:
         folder = self._staged_folder(batch)
         return folder is not None and self._files.exists(f"{folder}/{_PUBLISHED_MARKER}")
+
+
+class DailyTable(Table):
+    """A table of requests with one folder, ``log_day=DATE``, per UTC day of ``time_local``."""
+
+    def read_with_days(self) -> DataFrame:
+        """All rows with their ``log_day``. A filter on it skips the files of all other days."""
+        # Spark would pass over files beside the folders in silence.
+        loose = [name for name in self._files.data_names(self.path) if "=" not in name]
+        if loose and not self.read_files(loose).isEmpty():
+            raise ValueError(f"{self.path} has rows outside its day folders; append them to a new table first")
+        reader = self.spark.read.schema(schema_of(self.schema, log_day=DATE))
+        return reader.parquet(*filter(self._files.exists, [self.path]))
+
+    def files_where(self, condition: Column) -> DataFrame:
+        """The relative path, ``file``, of each file with a row that meets a condition on ``read_with_days``."""
+        file = F.substring_index("_metadata.file_path", "/", -2).alias("file")
+        return self.read_with_days().where(condition).select(file).distinct()
+
+    def read_files(self, files: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*(f"{self.path}/{it}" for it in files))
+
+    def retire(self, files: Sequence[str], batch: str) -> None:
+        """Take files out of the table. They are kept, unchanged, in ``_retired/BATCH``."""
+        retired = f"{self.path}/_retired/{check_batch_name(batch)}"
+        self._files.move_all({f"{self.path}/{it}": f"{retired}/{it}" for it in files})
+
+    def _folder_columns(self, rows: DataFrame) -> dict[str, Column]:
+        day = utc_day("time_local")
+        return {"log_day": F.when(~F.col("is_aside"), day) if "is_aside" in rows.columns else day}

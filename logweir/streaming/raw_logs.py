@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.jobs.log_loads import load_parsed
 from logweir.jobs.log_store import LogStore
 from logweir.operators.error_matching import FAILURE_COLUMNS, failures_and_matches
-from logweir.operators.log_parsing import accepted, parse_access_lines, rejected, unwrap
-from logweir.operators.log_tables import repeat_rows
+from logweir.operators.log_parsing import parse_access_lines, unwrap
 from logweir.operators.rows import having
 from logweir.schemas import LINE_PLACE, LOG_LINES, LONG, STRING, TIMESTAMP, schema_of
 from logweir.sources.keyed_tables import KeyedTable
-from logweir.sources.log_files import watch_log_folder, with_line_numbers, with_scan_order
+from logweir.sources.log_files import ACCESS_FOLDER, lines_of
 from logweir.sources.tables import Table
+from logweir.streaming.deliveries import watch_bucket
 from logweir.streaming.runner import Schedule, start, watch_table
 
 _ENTRIES = schema_of(insert_id=STRING, payload=STRING)
@@ -21,17 +22,14 @@ _MATCHES = schema_of(_MATCH_KEY, remote_addr=STRING, time_local=TIMESTAMP, statu
 
 
 def stream_access_logs(spark: SparkSession, bucket: str, destination: str, schedule: Schedule) -> StreamingQuery:
-    """Load each new file under the bucket's ``stdout/`` into the log and rejects tables, exactly once."""
+    """Load each new line under the bucket's ``stdout/`` into the log or the rejects table, exactly once."""
     store = LogStore(spark, destination)
-    store.sourced_logs.create_if_absent()
-    store.rejects.create_if_absent()
+    tables = store.placed_logs.create_if_absent(), store.rejects.create_if_absent()
 
-    def write(parsed: DataFrame, batch: str) -> None:
-        store.rejects.append_once(rejected(with_scan_order(parsed)), batch)
-        store.sourced_logs.append_once(accepted(parsed), batch)
+    def write(files: DataFrame, batch: str) -> None:
+        load_parsed(parse_access_lines(lines_of(bucket, files)), *tables, batch, check=None)
 
-    lines = watch_log_folder(spark, bucket, **schedule.source_options)
-    return start(parse_access_lines(lines), "append", write, schedule)
+    return start(watch_bucket(spark, bucket, ACCESS_FOLDER, schedule), "append", write, schedule, source_can_end=False)
 
 
 def entry_table(spark: SparkSession, path: str) -> Table:
@@ -44,29 +42,28 @@ def stream_distinct_entries(
 ) -> StreamingQuery:
     """Append each entry under the bucket's ``stdout/`` the first time it is delivered.
 
-    An entry is its id together with its payload; lines without an id are all kept. ``dropDuplicates`` would
-    send every copy of an entry to one task, so this is an aggregation, which folds copies where they are read.
+    An entry is its id together with its payload, and the state holds only a SHA-256 of the two. Lines without an
+    id are all kept, and need no state. Copies are dropped first among the lines that one task reads and only then
+    among all, so that a flood of one entry does not meet in one task.
     """
     table = entry_table(spark, destination).create_if_absent()
-    lines = watch_log_folder(spark, bucket, **schedule.source_options)
-    entries = having(unwrap(lines, with_insert_id=True), "payload").withColumn("batch_at", F.current_timestamp())
-    lacks_id = F.col("insert_id").isNull()
-    seen = entries.groupBy("insert_id", "payload", F.when(lacks_id, F.col("batch_at")).alias("own_batch")).agg(
-        (F.min("batch_at") == F.max("batch_at")).alias("is_new"), F.count("*").alias("lines")
-    )
-    kept = seen.where("is_new").select(*_ENTRIES.names, F.when(lacks_id, F.col("lines")).otherwise(1).alias("times"))
-    return start(kept, "update", lambda rows, batch: table.append_once(repeat_rows(rows, "times"), batch), schedule)
+    lines = lines_of(bucket, watch_bucket(spark, bucket, ACCESS_FOLDER, schedule))
+    entries = having(unwrap(lines, with_insert_id=True), "payload").select(_ENTRIES.names)
+    digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("insert_id"), *_ENTRIES.names), 256))
+    named = having(entries, "insert_id").withColumns({"digest": digest, "reader": F.spark_partition_id()})
+    firsts = named.dropDuplicates(["digest", "reader"]).dropDuplicates(["digest"]).select(_ENTRIES.names)
+    kept = firsts.union(entries.where(F.col("insert_id").isNull()))
+    return start(kept, "append", table.append_once, schedule, source_can_end=False)
 
 
 def stream_lines(spark: SparkSession, bucket: str, destination: str, schedule: Schedule) -> StreamingQuery:
-    """Append the numbered lines of each new file, in any folder of the bucket, to a table of log lines."""
+    """Append the new lines of the files in any folder of the bucket, numbered, to a table of log lines."""
     table = Table(spark, destination, LOG_LINES).create_if_absent()
 
-    def write(lines: DataFrame, batch: str) -> None:
-        scanned = with_scan_order(lines)
-        table.append_once(with_line_numbers(scanned, scanned), batch)
+    def write(files: DataFrame, batch: str) -> None:
+        table.append_once(lines_of(bucket, files), batch)
 
-    return start(watch_log_folder(spark, bucket, folder="", **schedule.source_options), "append", write, schedule)
+    return start(watch_bucket(spark, bucket, "", schedule), "append", write, schedule, source_can_end=False)
 
 
 def match_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -1,7 +1,6 @@
 """Streams that keep result tables current as the typed log table grows.
 
-By default requests count however late they come, so no state ever expires. Where ``lateness`` is offered,
-setting it (like "3 days") bounds the state, at the price of ignoring requests that come later than that.
+Requests count however late they come, so no state ever expires.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +25,8 @@ _SESSIONS = schema_of(
 )
 
 
-def _requests(spark: SparkSession, source: str, schedule: Schedule, lateness: str | None = None) -> DataFrame:
-    requests = watch_table(spark, source, ACCESS_LOGS, schedule)
-    return requests.withWatermark("time_local", lateness) if lateness else requests
+def _requests(spark: SparkSession, source: str, schedule: Schedule) -> DataFrame:
+    return watch_table(spark, source, ACCESS_LOGS, schedule)
 
 
 def window_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -36,11 +34,9 @@ def window_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _WINDOWS, ["window_start"])
 
 
-def stream_traffic_windows(
-    spark: SparkSession, source: str, destination: str, schedule: Schedule, lateness: str | None = None
-) -> StreamingQuery:
+def stream_traffic_windows(spark: SparkSession, source: str, destination: str, schedule: Schedule) -> StreamingQuery:
     """Keep the totals of ten-minute windows that start every five minutes, writing only those that change."""
-    totals = sliding_totals(_requests(spark, source, schedule, lateness))
+    totals = sliding_totals(_requests(spark, source, schedule))
     return start(totals, "update", window_table(spark, destination).upsert, schedule)
 
 
@@ -49,11 +45,9 @@ def alert_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _ALERTS, ["remote_addr", "window_start"])
 
 
-def stream_refusal_alerts(
-    spark: SparkSession, source: str, destination: str, schedule: Schedule, lateness: str | None = None
-) -> StreamingQuery:
+def stream_refusal_alerts(spark: SparkSession, source: str, destination: str, schedule: Schedule) -> StreamingQuery:
     """Insert an alert in the batch that brings an address's fifth refusal in a window, and update it later."""
-    alerts = refusal_alerts(_requests(spark, source, schedule, lateness))
+    alerts = refusal_alerts(_requests(spark, source, schedule))
     return start(alerts, "update", alert_table(spark, destination).upsert, schedule)
 
 

@@ -38,16 +38,21 @@ class Schedule:
 def watch_table(spark: SparkSession, path: str, schema: StructType, schedule: Schedule) -> DataFrame:
     """A stream of the rows of each new Parquet file in a table's folder."""
     FileSystem(spark, path).make_folder(path)
-    return spark.readStream.schema(schema).options(**schedule.source_options).parquet(path)
+    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **schedule.source_options).parquet(path)
 
 
 def start(
-    stream: DataFrame, output_mode: str, write: Callable[[DataFrame, str], object], schedule: Schedule
+    stream: DataFrame,
+    output_mode: str,
+    write: Callable[[DataFrame, str], object],
+    schedule: Schedule,
+    source_can_end: bool = True,
 ) -> StreamingQuery:
     """Call ``write`` with the cached rows of each non-empty batch and a name for it.
 
     A batch that is replayed after a failure has the same name, which tables use to ignore it. The name
     includes the stream's identity, so a stream with a new checkpoint is not mistaken for a replay.
+    Python sources cannot end a run by themselves; without an interval, this call then waits and stops the stream.
     """
 
     def on_batch(rows: DataFrame, batch_no: int) -> None:
@@ -59,12 +64,17 @@ def start(
                 write(rows, f"stream-{UUID(stream_id).hex}-{batch_no:09d}")
 
     trigger = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
+    must_wait = not schedule.interval and not source_can_end
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", schedule.checkpoint)
     # A stream takes a copy of the session's settings as it starts.
     settings = stream.sparkSession.conf
     usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
     settings.set(_SHUFFLE_PARTITIONS, schedule.state_partitions or usual_partitions)
     try:
-        return writer.foreachBatch(on_batch).trigger(**trigger).start()
+        query = (writer if must_wait else writer.trigger(**trigger)).foreachBatch(on_batch).start()
     finally:
         settings.set(_SHUFFLE_PARTITIONS, usual_partitions)
+    if must_wait:
+        query.processAllAvailable()
+        query.stop()
+    return query

@@ -1,21 +1,64 @@
 """Cumulative snapshots of a growing event table."""
 
+import time
+from collections.abc import Callable, Iterable, Iterator
+from datetime import UTC, datetime, timedelta
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from logweir.jobs.snapshots import append_snapshot
 from logweir.operators.events import character_stats
-from logweir.schemas import EVENTS, SNAPSHOTS
+from logweir.schemas import EVENTS, LONG, SNAPSHOTS, STRING, schema_of
+from logweir.sources.keyed_tables import KeyedTable
 from logweir.sources.tables import Table
 from logweir.streaming.runner import Schedule, start, watch_table
 
+# Given an interval, yields each tick when it is due.
+Clock = Callable[[timedelta], Iterable[datetime]]
+
+_TOTALS = schema_of(event_character=STRING, digit_count=LONG, sum_digits=LONG, max_digit=LONG)
+
 
 def stream_snapshots(spark: SparkSession, source: str, destination: str, schedule: Schedule) -> StreamingQuery:
     """Append a snapshot of all events so far after each batch of new ones, stamped with the batch's minute.
 
     The state is one row per character, so old events are never read again. Missed intervals are not made up
-    for, and an interval without new events appends nothing.
+    for, and an interval without new events appends nothing; ``snapshot_at_ticks`` appends then too.
     """
     snapshots = Table(spark, destination, SNAPSHOTS).create_if_absent()
     stats = character_stats(watch_table(spark, source, EVENTS, schedule))
     return start(stats, "complete", lambda rows, batch: append_snapshot(rows, snapshots, batch), schedule)
+
+
+def wall_clock(interval: timedelta) -> Iterator[datetime]:
+    """Wait for each next multiple of the interval. Ticks that pass while the caller is busy are left out."""
+    seconds = interval.total_seconds()
+    while True:
+        due = (time.time() // seconds + 1) * seconds
+        time.sleep(max(due - time.time(), 0))
+        yield datetime.fromtimestamp(due, UTC)
+
+
+def snapshot_at_ticks(
+    spark: SparkSession,
+    source: str,
+    destination: str,
+    checkpoint: str,
+    interval: timedelta = timedelta(minutes=5),
+    clock: Clock = wall_clock,
+    state_partitions: int | None = None,
+) -> None:
+    """At every tick of the clock, append a snapshot of all events so far, whether or not any are new.
+
+    A tick lets a stream fold the new events into its totals per character, which it keeps beside the checkpoint,
+    and appends these under the tick's name, so that a repeated tick adds nothing. Ticks before the first event
+    append nothing, and those missed during a stop are not made up for. Returns when the clock ends.
+    """
+    snapshots = Table(spark, destination, SNAPSHOTS).create_if_absent()
+    schedule = Schedule(f"{checkpoint}/stream", interval=None, state_partitions=state_partitions)
+    stats = character_stats(watch_table(spark, source, EVENTS, schedule))
+    totals = KeyedTable(spark, f"{checkpoint}/totals", _TOTALS, ["event_character"])
+    for tick in clock(interval):
+        start(stats, "update", totals.upsert, schedule).awaitTermination()
+        append_snapshot(totals.read(), snapshots, f"tick-{round(tick.timestamp())}", as_of=tick)

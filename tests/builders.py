@@ -11,6 +11,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from logweir import schemas
+from logweir.jobs.log_store import LogStore
+from tests.comparing import assert_rows
 
 START = datetime(2024, 2, 5, tzinfo=UTC)
 SITE = "www.site.example"
@@ -102,3 +104,16 @@ def write_files(root: Path, contents: dict[str, str | bytes]) -> str:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_bytes(content.encode() if isinstance(content, str) else content)
     return str(root)
+
+
+# Files that Spark's own readers would pass over or alter.
+HIDDEN_FILES = {
+    **{f"stdout/{name}": envelope(payload(), insertId=name) for name in ("_b.json", ".c.json", "_d/e.json")},
+    "stdout/marked.json": "\N{BOM}" + envelope(payload(), insertId="marked"),
+}
+
+
+def assert_hidden_files_are_loaded(store: LogStore) -> None:
+    *valid, marked = HIDDEN_FILES
+    assert_rows(store.placed_logs.read().select("file_path"), zip(valid))
+    assert_rows(store.rejects.read(), [(marked, 1, "bad_envelope", HIDDEN_FILES[marked])])

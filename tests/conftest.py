@@ -8,13 +8,14 @@ from tests.odd_tables import odd_tables, write_data_folder
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     """A local session whose time zone is far from UTC, so that any dependence on the zone shows."""
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "4g",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -26,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

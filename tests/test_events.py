@@ -81,7 +81,6 @@ def test_seeding_appends_twenty_events_by_default(spark, paths):
 def test_seeded_queries_grow_with_the_table(spark, data_dir):
     size = len(stored_records(data_dir, "char_events"))
     assert_rows(queries.seed_events(spark, data_dir).select("event_no"), zip(range(math.ceil(size / 20) * 20)))
-    assert queries.generate_events(spark, data_dir).count() == size
 
 
 def test_letters_and_digits_are_uniform_and_independent(spark):

@@ -2,18 +2,30 @@
 
 import os
 import time
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.jobs.log_store import LogStore
 from logweir.schemas import ACCESS_LOGS, EVENTS, LOG_LINES, SNAPSHOTS
+from logweir.sources.filesystem import FileSystem
 from logweir.sources.tables import Table
 from logweir.streaming import raw_logs, requests
 from logweir.streaming.runner import Schedule
-from logweir.streaming.snapshots import stream_snapshots
-from tests.builders import at, envelope, error_payload, file_lines, frame, payload, request, write_files
+from logweir.streaming.snapshots import snapshot_at_ticks, stream_snapshots, wall_clock
+from tests.builders import (
+    HIDDEN_FILES,
+    assert_hidden_files_are_loaded,
+    at,
+    envelope,
+    error_payload,
+    file_lines,
+    frame,
+    payload,
+    request,
+    write_files,
+)
 from tests.comparing import assert_rows, records
 from tests.faults import crash_after_writing, crash_on_call
 
@@ -21,10 +33,10 @@ from tests.faults import crash_after_writing, crash_on_call
 class Feed:
     """One stream with its source, destination and checkpoint."""
 
-    def __init__(self, spark, folder, start_stream, schema=None, **options):
+    def __init__(self, spark, folder, start_stream, schema=None):
         self.spark, self.folder, self.schema = spark, folder, schema
         self.source, self.destination = str(folder / "source"), str(folder / "destination")
-        self.start = lambda schedule: start_stream(spark, self.source, self.destination, schedule, **options)
+        self.start = lambda schedule: start_stream(spark, self.source, self.destination, schedule)
 
     def run(self, checkpoint="checkpoint"):
         self.start(Schedule(str(self.folder / checkpoint), interval=None)).awaitTermination()
@@ -62,6 +74,52 @@ def test_each_batch_appends_one_cumulative_snapshot(spark, tmp_path):
         assert row["snapshot_at"].second == 0 and abs((datetime.now(UTC) - row["snapshot_at"]).total_seconds()) < 600
 
 
+def test_every_tick_appends_once_even_if_idle_and_missed_ticks_are_not_made_up(spark, tmp_path):
+    feed = Feed(spark, tmp_path, None, EVENTS)
+
+    def run(*minutes):
+        ticks = [at(60 * minute) for minute in minutes]
+        snapshot_at_ticks(spark, feed.source, feed.destination, str(tmp_path / "checkpoint"), clock=lambda _: ticks)
+
+    run(0)
+    feed.deliver([("a", 2)])
+    run(0, 5, 10)
+    feed.deliver([("A", 3)])
+    with crash_after_writing(), pytest.raises(StreamingQueryException, match="SimulatedCrash"):
+        run(15)
+    run(10, 25)
+    expected = [(at(300), "A", 2, 1, 2), (at(600), "A", 2, 1, 2), (at(1500), "A", 5, 2, 3)]
+    assert_rows(spark.read.parquet(feed.destination), expected)
+
+
+def test_the_wall_clock_waits_for_each_tick_and_skips_those_that_passed():
+    ticks = wall_clock(timedelta(seconds=0.25))
+    first = next(ticks)
+    time.sleep(0.6)
+    second = next(ticks)
+    assert first.microsecond % 250_000 == 0 and first + timedelta(seconds=0.75) <= second <= datetime.now(UTC)
+
+
+def test_a_stream_loads_files_of_any_name_and_what_is_appended_to_them(spark, tmp_path):
+    feed = Feed(spark, tmp_path, raw_logs.stream_access_logs)
+    feed.step(HIDDEN_FILES)
+    store = LogStore(spark, feed.destination)
+    assert_hidden_files_are_loaded(store)
+    feed.step({"stdout/_b.json": f"{HIDDEN_FILES['stdout/_b.json']}\n{envelope(payload(7))}\n"})
+    grown = store.placed_logs.read().where("file_path = 'stdout/_b.json'")
+    assert_rows(grown.select("line_no", "time_local"), [(1, at(0)), (2, at(7))])
+
+
+def test_entries_of_any_file_are_remembered_without_their_payloads(spark, tmp_path):
+    feed = Feed(spark, tmp_path, raw_logs.stream_distinct_entries)
+    feed.step(HIDDEN_FILES | {"stdout/nameless": envelope(payload())})
+    kept = raw_logs.entry_table(spark, feed.destination).read().select("insert_id")
+    assert_rows(kept, zip(["_b.json", ".c.json", "_d/e.json", None]))
+    for operator in 0, 1:
+        state = spark.read.format("statestore").load(str(tmp_path / "checkpoint"), operatorId=operator)
+        assert state.count() == 3 and "string" not in state.schema.simpleString()
+
+
 def test_a_stream_with_an_interval_keeps_running(spark, tmp_path):
     feed = Feed(spark, tmp_path, raw_logs.stream_access_logs)
     query = feed.start(Schedule(str(tmp_path / "checkpoint"), interval="1 second", max_files_per_batch=1))
@@ -81,13 +139,14 @@ def test_log_files_load_exactly_once_across_a_crash_between_the_tables(spark, tm
     good = envelope(payload())
     feed.step({"stdout/a": f"{good}\n\n{{\n{good}", "stderr/b": good})
     feed.deliver({"stdout/x/c:d": f"{envelope('notice')}\n{good}\n"})
-    with crash_on_call(Table, "stage", 2), pytest.raises(StreamingQueryException):
+    with crash_on_call(FileSystem, "touch", 2), pytest.raises(StreamingQueryException):
         feed.run()
     feed.run()
     feed.step_with_replay({"stdout/e": good})
     store = LogStore(spark, feed.destination)
     files = ["stdout/a", "stdout/a", "stdout/x/c:d", "stdout/e"]
-    assert_rows(store.sourced_logs.read(), [(file, *request().values()) for file in files])
+    loaded = store.placed_logs.read().drop("bucket_name", "line_no")
+    assert_rows(loaded, [(file, *request().values()) for file in files])
     assert_rows(store.rejects.read(), [("stdout/a", 3, "bad_envelope", "{"), ("stdout/x/c:d", 1, "no_match", "notice")])
 
 
@@ -152,13 +211,6 @@ def test_late_requests_update_their_windows(spark, tmp_path):
     assert_rows(requests.window_table(spark, feed.destination).read(), expected)
 
 
-def test_a_lateness_limit_closes_old_windows(spark, tmp_path):
-    feed = Feed(spark, tmp_path, requests.stream_traffic_windows, ACCESS_LOGS, lateness="1 hour")
-    feed.step([request(0), request(90_000)])
-    feed.step([request(1)])
-    assert_rows(requests.window_table(spark, feed.destination).read().select("requests"), [(1,)] * 4)
-
-
 def test_an_alert_is_raised_once_at_the_threshold_and_then_updated(spark, tmp_path):
     feed = Feed(spark, tmp_path, requests.stream_refusal_alerts, ACCESS_LOGS)
     alerts = requests.alert_table(spark, feed.destination)
