@@ -5,6 +5,8 @@ Every node contributes an opening and a closing token, and an example is a run o
 order. Schemas of any depth are thus handled within their row, without recursion, iteration or a shuffle.
 """
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,14 +52,16 @@ LIMIT_KEYWORDS = {name: name for name in ("enum", "minLength", "maxLength", "exc
 # Wide enough for the distance between any two 64-bit bounds.
 _WIDE_INTEGER = "decimal(22,0)"
 
+_INDENT = " " * 4
+
 
 def _has_type(node: Column, name: str) -> Column:
     return node["type"] == f'"{name}"'
 
 
 def is_typed(node: Column) -> Column:
-    """Whether the node has a type that is neither null nor empty."""
-    return ~F.coalesce(node["type"], F.lit("null")).isin("null", '""', "[]", "{}")
+    """Whether the node has a type that is neither null, false, zero nor empty."""
+    return ~F.coalesce(node["type"], F.lit("null")).isin("null", "false", "0", "0.0", "-0.0", '""', "[]", "{}")
 
 
 def has_unknown_type(node: Column) -> Column:
@@ -77,9 +81,13 @@ def schema_error(nodes: ColumnOrName) -> Column:
     return F.when(F.exists(nodes, has_unknown_type), UNKNOWN_TYPE).when(F.exists(nodes, has_bad_bounds), BAD_BOUNDS)
 
 
-def _lookup(examples: dict[str, str], json_name: Column) -> Column:
-    names = F.lit([f'"{name}"' for name in examples])
-    return F.try_element_at(F.map_from_arrays(names, F.lit(list(examples.values()))), json_name)
+def _written(constant: str, indented: bool) -> str:
+    return json.dumps(json.loads(constant), indent=_INDENT) if indented else constant
+
+
+def _lookup(examples: dict[str, str], json_name: Column, indented: bool) -> Column:
+    names, texts = [f'"{name}"' for name in examples], [_written(text, indented) for text in examples.values()]
+    return F.try_element_at(F.map_from_arrays(F.lit(names), F.lit(texts)), json_name)
 
 
 def _is_drawn(node: Column) -> Column:
@@ -95,10 +103,10 @@ def _bounded_integer(node: Column, seed: int | None, document_id: Column) -> Col
     return (low + seeded_draw(choices, seed, document_id, node["pointer"])).cast("string")
 
 
-def _fixed_example(node: Column) -> Column:
+def _fixed_example(node: Column, indented: bool = False) -> Column:
     """The example of a typed node that has no children and is not drawn; null for an untyped one."""
-    suggested = F.coalesce(node["first_enum"], _lookup(FORMAT_EXAMPLES, node["format"]))
-    return F.coalesce(F.when(_has_type(node, "string"), suggested), _lookup(TYPE_EXAMPLES, node["type"]))
+    suggested = F.coalesce(node["first_enum"], _lookup(FORMAT_EXAMPLES, node["format"], indented))
+    return F.coalesce(F.when(_has_type(node, "string"), suggested), _lookup(TYPE_EXAMPLES, node["type"], indented))
 
 
 def _opens_at(node: Column, index: Column) -> Column:
@@ -106,21 +114,30 @@ def _opens_at(node: Column, index: Column) -> Column:
     return 2 * index - node["depth"]
 
 
-def _tokens(nodes: Column, seed: int | None, document_id: Column) -> Column:
+def _new_line(node: Column) -> Column:
+    return F.concat(F.lit("\n"), F.repeat(F.lit(_INDENT), node["depth"]))
+
+
+def _tokens(nodes: Column, seed: int | None, document_id: Column, indented: bool = False) -> Column:
     """Two tokens per node, in document order. ``label`` is the comma and key that precede the ``text``."""
+    # Untyped items stand between their list's brackets, and so complete the default list.
+    default_items = _written(TYPE_EXAMPLES["array"], indented)[1:-1].replace(_INDENT, "").strip()
 
     def pair(node: Column, index: Column) -> Column:
         is_parent, is_list = node["descendants"] > 0, _has_type(node, "array")
-        is_items = node["property"].isNull() & (node["depth"] > 0)
-        # Untyped items stand between their list's brackets, and so complete the default list.
-        untyped = F.when(is_items, TYPE_EXAMPLES["array"][1:-1]).otherwise("null")
+        untyped = F.when(node["property"].isNull() & (node["depth"] > 0), default_items).otherwise("null")
         opening = (
             F.when(is_parent, F.when(is_list, "[").otherwise("{"))
             .when(_is_drawn(node), _bounded_integer(node, seed, document_id))
-            .otherwise(F.coalesce(_fixed_example(node), untyped))
+            .otherwise(F.coalesce(_fixed_example(node, indented), untyped))
         )
         closing = F.when(is_parent, F.when(is_list, "]").otherwise("}"))
-        label = F.concat(F.when(node["child_index"] > 0, ",").otherwise(""), node["property"], F.lit(":"))
+        comma, key = F.when(node["child_index"] > 0, ","), F.concat(node["property"], F.lit(": " if indented else ":"))
+        if indented:
+            line = _new_line(node)
+            opening, closing = F.replace(opening, F.lit("\n"), line), F.concat(line, closing)
+            key = F.concat_ws("", line, key)
+        label = F.concat_ws("", comma, key)
         place = _opens_at(node, index)
         return F.array(
             F.struct(place.alias("place"), label.alias("label"), opening.alias("text")),
@@ -144,18 +161,27 @@ def example_json(nodes: ColumnOrName, seed: int | None, document_id: ColumnOrNam
     return _joined(_tokens(as_column(nodes), seed, as_column(document_id)))
 
 
-def node_examples(nodes: Column, seed: int | None, document_id: ColumnOrName = "spec_id") -> Column:
-    """The typed nodes, each with its example in the field ``json``. A parent's holds those of its children."""
+def node_examples(
+    nodes: Column, seed: int | None, document_id: ColumnOrName = "spec_id", indented: bool = False
+) -> Column:
+    """The typed nodes, each with its example in the field ``json``. A parent's holds those of its children.
+
+    An ``indented`` example is laid out as a member of its node in a document that is indented by four spaces.
+    """
 
     def with_examples(tokens: Column) -> Column:
         def with_example(node: Column, index: Column) -> Column:
             place = _opens_at(node, index)
             rest = F.slice(tokens, place + 2, 2 * node["descendants"] + 1)
-            return node.withField("json", F.concat(tokens[place]["text"], _joined(rest)))
+            example = F.concat(tokens[place]["text"], _joined(rest))
+            if indented:
+                margin = F.repeat(F.lit(_INDENT), F.size(F.split(node["pointer"], "/")))
+                example = F.replace(example, _new_line(node), F.concat(F.lit("\n"), margin))
+            return node.withField("json", example)
 
         return F.filter(F.transform(nodes, with_example), is_typed)
 
-    return bind(_tokens(nodes, seed, as_column(document_id)), with_examples)
+    return bind(_tokens(nodes, seed, as_column(document_id), indented), with_examples)
 
 
 def broken_keywords(node: Column) -> Column:

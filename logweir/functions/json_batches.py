@@ -5,6 +5,7 @@ import sys
 from collections.abc import Callable
 from decimal import Decimal
 from json.encoder import encode_basestring
+from json.scanner import py_make_scanner
 from typing import Any
 from uuid import uuid4
 
@@ -18,8 +19,10 @@ from pyspark.sql.types import DataType
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Brackets a number that a float would change, which travels as a string in order to keep its digits.
+# Brackets a number that Python would change or refuse, which travels as a string in order to keep its digits.
 _VERBATIM = uuid4().hex
+_SHORT_NUMBER = 19
+
 _COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), check_circular=False)
 _INDENTED = json.JSONEncoder(indent=4, check_circular=False)
 
@@ -31,9 +34,17 @@ def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
 
+def _verbatim(digits: str) -> str:
+    return f"{_VERBATIM}{digits}{_VERBATIM}" if digits.isascii() else _refuse(digits)
+
+
 def _exact_number(digits: str) -> float | str:
-    number = float(digits)
-    return number if Decimal(repr(number)) == Decimal(digits) else f"{_VERBATIM}{digits}{_VERBATIM}"
+    is_plain = len(digits) <= _SHORT_NUMBER and digits.isascii() and Decimal(repr(float(digits))) == Decimal(digits)
+    return float(digits) if is_plain else _verbatim(digits)
+
+
+def _exact_integer(digits: str) -> int | str:
+    return int(digits) if len(digits) <= _SHORT_NUMBER and digits.isascii() else _verbatim(digits)
 
 
 def _with_verbatim_numbers(text: str) -> str:
@@ -41,20 +52,58 @@ def _with_verbatim_numbers(text: str) -> str:
 
 
 def load(text: str) -> Any:
-    """Parse strict JSON. Of repeated keys the last counts."""
-    return json.loads(text, parse_constant=_refuse, parse_float=_exact_number)
+    """Parse strict JSON of any depth. Of repeated keys the last counts."""
+    decoder = json.JSONDecoder(parse_constant=_refuse, parse_float=_exact_number, parse_int=_exact_integer)
+    try:
+        return decoder.decode(text)
+    except RecursionError:
+        # The C parser is bound by the machine's stack, and the Python one only by this limit.
+        usual_limit, decoder.scan_once = sys.getrecursionlimit(), py_make_scanner(decoder)
+        sys.setrecursionlimit(usual_limit + 2 * len(text))
+        try:
+            return decoder.decode(text)
+        finally:
+            sys.setrecursionlimit(usual_limit)
+
+
+def _encode_without_recursion(encoder: json.JSONEncoder, root: Any) -> str:
+    def line(depth: int) -> str:
+        return "\n" + " " * encoder.indent * depth if encoder.indent else ""
+
+    pieces, pending = [], [(root, 0)]
+    while pending:
+        if isinstance(step := pending.pop(), str):
+            pieces.append(step)
+            continue
+        value, depth = step
+        if not value or not isinstance(value, dict | list):
+            pieces.append(encoder.encode(value))
+            continue
+        is_object, steps = isinstance(value, dict), []
+        for key, child in value.items() if is_object else enumerate(value):
+            label = encoder.encode(key) + encoder.key_separator if is_object else ""
+            steps += [("," if steps else "[{"[is_object]) + line(depth + 1) + label, (child, depth + 1)]
+        pending += [line(depth) + "]}"[is_object], *reversed(steps)]
+    return "".join(pieces)
+
+
+def _encode(encoder: json.JSONEncoder, value: Any) -> str:
+    try:
+        return _with_verbatim_numbers(encoder.encode(value))
+    except RecursionError:
+        return _with_verbatim_numbers(_encode_without_recursion(encoder, value))
 
 
 def compact(value: Any) -> str:
     """JSON without spaces, non-ASCII characters unescaped."""
     if type(value) is str and _VERBATIM not in value:
         return encode_basestring(value)
-    return str(value) if type(value) is int else _with_verbatim_numbers(_COMPACT.encode(value))
+    return str(value) if type(value) is int else _encode(_COMPACT, value)
 
 
 def indented(value: Any) -> str:
     """JSON indented by four spaces, non-ASCII characters escaped."""
-    return _with_verbatim_numbers(_INDENTED.encode(value))
+    return str(value) if type(value) is int else _encode(_INDENTED, value)
 
 
 def escape_surrogates(value: Any) -> Any:
@@ -72,7 +121,7 @@ def per_document(function: Callable, result_type: str, text: Column | str, *argu
     def on_row(source: str | None, *rest: Any) -> Any:
         try:
             document = load(source or "")
-        except (ValueError, ArithmeticError, RecursionError):
+        except ValueError:
             return None
         return function(document, *rest)
 
@@ -84,7 +133,6 @@ def per_document(function: Callable, result_type: str, text: Column | str, *argu
             return pa.array(escape_surrogates(results), arrow_type)
 
     def on_batch(*columns: pa.Array) -> pa.Array:
-        sys.setrecursionlimit(max(sys.getrecursionlimit(), 20_000))
         starts = range(0, max(len(columns[0]), 1), _SLICE_ROWS)
         return pa.concat_arrays([on_slice([it.slice(start, _SLICE_ROWS) for it in columns]) for start in starts])
 

@@ -6,7 +6,9 @@ from json import dumps
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from logweir.functions import json_tokens
 from logweir.functions.columns import ColumnOrName, as_column
+from logweir.functions.json_tokens import SHORTEST_BEYOND_LIMITS, STRING_CONTENT
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -15,7 +17,6 @@ _STRICT = {
 }
 
 _SPACE = r"[ \t\r\n]"
-STRING_CONTENT = r'(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+'
 _STRING = f'"{STRING_CONTENT}"'
 _KEY = f"{_STRING}{_SPACE}*+:"
 _LOOKS_LIKE_OTHER_JSON = r"\A(?:[{\[\"]|(?:true|false|[-+.\deE]++)\z)"
@@ -45,12 +46,16 @@ def _sole_value(text: ColumnOrName, value_type: str) -> Column:
     )
 
 
-def is_json(text: ColumnOrName) -> Column:
-    """Whether the text is exactly one strict JSON value; false for null."""
-    return _sole_value(text, "string").isNotNull()
+def _is_json_beyond_limits(text: str) -> Column:
+    return F.when(F.octet_length(text) >= SHORTEST_BEYOND_LIMITS, json_tokens.is_json(text)).otherwise(False)
 
 
-def string_members(text: ColumnOrName, *names: str) -> Column:
+def is_json(text: str) -> Column:
+    """Whether the named column is exactly one strict JSON value, of any depth or size; false for null."""
+    return _sole_value(text, "string").isNotNull() | _is_json_beyond_limits(text)
+
+
+def string_members(text: str, *names: str) -> Column:
     """A struct of the named top-level members of a strict JSON object.
 
     A field is null unless the text is such an object and the member (the last, if repeated) is a string.
@@ -66,7 +71,9 @@ def string_members(text: ColumnOrName, *names: str) -> Column:
         return F.when(is_plainly_text | is_confirmed, member).alias(name)
 
     found = _sole_value(text, fields("string"))
-    return F.transform(found, lambda it: F.struct(*(if_string(it[name], name) for name in names)))[0]
+    parsed = F.transform(found, lambda it: F.struct(*(if_string(it[name], name) for name in names)))[0]
+    from_tokens = F.struct(*(json_tokens.string_member(text, name).alias(name) for name in names))
+    return F.coalesce(parsed, F.when(_is_json_beyond_limits(text), from_tokens))
 
 
 def variant_string(value: Column) -> Column:
@@ -106,7 +113,7 @@ def is_string_value(token: Column) -> Column:
     return token.endswith('"')
 
 
-def suffix_strings(json_tokens: ColumnOrName, suffix: str) -> Column:
+def suffix_strings(pieces: ColumnOrName, suffix: str) -> Column:
     """Compact JSON from ``tokens``, non-ASCII characters unescaped, with ``suffix`` on each string value.
 
     Working on tokens needs no recursion, and keeps key order and every digit of every number.
@@ -122,7 +129,7 @@ def suffix_strings(json_tokens: ColumnOrName, suffix: str) -> Column:
         return F.when(is_string_value(token), suffixed).when(token.startswith('"'), key).otherwise(token)
 
     ending = dumps(suffix, ensure_ascii=False).removeprefix('"')
-    return F.array_join(F.transform(json_tokens, rewritten), "")
+    return F.array_join(F.transform(pieces, rewritten), "")
 
 
 def skeleton(text: ColumnOrName) -> Column:

@@ -1,8 +1,9 @@
 """What the fields of a logged request say about its outcome and its client."""
 
-import hashlib
+import hmac
 import re
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -84,9 +85,16 @@ def escape_apostrophes(text: ColumnOrName) -> Column:
 
 
 def keyed_token(text: ColumnOrName, secret: bytes) -> Column:
-    """HMAC-SHA-256 of the text (RFC 2104) in hexadecimal: stable, but opaque without the secret."""
-    block_size = hashlib.sha256().block_size
-    key = (hashlib.sha256(secret).digest() if len(secret) > block_size else secret).ljust(block_size, b"\0")
-    inner_key, outer_key = (F.lit(bytes(byte ^ pad for byte in key)) for pad in (0x36, 0x5C))
-    inner = F.sha2(F.concat(inner_key, as_column(text).cast("binary")), 256)
-    return F.sha2(F.concat(outer_key, F.unhex(inner)), 256)
+    """HMAC-SHA-256 of the text (RFC 2104) in hexadecimal: stable, but opaque without the secret.
+
+    Built-in functions would need the key as a literal, and plans print their literals into logs. Here it travels
+    inside the function, which is called once per distinct text of a batch.
+    """
+
+    @F.arrow_udf("string")
+    def token(texts: pa.Array) -> pa.Array:
+        coded = texts.dictionary_encode()
+        tokens = [hmac.digest(secret, it, "sha256").hex() for it in coded.dictionary.to_pylist()]
+        return pa.array(tokens, pa.string()).take(coded.indices)
+
+    return token(as_column(text).cast("binary"))

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.operators import spec_examples
+from logweir.operators.lookups import fetch
 from logweir.operators.spec_examples import BAD_JSON, DEFAULT_SEED, NO_PATHS
 from logweir.operators.spec_structure import with_searches
 from logweir.operators.spec_versions import newest_per_service
 from logweir.schemas import API_SPECS, LONG, STRING, TIMESTAMP, schema_of
 from logweir.sources.documents import Layout, read_documents, write_documents
+from logweir.sources.filesystem import FileSystem
 from logweir.sources.keyed_tables import KeyedTable
 from logweir.sources.tables import Table, write_new_table
-from logweir.sources.workspace import cached
+from logweir.sources.workspace import materialize
 
 NO_SERVICE = "no_service"
 
@@ -28,10 +30,13 @@ def write_parameter_examples(
     Faulty documents do not stop the run; they are set aside, unchanged, in the table ``OUTPUT/set_aside``.
     """
     validated = spec_examples.validate(read_documents(spark, source, source_layout))
-    faulty_text = F.when(F.col("error").isNotNull(), F.col("spec_json"))
-    with cached(validated.withColumn("spec_json", faulty_text)) as documents:
-        write_new_table(spec_examples.faulty_documents(documents), f"{output}/set_aside")
-        return write_new_table(spec_examples.parameter_examples(documents, seed), f"{output}/examples")
+    rows = spec_examples.examples_or_faults(validated, seed)
+    FileSystem(spark, output).make_new_folder(f"{output}/examples")
+    examples = Table(spark, f"{output}/examples", rows.drop("fault").schema)
+    with examples.staging(rows, "examples", aside=F.col("fault")) as (_, faulty):
+        write_new_table(faulty, f"{output}/set_aside")
+    examples.publish("examples")
+    return examples.create_if_absent().read()
 
 
 def annotate_documents(
@@ -53,6 +58,11 @@ def quarantine_documents(spark: SparkSession, source: str, output: str, source_l
     return write_new_table(spec_examples.faulty_documents(validated), output)
 
 
+def _with_texts(versions: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join the text of each version to its narrow row. The texts stream past these rows, and are never sorted."""
+    return texts.join(versions.hint("shuffle_hash"), "spec_id")
+
+
 class SpecCatalog:
     """The ``current`` document of each service, kept up to date as uploads arrive late, repeated or broken.
 
@@ -69,15 +79,20 @@ class SpecCatalog:
 
         A batch that failed must be applied again, under the same name, before the next.
         """
-        unseen = uploads.join(self._seen.read(), "spec_id", "anti")
+        unseen = fetch(uploads, self._seen.read(), "anti")
         reason = (
             F.when(F.col("service").isNull(), NO_SERVICE)
             .when(~F.col("is_json"), BAD_JSON)
             .when(F.col("path_count").isNull(), NO_PATHS)
         )
-        with cached(with_searches(unseen).withColumn("reason", reason)) as validated:
-            usable = validated.where(F.col("reason").isNull()).withColumn("uploads", F.lit(1))
-            stored = self.current.read().join(usable.select("service").distinct(), "service", "semi")
-            self.current.upsert(newest_per_service(stored.unionByName(usable.select(stored.columns))), batch)
-            self.set_aside.append_once(validated.where(F.col("reason").isNotNull()), batch)
-            self._seen.append_once(validated, batch)
+        verdicts = materialize(with_searches(unseen).withColumn("reason", reason).drop("spec_json"))
+        usable = verdicts.where(F.col("reason").isNull()).withColumn("uploads", F.lit(1))
+        stored = self.current.read().join(usable.select("service").distinct(), "service", "semi")
+        versions = stored.drop("spec_json").unionByName(usable, allowMissingColumns=True)
+        totals = versions.groupBy("service").agg(F.sum("uploads").alias("uploads"))
+        winners = versions.drop("uploads").join(newest_per_service(versions), "spec_id", "semi").join(totals, "service")
+        texts = uploads.select("spec_id", "spec_json")
+        held = stored.select("spec_id", "spec_json").join(texts.hint("shuffle_hash"), "spec_id", "anti")
+        self.current.upsert(_with_texts(winners, texts.union(held)), batch)
+        self.set_aside.append_once(_with_texts(verdicts.where(F.col("reason").isNotNull()), texts), batch)
+        self._seen.append_once(verdicts, batch)

@@ -1,7 +1,5 @@
 """Models of client behaviour: telling robots from people, and segmenting clients."""
 
-from itertools import count
-
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -94,9 +92,10 @@ def cluster_clients(logs: DataFrame, groups: int = 5, seed: int = 0) -> DataFram
     if clusters < 2:
         return clients.withColumn("cluster_no", F.lit(0))
     # The default seeding can come up short of centres on few points; seeding with random points cannot.
-    for attempt in count():
+    for attempt in range(20):
         seeding = "random" if attempt else "k-means||"
         learner = KMeans(k=clusters, weightCol="count", initMode=seeding, tol=2e-3, maxIter=500, seed=seed + attempt)
         model = learner.setPredictionCol("cluster_no").fit(points.withColumn("features", position))
         if all(model.summary.clusterSizes):
             return model.transform(clients.withColumn("features", position)).drop("features")
+    raise RuntimeError(f"no seeding gave {clusters} non-empty clusters")

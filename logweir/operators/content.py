@@ -76,9 +76,10 @@ def broken_links(logs: DataFrame, site: str) -> DataFrame:
             F.max("time_local").alias("last_seen"),
         )
     )
-    served = logs.where(is_served()).select(url_path("request_url").alias("served_path")).distinct()
-    checked = links.join(served, F.col("to_path") == F.col("served_path"), "left")
-    return checked.select(*links.columns, F.col("served_path").isNotNull().alias("ever_served"))
+    served = logs.where(is_served()).select(url_path("request_url").alias("to_path"), F.lit(True).alias("ever_served"))
+    # A dead link in a footer has a row per page, so the join must be able to divide one target.
+    checked = look_up(materialize(links), materialize(served.distinct()), ["to_path"], "left")
+    return checked.select(*links.columns, "ever_served").fillna({"ever_served": False})
 
 
 def gzip_savings(logs: DataFrame) -> DataFrame:

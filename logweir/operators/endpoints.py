@@ -71,23 +71,34 @@ def _routes(endpoints: DataFrame) -> DataFrame:
     )
 
 
+def _match(paths: DataFrame, routes: DataFrame) -> DataFrame:
+    """The ``ENDPOINT`` columns of each distinct ``http_method`` and ``path`` whose path fits some route."""
+
+    def stem(text: str) -> Column:
+        return F.call_function("substring_index", F.col(text), F.lit("/"), F.col("stem_length"))
+
+    first_placeholder = F.array_position(F.array_append("mask", True), True).cast("int")
+    stems = routes.select("mask", "shape", F.size("mask").alias("length"), (first_placeholder - 1).alias("stem_length"))
+    masks = stems.select("length", "stem_length", stem("shape").alias("stem"), "mask").distinct()
+    segments = F.split("path", "/")
+    cut = look_up(paths.withColumn("length", F.size(segments)), stems["length", "stem_length"].distinct(), ["length"])
+    masked = look_up(cut.withColumn("stem", stem("path")), masks, ["length", "stem_length", "stem"])
+    candidates = look_up(masked.withColumn("shape", _shape(segments, F.col("mask"))), routes, ["mask", "shape"])
+    best = F.min(F.try_element_at("by_method", F.col("http_method")))
+    return candidates.groupBy(paths.columns).agg(*(best[name].alias(name) for name in ENDPOINT))
+
+
 def assign_endpoints(calls: DataFrame, endpoints: DataFrame) -> DataFrame:
-    """Add to distinct ``calls`` (with ``http_method`` and ``path``) the ``ENDPOINT`` columns, null if none fits.
+    """Add to ``calls`` (with ``http_method`` and ``path``) the ``ENDPOINT`` columns, null if none fits.
 
     Of several fitting endpoints the one with the fewest placeholders wins, then the smallest service and path.
     ``path_is_known`` tells whether the path fits an endpoint of any method.
 
-    Calls are never tried against endpoints one by one. However many endpoints there are, they put their
-    placeholders in few different positions; a call is blanked in each of these ways and joined by equality.
+    Each distinct method and path is matched once, and never against endpoints one by one. Its *stem*, the segments
+    before a route's first placeholder, finds the few ways in which such routes place their placeholders; the path
+    is blanked in each of these ways and joined by equality.
     """
-    routes = materialize(_routes(endpoints))
-    masks = materialize(routes.select("mask", F.size("mask").alias("length")).distinct())
-    segments = F.split("path", "/")
-    masked = look_up(calls.withColumn("length", F.size(segments)), masks, ["length"], "left")
-    shaped = masked.withColumn("shape", _shape(segments, F.col("mask")))
-    candidates = look_up(shaped, routes, ["mask", "shape"], "left")
-    assigned = candidates.groupBy(calls.columns).agg(
-        F.min(F.try_element_at("by_method", F.col("http_method"))).alias("endpoint"),
-        F.bool_or(F.col("by_method").isNotNull()).alias("path_is_known"),
-    )
-    return assigned.select(*calls.columns, *(f"endpoint.{name}" for name in ENDPOINT), "path_is_known")
+    calls, key = materialize(calls), ["http_method", "path"]
+    matched = _match(calls.select(key).distinct(), materialize(_routes(endpoints)))
+    assigned = look_up(calls, materialize(matched.withColumn("path_is_known", F.lit(True))), key, "left")
+    return assigned.fillna({"path_is_known": False})

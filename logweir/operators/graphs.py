@@ -144,33 +144,6 @@ def shortest_paths(links: DataFrame, start: str, links_per_shard: int = _LINKS_P
         state = state.where(is_open)
 
 
-def transitive_closure(links: DataFrame) -> DataFrame:
-    """In each ``graph`` of distinct links, every ``target`` that a ``source`` reaches, with the fewest ``hops``.
-
-    A pass follows the links onward from the newest pairs only. A source without such pairs leaves the search.
-    """
-    origin, pair = ["graph", "source"], ["graph", "source", "target"]
-    links = materialize(links)
-    onward = links.withColumnsRenamed({"target": "next", "source": "target"}).withColumn("moves_on", F.lit(True))
-    state, finished = links.withColumn("hops", F.lit(1)), []
-    for reach in count(1, _STEPS_PER_PASS):
-        found = state.where(F.col("hops") == reach)
-        if found.isEmpty():
-            return reduce(DataFrame.unionByName, finished, state)
-        searching = found.select(origin).distinct()
-        finished.append(state.join(searching, origin, "anti"))
-        for hops in range(reach, reach + _STEPS_PER_PASS):
-            moves_on = F.explode(F.array_distinct(F.array(F.lit(False), F.col("hops") == hops)))
-            found = (
-                found.withColumn("moves_on", moves_on)
-                .join(onward, ["graph", "target", "moves_on"], "left")
-                .groupBy(*origin, F.coalesce("next", "target").alias("target"))
-                .agg(F.min(F.col("hops") + F.col("moves_on").cast("int")).alias("hops"))
-            )
-        known = state.join(searching, origin, "semi").unionByName(found)
-        state = materialize(known.groupBy(pair).agg(F.min("hops").alias("hops")))
-
-
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their ``label``, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("label").alias("_new"))

@@ -13,7 +13,7 @@ from logweir.functions.columns import total
 from logweir.functions.requests import is_server_error
 from logweir.functions.times import HOUR, MINUTE, is_within, seconds_between, slot_of, utc_day
 from logweir.functions.urls import STATIC_PREFIX, url_path
-from logweir.operators.lookups import look_up
+from logweir.operators.lookups import sieve
 from logweir.operators.rows import having
 from logweir.operators.sequences import with_previous, with_span_numbers, with_time_blocks
 from logweir.sources.workspace import materialize
@@ -151,10 +151,9 @@ def failed_request_retries(logs: DataFrame, within_seconds: int = 5 * MINUTE) ->
     failures = materialize(
         logs.where(is_server_error()).groupBy(*request, "time_local").agg(F.count("*").alias("failures"))
     )
-    # Few requests ever fail. Their hashes are a compact sieve that spares shuffling most successes.
-    failed_hashes = materialize(failures.select(F.xxhash64(*request).alias("hash")).distinct())
-    successes = logs.where(F.col("status").between(200, 399)).withColumn("hash", F.xxhash64(*request))
-    successes = look_up(successes, failed_hashes, ["hash"], "semi").select(*request, "time_local").distinct()
+    # Few requests ever fail, so a sieve spares shuffling most successes.
+    successes = sieve(logs.where(F.col("status").between(200, 399)), failures.select(request))
+    successes = successes.select(*request, "time_local").distinct()
     attempts = failures.unionByName(successes, allowMissingColumns=True)
     blocks = with_time_blocks(attempts, "time_local", max(HOUR, within_seconds), -within_seconds)
     from_now_on = Window.partitionBy(*request, "block").orderBy(F.desc("time_local"))

@@ -24,7 +24,10 @@ def with_range(rows: DataFrame, name: str, first: ColumnOrName, last: ColumnOrNa
 def fill_gaps(series: DataFrame, slot: str) -> DataFrame:
     """Add a row of nulls for every integer ``slot`` that is missing between the smallest and the largest."""
     bounds = series.agg(F.min(slot).alias("first"), F.max(slot).alias("last"))
-    return with_range(bounds, slot, "first", "last").select(slot).join(series, slot, "left")
+    starts = bounds.withColumn("first", F.explode(F.sequence("first", "last", F.lit(_RANGE_CHUNK))))
+    chunks = starts.repartition(series.sparkSession.sparkContext.defaultParallelism, "first")
+    slots = with_range(chunks, slot, "first", F.least(F.col("first") + (_RANGE_CHUNK - 1), "last"))
+    return slots.select(slot).join(series, slot, "left")
 
 
 def with_previous(

@@ -1,4 +1,4 @@
-"""Example values for the schemas in a table of OpenAPI documents. Nothing here shuffles.
+"""Example values for the schemas in a table of OpenAPI documents.
 
 A faulty document never stops a run: it gets an ``error`` and no examples.
 """
@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 
 from logweir.functions import examples
 from logweir.functions.examples import EXAMPLE_KEYWORDS, example_json, node_examples, schema_error
-from logweir.functions.json_walk import COMPONENT_PREFIX, Search, set_members
-from logweir.operators.rows import having, with_evaluated
-from logweir.operators.spec_structure import parameter_rows, readable, type_name, with_parameters, with_searches
+from logweir.functions.json_walk import COMPONENT_PREFIX, Search, cut_at_nodes, expand_schema
+from logweir.operators.rows import having, shuffle_partitions, with_evaluated
+from logweir.operators.spec_structure import (
+    PARAMETER_SCHEMAS,
+    PATHS,
+    parameter_columns,
+    readable,
+    type_name,
+    with_parameters,
+    with_searches,
+)
 
 BAD_JSON = "bad_json"
 NO_PATHS = "no_paths"
@@ -31,7 +39,10 @@ def _own_nodes() -> Column:
 
 def validate(specs: DataFrame, keywords: dict[str, str] | None = None, **options) -> DataFrame:
     """``with_parameters``, unfolded into nodes with any further ``keywords``, plus the document's ``error``."""
-    documents = with_parameters(specs, node_members=EXAMPLE_KEYWORDS | (keywords or {}), **options)
+    return _with_error(with_parameters(specs, node_members=EXAMPLE_KEYWORDS | (keywords or {}), **options))
+
+
+def _with_error(documents: DataFrame) -> DataFrame:
     error = (
         F.when(~F.col("is_json"), BAD_JSON)
         .when(F.col("path_count").isNull(), NO_PATHS)
@@ -55,22 +66,34 @@ def _example_columns(nodes: str, seed: int, unless: Column | None = None) -> lis
     return [(text if unless is None else F.when(~unless, text)).alias(name) for name, text in texts.items()]
 
 
-def faulty_documents(validated: DataFrame) -> DataFrame:
-    """The documents with an ``error``, unchanged, with the number of ``faulty_nodes`` and the first ``pointer``."""
-
+def _with_fault_places(validated: DataFrame) -> DataFrame:
     def shows_error(node: Column) -> Column:
         is_about_types = F.col("error") == examples.UNKNOWN_TYPE
         return F.when(is_about_types, examples.has_unknown_type(node)).otherwise(examples.has_bad_bounds(node))
 
     pointers = F.filter(_own_nodes(), shows_error)["pointer"]
     located = {"faulty_nodes": _count(pointers), "pointer": F.array_min(pointers)}
-    return having(validated, "error").withColumns(located).drop("is_json", "path_count", "parameters")
+    return validated.withColumns(located).drop("is_json", "path_count")
+
+
+def faulty_documents(validated: DataFrame) -> DataFrame:
+    """The documents with an ``error``, unchanged, with the number of ``faulty_nodes`` and the first ``pointer``."""
+    return _with_fault_places(having(validated, "error")).drop("parameters")
+
+
+def examples_or_faults(validated: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``parameter_examples`` and ``faulty_documents`` in one pass; the latter are rows with the struct ``fault``."""
+    located, is_sound = _with_fault_places(validated), F.col("error").isNull()
+    documents = located.withColumn("fault", F.when(~is_sound, F.struct(*located.drop("parameters").columns)))
+    rows = documents.withColumn("parameter", F.explode_outer(F.when(is_sound, F.col("parameters"))))
+    described = rows.where("fault IS NOT NULL OR parameter IS NOT NULL").withColumns(parameter_columns(rows.parameter))
+    names = ["spec_id", "pointer", "api_path", "api_method", "parameter_name"]
+    return described.select(*names, *_example_columns("parameter.nodes", seed), "fault")
 
 
 def parameter_examples(validated: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """An example for every parameter of the sound ones among ``validated`` documents."""
-    described = ["spec_id", "pointer", "api_path", "api_method", "parameter_name"]
-    return parameter_rows(sound(validated)).select(*described, *_example_columns("parameter.nodes", seed))
+    return examples_or_faults(sound(validated), seed).drop("fault")
 
 
 def typed_node_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -107,15 +130,25 @@ def body_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
 def resolved_ref_examples(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Examples for the parameters that use component schemas, with each ``$ref`` followed.
 
-    A ``$ref`` that dangles, or that would enter a component from within itself, stays untyped.
+    A ``$ref`` that dangles, or that would enter a component from within itself, stays untyped. Mutually referring
+    components multiply when expanded, so a first pass enters each only once. That settles every ``error``, and
+    most examples too. Only the sound schemas that it leaves unfinished are dealt out to be expanded in full.
     """
 
-    def refers(node: Column) -> Column:
-        return node["via_ref"] | (~examples.is_typed(node) & node["ref"].startswith(f'"{COMPONENT_PREFIX}'))
+    def is_reference(node: Column) -> Column:
+        return ~examples.is_typed(node) & node["ref"].startswith(f'"{COMPONENT_PREFIX}')
 
-    parameters = parameter_rows(sound(validate(specs, {"ref": "$ref"}, follow_refs=True)))
-    schemas = parameters.select("spec_id", "pointer", "parameter.nodes").where(F.exists("nodes", refers))
-    return _with_own_verdict(schemas, seed)
+    keywords = EXAMPLE_KEYWORDS | {"ref": "$ref"}
+    documents = sound(validate(specs, keywords, follow_refs="once"))
+    schemas = documents.select("spec_id", "spec_json", F.inline("parameters"))
+    schemas = schemas.where(F.exists("nodes", lambda node: node["via_ref"] | is_reference(node)))
+    is_unfinished = F.exists("nodes", is_reference) & F.array_contains("nodes.via_ref", True)
+    source = F.when(is_unfinished & schema_error("nodes").isNull(), F.col("spec_json"))
+    narrow = schemas.select("spec_id", "pointer", "nodes", source.alias("source"))
+    dealt = narrow.repartition(shuffle_partitions(specs), "spec_id", "pointer")
+    expanded = expand_schema(F.col("source"), F.col("pointer"), Search((), node_members=keywords, follow_refs="always"))
+    finished = with_evaluated(dealt, "nodes", F.coalesce(expanded, "nodes"))
+    return _with_own_verdict(finished.drop("source"), seed)
 
 
 def example_conflicts(specs: DataFrame) -> DataFrame:
@@ -134,15 +167,21 @@ def annotate(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """Every document with an ``example`` in each typed node of its parameters, indented by four spaces.
 
     An existing example is replaced where it stands, and everything else survives in its order. A faulty
-    document passes through unchanged, with its ``error``.
+    document passes through unchanged, with its ``error``. Python parses a document once, and returns it cut where
+    the examples go; built-in functions make these and splice them in.
     """
+    search = Search(PARAMETER_SCHEMAS, node_members=EXAMPLE_KEYWORDS | {"old_example": "example"})
+    cut = with_evaluated(specs, "cut", cut_at_nodes("spec_json", "example", search, paths=PATHS))
+    found = {
+        "is_json": F.col("cut").isNotNull(),
+        "path_count": F.get("cut.paths", 0)["size"],
+        "parameters": F.col("cut.schemas"),
+    }
     is_sound = F.col("error").isNull()
-    examples_by_tree = F.transform("parameters.nodes", lambda nodes: node_examples(nodes, seed))
-    documents = with_evaluated(
-        validate(specs, {"old_example": "example"}), "written", F.when(is_sound, F.flatten(examples_by_tree))
-    )
-    source = F.when(is_sound, F.col("spec_json"))
-    annotated = set_members(source, "example", F.col("written.pointer"), F.col("written.json"))
+    by_tree = F.transform("parameters.nodes", lambda nodes: node_examples(nodes, seed, indented=True))
+    documents = with_evaluated(_with_error(cut.withColumns(found)), "written", F.when(is_sound, F.flatten(by_tree)))
+    spliced = F.zip_with("cut.pieces", "cut.slots", lambda it, at: F.concat_ws("", it, F.get("written", at)["json"]))
+    annotated = F.when(is_sound, F.array_join(spliced, ""))
     return documents.select(
         "spec_id",
         F.coalesce(annotated, "spec_json").alias("spec_json"),

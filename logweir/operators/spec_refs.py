@@ -1,15 +1,29 @@
 """What the component schemas of API documents depend on through ``$ref``. A ``$ref`` never leaves its document."""
 
+import json
+import sys
+from collections.abc import Iterator
+from itertools import islice
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from logweir.functions.json_text import STRING_CONTENT, unquote
 from logweir.functions.json_walk import COMPONENT_PREFIX, Search
-from logweir.operators import graphs
+from logweir.operators.rows import shuffle_partitions
 from logweir.operators.spec_structure import with_searches
-from logweir.sources.workspace import materialize
+from logweir.schemas import BOOLEAN, INT, STRING, schema_of
+
+# Executors then need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MAX_NAMES_IN_ROW = 64
+_DEPENDENCY = schema_of(component=STRING, depends_on=STRING, hops=INT, is_defined=BOOLEAN)
+
+_COMPONENTS_PER_ROW = 32
+_ROWS_PER_BATCH = 20_000
 
 
 def _named_components(component_json: Column) -> Column:
@@ -19,48 +33,43 @@ def _named_components(component_json: Column) -> Column:
     return F.transform(ends, lambda end: unquote(F.concat(F.lit('"'), end)))
 
 
-def _closure_in_row(documents: DataFrame) -> DataFrame:
-    """A breadth-first search from each component through its own copy of the document's ``refs``."""
-
-    def advance(levels: Column, _: Column) -> Column:
-        frontier = F.element_at(levels, -1)
-        neighbours = F.flatten(F.array_compact(F.transform(frontier, lambda name: F.try_element_at("refs", name))))
-        deeper = F.array_append(levels, F.array_except(neighbours, F.flatten(levels)))
-        return F.when(F.size(frontier) == 0, levels).otherwise(deeper)
+def _reached(refs: dict[str, list[str]], component: str) -> dict[str, int]:
+    """Breadth-first search: the fewest hops to each name."""
+    hops, queue = {}, [(component, 0)]
+    for name, distance in queue:
+        for target in refs.get(name, ()):
+            if target not in hops:
+                hops[target] = distance + 1
+                queue.append((target, distance + 1))
+    return hops
 
-    # No shortest route has more steps than there are components.
-    levels = F.aggregate(F.map_keys("refs"), F.array("direct").cast("array<array<string>>"), advance)
-    return (
-        documents.select("spec_id", "refs", F.explode("refs").alias("component", "direct"))
-        .select("spec_id", "component", F.map_keys("refs").alias("defined"), F.posexplode(levels).alias("at", "level"))
-        .select("spec_id", "component", F.explode("level").alias("depends_on"), "at", "defined")
-        .withColumns({"hops": F.col("at") + 1, "is_defined": F.array_contains("defined", F.col("depends_on"))})
-        .drop("at", "defined")
-    )
 
+def _dependencies(searches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    for row in (row for batch in searches for row in batch.to_pylist()):
+        refs = json.loads(row["refs"])
+        for component in islice(refs, row["first"], row["first"] + _COMPONENTS_PER_ROW):
+            for name, hops in _reached(refs, component).items():
+                yield row["spec_id"], component, name, hops, name in refs
 
-def _closure_by_joins(documents: DataFrame) -> DataFrame:
-    components = documents.select(F.col("spec_id").alias("graph"), F.explode("refs").alias("source", "targets"))
-    reached = graphs.transitive_closure(components.select("graph", "source", F.explode("targets").alias("target")))
-    defined = components.select("graph", F.col("source").alias("target"), F.lit(True).alias("is_defined"))
-    return (
-        reached.join(defined, ["graph", "target"], "left")
-        .fillna({"is_defined": False})
-        .withColumnsRenamed({"graph": "spec_id", "source": "component", "target": "depends_on"})
-    )
 
-
-def ref_closure(specs: DataFrame, max_names_in_row: int = _MAX_NAMES_IN_ROW) -> DataFrame:
+def ref_closure(specs: DataFrame) -> DataFrame:
     """Every name that a component schema reaches by ``$ref``, with the fewest ``hops`` needed.
 
-    A component that reaches itself is part of a cycle, and ``is_defined`` is false for a dangling name.
-    Most documents have few names and are searched within their row, without a shuffle. The result grows with
-    the square of the names, so larger documents are spread over the cluster and searched by joins.
+    A component that reaches itself is part of a cycle, and ``is_defined`` is false for a dangling name. The result
+    grows with the square of a document's components, so these are dealt out to tasks a few at a time, each lot
+    with the document's references, and searched from there.
     """
     found = with_searches(specs, components=Search(("components/schemas/*",), {"json": ""}))
     refs = F.map_from_arrays(F.flatten("components.keys"), F.transform("components.json", _named_components))
-    documents = materialize(found.select("spec_id", refs.alias("refs")))
-    name_count = F.array_size(F.array_union(F.map_keys("refs"), F.flatten(F.map_values("refs"))))
-    closure = _closure_in_row(documents.where(name_count <= max_names_in_row))
-    large = documents.where(name_count > max_names_in_row)
-    return closure if large.isEmpty() else closure.unionByName(_closure_by_joins(large))
+    documents = found.select("spec_id", F.to_json(refs).alias("refs"), F.size("components").alias("size"))
+    firsts = F.when(F.col("size") > 0, F.sequence(F.lit(0), F.col("size") - 1, F.lit(_COMPONENTS_PER_ROW)))
+    searches = documents.select("spec_id", "refs", F.explode(firsts).alias("first"))
+    schema = schema_of(specs.select("spec_id").schema, _DEPENDENCY)
+    arrow_schema = to_arrow_schema(schema)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = _dependencies(batches)
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.record_batch(list(zip(*chunk)), arrow_schema)
+
+    return searches.repartition(shuffle_partitions(specs), "spec_id", "first").mapInArrow(search, schema)

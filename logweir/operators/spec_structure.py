@@ -9,10 +9,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.json_text import unquote
-from logweir.functions.json_walk import Search, indent_json, search_json
+from logweir.functions.json_walk import Search, search_json
 from logweir.operators.rows import with_evaluated
 
-_PARAMETER_SCHEMAS = ("paths/*/parameters/#/schema", "paths/*/*/parameters/#/schema")
+PARAMETER_SCHEMAS = ("paths/*/parameters/#/schema", "paths/*/*-parameters/parameters/#/schema")
+PATHS = Search(("paths",))
+
 _PARAMETER_MEMBERS = {"name": "../name", "in": "../in", "required": "../required", "type": "type"}
 
 
@@ -21,7 +23,7 @@ def with_searches(specs: DataFrame, **searches: Search) -> DataFrame:
 
     A document is *readable* if it is a JSON object whose ``paths`` is an object.
     """
-    found = search_json("spec_json", paths=Search(("paths",)), **searches)
+    found = search_json("spec_json", paths=PATHS, **searches)
     columns = {
         "is_json": F.col("_found").isNotNull(),
         "path_count": F.get("_found.paths", 0)["size"].cast("bigint"),
@@ -43,12 +45,12 @@ def with_parameters(
     specs: DataFrame,
     members: Mapping[str, str] | None = None,
     node_members: Mapping[str, str] | None = None,
-    follow_refs: bool = False,
+    follow_refs: str = "never",
     **searches: Search,
 ) -> DataFrame:
     """``with_searches`` plus ``parameters``: the non-empty parameter schemas of paths and their methods."""
-    search = Search(_PARAMETER_SCHEMAS, {**_PARAMETER_MEMBERS, **(members or {})}, node_members or {}, follow_refs)
-    usable = F.filter("parameters", lambda it: (it["size"] > 0) & ~_method(it).eqNullSafe("parameters"))
+    search = Search(PARAMETER_SCHEMAS, {**_PARAMETER_MEMBERS, **(members or {})}, node_members or {}, follow_refs)
+    usable = F.filter("parameters", lambda it: it["size"] > 0)
     return with_searches(specs, parameters=search, **searches).withColumn("parameters", usable)
 
 
@@ -98,8 +100,3 @@ def schema_nodes(specs: DataFrame) -> DataFrame:
         )
 
     return trees.select("spec_id", F.inline(F.transform("nodes", described)))
-
-
-def indent_documents(specs: DataFrame) -> DataFrame:
-    """Every document indented by four spaces and in ASCII; text that is not JSON stays as it is."""
-    return specs.withColumn("spec_json", F.coalesce(indent_json("spec_json"), "spec_json"))

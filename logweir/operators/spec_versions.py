@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.times import HOUR
+from logweir.operators.lookups import fetch, look_up
 from logweir.operators.rows import having
 from logweir.operators.sequences import with_previous
 from logweir.operators.spec_structure import parameter_columns, readable, with_parameters, with_searches
@@ -14,16 +15,23 @@ _PARAMETER_IDENTITY = ("api_path", "api_method", "parameter_in", "parameter_name
 
 
 def newest_per_service(versions: DataFrame) -> DataFrame:
-    """Each service's latest version, ties going to the highest id, with the ``uploads`` of all summed."""
-    newest = F.max(F.struct(*_VERSION_ORDER, "path_count", "spec_json"))
-    services = versions.groupBy("service").agg(newest.alias("it"), F.sum("uploads").alias("uploads"))
-    return services.select("service", "it.spec_id", "it.published_at", "it.path_count", "uploads", "it.spec_json")
+    """The ``spec_id`` of each service's latest version, ties going to the highest id. No text is moved."""
+    return versions.groupBy("service").agg(F.max(F.struct(*_VERSION_ORDER))["spec_id"].alias("spec_id"))
 
 
 def current_documents(specs: DataFrame) -> DataFrame:
-    """Each service's latest readable upload."""
-    uploads = readable(with_searches(having(specs, "service")))
-    return newest_per_service(uploads.withColumn("uploads", F.lit(1)))
+    """Each service's latest readable upload. Older ones are parsed only where the very latest is unreadable."""
+
+    def texts_of(versions: DataFrame) -> DataFrame:
+        return fetch(specs, materialize(versions.select("spec_id")))
+
+    versions = having(specs, "service").select("service", *_VERSION_ORDER)
+    latest = materialize(with_searches(texts_of(newest_per_service(versions))))
+    current, broken = readable(latest).select(specs.columns), latest.where("path_count IS NULL").select("service")
+    if broken.isEmpty():
+        return current
+    fallbacks = readable(with_searches(texts_of(look_up(versions, broken, ["service"], "semi"))))
+    return current.unionByName(texts_of(newest_per_service(fallbacks)))
 
 
 def version_diff(specs: DataFrame) -> DataFrame:

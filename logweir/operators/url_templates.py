@@ -1,9 +1,10 @@
-"""Learning route templates, like ``/api/shop/orders/{id}``, from logged API calls alone."""
+"""Learning route templates, like ``/api/shop/orders/{id}``, from logged URLs alone."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.urls import API_PREFIX, url_path
+from logweir.operators.lookups import look_up
 from logweir.operators.rows import having
 from logweir.sources.workspace import materialize
 
@@ -16,13 +17,24 @@ _VARIABLE_LOOKS = {
 }
 _WORD_VARIABLE = "{name}"
 
-# In the segments of /api/SERVICE/..., everything up to the service is fixed.
+# The statuses by which a server says that it has no such route.
+_NO_ROUTE = (404, 405)
+
 _SERVICE_INDEX = API_PREFIX.count("/")
 
 
+def _is_api_call() -> Column:
+    return F.col("example_path").startswith(API_PREFIX)
+
+
+def _may_vary(index: Column) -> Column:
+    """A path's first segment names a part of the site, and the one after ``/api/`` a service; both are fixed."""
+    return index > F.when(_is_api_call(), _SERVICE_INDEX).otherwise(1)
+
+
 def _by_looks(segment: Column, index: Column) -> Column:
     guesses = (F.when(segment.rlike(rf"\A{looks}\z"), name) for name, looks in _VARIABLE_LOOKS.items())
-    return F.when(index > _SERVICE_INDEX, F.coalesce(*guesses, segment)).otherwise(segment)
+    return F.when(_may_vary(index), F.coalesce(*guesses, segment)).otherwise(segment)
 
 
 def _merged(templates: DataFrame) -> DataFrame:
@@ -30,8 +42,7 @@ def _merged(templates: DataFrame) -> DataFrame:
     return materialize(
         templates.groupBy("segments", "http_method").agg(
             F.xxhash64("segments").alias("template_id"),
-            F.sum("requests").alias("requests"),
-            F.sum("distinct_paths").alias("distinct_paths"),
+            *(F.sum(name).alias(name) for name in ("requests", "recognised_requests", "distinct_paths")),
             F.min("example_path").alias("example_path"),
         )
     )
@@ -47,41 +58,43 @@ def _word_variables(templates: DataFrame, min_variants: int) -> DataFrame:
         prefix = F.xxhash64(F.slice("segments", 1, index))
         return F.struct(index.alias("index"), word.alias("word"), prefix.alias("prefix"))
 
-    words = templates.select("template_id", "requests", F.inline(F.transform("segments", in_context))).where(
-        (F.col("index") > _SERVICE_INDEX) & ~F.col("word").isin("", _WORD_VARIABLE, *_VARIABLE_LOOKS)
+    words = templates.select("*", F.inline(F.transform("segments", in_context))).where(
+        _may_vary(F.col("index")) & ~F.col("word").isin("", _WORD_VARIABLE, *_VARIABLE_LOOKS)
     )
-    variants = words.groupBy("prefix", "word").agg(F.sum("requests").alias("word_requests"))
+    variants = materialize(words.groupBy("prefix", "word").agg(F.sum("recognised_requests").alias("word_requests")))
     crowded = (
         variants.groupBy("prefix")
-        .agg(F.count("*").alias("variants"), F.sum("word_requests").alias("prefix_requests"))
+        .agg(F.count_if(F.col("word_requests") > 0).alias("variants"), F.sum("word_requests").alias("prefix_requests"))
         .where(F.col("variants") >= min_variants)
     )
-    rare = variants.join(crowded, "prefix").where(F.col("word_requests") * 5 < F.col("prefix_requests"))
-    return words.join(rare, ["prefix", "word"], "semi").groupBy("template_id").agg(F.min("index").alias("index"))
+    rare = look_up(variants, crowded, ["prefix"]).where(F.col("word_requests") * 5 < F.col("prefix_requests"))
+    variables = look_up(words, materialize(rare), ["prefix", "word"], "semi")
+    return variables.groupBy("template_id").agg(F.min("index").alias("index"))
 
 
 def mine_url_templates(logs: DataFrame, min_variants: int = 20) -> DataFrame:
-    """One row per service, template and method among the API calls that the server recognised.
+    """One row per template and method, which together account for every request that has a URL.
 
     Numbers, dates, UUIDs and hashes are variables by their looks. Words are variables where at least
     ``min_variants`` different ones follow the same prefix; these are merged from left to right, since merging
-    one level may reveal the next.
+    one level may reveal the next. Only ``recognised_requests``, those not answered with 404 or 405, count as
+    evidence, so probes cannot invent a variable. ``service`` is null outside ``/api/``.
     """
-    recognised = having(logs, "http_method").where(
-        F.col("request_url").startswith(API_PREFIX) & ~F.col("status").isin(404, 405)
-    )
-    paths = recognised.groupBy(url_path("request_url").alias("example_path"), "http_method").agg(
-        F.count("*").alias("requests"), F.lit(1).alias("distinct_paths")
+    paths = having(logs, "request_url").groupBy(url_path("request_url").alias("example_path"), "http_method").agg(
+        F.count("*").alias("requests"),
+        (F.count("*") - F.count_if(F.col("status").isin(*_NO_ROUTE))).alias("recognised_requests"),
+        F.lit(1).alias("distinct_paths"),
     )
     templates = _merged(paths.withColumn("segments", F.transform(F.split("example_path", "/"), _by_looks)))
     while not (variables := materialize(_word_variables(templates, min_variants))).isEmpty():
         widened = F.transform("segments", lambda it, at: F.when(at == F.col("index"), _WORD_VARIABLE).otherwise(it))
         templates = _merged(templates.join(variables, "template_id", "left").withColumn("segments", widened))
     return templates.select(
-        F.col("segments")[_SERVICE_INDEX].alias("service"),
+        F.when(_is_api_call(), F.get("segments", _SERVICE_INDEX)).alias("service"),
         F.array_join("segments", "/").alias("url_template"),
         "http_method",
         "requests",
+        "recognised_requests",
         "distinct_paths",
         "example_path",
     )

@@ -108,7 +108,7 @@ def query_parameter_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def url_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The route templates of each service, learnt from its calls alone."""
+    """The route templates of the site and of each service, learnt from all logged URLs."""
     return url_templates.mine_url_templates(_logs(spark, data_dir))
 
 

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from logweir.jobs import specs as jobs
 from logweir.operators import api_usage, example_requests, spec_examples, spec_refs, spec_structure, spec_versions
 from logweir.sources.datasets import read_parquet, read_table, table_path
-from logweir.sources.documents import write_documents
 from logweir.sources.workspace import scratch_path
 
 
@@ -55,13 +54,6 @@ def annotate_specs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, output)
 
 
-def write_json_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document written to a new table in one format: indented by four spaces and in ASCII."""
-    output = scratch_path(spark, "indented")
-    write_documents(spec_structure.indent_documents(_specs(spark, data_dir)).select("spec_id", "spec_json"), output)
-    return read_parquet(spark, output)
-
-
 def example_string(spark: SparkSession, data_dir: str) -> DataFrame:
     """The example of every string node: its first enum value, its format's constant or the default."""
     return _node_examples(spark, data_dir, "string")

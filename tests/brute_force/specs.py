@@ -62,7 +62,7 @@ def parameters(document):
 
 def kind(node):
     declared = object_at(node).get("type")
-    return None if declared in (None, "", [], {}) else declared
+    return None if declared in (None, False, 0, "", [], {}) else declared
 
 
 def children(node):

@@ -16,8 +16,8 @@ from tests.comparing import assert_rows, rows_of
 
 QUERIES = named_queries()
 
-# Only JSON of unknown depth is walked in Python.
-MAY_USE_PYTHON = {*queries_of(specs), "envelope_key_profile"}
+# Python only walks JSON of unknown depth, and holds the secret that must not show in a plan.
+MAY_USE_PYTHON = {*queries_of(specs), "envelope_key_profile", "anonymized_log_export"}
 
 
 def plan_of(rows):
@@ -36,7 +36,7 @@ def large_session(spark, monkeypatch):
     return session
 
 
-def run_recording_plans(session, name, data_dir):
+def run_recording_plans(session, name, data_dir, **settings):
     """The result, and the plans of it and of everything that was written on the way."""
     plans, write = [], DataFrameWriter.parquet
 
@@ -45,7 +45,7 @@ def run_recording_plans(session, name, data_dir):
         write(writer, *arguments, **options)
 
     with patch.object(DataFrameWriter, "parquet", recording):
-        result = QUERIES[name](session, data_dir)
+        result = QUERIES[name](session, data_dir, **settings)
     return result, "\n".join([*plans, plan_of(result)])
 
 
@@ -57,7 +57,10 @@ def test_empty_tables_give_no_rows(spark, empty_dir, name):
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_plan_needs_a_table_to_fit_in_one_place(large_session, odd_dir, name):
     result, plans = run_recording_plans(large_session, name, odd_dir)
-    assert not re.search("Broadcast|CartesianProduct|Coalesce 1|BatchEvalPython", plans)
+    # A Bloom filter has a fixed size.
+    assert all("_bloom_word" in join for join in re.findall(r"Broadcast\w*Join.*", plans))
+    assert not re.search("CartesianProduct|Coalesce 1|BatchEvalPython", plans)
+    assert "InMemoryTableScan" not in plans or name == "event_snapshot"
     assert "ArrowEvalPython" not in plans or name in MAY_USE_PYTHON
     for gathered in re.findall(r"Exchange SinglePartition.*\n(.*)", plans):
         assert "Aggregate(keys=[]" in gathered or "Aggregate(key=[]" in gathered
@@ -80,13 +83,11 @@ PARSING_STEPS = {
     "line pattern": "regexp_replace(payload",
     "time respacing": "regexp_replace(substring_index",
     "document search": "ArrowEvalPython [search_all",
-    "document edit": "ArrowEvalPython [edited",
+    "document cut": "ArrowEvalPython [search_and_cut",
 }
 
 
-@pytest.mark.parametrize(
-    "name", ["filter_valid_logs", "read_log_lines", "spec_parameter_examples", "annotate_specs", "spec_ref_closure"]
-)
+@pytest.mark.parametrize("name", ["filter_valid_logs", "read_log_lines", "spec_parameter_examples", "annotate_specs"])
 def test_parsing_needs_no_shuffle(large_session, odd_dir, name):
     with patch("logweir.sources.datasets._SMALL_INPUT_BYTES_PER_CORE", 0):
         _, plans = run_recording_plans(large_session, name, odd_dir)
@@ -98,7 +99,7 @@ def test_parsing_needs_no_shuffle(large_session, odd_dir, name):
     [
         ("filter_valid_logs", {"envelope", "line pattern", "time respacing"}),
         ("read_log_lines", {"envelope"}),
-        ("annotate_specs", {"document search", "document edit"}),
+        ("annotate_specs", {"document cut"}),
         ("spec_body_examples", {"document search"}),
         ("spec_ref_closure", {"document search"}),
     ],
@@ -123,3 +124,23 @@ def test_filters_and_column_choices_reach_the_scan(large_session, odd_dir, name,
     (scan,) = re.findall("FileScan parquet.*", plan_of(QUERIES[name](large_session, odd_dir)))
     assert pushed in scan
     assert set(re.findall(r"(\w+):", scan.partition("ReadSchema: ")[2])) == columns
+
+
+def test_a_merge_compares_only_the_days_of_its_lines(large_session, sample_dir):
+    _, plans = run_recording_plans(large_session, "access_log_merge", sample_dir)
+    (scan,) = re.findall(r"FileScan parquet \[remote_addr[^]]*log_day.*", plans)
+    days = set(re.findall(r"\d{4}-\d\d-\d\d", re.search(r"PartitionFilters: \[(.*?)]", scan)[1]))
+    assert "2024-02-26" in days and "2024-02-10" not in days
+
+
+def test_no_document_text_is_sorted_to_choose_current_versions(large_session, odd_dir):
+    _, plans = run_recording_plans(large_session, "endpoint_traffic", odd_dir)
+    assert not re.search(r"Aggregate.*spec_json|SortMergeJoin \[spec_id", plans)
+
+
+def test_no_plan_shows_the_export_secret(large_session, odd_dir):
+    # The secret is made up for the test. HMAC masks its key with one of these two bytes.
+    secret = b"not a real secret"
+    _, plans = run_recording_plans(large_session, "anonymized_log_export", odd_dir, secret=secret)
+    spellings = [secret.decode(), *(bytes(byte ^ mask for byte in secret).hex() for mask in (0, 0x36, 0x5C))]
+    assert not any(spelling in plans.lower() for spelling in spellings)

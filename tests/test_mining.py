@@ -20,15 +20,23 @@ def test_mined_templates_recover_the_documented_paths_that_they_never_saw(spark,
     api = Api(stored_records(sample_dir, "api_specs"))
     served = (row for row in stored_records(sample_dir, "access_logs") if row["status"] == 200)
     used = {unnamed(it[1]) for it in map(api.endpoint_of, served) if it and it[1].startswith(f"/api/{it[0]}/")}
-    mined = {unnamed(row["url_template"]) for row in records(url_template_mining(spark, sample_dir))}
+    templates = url_template_mining(spark, sample_dir).where("service IS NOT NULL AND recognised_requests > 0")
+    mined = {unnamed(row["url_template"]) for row in records(templates)}
     assert len(used) > 50 and used <= mined
     assert len(mined) < 2 * len(used)
 
 
-def test_templates_account_for_every_recognised_call(spark, data_dir):
-    calls = [row for row in stored_records(data_dir, "access_logs") if (row["request_url"] or "").startswith("/api/")]
-    recognised = [row for row in calls if row["http_method"] and row["status"] not in (None, 404, 405)]
-    assert sum(row["requests"] for row in records(url_template_mining(spark, data_dir))) == len(recognised)
+def test_templates_account_for_every_request_with_a_url(spark, data_dir):
+    statuses = [row["status"] for row in stored_records(data_dir, "access_logs") if row["request_url"] is not None]
+    totals = url_template_mining(spark, data_dir).groupBy().sum("requests", "recognised_requests")
+    assert_rows(totals, [(len(statuses), sum(status not in (404, 405) for status in statuses))])
+
+
+def test_pages_get_templates_too_and_probes_invent_no_variable(spark):
+    pages = [request(request_url=f"/blog/{number}", status=None) for number in range(3)]
+    probes = [request(request_url=f"/admin/{letter}.php", status=404) for letter in ascii_lowercase]
+    mined = mine_url_templates(logs(spark, pages + probes)).select("service", "url_template", "recognised_requests")
+    assert_rows(mined, [(None, "/blog/{id}", 3), *((None, probe["request_url"], 0) for probe in probes)])
 
 
 def test_words_become_variables_level_by_level_while_popular_ones_stay(spark):

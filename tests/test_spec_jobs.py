@@ -33,6 +33,7 @@ EXAMPLES = [
     ({"type": "object", "properties": {}}, '{"root":{"child":10},"name":"I\'m name"}'),
     ({"type": "array", "items": {"type": "object", "properties": {"z": FLAG, "a": REF}}}, '[{"z":true,"a":null}]'),
     (REF, "null"),
+    *(({"type": untyped}, "null") for untyped in (None, False, 0, 0.0, "", [], {})),
 ]
 
 
@@ -61,12 +62,27 @@ def test_depth_is_not_limited(spark):
     assert_rows(spec_examples.parameter_examples(deep).select("example_json"), [("[" * depth + "true" + "]" * depth,)])
 
 
-@pytest.mark.parametrize("max_names_in_row", [60, 59])
-def test_a_long_cycle_of_components(spark, max_names_in_row):
-    ring = {f"C{n}": {"allOf": [{"$ref": f"#/components/schemas/C{(n + 1) % 60}"}]} for n in range(60)}
-    closure = spec_refs.ref_closure(specs(spark, {"components": {"schemas": ring}}), max_names_in_row)
-    assert closure.count() == 60 * 60
-    assert_rows(closure.where("component = depends_on").select("hops"), [(60,)] * 60)
+def test_valid_json_is_never_too_deep_or_too_long(spark):
+    values = ["7" * 5000, "1e" + "9" * 30, "[" * 25_000 + '{"a":[],"b":1}' + "]" * 25_000]
+    texts = [json.dumps(document({"type": "string", "enum": ["VALUE"]})).replace('"VALUE"', it) for it in values]
+    examples = spec_examples.parameter_examples(validate(specs(spark, *texts, texts[-1].replace("1}", "1١}"))))
+    assert_rows(examples.select("spec_id", "example_json"), enumerate(values))
+
+
+def test_a_long_cycle_of_components(spark):
+    ring = {f"C{n}": {"allOf": [{"$ref": f"#/components/schemas/C{(n + 1) % 600}"}]} for n in range(600)}
+    closure = spec_refs.ref_closure(specs(spark, {"components": {"schemas": ring}}))
+    assert closure.count() == 600 * 600
+    assert_rows(closure.where("component = depends_on").select("hops"), [(600,)] * 600)
+
+
+def test_faults_are_found_without_expanding_mutually_referring_components(spark):
+    everyone = {f"C{n}": {"$ref": f"#/components/schemas/C{n}"} for n in range(15)}
+    tangle = {name: {"type": "object", "properties": everyone} for name in everyone}
+    faulty_document = document(everyone["C0"], {"type": "file"}, components={"schemas": tangle})
+    faulty_component = document(everyone["C0"], components={"schemas": tangle | {"C14": {"type": "file"}}})
+    resolved = spec_examples.resolved_ref_examples(specs(spark, faulty_document, faulty_component))
+    assert_rows(resolved.drop("pointer"), [(1, "unknown_type", None, None)])
 
 
 def test_annotation_keeps_exact_numbers_and_half_surrogates(spark):
@@ -94,11 +110,17 @@ def test_a_folder_of_documents_is_annotated_into_files_and_faulty_ones_are_quara
     source = write_files(tmp_path / "in", {"team/a b.json": json.dumps(document(FLAG), indent=1), "torn.json": "{"})
     jobs.annotate_documents(spark, source, str(tmp_path / "out"), source_layout="files", output_layout="files")
     annotated = json.dumps(document({**FLAG, "example": True}), indent=4)
-    assert sorted(file.read_text() for file in (tmp_path / "out").glob("*/*.txt")) == ["{\n", annotated + "\n"]
+    assert [(tmp_path / "out" / name).read_text() for name in ("torn.json", "team/a b.json")] == ["{", annotated]
     quarantine = jobs.quarantine_documents(spark, source, str(tmp_path / "quarantine"), "files")
     assert_rows(quarantine, [("torn.json", "{", "bad_json", 0, None)])
 
 
+def test_hidden_and_empty_documents_are_read(spark, tmp_path):
+    source = write_files(tmp_path / "in", {"_common.json": "{}", ".drafts/empty.json": ""})
+    quarantine = jobs.quarantine_documents(spark, source, str(tmp_path / "quarantine"), "files")
+    assert_rows(quarantine["spec_id", "error"], [("_common.json", "no_paths"), (".drafts/empty.json", "bad_json")])
+
+
 def test_the_example_job_sets_faulty_documents_aside(spark, tmp_path):
     faulty = json.dumps(document(FLAG, {"type": "file"}))
     source = write_files(tmp_path / "in", {"good": json.dumps(document(FLAG)), "faulty": faulty})

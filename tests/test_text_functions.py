@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from logweir.functions import json_text
+from logweir.functions import json_text, json_tokens
 from logweir.functions.times import parse_log_time
 from logweir.functions.urls import decode_component
 from logweir.operators.log_parsing import parse_payloads
@@ -14,7 +14,7 @@ from logweir.schemas import ACCESS_LOGS, STRING, schema_of
 from tests.brute_force.json_values import NOT_JSON, parse, string_at, suffixed, typed_members
 from tests.brute_force.logs import decoded, request_of, time_of
 from tests.builders import frame, payload
-from tests.comparing import records, rows_of
+from tests.comparing import assert_rows, records, rows_of
 
 JSON_SEEDS = [
     '{"a":"x y","b":{"a":[1,-20.5e3,true,null,"z"]},"c":"q\\"\\\\\\n\\u00e9"}',
@@ -47,8 +47,9 @@ def damaged_json(spark):
     return texts_frame(spark, mutants(JSON_SEEDS, JSON_PIECES))
 
 
-def test_only_strict_json_is_json(damaged_json):
-    rows = rows_of(damaged_json.select("text", json_text.is_json("text")))
+@pytest.mark.parametrize("is_json", [json_text.is_json, json_tokens.is_json], ids=["parser", "tokens"])
+def test_only_strict_json_is_json(damaged_json, is_json):
+    rows = rows_of(damaged_json.select("text", is_json("text")))
     assert sum(verdict for _, verdict in rows) > 500
     assert [text for text, verdict in rows if verdict == (parse(text) is NOT_JSON)] == []
 
@@ -58,6 +59,19 @@ def test_string_members(damaged_json):
         assert (members or dict.fromkeys("ac")) == {name: string_at(parse(text), name) for name in "ac"}, text
 
 
+def test_string_members_from_tokens(damaged_json):
+    valid = damaged_json.where(json_text.is_json("text"))
+    for text, member in rows_of(valid.select("text", json_tokens.string_member("text", "a"))):
+        assert member == string_at(parse(text), "a"), text
+
+
+def test_no_limit_of_the_parser_is_reported_as_bad_json(spark):
+    values = ["7" * 5000, "[" * 2000 + "]" * 2000, '{"a":' * 2000 + '"deep"' + "}" * 2000, f'{{"{"k" * 60_000}":1}}']
+    texts = {f'{{"a":"old","b":{value},"\\u0061":"x\\ty"{end}': end == "}" for value in values for end in ("}", "]", "")}
+    found = texts_frame(spark, texts).select("text", json_text.is_json("text"), json_text.string_members("text", "a")["a"])
+    assert_rows(found, [(text, is_valid, "x\ty" if is_valid else None) for text, is_valid in texts.items()])
+
+
 def test_a_skeleton_keeps_keys_types_and_faults(damaged_json):
     for text, skeleton in rows_of(damaged_json.select("text", json_text.skeleton("text"))):
         assert (parse(skeleton) is NOT_JSON) == (parse(text) is NOT_JSON), text
