@@ -37,6 +37,7 @@ _PAIR_COST, _SHINGLE_COST = 4.0, 0.05
 _POSTINGS_PER_TILE = 1000
 
 _SETS = "doc_id bigint, size bigint, digest binary, matches int, prefix_length int, shingles array<bigint>"
+_AS_OTHER = "struct(doc_id, size, shared, size - position AS rest)"
 
 
 class _Shingles(NamedTuple):
@@ -121,11 +122,11 @@ class _Index:
         self.sets = look_up(linkable, firsts.toDF("digest", "doc_id"), ["digest", "doc_id"], "semi")
         # The shingles that no other document has are the rarest, and take the first positions.
         prefixes = self.sets.selectExpr(
-            "doc_id", "size", "matches", "size - size(shingles) AS skipped", "slice(shingles, 1, prefix_length) AS head"
+            "doc_id", "size", "matches", "size(shingles) AS shared", "slice(shingles, 1, prefix_length) AS head"
         )
         postings = prefixes.select("*", F.posexplode("head").alias("place", "shingle"))
         self.postings = materialize(
-            postings.selectExpr("shingle", "doc_id", "size", "matches", "skipped + place AS position")
+            postings.selectExpr("shingle", "doc_id", "size", "shared", "matches", "size - shared + place AS position")
         )
 
     def _least_overlap(self, size: Column, other_size: Column) -> Column:
@@ -133,19 +134,22 @@ class _Index:
         scaled = (size + other_size) * share.numerator + (share.denominator - 1)
         return F.call_function("div", scaled, F.lit(share.denominator))
 
+    def _could_link(self, other_size: Column, other_shared: Column, other_rest: Column, matches: Column) -> Column:
+        """Whether a posting counts as a match with another, from which ``other_rest`` shingles of that set remain.
+
+        Both sets must have enough shingles that occur elsewhere, and both postings must lie in the pair's prefixes.
+        """
+        needed = self._least_overlap(F.col("size"), other_size)
+        rest = F.least(F.col("size") - F.col("position"), other_rest)
+        return (F.least("shared", other_shared) >= needed) & (rest + matches > needed)
+
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """The links among postings that met an ``other`` of the same shingle: ``left``, ``right``, ``jaccard``."""
-        size, other_size, matches = F.col("size"), F.col("other.size"), F.col("matches")
-        needed = self._least_overlap(size, other_size)
-        in_both_prefixes = (
-            (needed <= F.least(size, other_size))
-            & (F.col("position") < size - needed + matches)
-            & (F.col("other.position") < other_size - needed + matches)
-        )
+        could_link = self._could_link(F.col("other.size"), F.col("other.shared"), F.col("other.rest"), F.col("matches"))
         candidates = materialize(
-            meetings.where(in_both_prefixes & (F.col("doc_id") != F.col("other.doc_id")))
+            meetings.where(could_link & (F.col("doc_id") != F.col("other.doc_id")))
             .groupBy(F.col("doc_id").alias("left"), F.col("other.doc_id").alias("right"))
-            .agg((F.count("*") >= F.min(matches)).alias("has_enough"))
+            .agg((F.count("*") >= F.min("matches")).alias("has_enough"))
             .where("has_enough")
             .drop("has_enough")
         )
@@ -162,7 +166,7 @@ class _Index:
 
         At a cost in proportion to the postings, these connect nearly all of a large group of near copies.
         """
-        posting = F.struct("doc_id", "size", "position")
+        posting = F.expr(_AS_OTHER)
         by_position = F.min_by(posting, F.struct("position", "doc_id"))
         pivots = self.postings.groupBy("shingle").agg(
             F.array(by_position, F.min_by(posting, F.xxhash64("doc_id"))).alias("pivots"), F.count("*").alias("n")
@@ -174,23 +178,28 @@ class _Index:
         """Every link between documents that have different ``labels``; pairs within a label are never formed.
 
         The postings of a shingle and label form a cell, which is cut into tiles of bounded size. A posting
-        visits the tiles of the other cells of its shingle, and meets the smaller sets there.
+        visits the tiles of those other cells of its shingle that could hold a partner, and meets the smaller sets.
         """
         postings = self.postings.withColumn("label", F.col("doc_id"))
         if labels is not None:
             postings = look_up(self.postings, labels, ["doc_id"], "left")
             postings = postings.withColumn("label", F.coalesce("label", "doc_id"))
-        size = F.col("size")
-        indexed = postings.where(F.col("position") < size - self._least_overlap(size, size) + _MAX_MATCHES).select(
-            "shingle", F.col("label").alias("cell"), F.struct("doc_id", "size", "position").alias("other")
-        )
+        # The best that a larger set can do for a posting is to equal its set.
+        indexed = postings.where(self._could_link(F.col("size"), F.col("size"), F.col("size"), F.lit(_MAX_MATCHES)))
+        indexed = indexed.selectExpr("shingle", "label AS cell", f"{_AS_OTHER} AS other")
         labels_differ = (F.min("label") < F.max("label")).alias("is_mixed")
         mixed = postings.groupBy("shingle").agg(labels_differ).where("is_mixed")
-        cells = indexed.groupBy("shingle", "cell").agg(F.ceil(F.count("*") / _POSTINGS_PER_TILE).alias("tiles"))
+        cells = indexed.groupBy("shingle", "cell").agg(
+            F.ceil(F.count("*") / _POSTINGS_PER_TILE).alias("tiles"),
+            F.min("other.size").alias("least_size"),
+            F.max("other.shared").alias("most_shared"),
+            F.max("other.rest").alias("most_rest"),
+        )
         cells = materialize(cells.join(mixed, "shingle", "semi"))
-        tile = F.pmod(F.xxhash64("other.doc_id"), "tiles")
-        tiles = look_up(indexed, cells, ["shingle", "cell"]).withColumn("tile", tile).drop("tiles")
-        visits = look_up(postings, cells, ["shingle"]).where("label != cell")
+        tile = F.pmod(F.xxhash64("other.doc_id"), "tiles").alias("tile")
+        tiles = look_up(indexed, cells, ["shingle", "cell"]).select("shingle", "cell", tile, "other")
+        at_best = self._could_link(F.col("least_size"), F.col("most_shared"), F.col("most_rest"), F.col("matches"))
+        visits = look_up(postings, cells, ["shingle"]).where(F.expr("label != cell AND least_size <= size") & at_best)
         visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         meetings = visits.join(tiles, ["shingle", "cell", "tile"])
         return self._verify(meetings.where("(other.size, other.doc_id) < (size, doc_id)"))
