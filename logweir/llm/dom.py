@@ -42,9 +42,13 @@ _BLOCKS = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 
+# A class like "has-sidebar" or "tag-search" tells what an element holds or is about, not what it is.
+_MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
+
 # Elements without content, elements whose content is not text of the page, and start tags that end open elements.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = set("title script style noscript template iframe svg canvas object video audio select textarea button".split())
+_CONTROL_TAGS = {"input", "button", "select", "textarea"}
+_UNSEEN = set("title script style noscript template iframe svg canvas object video audio".split()) | _CONTROL_TAGS
 _IMPLIED_ENDS = {"li": "li", "dt": "dt dd", "dd": "dt dd", "td": "td th", "th": "td th", "tr": "td th tr"}
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -73,7 +77,8 @@ class _Open(NamedTuple):
 
 
 def _hints_of(names: str) -> int:
-    return sum({_HINT_BITS.get(word.lower(), 0) for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names)})
+    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER_CLASS.sub("", names))
+    return sum({_HINT_BITS.get(word.lower(), 0) for word in words})
 
 
 class _TreeBuilder(HTMLParser):
@@ -105,7 +110,7 @@ class _TreeBuilder(HTMLParser):
             self._levels[self._stack.pop().tag].pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("input", "button", "select", "textarea"):
+        if tag in _CONTROL_TAGS:
             self._rows[self._stack[-1].block][_CONTROLS] += 1
         if tag in _VOID:
             if tag in ("br", "hr") and not self._stack[-1].is_hidden:

@@ -78,7 +78,12 @@ def node_features(nodes: Nodes) -> np.ndarray:
     headline = tree.best_of_page(is_kind["headline"] * (1 + is_free + _share(prose, chars)[story_of]))
     story = np.where(is_kind["headline"][headline], story_of[headline], root)
     first_article = tree.best_of_page(prose * (is_kind["article"] & ~is_furniture))
-    placement = [_share(prose, prose[root]), is_free, headlines, landmarks, headlines[root], index < headline]
+    placement = [is_free, headlines, landmarks, headlines[root], index < headline, (boxes == densest) & is_free]
+    placement += [_share(prose, prose[root])[place] * is_free for place in (index, parent, boxes)]
+    # The longest text of a page is seldom furniture, and the blocks of an article are marked up like it.
+    longest = tree.best_of_page(own_prose * (1 + 9 * tree.contains(story, index)))
+    is_beside_longest = (boxes == boxes[longest]) & (nodes.signature[parent] == nodes.signature[parent[longest]])
+    placement += [tree.contains(index, longest), _share(tree.below(is_beside_longest & (own_prose > 0)), blocks)]
     for anchor in densest, story, first_article:
         placement += [
             tree.contains(anchor, index) * (2 - tree.is_root[anchor]),
@@ -110,7 +115,8 @@ def node_features(nodes: Nodes) -> np.ndarray:
         nodes.depth,
         *(it[element] for it in (siblings, alike, _share(alike, siblings), _share(chars * siblings, chars[parent]))),
         _share(index - parent, (nodes.end - index)[parent])[element],
-        _share(offsets_of(own_chars)[index] - offsets_of(own_chars)[root], chars[root]),
+        _share(offsets_of(own_chars)[element] - offsets_of(own_chars)[root], chars[root]),
+        np.bincount(parent[is_kind["text"]], minlength=len(index))[element],
         *(it[boxes] for it in (alike, blocks, link_density, _share(chars, blocks), nodes.kind)),
     ]
     return np.stack([*density, *placement, *markup, *family], axis=1, dtype=np.float32)

@@ -42,7 +42,7 @@ def decode_tree(nodes: Nodes, logits: np.ndarray) -> list[bool]:
     return kept
 
 
-def composed_examples(spark: SparkSession, n_pages: int = 1600, seed: int = 0) -> DataFrame:
+def composed_examples(spark: SparkSession, n_pages: int = 2000, seed: int = 0) -> DataFrame:
     """Training pages in random layouts, as ``html`` and ``main_text``, for use where none are labelled by hand."""
 
     def compose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

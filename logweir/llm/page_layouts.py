@@ -10,15 +10,17 @@ from logweir.llm.dom import HINTS
 
 _ELEMENTS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside", "form": "form"}
 _NEUTRAL_CLASSES = "wrap container row col box block inner grid page x1 k7".split()
-_MISLEADING_CLASSES = "has-sidebar with-ads content-sidebar-wrap menu-closed comments-open".split()
+_MISLEADING_CLASSES = "sidebar-right page-with-ads content-sidebar-wrap menu-closed comments-open".split()
 
 
 class _Page:
     def __init__(self, seed: int):
         self._rng = random.Random(seed)
-        self._naming = self._rng.choices(["elements", "classes", "none"], [4, 3, 3])[0]
+        self._naming = self._rng.choices(["elements", "classes", "none"], [3, 2, 4])[0]
         self._clutter = self._rng.choice([0, 0.3, 0.5, 0.5, 0.7, 0.9])
-        self._is_prose = self._chance(0.85)
+        self._has_article = self._naming == "none" or self._chance(0.93)
+        self._is_table = self._naming == "none" and self._chance(0.2)
+        self._is_prose = self._chance(0.7)
         self.main_blocks: list[str] = []
 
     def _chance(self, probability: float) -> bool:
@@ -41,16 +43,18 @@ class _Page:
     def _links(self, most_words: int = 2) -> str:
         if self._chance(0.7):
             return f"<ul>{self._several(lambda: f'<li>{self._link(most_words)}</li>', 1, 7)}</ul>"
-        return self._rng.choice([" ", " | "]).join(self._link(most_words) for _ in range(self._rng.randint(2, 7)))
+        links = [self._link(most_words) for _ in range(self._rng.randint(2, 7))]
+        return self._rng.choice([" ", " | ", "<br>"]).join(links)
 
     def _box(self, inner: str) -> str:
+        inner = f"<table><tr>{inner}</tr></table>" if self._is_table and "</td>" in inner else inner
         name = f' class="{self._rng.choice(_NEUTRAL_CLASSES)}"' * self._chance(0.6)
-        return f"<div{name}>{inner}</div>"
+        return f"<td{name}>{inner}</td>" if self._is_table else f"<div{name}>{inner}</div>"
 
     def _part(self, role: str, inner: str, must_name: bool = False) -> str:
         """Wrap a part of the page in the manner of this layout, though now and then a name is missing."""
-        inner = self._box(inner) if self._chance(0.15) else inner
-        if not must_name and (self._naming == "none" or self._chance(0.12)):
+        inner = f"<div>{inner}</div>" if self._chance(0.15) else inner
+        if self._has_article and not must_name and (self._naming == "none" or self._chance(0.12)):
             return self._box(inner)
         if role in _ELEMENTS and self._naming != "classes" and self._chance(0.8):
             return f"<{_ELEMENTS[role]}>{inner}</{_ELEMENTS[role]}>"
@@ -89,7 +93,8 @@ class _Page:
             tag, name = self._rng.choice(["div", "div", "h1"]), self._rng.choice([self._link(), self._words(1, 4)])
             inner = f"<{tag}>{name}</{tag}>{self._blurb(12) * self._chance(0.4)}{self._clutter_of('menu')}"
         elif role == "footer":
-            inner = self._links() * self._chance(0.5) + "&copy; " * self._chance(0.5) + self._blurb(70)
+            pieces = [self._links() * self._chance(0.6), self._blurb(70).replace(" ", " &copy; ", self._chance(0.5))]
+            inner = " ".join(self._rng.sample(pieces, 2))
         elif role == "sidebar":
             choices = [self._links(9), self._several(self._teaser, 1, 4), self._several(lambda: self._blurb(90), 1, 3)]
             inner = self._heading() + "".join(self._rng.sample(choices, self._rng.randint(1, 2)))
@@ -130,9 +135,9 @@ class _Page:
         return self._main(paragraph, self._rng.choice([1, min(15, longest)]), longest)
 
     def _article(self) -> str:
-        paragraph = self._rng.choices(["p", "div", "br"], [8, 1, 1])[0]
+        paragraph = self._rng.choices(["p", "div", "br"], [7, 1.5, 1.5])[0]
         longest = self._rng.choice([40, 120, 120, 500, 60 if self._naming == "none" else 6])
-        headline = self._main(self._rng.choices(["h1", "h2"], [7, 1])[0], 1, 14) if self._chance(0.85) else ""
+        headline = self._main(self._rng.choices(["h1", "h2"], [7, 1])[0], 1, 14) if self._chance(0.65) else ""
         headline = self._part("header", headline) if self._chance(0.15) else headline
 
         def passage() -> str:
@@ -147,19 +152,18 @@ class _Page:
         body = self._part("content", body) if self._chance(0.25) else body
         body += self._clutter_of("menu", rarity=4)
         body += self._clutter_of("sidebar", "footer", "comments", rarity=4, must_name=True)
-        if self._naming != "classes" and self._chance(0.1):
+        if self._naming != "classes" and self._chance(0.15):
             return headline + body
         outside, inside = (headline, body) if self._chance(0.08) else ("", headline + body)
         tag = self._rng.choice(["article", "article", "article", "main"])
         return outside + (f"<{tag}>{inside}</{tag}>" if self._naming == "elements" else self._part("content", inside))
 
     def html(self) -> str:
-        article = self._article() if self._naming == "none" or self._chance(0.93) else ""
+        article = self._article() if self._has_article else ""
         middle = self._clutter_of("menu", "advert", rarity=2) + article + self._clutter_of("advert", "comments")
         if self._chance(0.5):
             middle = f"<main>{middle}</main>" if self._naming == "elements" else self._part("content", middle)
-        columns = self._rng.sample([middle, self._clutter_of("sidebar")], 2)
-        middle = f"<table><tr><td>{'<td>'.join(columns)}</table>" if self._chance(0.08) else "".join(columns)
+        middle = "".join(self._rng.sample([middle, self._clutter_of("sidebar")], 2))
         middle = self._box(middle) if self._chance(0.4) else middle
         top = self._clutter_of("notice", rarity=2) + self._clutter_of("header", "menu", rarity=0.7)
         page = top + middle + self._clutter_of("form", "notice", rarity=2) + self._clutter_of("footer", rarity=0.5)

@@ -86,12 +86,8 @@ def test_references_white_space_and_odd_pages(spark, model):
     assert _extracted(spark, model, []) == []
 
 
-_TAGS = "p div b a li td tr ul script svg h1 br".split()
-_SOUP = st.lists(
-    st.sampled_from(
-        [f"<{end}{tag}>" for tag in _TAGS for end in ("", "/")] + ["x ", "<", "&", "<![", "<![if x]>", "<p hidden>", "</>"]
-    )
-).map("".join)
+_TAGS = [f"<{end}{tag}>" for tag in "p div b a li td tr ul script svg h1 br".split() for end in ("", "/")]
+_SOUP = st.lists(st.sampled_from([*_TAGS, "x ", "<", "&", "<![", "<![if x]>", "<p hidden>", "</>"])).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None)
