@@ -120,8 +120,9 @@ def fit_router(sample: np.ndarray, n_partitions: int | None, target_recall: floa
     graph = neighbour_graph(training, nodes)
     # A vector's target is the spread of parts over itself and its neighbours, which is what a query needs to know.
     around = balanced_parts(graph, n_parts, rng)[np.column_stack([nodes, graph])]
-    targets = _neighbour_counts(np.repeat(nodes, around.shape[1]), around.ravel(), len(nodes), n_parts) / around.shape[1]
-    router = Router(_train_classifier(_directions(training), targets.astype(np.float32), rng), n_parts, 1.0)
+    counts = _neighbour_counts(np.repeat(nodes, around.shape[1]), around.ravel(), len(nodes), n_parts)
+    targets = counts.astype(np.float32) / around.shape[1]
+    router = Router(_train_classifier(_directions(training), targets, rng), n_parts, 1.0)
     logits = router.logits(sample)
     turn_of_part = np.argsort(np.argsort(-logits[:n_held_out], axis=1), axis=1)
     wanted_parts = logits.argmax(axis=1)[neighbour_graph(sample, np.arange(n_held_out))]

@@ -14,8 +14,8 @@ ODD_TEXTS = [
     "one",
     "One two",
     "one TWO",
-    "a\x00b \x1c c d e\u0085f",
-    "ΣΊΣΥΦΟΣ İstanbul ǅ é 😀😀 漢字かな",
+    "a\x00b \x1c c\u00a0d\u2003e\u0085f",
+    "ΣΊΣΥΦΟΣ İstanbul ǅ e\u0301 😀😀 漢字かな",
     "same line\nsame line\n \n \nsame line\r\nsame line",
     "again " * 40,
     "x" * 3000,

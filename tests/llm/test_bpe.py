@@ -12,8 +12,9 @@ from logweir.llm.vocabularies import vocabulary_file
 from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, document_rows, documents, prose, with_clashing_columns
 
-_TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", "'s", "'LL", "'", "é", "́", "Σ", "İ", "aaaa", "12"]
-_TEXTS = st.lists(st.sampled_from([*_TRICKY, "<|endoftext|>", "<|startoftext|>", "!"]) | st.text(max_size=6)).map("".join)
+_TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u2000", "'s", "'LL", "'", "e\u0301", "\u0301", "Σ", "İ", "ß"]
+_TRICKY += ["aaaa", "12", "!", "<|endoftext|>", "<|startoftext|>"]
+_TEXTS = st.lists(st.sampled_from(_TRICKY) | st.text(max_size=6)).map("".join)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])

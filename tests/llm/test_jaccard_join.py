@@ -29,7 +29,7 @@ def _dense() -> dict[int, str]:
     return {doc_id: " ".join(rng.choices("abcdefghijklmnopqrst", k=rng.randint(1, 14))) for doc_id in range(250)}
 
 
-@pytest.mark.parametrize("texts, width, threshold", [(_families(), 5, 0.8), (_dense(), 1, 0.7)], ids=["families", "dense"])
+@pytest.mark.parametrize("texts, width, threshold", [(_families(), 5, 0.8), (_dense(), 1, 0.7)])
 def test_groups_match_brute_force(spark, texts, width, threshold):
     docs = with_clashing_columns(documents(spark, texts), "size", "label", "component_id")
     assert_rows(near_duplicate_groups(docs, width, threshold), brute_force.groups(texts, width, threshold))
@@ -42,7 +42,7 @@ def test_the_whole_join_loses_no_link(spark):
     expected = brute_force.links(sets, 0.6)
     n_links = Counter(end for pair in expected for end in pair)
     links, members = similar_pairs(documents(spark, texts), 1, 0.6)
-    assert_rows(links, [(a, b, similarity) for (a, b), similarity in expected.items() if (first[a], first[b]) == (a, b)])
+    assert_rows(links, [(a, b, expected[a, b]) for a, b in expected if (first[a], first[b]) == (a, b)])
     assert_rows(members, [(doc_id, first[doc_id], n_links[doc_id]) for doc_id in texts])
 
 

@@ -76,7 +76,8 @@ def test_training_across_shares_learns_what_only_attention_can_see(spark, ranks)
         animals = rng.choices(list(pairs), k=100)
         return " ".join(f"{it} likes {pairs[it if agrees else rng.choice(list(pairs))]}" for it in animals)
 
-    model = fit_language_model(documents(spark, [text(seed, True) for seed in range(1500)]), ranks, share_subwords=100_000)
+    training = documents(spark, [text(seed, True) for seed in range(1500)])
+    model = fit_language_model(training, ranks, share_subwords=100_000)
     unseen = documents(spark, [text(-seed, seed % 2 == 0) for seed in range(1, 21)])
     scores = [row["score"] for row in records(score_texts(unseen, model))]
     ideal = 100 * log10(1 / 4)
@@ -102,7 +103,8 @@ def _base(rows: list[tuple], is_held_out) -> list[tuple]:
 
 @pytest.mark.parametrize("first_held_out", [0, 5], ids=["no training rows", "some"])
 def test_odd_long_and_repeated_rows_are_scored_whole(spark, ranks, first_held_out):
-    rows = [*enumerate([*ODD_TEXTS, prose(100_000, 0)]), (4, ODD_TEXTS[4])] + [(None, "one more")] * bool(first_held_out)
+    rows = [*enumerate([*ODD_TEXTS, prose(100_000, 0)]), (4, ODD_TEXTS[4])]
+    rows += [(None, "one more")] * bool(first_held_out)
     docs = with_clashing_columns(document_rows(spark, rows), "held_out", "score", "ids")
     scored = score_corpus(docs, F.col("doc_id") >= first_held_out, ranks)
     assert_rows(scored.select(_BASE), _base(rows, lambda doc_id: doc_id is not None and doc_id >= first_held_out))
