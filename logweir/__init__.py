@@ -7,6 +7,7 @@ Each layer uses only those above it in this list:
 - ``operators``: transformations from DataFrames to DataFrames.
 - ``jobs`` and ``streaming``: runs that read and write stored tables.
 - ``plans``: named queries over a folder of tables.
+- ``llm``: optional operators on text corpora.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -37,7 +37,8 @@ def test_logs_are_loaded_repaired_summarised_and_exported(run, stored, tmp_path,
         run("load-logs @bucket @store")
     run("load-logs @bucket @store --on-bad-envelope reject")
     run("load-new-files @bucket @other-store")
-    assert_rows(stored("other-store/ledger"), [("stdout/a", 1, 3, 0, 1, 2)])
+    ledger = stored("other-store/ledger").drop("delivered_at", "fingerprint")
+    assert_rows(ledger, [("stdout/a", 1, 3, 0, 1, 2, 0, len("\n".join(texts)))])
     run("merge-logs @bucket @store")
     run("replay-rejects @store")
     run("load-error-logs @bucket @store")

@@ -4,8 +4,6 @@ import json
 import re
 from urllib.parse import urlsplit
 
-import pytest
-
 from logweir.jobs import specs as jobs
 from logweir.operators import spec_examples, spec_refs
 from logweir.operators.example_requests import example_requests

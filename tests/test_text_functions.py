@@ -67,8 +67,10 @@ def test_string_members_from_tokens(damaged_json):
 
 def test_no_limit_of_the_parser_is_reported_as_bad_json(spark):
     values = ["7" * 5000, "[" * 2000 + "]" * 2000, '{"a":' * 2000 + '"deep"' + "}" * 2000, f'{{"{"k" * 60_000}":1}}']
-    texts = {f'{{"a":"old","b":{value},"\\u0061":"x\\ty"{end}': end == "}" for value in values for end in ("}", "]", "")}
-    found = texts_frame(spark, texts).select("text", json_text.is_json("text"), json_text.string_members("text", "a")["a"])
+    starts = [f'{{"a":"old","b":{value},"\\u0061":"x\\ty"' for value in values]
+    texts = {start + end: end == "}" for start in starts for end in ("}", "]", "")}
+    member = json_text.string_members("text", "a")["a"]
+    found = texts_frame(spark, texts).select("text", json_text.is_json("text"), member)
     assert_rows(found, [(text, is_valid, "x\ty" if is_valid else None) for text, is_valid in texts.items()])
 
 
