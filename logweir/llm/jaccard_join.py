@@ -2,7 +2,8 @@
 
 Shingles are ordered from rare to common over the whole corpus. Two sets that must share *a* shingles have *m* of
 them among their first ``size - a + m``. A larger *m* scans more postings but leaves fewer candidates to verify,
-so each document picks the number of ``matches`` that it estimates to be cheapest.
+so each document picks the number of ``matches`` that it estimates to be cheapest and lengthens its prefix to suit.
+A pair must share as many prefix shingles as the lesser of its two numbers.
 
 Shingles are compared by 64-bit hashes. Only a collision inside one pair of documents could change a result.
 """
@@ -37,7 +38,8 @@ _PAIR_COST, _SHINGLE_COST = 4.0, 0.05
 _POSTINGS_PER_TILE = 1000
 
 _SETS = "doc_id bigint, size bigint, digest binary, matches int, prefix_length int, shingles array<bigint>"
-_AS_OTHER = "struct(doc_id, size, shared, size - position AS rest)"
+_AS_OTHER = "struct(doc_id, size, shared, size - position AS rest, matches)"
+_BEST_IF_LARGE = ("shared", "rest", "matches")
 
 
 class _Shingles(NamedTuple):
@@ -91,10 +93,10 @@ def _ordered_sets(block: pa.RecordBatch, tally: Tally, found: _Shingles, thresho
         order = np.lexsort([own_hashes, own_frequencies])
         sets[row] = own_hashes[order[-n_shared[row] :]]
         digests[row] = xxhash.xxh3_128_digest(own_hashes[order].tobytes())
-        matches[row] = cheapest_matches(own_frequencies[order], with_smaller)
-        # The prefix serves the document's own search among smaller sets, and that of any larger set.
-        with_larger = ceil(2 * threshold / (1 + threshold) * (stop - start))
-        prefix_lengths[row] = n_shared[row] + max(matches[row] - with_smaller, _MAX_MATCHES - with_larger)
+        # Costs are estimated for partners of the same size, as most are; the prefix must suit the smallest too.
+        with_equal = ceil(2 * threshold / (1 + threshold) * (stop - start))
+        matches[row] = min(cheapest_matches(own_frequencies[order], with_equal), with_smaller)
+        prefix_lengths[row] = n_shared[row] - with_smaller + matches[row]
     return {
         "doc_id": block["doc_id"],
         "size": found.sizes,
@@ -134,22 +136,21 @@ class _Index:
         scaled = (size + other_size) * share.numerator + (share.denominator - 1)
         return F.call_function("div", scaled, F.lit(share.denominator))
 
-    def _could_link(self, other_size: Column, other_shared: Column, other_rest: Column, matches: Column) -> Column:
-        """Whether a posting counts as a match with another, from which ``other_rest`` shingles of that set remain.
+    def _could_link(self, other: Column) -> Column:
+        """Whether a posting counts as a match with an ``other``, from which on ``rest`` shingles of that set remain.
 
         Both sets must have enough shingles that occur elsewhere, and both postings must lie in the pair's prefixes.
         """
-        needed = self._least_overlap(F.col("size"), other_size)
-        rest = F.least(F.col("size") - F.col("position"), other_rest)
-        return (F.least("shared", other_shared) >= needed) & (rest + matches > needed)
+        needed = self._least_overlap(F.col("size"), other["size"])
+        rest = F.least(F.col("size") - F.col("position"), other["rest"])
+        return (F.least("shared", other["shared"]) >= needed) & (rest + F.least("matches", other["matches"]) > needed)
 
     def _verify(self, meetings: DataFrame) -> DataFrame:
         """The links among postings that met an ``other`` of the same shingle: ``left``, ``right``, ``jaccard``."""
-        could_link = self._could_link(F.col("other.size"), F.col("other.shared"), F.col("other.rest"), F.col("matches"))
         candidates = materialize(
-            meetings.where(could_link & (F.col("doc_id") != F.col("other.doc_id")))
+            meetings.where(self._could_link(F.col("other")) & (F.col("doc_id") != F.col("other.doc_id")))
             .groupBy(F.col("doc_id").alias("left"), F.col("other.doc_id").alias("right"))
-            .agg((F.count("*") >= F.min("matches")).alias("has_enough"))
+            .agg((F.count("*") >= F.min(F.least("matches", "other.matches"))).alias("has_enough"))
             .where("has_enough")
             .drop("has_enough")
         )
@@ -183,23 +184,21 @@ class _Index:
         postings = self.postings.withColumn("label", F.col("doc_id"))
         if labels is not None:
             postings = look_up(self.postings, labels, ["doc_id"], "left")
-            postings = postings.withColumn("label", F.coalesce("label", "doc_id"))
-        # The best that a larger set can do for a posting is to equal its set.
-        indexed = postings.where(self._could_link(F.col("size"), F.col("size"), F.col("size"), F.lit(_MAX_MATCHES)))
+            postings = materialize(postings.withColumn("label", F.coalesce("label", "doc_id")))
+        # A posting that could not match its own copy cannot match in a larger set either.
+        indexed = postings.where(self._could_link(F.expr(_AS_OTHER)))
         indexed = indexed.selectExpr("shingle", "label AS cell", f"{_AS_OTHER} AS other")
         labels_differ = (F.min("label") < F.max("label")).alias("is_mixed")
         mixed = postings.groupBy("shingle").agg(labels_differ).where("is_mixed")
+        bounds = F.min("other.size").alias("size"), *(F.max(f"other.{it}").alias(it) for it in _BEST_IF_LARGE)
         cells = indexed.groupBy("shingle", "cell").agg(
-            F.ceil(F.count("*") / _POSTINGS_PER_TILE).alias("tiles"),
-            F.min("other.size").alias("least_size"),
-            F.max("other.shared").alias("most_shared"),
-            F.max("other.rest").alias("most_rest"),
+            F.ceil(F.count("*") / _POSTINGS_PER_TILE).alias("tiles"), F.struct(*bounds).alias("at_best")
         )
         cells = materialize(cells.join(mixed, "shingle", "semi"))
         tile = F.pmod(F.xxhash64("other.doc_id"), "tiles").alias("tile")
         tiles = look_up(indexed, cells, ["shingle", "cell"]).select("shingle", "cell", tile, "other")
-        at_best = self._could_link(F.col("least_size"), F.col("most_shared"), F.col("most_rest"), F.col("matches"))
-        visits = look_up(postings, cells, ["shingle"]).where(F.expr("label != cell AND least_size <= size") & at_best)
+        is_promising = F.expr("label != cell AND at_best.size <= size") & self._could_link(F.col("at_best"))
+        visits = look_up(postings, cells, ["shingle"]).where(is_promising)
         visits = visits.withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         meetings = visits.join(tiles, ["shingle", "cell", "tile"])
         return self._verify(meetings.where("(other.size, other.doc_id) < (size, doc_id)"))
@@ -233,10 +232,13 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, threshold: fl
     def compute() -> DataFrame:
         index = _Index(docs, shingle_words, threshold)
         seeded = _smallest_reachable(index.pivot_links())
-        bridges = materialize(index.links_between(seeded).select("left", "right"))
+        by_id = materialize(index.members.groupBy("doc_id").agg(F.collect_set("representative").alias("own")))
+        # An id with several texts ties the representatives of all of them together.
+        ties = by_id.where("size(own) > 1").select(F.array_min("own"), F.explode("own"))
+        bridges = materialize(index.links_between(seeded).select("left", "right").union(ties))
         joined = _smallest_reachable(_relabel(_relabel(bridges, "left", seeded), "right", seeded))
-        members = _relabel(_relabel(index.members, "representative", seeded), "representative", joined)
-        components = members.groupBy("doc_id").agg(F.min("representative").alias("component_id"))
+        members = by_id.select("doc_id", F.array_min("own").alias("component_id"))
+        components = _relabel(_relabel(members, "component_id", seeded), "component_id", joined)
         everyone = index.sizes.join(components, "doc_id", "left")
         return everyone.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
