@@ -29,6 +29,9 @@ _STEM_LENGTHS = (5, 7)
 # A style that all words of a text have counts as much as this many single words.
 _STYLE_SCALE = 20
 
+# Shares mean little in a text of about this few words, and single words little in one of more than this many.
+_SHORT_TEXT, _LONG_TEXT = 10, 1000
+
 _PUNCTUATION = "".join(character for character in map(chr, range(33, 127)) if not character.isalnum())
 
 # A feature takes part in fitting if some grade has it this many standard errors more or less often than the others.
@@ -73,29 +76,34 @@ def _counted(rows: np.ndarray, buckets: np.ndarray) -> _Features:
     return _Features(pairs >> HASH_BITS, pairs & ((1 << HASH_BITS) - 1), np.bincount(codes))
 
 
-def _repeated_pairs(words: Words) -> _Features:
-    """How many pairs of adjacent words repeat an earlier pair of their text; this has bucket 0."""
-    own_codes = pd.factorize(words.rows << 32 | words.codes)[0]
-    counts = np.bincount(words.rows[1:][pd.Index(own_codes[:-1] << 32 | own_codes[1:]).duplicated()])
-    return _Features(np.flatnonzero(counts), np.zeros(np.count_nonzero(counts), np.int64), counts[counts > 0])
+def _repeats(words: Words) -> list[_Features]:
+    """How many words double the one before, in bucket 0, and how many pairs of words repeat an earlier pair.
+
+    The latter go to one of the next four buckets by their share, since a refrain is no half-way step to spam.
+    """
+    own_codes, rows = pd.factorize(words.rows << 32 | words.codes)[0], words.rows[1:]
+    doubling = rows[own_codes[:-1] == own_codes[1:]]
+    repeating = rows[pd.Index(own_codes[:-1] << 32 | own_codes[1:]).duplicated()]
+    quarters = 4 * np.bincount(repeating)[repeating] // words.per_text[repeating]
+    return [_counted(doubling, np.zeros_like(doubling)), _counted(repeating, 1 + quarters)]
 
 
 def _features(texts: pa.Array) -> _Features:
-    """A text's words and stems, undiluted by its length, and its shares of word shapes, word lengths and repeats."""
+    """A text's words and stems, hardly diluted by its length, and its shares of word shapes, word lengths and repeats."""
     words = split_words(texts)
     bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
     lengths, found = pc.utf8_length(bare).to_numpy(), []
+    damping = np.sqrt(_LONG_TEXT / np.maximum(words.per_text, _LONG_TEXT))
     for cut in None, *_STEM_LENGTHS:
         forms = (bare if cut is None else pc.utf8_slice_codeunits(bare, 0, cut)).dictionary_encode()
         hashes = scramble(hash_strings(forms.dictionary) + np.uint64(cut or 0))[forms.indices]
         buckets = _STYLE_BUCKETS + (hashes % ((1 << HASH_BITS) - _STYLE_BUCKETS)).astype(np.int64)
         has_form = (lengths >= (cut or 0))[words.codes]
         uses = _counted(words.rows[has_form], buckets[words.codes[has_form]])
-        found.append(uses._replace(values=np.log2(1 + uses.values)))
+        found.append(uses._replace(values=np.log2(1 + uses.values) * damping[uses.rows]))
     styles = ((scramble(it) % _STYLE_BUCKETS).astype(np.int64) for it in (_shapes(words.vocabulary), ~(lengths // 3)))
-    for uses in _repeated_pairs(words), *(_counted(words.rows, buckets[words.codes]) for buckets in styles):
-        # A few imaginary words damp the shares of very short texts.
-        found.append(uses._replace(values=_STYLE_SCALE * uses.values / (words.per_text[uses.rows] + 2)))
+    for uses in *_repeats(words), *(_counted(words.rows, buckets[words.codes]) for buckets in styles):
+        found.append(uses._replace(values=_STYLE_SCALE * uses.values / (words.per_text[uses.rows] + _SHORT_TEXT)))
     return _Features(*map(np.concatenate, zip(*found)))
 
 
