@@ -9,7 +9,7 @@ import re
 from array import array
 from collections.abc import Sequence
 from heapq import heapify, heappop, heappush
-from itertools import islice, pairwise
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -30,11 +30,13 @@ _REMEMBERED_LENGTH = 24
 _WHITE_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _SPACED_WORD = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]++|[{_WHITE_SPACE}]++")
 
+# Most words are just small Latin letters. Those need no normalising, and are one piece.
+_PLAIN_WORD = re.compile(" ?[a-zß-öø-ÿ]+")
+
 # The steps of a tokenizer file that are known to keep within such words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SUPPORTED_STEPS = (
     {"type": "NFC"},
-    {"type": "NFD"},
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
@@ -76,24 +78,30 @@ def merge_symbols(symbols: list[int], ranks: Sequence[dict[int, int]], merged: S
     neighbours in the heap; they are skipped when they surface, since their pair no longer has their rank.
     """
     size = len(symbols)
-    heap = [(rank, at) for at, (a, b) in enumerate(pairwise(symbols)) if (rank := ranks[a].get(b)) is not None]
-    heapify(heap)
-    # None marks the symbols that were merged away, and both ends of the list.
+    # None marks the symbols that were merged away, and the end of the list.
     symbols = [*symbols, None]
     before, after = list(range(-1, size)), list(range(1, size + 1))
+    rank_at = list(map(dict.get, map(ranks.__getitem__, symbols[:-1]), symbols[1:]))
+    # An entry is one integer, rank * size + place, since integers compare faster than tuples.
+    heap = [rank * size + at for at, rank in enumerate(rank_at) if rank is not None]
+    heapify(heap)
     while heap:
-        rank, at = heappop(heap)
-        symbol, right = symbols[at], after[at]
-        if symbol is None or ranks[symbol].get(symbols[right]) != rank:
+        entry = heappop(heap)
+        rank, at = entry // size, entry % size
+        if rank_at[at] != rank:
             continue
+        left, gone = before[at], after[at]
         symbols[at] = symbol = merged[rank]
-        symbols[right] = None
-        after[at] = right = after[right]
-        before[right], left = at, before[at]
-        if (rank := ranks[symbol].get(symbols[right])) is not None:
-            heappush(heap, (rank, at))
-        if left >= 0 and (rank := ranks[symbols[left]].get(symbol)) is not None:
-            heappush(heap, (rank, left))
+        symbols[gone] = rank_at[gone] = None
+        after[at] = right = after[gone]
+        before[right] = at
+        rank_at[at] = rank = ranks[symbol].get(symbols[right])
+        if rank is not None:
+            heappush(heap, rank * size + at)
+        if left >= 0:
+            rank_at[left] = rank = ranks[symbols[left]].get(symbol)
+            if rank is not None:
+                heappush(heap, rank * size + left)
     return [symbol for symbol in symbols if symbol is not None]
 
 
@@ -104,23 +112,36 @@ class _WordIds(dict):
         vocabulary, word_end = model["vocab"], model["end_of_word_suffix"] or ""
         pairs = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._normalizer, self._pre_tokenizer = tokenizer.normalizer, tokenizer.pre_tokenizer
-        self._inner = {character: vocabulary[character] for character in _byte_characters()}
-        self._final = {character: vocabulary[character + word_end] for character in _byte_characters()}
+        self._drops_spaces = not self._pieces(" ")
+        self._inner = [vocabulary[character] for character in _byte_characters()]
+        self._final = [vocabulary[character + word_end] for character in _byte_characters()]
         self._merged = [vocabulary[left + right] for left, right in pairs]
         self._ranks = [{} for _ in range(max(vocabulary.values()) + 1)]
         for rank, (left, right) in enumerate(pairs):
             self._ranks[vocabulary[left]][vocabulary[right]] = rank
 
+    def _pieces(self, word: str) -> list[str]:
+        normalized = word if self._normalizer is None else self._normalizer.normalize_str(word)
+        return [normalized[start:stop] for _, (start, stop) in self._pre_tokenizer.pre_tokenize_str(normalized)]
+
+    def _merge(self, piece: str) -> bytes:
+        data, inner = piece.encode(), self._inner
+        symbols = [inner[byte] for byte in data]
+        symbols[-1] = self._final[data[-1]]
+        return array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
+
+    def of_text(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.split(" ") if self._drops_spaces else _SPACED_WORD.findall(text)))
+
     def __missing__(self, word: str) -> bytes:
-        normalized, ids = self._normalizer.normalize_str(word) if self._normalizer is not None else word, array("i")
-        for piece, _ in self._pre_tokenizer.pre_tokenize_str(normalized):
-            symbols = [*map(self._inner.get, piece[:-1]), self._final[piece[-1]]]
-            ids.fromlist(merge_symbols(symbols, self._ranks, self._merged))
+        if _PLAIN_WORD.fullmatch(word):
+            packed = self._merge(word)
+        else:
+            packed = b"".join([self[it] if _PLAIN_WORD.fullmatch(it) else self._merge(it) for it in self._pieces(word)])
         if len(self) >= _REMEMBERED_WORDS:
             # Common words come early, so the latest are the ones to forget.
             for late in list(islice(reversed(self), _REMEMBERED_WORDS // 10)):
                 del self[late]
-        packed = ids.tobytes()
         if len(word) <= _REMEMBERED_LENGTH:
             self[word] = packed
         return packed
@@ -147,13 +168,8 @@ class Codec:
         self._separator = b"" if decoder else b" "
 
     def _encode_text(self, text: str) -> bytes:
-        packed = []
-        for place, part in enumerate(self._added_pattern.split(text)):
-            if place % 2:
-                packed.append(array("i", [self._added[part]]).tobytes())
-            else:
-                packed.extend(map(self._word_ids.__getitem__, _SPACED_WORD.findall(part)))
-        return b"".join(packed)
+        parts = enumerate(self._added_pattern.split(text))
+        return b"".join(array("i", [self._added[it]]) if at % 2 else self._word_ids.of_text(it) for at, it in parts)
 
     def encode(self, texts: pa.Array) -> pa.Array:
         packed = list(map(self._encode_text, python_values(texts)))
