@@ -10,4 +10,11 @@ Each layer uses only those above it in this list:
 - ``llm``: optional operators on text corpora.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.2.0"
+
+# Functions that run in tasks are sent along whole, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

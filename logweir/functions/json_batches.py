@@ -10,15 +10,11 @@ from typing import Any
 from uuid import uuid4
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 # Brackets a number that Python would change or refuse, which travels as a string in order to keep its digits.
 _VERBATIM = uuid4().hex
 _SHORT_NUMBER = 19

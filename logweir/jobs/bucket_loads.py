@@ -56,8 +56,10 @@ def load_buckets(files: DataFrame, store: LogStore, load_id: str | None = None)
     # No line can be staged for the log table before every file of its bucket has been judged.
     parsed = materialize(parse_access_lines(lines.drop("line_bytes")).withColumns(verdict))
     report, batch = materialize(_bucket_report(files, parsed)), load_name(load_id)
-    store.bucket_rejects.stage(parsed.where(F.col("reason").isNotNull()), batch)
-    store.placed_logs.stage(look_up(accepted(parsed), report.where("NOT succeeded"), ["bucket_name"], "anti"), batch)
+    if store.logs.staged(batch) is None:
+        store.bucket_rejects.stage(parsed.where(F.col("reason").isNotNull()), batch, anew=True)
+        loaded = look_up(accepted(parsed), report.where("NOT succeeded"), ["bucket_name"], "anti")
+        store.placed_logs.stage(loaded, batch)
     store.bucket_rejects.publish(batch)
     store.placed_logs.publish(batch)
     return report

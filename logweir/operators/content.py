@@ -78,7 +78,7 @@ def broken_links(logs: DataFrame, site: str) -> DataFrame:
     )
     served = logs.where(is_served()).select(url_path("request_url").alias("to_path"), F.lit(True).alias("ever_served"))
     # A dead link in a footer has a row per page, so the join must be able to divide one target.
-    checked = look_up(materialize(links), materialize(served.distinct()), ["to_path"], "left")
+    checked = look_up(materialize(links), materialize(served.distinct()), ["to_path"], "left", spread_by="from_path")
     return checked.select(*links.columns, "ever_served").fillna({"ever_served": False})
 
 

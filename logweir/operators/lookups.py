@@ -50,14 +50,16 @@ def salted_join(
     return rows.withColumn("_salt", salt).join(salted_table, [*on, "_salt"], how).drop("_salt")
 
 
-def look_up(rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: JoinType = "inner", spread_by: Column | str | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` that is read from files, such as one from ``materialize``.
 
     The table is broadcast if its files are small. Otherwise this is a ``salted_join``.
     """
     if stored_bytes(table) <= MAX_BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, how)
+    return salted_join(rows, table, on, how, spread_by)
 
 
 def fetch(rows: DataFrame, keys: DataFrame, how: Literal["semi", "anti"] = "semi") -> DataFrame:

@@ -1,12 +1,10 @@
 """What the component schemas of API documents depend on through ``$ref``. A ``$ref`` never leaves its document."""
 
 import json
-import sys
 from collections.abc import Iterator
 from itertools import islice
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -17,9 +15,6 @@ from logweir.operators.rows import shuffle_partitions
 from logweir.operators.spec_structure import with_searches
 from logweir.schemas import BOOLEAN, INT, STRING, schema_of
 
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DEPENDENCY = schema_of(component=STRING, depends_on=STRING, hops=INT, is_defined=BOOLEAN)
 
 _COMPONENTS_PER_ROW = 32

@@ -67,7 +67,8 @@ def _word_variables(templates: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.count_if(F.col("word_requests") > 0).alias("variants"), F.sum("word_requests").alias("prefix_requests"))
         .where(F.col("variants") >= min_variants)
     )
-    rare = look_up(variants, crowded, ["prefix"]).where(F.col("word_requests") * 5 < F.col("prefix_requests"))
+    in_crowds = look_up(variants, crowded, ["prefix"], spread_by="word")
+    rare = in_crowds.where(F.col("word_requests") * 5 < F.col("prefix_requests"))
     variables = look_up(words, materialize(rare), ["prefix", "word"], "semi")
     return variables.groupBy("template_id").agg(F.min("index").alias("index"))
 

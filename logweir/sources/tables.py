@@ -4,7 +4,6 @@ import logging
 import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +50,7 @@ class Table:
 
     ``append`` adds rows on every call. ``append_once`` adds a named batch however often it is retried: the
     batch is first *staged* in a hidden folder, and only a completely staged batch is *published* by moving
-    its files into the table. Nothing is ever overwritten or removed.
+    its files into the table. No stored row is ever overwritten or deleted.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -84,10 +83,13 @@ class Table:
         self.stage(rows, batch)
         self.publish(batch)
 
-    def stage(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Store a batch without showing it. Returns what is staged, which an earlier attempt may have fixed."""
-        if self._staged_folder(batch) is None:
-            folder = f"{self._batch_folder(batch)}/{uuid4().hex}"
+    def stage(self, rows: DataFrame, batch: str, anew: bool = False) -> DataFrame:
+        """Store a batch without showing it. Returns what is staged, which an earlier attempt may have fixed.
+
+        ``anew`` supersedes earlier attempts, and is only for a batch whose publishing cannot have begun.
+        """
+        if anew or self._staged_folder(batch) is None:
+            folder = f"{self._batch_folder(batch)}/{len(self._files.names(self._batch_folder(batch))):09d}"
             self._writer(rows).parquet(f"{folder}/{_OWN_ROWS}")
             self._files.touch(f"{folder}/{COMPLETE_MARKER}")
         else:
@@ -157,7 +159,7 @@ class Table:
 
     def _staged_folder(self, batch: str) -> str | None:
         parent = self._batch_folder(batch)
-        attempts = (f"{parent}/{name}" for name in self._files.names(parent))
+        attempts = (f"{parent}/{name}" for name in reversed(self._files.names(parent)))
         return next((it for it in attempts if self._files.exists(f"{it}/{COMPLETE_MARKER}")), None)
 
     def _is_published(self, batch: str) -> bool:

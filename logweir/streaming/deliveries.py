@@ -1,11 +1,9 @@
 """A streaming source of the files that arrive in a bucket, whatever their names, and of what is appended to them."""
 
 import json
-import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,9 +14,6 @@ from logweir.sources.filesystem import FileSystem
 from logweir.sources.raw_files import LISTING, Folder, listing_table
 from logweir.streaming.runner import Schedule
 
-# The source runs in processes of its own, which then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 _DELIVERIES = schema_of(LISTING, read_from=LONG)
 
 

@@ -1,6 +1,10 @@
 """The command line, from seeding and raw files through to reports. All input is made up for the tests."""
 
 import json
+import os
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
@@ -91,3 +95,16 @@ def test_a_command_leaves_the_settings_of_a_running_session_alone(run, spark):
     zone = spark.conf.get("spark.sql.session.timeZone")
     run("seed-events @events")
     assert spark.conf.get("spark.sql.session.timeZone") == zone != "UTC"
+
+
+def test_executors_need_no_copy_of_the_package(stored, tmp_path):
+    write_files(tmp_path, {"bucket/stdout/a": envelope(payload()), "specs/a.json": json.dumps(document())})
+    script = f"""
+import sys
+sys.path.insert(0, {str(Path(__file__).parents[1])!r})
+from logweir.cli import main
+main("--master local[2] stream access-logs bucket store checkpoint --once".split())
+main("annotate-documents specs annotated --source-layout files".split())
+"""
+    subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=os.environ | {"PYTHONPATH": ""}, check=True)
+    assert stored("store/access_logs").count() == stored("annotated").count() == 1
