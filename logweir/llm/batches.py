@@ -1,6 +1,8 @@
 """Running numpy and Arrow code over the rows of a DataFrame, a bounded slice at a time."""
 
+import ctypes
 import pickle
+import platform
 from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
@@ -19,6 +21,9 @@ from logweir.llm.arrays import chunks_by_size, list_lengths
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
+# Spark's default lets each task hold batches of 64 MB outside the heap, in the JVM and again in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
 
 def text_of(column: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -44,14 +49,23 @@ def slices(batches: Iterator[pa.RecordBatch], column: int | str) -> Iterator[pa.
             yield batch.slice(start, stop - start)
 
 
+def _release_freed_memory() -> None:
+    """Hand back what earlier tasks freed. A worker is reused, and each of its allocators would keep its own peak."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def map_rows(
     rows: DataFrame, keep: Sequence[str], inputs: Sequence[Column], compute: Callable[..., Sequence], schema: str
 ) -> DataFrame:
     """The columns ``keep`` of each row, followed by those of ``schema``, which replace any of the same name.
 
     ``compute`` gets one Arrow array per input, sliced by the size of the first, and returns one array or list per
-    column of ``schema``. Nothing is shuffled.
+    column of ``schema``. Nothing is shuffled. A session that sets no size for Arrow batches is given a small one.
     """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     added, types = StructType.fromDDL(schema), arrow_schema(schema).types
     kept = [name for name in keep if name.lower() not in map(str.lower, added.names)]
     narrow = rows.select(*(it.alias(f"c{place}") for place, it in enumerate([*map(quoted, kept), *inputs])))
@@ -59,6 +73,7 @@ def map_rows(
     by_place = StructType([StructField(f"c{place}", field.dataType) for place, field in enumerate(fields)])
 
     def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _release_freed_memory()
         for part in slices(batches, len(kept)):
             results = zip(compute(*part.columns[len(kept) :]), types, strict=True)
             columns = [it.cast(kind) if isinstance(it, pa.Array) else pa.array(it, kind) for it, kind in results]

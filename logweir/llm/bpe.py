@@ -1,7 +1,7 @@
 """Byte-pair encoding and decoding with the vocabulary and merges of a ``tokenizers`` JSON file.
 
-The merging and the decoding are done here. The file's own normaliser and pre-tokenizer cut each new word into
-pieces, so that no difference between Unicode versions can change an id.
+The merging and the decoding are done here. The file's own normaliser and pre-tokenizer cut all but the plainest
+words into pieces, so that no difference between Unicode versions can change an id.
 """
 
 import json
@@ -22,8 +22,8 @@ from tokenizers import Tokenizer
 from logweir.llm.arrays import as_lists, offsets_of, python_values
 from logweir.llm.batches import broadcast_model, map_rows, text_of
 
-# A worker remembers the ids of this many short words, which takes about 150 MB.
-_REMEMBERED_WORDS = 1_000_000
+# A worker remembers the ids of this many short words, which takes about 110 MB.
+_REMEMBERED_WORDS = 600_000
 _REMEMBERED_LENGTH = 24
 
 # A word with the white space before it. No piece of a supported tokenizer reaches across two of these.
