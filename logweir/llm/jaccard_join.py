@@ -163,15 +163,13 @@ class _Index:
         return links.select("left", "right", (overlap / (sizes[0] + sizes[1] - overlap)).alias("jaccard"))
 
     def pivot_links(self) -> DataFrame:
-        """The links to two postings per shingle: the earliest, whose set is the most ordinary, and a random one.
+        """The links to up to three postings per shingle: the two whose sets are most ordinary, and a random one.
 
         At a cost in proportion to the postings, these connect nearly all of a large group of near copies.
         """
-        posting = F.expr(_AS_OTHER)
-        by_position = F.min_by(posting, F.struct("position", "doc_id"))
-        pivots = self.postings.groupBy("shingle").agg(
-            F.array(by_position, F.min_by(posting, F.xxhash64("doc_id"))).alias("pivots"), F.count("*").alias("n")
-        )
+        orders = "(position, size - shared, doc_id)", "(size - shared, position, doc_id)", "xxhash64(doc_id)"
+        chosen = F.array(*(F.expr(f"min_by({_AS_OTHER}, {order})") for order in orders))
+        pivots = self.postings.groupBy("shingle").agg(chosen.alias("pivots"), F.count("*").alias("n"))
         others = pivots.where("n > 1").select("shingle", F.explode(F.array_distinct("pivots")).alias("other"))
         return self._verify(salted_join(self.postings, others, ["shingle"], spread_by="doc_id"))
 
