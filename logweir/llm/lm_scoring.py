@@ -53,9 +53,12 @@ class Subwords:
     def classes(self, counts: np.ndarray, n_classes: int) -> np.ndarray:
         """Cut the ids, in the order of their spelling, into about equally frequent classes."""
         order = np.append(self._tokenizer.spelling_order, self.end_id)
-        shares = (counts[order] + 0.5) / (counts[order] + 0.5).sum()
+        masses = counts[order] + 0.5
+        # An id that fills more than a class must not use up the classes of the others.
+        for _ in range(n_classes):
+            masses = np.minimum(masses, masses.sum() / n_classes)
         class_of = np.zeros(len(counts), np.intp)
-        class_of[order] = (np.cumsum(shares) - shares / 2) * n_classes
+        class_of[order] = (np.cumsum(masses) - masses / 2) / masses.sum() * n_classes
         return np.unique(class_of, return_inverse=True)[1]
 
 
