@@ -3,10 +3,3 @@
 Spark partitions and shuffles the work; numpy and Arrow handle bounded batches inside the tasks. Nothing else in
 the library depends on this package. ``README.md`` beside this file is the guide to it.
 """
-
-import sys
-
-from pyspark import cloudpickle
-
-# Executors then need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])

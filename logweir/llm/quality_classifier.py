@@ -89,7 +89,7 @@ def _repeats(words: Words) -> list[_Features]:
 
 
 def _features(texts: pa.Array) -> _Features:
-    """A text's words and stems, hardly diluted by its length, and its shares of word shapes, word lengths and repeats."""
+    """A text's words and stems, hardly diluted by its length, and its shares of shapes, lengths and repeats."""
     words = split_words(texts)
     bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
     lengths, found = pc.utf8_length(bare).to_numpy(), []

@@ -106,3 +106,17 @@ def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tokens of each line of each document, out of one encoding of the whole document."""
     docs = read_corpus_table(spark, data_dir)
     return token_counts.count_tokens(docs, token_counts.line_sections(), vocabulary_file(BYTE_VOCABULARY))
+
+
+QUERIES = (
+    quality_grades,
+    main_texts,
+    nearest_neighbours,
+    bpe_round_trip,
+    rule_verdicts,
+    passage_dedup,
+    jaccard_groups,
+    lm_scores,
+    source_mix,
+    line_token_counts,
+)
