@@ -3,6 +3,7 @@
 import json
 import sys
 from collections.abc import Callable
+from contextlib import suppress
 from decimal import Decimal
 from json.encoder import encode_basestring
 from json.scanner import py_make_scanner
@@ -17,7 +18,7 @@ from pyspark.sql.types import DataType
 
 # Brackets a number that Python would change or refuse, which travels as a string in order to keep its digits.
 _VERBATIM = uuid4().hex
-_SHORT_NUMBER = 19
+_LONGEST_INTEGER = 100
 
 _COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), check_circular=False)
 _INDENTED = json.JSONEncoder(indent=4, check_circular=False)
@@ -35,12 +36,14 @@ def _verbatim(digits: str) -> str:
 
 
 def _exact_number(digits: str) -> float | str:
-    is_plain = len(digits) <= _SHORT_NUMBER and digits.isascii() and Decimal(repr(float(digits))) == Decimal(digits)
-    return float(digits) if is_plain else _verbatim(digits)
+    with suppress(ArithmeticError):
+        if digits.isascii() and Decimal(repr(number := float(digits))) == Decimal(digits):
+            return number
+    return _verbatim(digits)
 
 
 def _exact_integer(digits: str) -> int | str:
-    return int(digits) if len(digits) <= _SHORT_NUMBER and digits.isascii() else _verbatim(digits)
+    return int(digits) if len(digits) <= _LONGEST_INTEGER and digits.isascii() else _verbatim(digits)
 
 
 def _with_verbatim_numbers(text: str) -> str:
