@@ -22,6 +22,9 @@ _TILE = 4
 # A small share of text is gone through again until the optimiser has had this many steps, but not too often.
 _LEAST_STEPS, _MOST_EPOCHS = 250, 30
 
+# Attention that learns as fast as the rest can settle on one position before the others have shown their worth.
+_RATE_FACTORS = {"query": 0.1, "distance_bias": 0.3}
+
 
 @dataclass(frozen=True)
 class Architecture:
@@ -186,7 +189,7 @@ class Network:
         for batch, step_rate in zip(self._batches(ids, starts[order], offsets[1:][texts][order]), rates):
             shared, d_inputs = self.gradients(*batch)
             for name, gradient in shared.items():
-                optimisers[name].step(gradient, step_rate)
+                optimisers[name].step(gradient, step_rate * _RATE_FACTORS.get(name, 1))
             used = np.flatnonzero(np.bincount(batch[0].ravel()) > 0)
             row_of[used] = np.arange(len(used))
             rows = row_of.take(batch[0].ravel())
