@@ -33,6 +33,9 @@ _SPACED_WORD = re.compile(f"[{_WHITE_SPACE}]*+[^{_WHITE_SPACE}]++|[{_WHITE_SPACE
 # Most words are just small Latin letters. Those need no normalising, and are one piece.
 _PLAIN_WORD = re.compile(" ?[a-zß-öø-ÿ]+")
 
+# ASCII punctuation after a letter begins a new piece, unless it is an apostrophe.
+_MARK_AFTER_LETTER = re.compile("[!-&(-/:-@](?<=[A-Za-z].)")
+
 # The steps of a tokenizer file that are known to keep within such words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 _SUPPORTED_STEPS = (
@@ -131,7 +134,11 @@ class _WordIds(dict):
         return array("i", merge_symbols(symbols, self._ranks, self._merged)).tobytes()
 
     def of_text(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, text.split(" ") if self._drops_spaces else _SPACED_WORD.findall(text)))
+        if not self._drops_spaces:
+            return b"".join(map(self.__getitem__, _SPACED_WORD.findall(text)))
+        # Further spaces then change no id, and make many more words plain and already known.
+        spaced = _MARK_AFTER_LETTER.sub(r" \g<0>", text).replace("\n", " ")
+        return b"".join(map(self.__getitem__, spaced.split(" ")))
 
     def __missing__(self, word: str) -> bytes:
         if _PLAIN_WORD.fullmatch(word):

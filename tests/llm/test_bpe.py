@@ -13,7 +13,7 @@ from tests.comparing import assert_rows
 from tests.llm.corpora import ODD_TEXTS, document_rows, documents, prose, with_clashing_columns
 
 _TRICKY = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\u2000", "'s", "'LL", "'", "e\u0301", "\u0301", "Σ", "İ", "ß"]
-_TRICKY += ["aaaa", "12", "!", "<|endoftext|>", "<|startoftext|>"]
+_TRICKY += ["aaaa", "J", "12", "!", ".", "=", "\u0338", "<|endoftext|>", "<|startoftext|>"]
 _TEXTS = st.lists(st.sampled_from(_TRICKY) | st.text(max_size=6)).map("".join)
 
 
