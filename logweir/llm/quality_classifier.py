@@ -24,13 +24,13 @@ HASH_BITS = 20
 # The first buckets hold a text's style, and the others its words. Words also count by their first letters, which
 # joins the forms of a stem in any language.
 _STYLE_BUCKETS = 1 << 14
-_STEM_LENGTHS = (5, 7)
+_STEM_LENGTHS = (4, 5, 7)
 
 # A style that all words of a text have counts as much as this many single words.
 _STYLE_SCALE = 20
 
 # Shares mean little in a text of about this few words, and single words little in one of more than this many.
-_SHORT_TEXT, _LONG_TEXT = 10, 1000
+_SHORT_TEXT, _LONG_TEXT = 10, 150
 
 _PUNCTUATION = "".join(character for character in map(chr, range(33, 127)) if not character.isalnum())
 
@@ -40,7 +40,7 @@ _STEPS, _RATE = 400, 0.2
 _L1, _L2 = 0.3, 0.003
 
 # Each step hides this share of the words, so that words which occur together all earn a weight.
-_WORD_DROPOUT = 0.7
+_WORD_DROPOUT = 0.5
 
 
 class OrdinalModel(NamedTuple):
@@ -88,36 +88,43 @@ def _repeats(words: Words) -> list[_Features]:
     return [_counted(doubling, np.zeros_like(doubling)), _counted(repeating, 1 + quarters)]
 
 
-def _features(texts: pa.Array) -> _Features:
-    """A text's words and stems, hardly diluted by its length, and its shares of shapes, lengths and repeats."""
-    words = split_words(texts)
+def _features(words: Words) -> _Features:
+    """The log counts of a text's words and stems, and its shares of shapes, lengths and repeats."""
     bare = pc.ascii_trim(pc.utf8_lower(words.vocabulary), _PUNCTUATION)
     lengths, found = pc.utf8_length(bare).to_numpy(), []
-    damping = np.sqrt(_LONG_TEXT / np.maximum(words.per_text, _LONG_TEXT))
     for cut in None, *_STEM_LENGTHS:
         forms = (bare if cut is None else pc.utf8_slice_codeunits(bare, 0, cut)).dictionary_encode()
         hashes = scramble(hash_strings(forms.dictionary) + np.uint64(cut or 0))[forms.indices]
         buckets = _STYLE_BUCKETS + (hashes % ((1 << HASH_BITS) - _STYLE_BUCKETS)).astype(np.int64)
         has_form = (lengths >= (cut or 0))[words.codes]
         uses = _counted(words.rows[has_form], buckets[words.codes[has_form]])
-        found.append(uses._replace(values=np.log2(1 + uses.values) * damping[uses.rows]))
+        found.append(uses._replace(values=np.log2(1 + uses.values)))
     styles = ((scramble(it) % _STYLE_BUCKETS).astype(np.int64) for it in (_shapes(words.vocabulary), ~(lengths // 3)))
     for uses in *_repeats(words), *(_counted(words.rows, buckets[words.codes]) for buckets in styles):
         found.append(uses._replace(values=_STYLE_SCALE * uses.values / (words.per_text[uses.rows] + _SHORT_TEXT)))
     return _Features(*map(np.concatenate, zip(*found)))
 
 
+def _damped(features: _Features, n_words: np.ndarray) -> _Features:
+    """Dilute words by the root of a long text's length, since it holds any given word more easily by chance."""
+    damping = np.sqrt(_LONG_TEXT / np.maximum(n_words, _LONG_TEXT))[features.rows]
+    return features._replace(values=features.values * np.where(features.buckets < _STYLE_BUCKETS, 1, damping))
+
+
 def _telling_buckets(features: _Features, grades: np.ndarray) -> np.ndarray:
-    """The buckets whose values differ between grades by more than chance would explain."""
-    energy = np.bincount(features.buckets, features.values**2, 1 << HASH_BITS)
+    """The buckets whose values differ between grades by more than chance would explain.
+
+    Values are weighed as counts, so a stem that one text of a rare grade uses again and again is evidence too.
+    """
+    totals = np.bincount(features.buckets, features.values, 1 << HASH_BITS)
     is_telling = np.zeros(1 << HASH_BITS, bool)
     for grade in np.unique(grades):
         has_grade = grades == grade
         surprises = (has_grade - has_grade.mean())[features.rows]
-        excess = np.bincount(features.buckets, features.values * surprises, len(energy))
-        is_telling |= excess**2 > _LEAST_EVIDENCE**2 * has_grade.var() * energy
+        excess = np.bincount(features.buckets, features.values * surprises, len(totals))
+        is_telling |= excess**2 > _LEAST_EVIDENCE**2 * has_grade.var() * totals
     # Style features are few and dense, so they need no screening.
-    is_telling[:_STYLE_BUCKETS] = energy[:_STYLE_BUCKETS] > 0
+    is_telling[:_STYLE_BUCKETS] = totals[:_STYLE_BUCKETS] > 0
     return np.flatnonzero(is_telling)
 
 
@@ -134,9 +141,10 @@ def _sharpness(scores: np.ndarray, thresholds: np.ndarray, grades: np.ndarray) -
     return factors[np.log(at_most - below + 1e-12).sum(axis=1).argmax()]
 
 
-def _maximize_likelihood(features: _Features, grades: np.ndarray, n_grades: int) -> OrdinalModel:
+def _maximize_likelihood(features: _Features, n_words: np.ndarray, grades: np.ndarray, n_grades: int) -> OrdinalModel:
     telling = _telling_buckets(features, grades)
-    rows, buckets, all_values = (column[np.isin(features.buckets, telling)] for column in features)
+    is_used = np.isin(features.buckets, telling)
+    rows, buckets, all_values = _damped(_Features(*(column[is_used] for column in features)), n_words)
     columns, rng = np.searchsorted(telling, buckets), np.random.default_rng(0)
     # Before any evidence, the top grade is the likeliest.
     prior = np.array([-2.0, *[0.0] * (n_grades - 2)])
@@ -176,16 +184,18 @@ def fit_grades(docs: DataFrame, ratings: DataFrame, n_grades: int, max_examples:
     rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def hashed_features(texts: pa.Array) -> list:
-        found = _features(texts)
+        words = split_words(texts)
+        found = _features(words)
         order = np.argsort(found.rows, kind="stable")
         offsets = offsets_of(np.bincount(found.rows, minlength=len(texts)))
-        return [as_lists(offsets, found.buckets[order]), as_lists(offsets, found.values[order].astype(np.float32))]
+        return [words.per_text, *(as_lists(offsets, it[order]) for it in (found.buckets, np.float32(found.values)))]
 
-    examples = map_rows(rated, chosen.columns, [text_of()], hashed_features, "buckets array<int>, values array<float>")
-    sample = examples.where("size(buckets) > 0").orderBy(*by_hash).limit(max_examples).toArrow()
+    schema = "n_words bigint, buckets array<int>, values array<float>"
+    examples = map_rows(rated, chosen.columns, [text_of()], hashed_features, schema)
+    sample = examples.where("n_words > 0").orderBy(*by_hash).limit(max_examples).toArrow()
     buckets, values = sample["buckets"].combine_chunks(), sample["values"].combine_chunks()
     features = _Features(owners_of(list_lengths(buckets)), buckets.flatten().to_numpy(), values.flatten().to_numpy())
-    return _maximize_likelihood(features, sample["grade"].to_numpy(), n_grades)
+    return _maximize_likelihood(features, sample["n_words"].to_numpy(), sample["grade"].to_numpy(), n_grades)
 
 
 def grade_documents(
@@ -208,10 +218,10 @@ def grade_documents(
     shared = broadcast_model(docs.sparkSession, model)
 
     def grade(texts: pa.Array) -> list:
-        found, (weights, thresholds) = _features(texts), shared.value
+        words, (weights, thresholds) = split_words(texts), shared.value
+        found = _damped(_features(words), words.per_text)
         scores = np.bincount(found.rows, found.values * weights[found.buckets], len(texts))
-        has_words = np.bincount(found.rows, minlength=len(texts)) > 0
-        tails = sigmoid(scores - thresholds[:, None]) * has_words
+        tails = sigmoid(scores - thresholds[:, None]) * (words.per_text > 0)
         return [tails.sum(axis=0), tails[min_grade - 1], tails[min_grade - 1] >= min_probability]
 
     return map_rows(docs, keep, [text_of()], grade, "expected_grade double, tail_probability double, kept boolean")
