@@ -35,21 +35,23 @@ class Forest(NamedTuple):
 
 
 def _grow(bins: np.ndarray, gradients: np.ndarray, hessians: np.ndarray, depth: int) -> tuple[np.ndarray, ...]:
-    """One tree: each inner node's column and last bin on the left, and each leaf's Newton step."""
-    n_rows, n_columns = bins.shape
+    """One tree: each inner node's column and last bin on the left, and each leaf's Newton step.
+
+    ``bins`` is stored by column, so that each histogram reads one contiguous run of bytes.
+    """
+    n_rows = bins.shape[1]
     columns, last_bins = np.zeros(1 << depth, np.intp), np.zeros(1 << depth, np.intp)
-    nodes, cells = np.ones(n_rows, np.intp), bins + _BINS * np.arange(n_columns)
+    nodes = np.ones(n_rows, np.intp)
     for width in (1 << level for level in range(depth)):
-        places = (cells + ((nodes - width) * n_columns * _BINS)[:, None]).ravel()
-        left_g, left_h = (
-            np.bincount(places, np.repeat(it, n_columns), width * n_columns * _BINS).reshape(width, -1, _BINS).cumsum(2)
-            for it in (gradients, hessians)
-        )
+        node_starts = (nodes - width) * _BINS
+        cells = (node_starts + column for column in bins)
+        sums = np.array([[np.bincount(own, it, width * _BINS) for it in (gradients, hessians)] for own in cells])
+        left_g, left_h = sums.reshape(-1, 2, width, _BINS).transpose(1, 2, 0, 3).cumsum(axis=3)
         right_g, right_h = left_g[..., -1:] - left_g, left_h[..., -1:] - left_h
         gains = left_g**2 / (left_h + _RIDGE) + right_g**2 / (right_h + _RIDGE)
         level = slice(width, 2 * width)
         columns[level], last_bins[level] = np.divmod(gains.reshape(width, -1).argmax(axis=1), _BINS)
-        nodes = 2 * nodes + (bins[np.arange(n_rows), columns[nodes]] > last_bins[nodes])
+        nodes = 2 * nodes + (bins[columns[nodes], np.arange(n_rows)] > last_bins[nodes])
     leaf_g, leaf_h = (np.bincount(nodes - (1 << depth), it, 1 << depth) for it in (gradients, hessians))
     return columns, last_bins, -leaf_g / (leaf_h + _RIDGE)
 
@@ -60,11 +62,12 @@ def fit_forest(
     """Minimise the logistic loss of ``targets`` given the feature matrix ``rows``."""
     rng = np.random.default_rng(seed)
     edges = np.full((rows.shape[1], _BINS), np.inf, rows.dtype)
-    for own, column in zip(edges, rows.T):
+    bins = np.empty(rows.shape[::-1], np.uint8)
+    for own, binned, column in zip(edges, bins, map(np.ascontiguousarray, rows.T)):
         # Quantiles of the values above the least, so that a rare flag still gets an edge.
         above = np.append(column[column > column.min()], column.min())
         own[:-1] = np.quantile(above, np.arange(_BINS - 1) / (_BINS - 1), method="lower")
-    bins = np.column_stack([np.searchsorted(own, column) for own, column in zip(edges, rows.T)]).astype(np.uint8)
+        binned[:] = np.searchsorted(own, column)
     logits, trees = np.zeros(len(rows)), []
     for _ in range(n_trees):
         predicted = sigmoid(logits)
@@ -72,7 +75,7 @@ def fit_forest(
         used = np.flatnonzero(rng.random(len(rows)) < chances)
         gradients, hessians = (it[used] / chances[used] for it in (predicted - targets, predicted * (1 - predicted)))
         offered = rng.permutation(rows.shape[1])[: max(round(_FEATURE_SHARE * rows.shape[1]), 2)]
-        columns, last_bins, leaves = _grow(bins[used][:, offered], gradients, hessians, depth)
+        columns, last_bins, leaves = _grow(bins[offered].take(used, axis=1), gradients, hessians, depth)
         trees.append((offered[columns], edges[offered[columns], last_bins], rate * leaves))
         logits += Forest(*(part[None] for part in trees[-1])).logits(rows)
     return Forest(*map(np.stack, zip(*trees)))
