@@ -33,7 +33,7 @@ HINTS = {
     "footer": "footer foot ftr contentinfo copyright legal colophon",
     "sidebar": "aside sidebar side complementary rail widget related recommended popular trending share social tags",
     "notice": "cookie cookies consent gdpr notice alert popup modal overlay dialog alertdialog paywall disclaimer",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion",
+    "advert": "ad ads adv advert adverts advertisement advertising adsbygoogle sponsor sponsored promo promotion",
     "form": "form fieldset search newsletter subscribe signup login",
     "comments": "comment comments commentlist reply replies responses discussion respond feedback",
 }
@@ -42,6 +42,13 @@ _BLOCKS = {tag: kind for kind, tags in enumerate(KINDS.values()) for tag in tags
 _HINT_BITS = {word: 1 << bit for bit, words in enumerate(HINTS.values()) for word in words.split()}
 _NAMING_ATTRIBUTES = {"class", "id", "role", "itemprop", "aria-label"}
 
+# Words of place and shape that names join to a hint without a break, as in "rightsidebar" or "cookiebar".
+_QUALIFIERS = "top bottom left right sub site page user bar box list links area block slot wrap wrapper container"
+_COMPOUND = re.compile(2 * f"({'|'.join([*_HINT_BITS, *_QUALIFIERS.split()])})")
+
+# The kinds that arrange a page. Directly inside them, an inline element with a line to itself acts as a box.
+_LAYOUT_KINDS = {_BLOCKS[tag] for tag in ("div", "article", "main", "td")}
+
 # A class like "has-sidebar" or "tag-search" tells what an element holds or is about, not what it is.
 _MODIFIER_CLASS = re.compile(r"(?<!\S)(?:has|with|no|tag|category)-\S*")
 
@@ -68,17 +75,26 @@ class Nodes(NamedTuple):
 
 
 class _Open(NamedTuple):
-    """An open element: the block that takes its text, that block's place on the stack, and whether it shows."""
+    """An open element: the block that takes its text, that block's place on the stack, and whether it shows.
+
+    ``inline_hints`` are those of the inline elements from that block down to this one.
+    """
 
     tag: str
     block: int
     block_level: int
     is_hidden: bool
+    inline_hints: int = 0
 
 
 def _hints_of(names: str) -> int:
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER_CLASS.sub("", names))
-    return sum({_HINT_BITS.get(word.lower(), 0) for word in words})
+    hints = 0
+    for word in map(str.lower, re.findall("[A-Z]?[a-z]+|[A-Z]+", _MODIFIER_CLASS.sub("", names))):
+        if word in _HINT_BITS:
+            hints |= _HINT_BITS[word]
+        elif word not in _BLOCKS and (halves := _COMPOUND.fullmatch(word)):
+            hints |= _HINT_BITS.get(halves[1], 0) | _HINT_BITS.get(halves[2], 0)
+    return hints
 
 
 class _TreeBuilder(HTMLParser):
@@ -86,20 +102,24 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self, rows: list[list]):
         super().__init__()
-        self._rows, self._pieces, self._link_chars = rows, [], 0
+        self._rows, self._pieces, self._link_chars, self._shared_hints = rows, [], 0, ~0
         self._stack, self._levels = [_Open("", len(rows), 0, False)], defaultdict(list, {"": [0]})
         rows.append(["", len(rows), 0, 0, _BLOCKS["body"], 0, 0, 0, 0])
 
-    def _add_node(self, text: str, kind: int, hints: int = 0, signature: int = 0, link_chars: int = 0) -> None:
-        parent = self._stack[-1].block
-        depth = self._rows[parent][_DEPTH] + 1
+    def _add_node(self, parent: int, kind: int, hints: int = 0, signature: int = 0, text: str = "") -> int:
+        depth, link_chars = self._rows[parent][_DEPTH] + 1, min(self._link_chars, len(text))
         self._rows.append([text, parent, len(self._rows) + 1, depth, kind, hints, signature, link_chars, 0])
+        return len(self._rows) - 1
 
     def _end_text(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._add_node(text, 0, link_chars=min(self._link_chars, len(text)))
-            self._pieces, self._link_chars = [], 0
+                parent = self._stack[-1].block
+                if self._shared_hints > 1 and self._rows[parent][_KIND] in _LAYOUT_KINDS:
+                    parent = self._add_node(parent, _BLOCKS["div"], self._shared_hints, self._shared_hints)
+                    self._rows[parent][_END] += 1
+                self._add_node(parent, 0, text=text)
+            self._pieces, self._link_chars, self._shared_hints = [], 0, ~0
 
     def _close_from(self, level: int) -> None:
         while len(self._stack) > level:
@@ -122,17 +142,18 @@ class _TreeBuilder(HTMLParser):
                     self._close_from(self._stack[-1].block_level)
         elif tag == "a":
             self.handle_endtag(tag)
-        given, level, (_, block, block_level, is_hidden) = dict(attrs), len(self._stack), self._stack[-1]
+        given, level, (_, block, block_level, is_hidden, inline_hints) = dict(attrs), len(self._stack), self._stack[-1]
         hides = "hidden" in given or "style" in given and _HIDING_STYLE.search(given["style"] or "")
         is_hidden = is_hidden or tag in _UNSEEN or bool(hides and tag not in ("html", "body"))
+        names = [value for name, value in attrs if value and name in _NAMING_ATTRIBUTES]
         if tag in _BLOCKS and not is_hidden:
             self._end_text()
-            block = len(self._rows)
-            names = " ".join([tag, *(value or "" for name, value in attrs if name in _NAMING_ATTRIBUTES)])
-            signature = crc32(f"{tag} {given.get('class')}".encode())
-            self._add_node("", _BLOCKS[tag], 0 if tag == "body" else _hints_of(names), signature)
+            hints, inline_hints = 0 if tag == "body" else _hints_of(" ".join([tag, *names])), 0
+            block = self._add_node(block, _BLOCKS[tag], hints, crc32(f"{tag} {given.get('class')}".encode()))
+        elif names and tag != "html":
+            inline_hints |= _hints_of(" ".join(names))
         self._levels[tag].append(level)
-        self._stack.append(_Open(tag, block, level if tag in _BLOCKS else block_level, is_hidden))
+        self._stack.append(_Open(tag, block, level if tag in _BLOCKS else block_level, is_hidden, inline_hints))
 
     def handle_endtag(self, tag: str) -> None:
         levels = self._levels.get(tag)
@@ -145,6 +166,8 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].is_hidden:
             self._pieces.append(data)
+            if not data.isspace():
+                self._shared_hints &= self._stack[-1].inline_hints
             if self._levels.get("a"):
                 self._link_chars += len(data)
 
@@ -157,7 +180,7 @@ class _TreeBuilder(HTMLParser):
         self._close_from(0)
 
 
-_END, _DEPTH, _CONTROLS = map(Nodes._fields.index, ("end", "depth", "controls"))
+_END, _DEPTH, _KIND, _CONTROLS = map(Nodes._fields.index, ("end", "depth", "kind", "controls"))
 
 
 def parse_pages(pages: Iterable[str]) -> Nodes:

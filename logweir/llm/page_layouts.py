@@ -144,9 +144,13 @@ class _Page:
             inserted = self._clutter_of("advert", "sidebar", "form", "notice", rarity=15, must_name=True)
             return self._passage(paragraph, longest) + inserted
 
+        def section(tag: str, most: int) -> str:
+            inserted = self._clutter_of("advert", rarity=2, must_name=True)
+            return f"<{tag}>{self._several(passage, 1, most)}</{tag}>{inserted}"
+
         if self._chance(0.15):
-            tag = self._rng.choice(["section", "div"])
-            body = self._several(lambda: f"<{tag}>{self._several(passage, 1, 5)}</{tag}>", 2, 4)
+            tag, most = self._rng.choice(["section", "div"]), self._rng.choice([1, 5, 5])
+            body = self._several(lambda: section(tag, most), 2, 4)
         else:
             body = self._several(passage, 1, self._rng.choice([1, 3, 8, 8, 30]))
         body = self._part("content", body) if self._chance(0.25) else body

@@ -39,6 +39,12 @@ _LAYOUTS = {
         <div class="advert"><p>Buy one now and get another for free.</p></div><p>{_B}</p>
         <script>document.write("<p>no</p>")</script><p hidden>no</p><p>{_C}</p>
         <div class="share"><a href="#">Share</a> <a href="#">Print</a></div></article>""",
+    "joined names": f"""<div id="mainmenu">{_MENU}</div><div id="cookiebar"><p>{_OTHER}</p></div>
+        <div id="maincontent">{_BODY}</div><div id="rightsidebar"><p>{_OTHER}</p></div>
+        <div id="usercomments"><p>{_OTHER}</p><p>{_OTHER}</p></div><div id="pagefooter"><p>Imprint.</p></div>""",
+    "inline adverts": f"""<nav>{_MENU}</nav><article><h1>The headline</h1><p>{_A}</p>
+        <ins class="adslot"><b>Buy one now</b> and get another for free.</ins><p>{_B}</p>
+        <span class="sponsored">{_OTHER}</span> <p>{_C}</p></article>""",
     "table": f"<table><tr><td>{_MENU}<td>{_BODY}<tr><td colspan=2>&copy; Example</table>",
     "inside a form": f'<form id="all"><div class="nav">{_MENU}</div><div id="content">{_BODY}</div></form>',
     "bare": _BODY,
@@ -61,6 +67,15 @@ def test_the_article_is_found_in_hand_written_layouts(spark, model):
     assert dict(zip(_LAYOUTS, _extracted(spark, model, list(_LAYOUTS.values())))) == dict.fromkeys(_LAYOUTS, _MAIN)
 
 
+def test_a_named_inline_element_does_not_cut_its_sentence():
+    nodes = parse_pages(['<div>See <a class="related">this</a> too</div><h2><span id="discussion">Talk</span></h2>'])
+    assert nodes.texts == ["", "", "See this too", "", "Talk"] and not nodes.hints.any()
+
+
+def test_a_word_that_merely_holds_a_hint_gives_none():
+    assert not parse_pages(['<div class="commentary football platform history research address">x</div>']).hints.any()
+
+
 def test_held_out_layouts_are_extracted_almost_exactly(spark, model):
     rows = records(extract_main_text(composed_examples(spark, 500, seed=10**6), model, keep=["main_text"]))
     found, wanted = ({line for row in rows for line in row[name].splitlines()} for name in ("text", "main_text"))
