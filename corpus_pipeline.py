@@ -37,10 +37,17 @@ def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest ``doc_id`` of each group linked by 80% similarity on five-word shingles."""
+    """Keep the smallest ``doc_id`` of each group linked by 80% similarity on five-word shingles.
+
+    Of several rows with that id, one stays: that whose text sorts last. Rows without an id all stay.
+    """
     groups = near_duplicate_groups(docs, shingle_words=5, threshold=0.8)
-    later_copies = materialize(groups.where("doc_id != component_id").select("doc_id"))
-    return _unpacked(look_up(_packed(docs), later_copies, ["doc_id"], "anti"))
+    firsts = groups.where("doc_id = component_id").groupBy("doc_id").count()
+    repeated_firsts = materialize(firsts.where("count > 1").select("doc_id"))
+    set_aside = materialize(groups.where("doc_id != component_id").select("doc_id").union(repeated_firsts))
+    repeats = look_up(_packed(docs), repeated_firsts, ["doc_id"], "semi").groupBy("doc_id")
+    one_each = repeats.agg(F.expr("max_by(struct(doc_id, text, row), struct(text, to_json(row))) AS chosen"))
+    return _unpacked(look_up(_packed(docs), set_aside, ["doc_id"], "anti").unionByName(one_each.select("chosen.*")))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from logweir.llm.vocabularies import vocabulary_file
 from logweir.sources.workspace import materialize
 from tests.comparing import assert_rows, records, stored_records
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, document_rows, prose, with_clashing_columns
 
 _DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
@@ -73,5 +73,16 @@ def test_each_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, samp
         assert result.dtypes == docs.dtypes and all(row[clash] == "clash" for row in found for clash in clashes)
     gone = {"quality_classifier": {0, 1, 2}, "jaccard_join": {5, 12}, "suffix_array_dedup": {12}}.get(name, set())
     assert not gone & ids.keys()
-    assert name == "quality_classifier" or ids >= Counter(row[0] for row in rows if row[0] not in gone)
+    expected = Counter(row[0] for row in rows if row[0] not in gone)
+    if name == "jaccard_join":
+        assert ids == Counter(set(expected))
+    elif name != "quality_classifier":
+        assert ids >= expected
     assert stage(spark, docs.limit(0), sample_dir).count() == 0
+
+
+def test_one_row_stays_of_a_document_that_is_stored_several_times(spark):
+    first, other = prose(80, 1), prose(80, 2)
+    rows = [(1, first), (1, first), (2, first), (2, first), (3, other), (3, None), (4, "alone"), (None, first)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, with_clashing_columns(document_rows(spark, rows), "chosen"), "")
+    assert_rows(kept.select("doc_id", "text"), [(1, first), (3, other), (4, "alone"), (None, first)])
