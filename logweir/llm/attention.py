@@ -1,4 +1,4 @@
-"""A causal self-attention network over subword ids, with its gradients, in numpy.
+"""A causal transformer over subword ids, with its gradients, in numpy.
 
 Arrays keep the batch of windows as their last axis. With short windows and narrow vectors, that makes every
 operation a long vector loop instead of thousands of tiny matrix products.
@@ -13,52 +13,59 @@ import numpy as np
 
 from logweir.llm.arrays import owners_of, ranges
 from logweir.llm.learning import Adam
+from logweir.llm.subword_trees import Paths, SubwordTrees
 
 _BATCH_SUBWORDS = 12_000
 
-# Queries attend in tiles of this many, each over the keys up to its end, so little is computed only to be masked.
-_TILE = 4
-
 # A small share of text is gone through again until the optimiser has had this many steps, but not too often.
 _LEAST_STEPS, _MOST_EPOCHS = 250, 30
 
 # Attention that learns as fast as the rest can settle on one position before the others have shown their worth.
-_RATE_FACTORS = {"query": 0.1, "distance_bias": 0.3}
+_RATE_FACTORS = {"query_key_value": 0.1, "distance_bias": 0.3, "merge": 0.3, "expand": 0.3, "contract": 0.3}
+
+_LEAST_VARIANCE = 1e-5
 
 
 @dataclass(frozen=True)
 class Architecture:
-    """The size of a network. The defaults are small enough to train on all of a corpus with ordinary cores."""
+    """The size of a network. The defaults are small enough to train on all of a corpus with ordinary cores.
+
+    Each of the ``layers`` has ``heads`` attention heads, and a feed-forward network of ``expansion`` times the width.
+    """
 
     width: int = 8
     window: int = 8
     overlap: int = 3
     classes: int = 16
+    layers: int = 1
+    heads: int = 2
+    expansion: int = 2
 
     def __post_init__(self):
-        if min(self.width, self.classes) < 1 or not 0 <= self.overlap < self.window:
-            raise ValueError("width and classes must be positive, and the overlap shorter than the window")
+        sizes = self.width, self.classes, self.layers, self.heads, self.expansion
+        if min(sizes) < 1 or not 0 <= self.overlap < self.window:
+            raise ValueError("all sizes must be positive, and the overlap shorter than the window")
+
+
+class _Normed(NamedTuple):
+    values: np.ndarray
+    scale: np.ndarray
 
 
-class _Activations(NamedTuple):
-    inputs: np.ndarray
-    queries: np.ndarray
+class _Layer(NamedTuple):
+    """What a layer computed on the way forward."""
+
+    inputs: _Normed
+    projected: np.ndarray
     attention: list[np.ndarray]
     context: np.ndarray
-    hidden: np.ndarray
-    class_odds: np.ndarray
+    attended: _Normed
+    expanded: np.ndarray
 
 
 def _exponential(logits: np.ndarray) -> np.ndarray:
-    """exp, made linear between powers of two by writing the bits of a float directly (Schraudolph, 1999).
-
-    This is several times faster than the exact function. Dividing by the sum still gives a true distribution.
-    """
-    logits.clip(-40, 40, out=logits)
-    logits *= 2**23 / log(2)
-    bits = logits.astype(np.int32)
-    bits += 127 << 23
-    return bits.view(np.float32)
+    """exp in place, within bounds that keep sums and ratios of the results in single precision."""
+    return np.exp(logits.clip(-40, 40, out=logits), out=logits)
 
 
 def _normalized(odds: np.ndarray, axis: int) -> np.ndarray:
@@ -66,37 +73,82 @@ def _normalized(odds: np.ndarray, axis: int) -> np.ndarray:
     return odds
 
 
+def _flat(vectors: np.ndarray) -> np.ndarray:
+    return vectors.reshape(len(vectors), -1)
+
+
 def _mixed(matrix: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    return (matrix @ vectors.reshape(len(vectors), -1)).reshape(len(matrix), *vectors.shape[1:])
+    """The matrix times every vector. One product per position keeps the operands in the processor's cache."""
+    result = np.empty((len(matrix), *vectors.shape[1:]), vectors.dtype)
+    np.matmul(np.ascontiguousarray(matrix), vectors.transpose(1, 0, 2), out=result.transpose(1, 0, 2))
+    return result
 
 
 def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.reshape(len(left), -1) @ right.reshape(len(right), -1).T
+    return (left.transpose(1, 0, 2) @ right.transpose(1, 2, 0)).sum(axis=0)
+
+
+def _row_sums(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``rows``, and for each the sum of its vectors."""
+    used = np.flatnonzero(np.bincount(rows) > 0)
+    place_of = np.empty(used.max(initial=0) + 1, np.intp)
+    place_of[used] = np.arange(len(used))
+    places = place_of.take(rows)
+    return used, np.stack([np.bincount(places, it) for it in vectors], axis=1, dtype=vectors.dtype)
+
+
+def _layer_norm(vectors: np.ndarray) -> _Normed:
+    """Vectors of mean 0 and variance 1, followed by a constant 1. The matrix that reads them learns gain and bias."""
+    values = np.empty((len(vectors) + 1, *vectors.shape[1:]), vectors.dtype)
+    centred = np.subtract(vectors, vectors.sum(axis=0) / len(vectors), out=values[:-1])
+    scale = 1 / np.sqrt(np.einsum("dqb,dqb->qb", centred, centred) / len(vectors) + _LEAST_VARIANCE)
+    centred *= scale
+    values[-1] = 1
+    return _Normed(values, scale)
+
+
+def _through_norm(normed: _Normed, d_values: np.ndarray) -> np.ndarray:
+    """Turn the gradient of normed vectors into that of the original ones, in place."""
+    unit = normed.values[:-1]
+    d_values -= d_values.sum(axis=0) / len(unit)
+    d_values -= unit * (np.einsum("dqb,dqb->qb", d_values, unit) / len(unit))
+    d_values *= normed.scale
+    return d_values
 
 
 class Network:
-    """One attention head with a learned bias per distance, a residual path, and a softmax factored by class.
+    """A decoder-only transformer that gives every subword a learned probability of coming next.
 
-    The next subword's probability is that of its class given the context, times its share of the class in the
-    corpus (Goodman, 2001). With one head, the key and value projections fold into ``query`` and ``value``. The
-    last column of ``output`` is a bias. The last id ends every text, and so also precedes its first subword.
+    Subword and position embeddings pass through layers of scaled multi-head causal attention, with a learned bias per
+    distance, and a ReLU feed-forward network; each has a layer norm before it and a residual path around it. The
+    normed result chooses a class by a softmax (Goodman, 2001), and then the subword at the ``forks`` of that class's
+    tree. That is a true distribution over the whole vocabulary, at a cost that grows only with its logarithm.
+    The last id ends every text, and so also precedes its first subword.
     """
 
     def __init__(self, architecture: Architecture, counts: np.ndarray, class_of: np.ndarray, seed: int = 0):
         self.architecture, self.class_of, self.end_id = architecture, class_of, len(counts) - 1
-        width, class_counts = architecture.width, np.bincount(class_of, counts + 0.5)
-        self.share_of_class = ((counts + 0.5) / class_counts[class_of]).astype(np.float32)
+        self._trees = SubwordTrees(counts, class_of)
         self._batch_windows = ceil(_BATCH_SUBWORDS / architecture.window)
+        width, layers, heads = architecture.width, architecture.layers, architecture.heads
+        head_width, class_counts = ceil(width / heads), np.bincount(class_of, counts + 0.5)
+        self._query_scale = head_width**-0.5
         self._shapes = {
             "embedding": (len(counts), width),
-            "query": (width, width),
-            "value": (width, width),
+            "forks": (self._trees.n_forks, width + 1),
+            "position": (width, architecture.window),
+            "query_key_value": (layers, 3 * heads * head_width, width + 1),
+            "distance_bias": (layers, heads, architecture.window),
+            "merge": (layers, width, heads * head_width),
+            "expand": (layers, architecture.expansion * width, width + 1),
+            "contract": (layers, width, architecture.expansion * width),
             "output": (len(class_counts), width + 1),
-            "distance_bias": (architecture.window,),
         }
         size = sum(map(prod, self._shapes.values()))
         self.weights = np.random.default_rng(seed).normal(0, 0.1, size).astype(np.float32)
         parts = self.parts()
+        left, right = self._trees.flows(counts + 0.5)
+        parts["forks"][:, :-1], parts["forks"][:, -1] = 0, np.log(right / left)
         parts["output"][:, -1] = np.log(class_counts / class_counts.mean())
         parts["distance_bias"][:] = -0.5 * np.abs(np.arange(architecture.window) - 1)
 
@@ -107,64 +159,108 @@ class Network:
             parts[name], rest = rest[: prod(shape)].reshape(shape), rest[prod(shape) :]
         return parts
 
-    def _tiles(self, first: int) -> Iterator[tuple[slice, int, np.ndarray]]:
-        """Per tile: its queries, counted from ``first``; its number of keys; and each query's distance to each."""
-        for start in range(first, self.architecture.window, _TILE):
-            stop = min(start + _TILE, self.architecture.window)
-            yield slice(start - first, stop - first), stop, np.arange(start, stop)[:, None] - np.arange(stop)
-
-    def _forward(self, ids: np.ndarray, first: int = 0) -> _Activations:
-        """From ids of shape (window, batch), predict the class after each position from ``first`` on."""
-        parts = self.parts()
-        inputs = parts["embedding"].take(ids, axis=0).transpose(2, 0, 1).copy()
-        queries = _mixed(parts["query"], inputs[:, first:])
-        context, attention = np.empty_like(queries), []
-        for own, n_keys, distances in self._tiles(first):
-            scores = np.einsum("dqb,dkb->qkb", queries[:, own], inputs[:, :n_keys])
-            scores += parts["distance_bias"][distances, None]
-            odds = _exponential(scores)
-            odds[distances < 0] = 0  # the causal mask
-            attention.append(_normalized(odds, axis=1))
-            np.einsum("qkb,dkb->dqb", attention[-1], inputs[:, :n_keys], out=context[:, own])
-        hidden = np.ones((len(context) + 1, *context.shape[1:]), context.dtype)
-        np.add(inputs[:, first:], _mixed(parts["value"], context), out=hidden[:-1])
-        return _Activations(inputs, queries, attention, context, hidden, _exponential(_mixed(parts["output"], hidden)))
+    def support(self, ids: np.ndarray) -> np.ndarray:
+        """For each of the ``weights``, how many of these subwords bear on it in training."""
+        counts, width = np.bincount(ids, minlength=self.end_id + 1), self.architecture.width
+        own = np.concatenate([np.repeat(counts, width), np.repeat(sum(self._trees.flows(counts)), width + 1)])
+        return np.pad(own, (0, len(self.weights) - len(own)), constant_values=len(ids))
+
+    def _layer(self, parts: dict, layer: int, stream: np.ndarray, first: int) -> tuple[np.ndarray, _Layer]:
+        """Pass vectors of shape (width, window, batch) through a layer, keeping the positions from ``first`` on."""
+        inputs, (_, window, batch) = _layer_norm(stream), stream.shape
+        projected = _mixed(parts["query_key_value"][layer], inputs.values)
+        queries, keys, values = projected = projected.reshape(3, self.architecture.heads, -1, window, batch)
+        queries[:, :, first:] *= self._query_scale
+        context, attention = np.empty_like(queries[:, :, first:]), []
+        for at in range(first, window):
+            visible = np.s_[:, :, : at + 1]  # the causal mask
+            scores = np.einsum("hdb,hdkb->hkb", queries[:, :, at], keys[visible])
+            scores += parts["distance_bias"][layer, :, at::-1, None]
+            attention.append(_normalized(_exponential(scores), axis=1))
+            np.einsum("hkb,hdkb->hdb", attention[-1], values[visible], out=context[:, :, at - first])
+        context = context.reshape(-1, window - first, batch)
+        result = _mixed(parts["merge"][layer], context)
+        result += stream[:, first:]
+        attended = _layer_norm(result)
+        expanded = _mixed(parts["expand"][layer], attended.values)
+        result += _mixed(parts["contract"][layer], expanded.clip(0, np.inf, out=expanded))
+        return result, _Layer(inputs, projected, attention, context, attended, expanded)
+
+    def _through_layer(self, parts: dict, layer: int, seen: _Layer, d_stream: np.ndarray, found: dict) -> None:
+        """Turn the gradient of a layer's result into that of its input, and put those of its weights in ``found``."""
+        found["contract"][layer] = _outer_sum(d_stream, seen.expanded)
+        d_expanded = _mixed(parts["contract"][layer].T, d_stream)
+        d_expanded *= seen.expanded > 0
+        found["expand"][layer] = _outer_sum(d_expanded, seen.attended.values)
+        d_stream += _through_norm(seen.attended, _mixed(parts["expand"][layer].T[:-1], d_expanded))
+        found["merge"][layer] = _outer_sum(d_stream, seen.context)
+        queries, keys, values = seen.projected
+        d_queries, d_keys, d_values = d_projected = np.zeros_like(seen.projected)
+        d_context = _mixed(parts["merge"][layer].T, d_stream).reshape(queries.shape)
+        for at, attention in enumerate(seen.attention):
+            visible = np.s_[:, :, : at + 1]
+            d_scores = np.einsum("hdb,hdkb->hkb", d_context[:, :, at], values[visible])
+            d_scores -= np.einsum("hkb,hkb->hb", d_scores, attention)[:, None]
+            d_scores *= attention
+            found["distance_bias"][layer, :, at::-1] += np.einsum("hkb->hk", d_scores)
+            np.einsum("hkb,hdkb->hdb", d_scores, keys[visible], out=d_queries[:, :, at])
+            d_keys[visible] += np.einsum("hkb,hdb->hdkb", d_scores, queries[:, :, at])
+            d_values[visible] += np.einsum("hkb,hdb->hdkb", attention, d_context[:, :, at])
+        d_queries *= self._query_scale
+        d_projected = d_projected.reshape(-1, *d_stream.shape[1:])
+        found["query_key_value"][layer] = _outer_sum(d_projected, seen.inputs.values)
+        d_stream += _through_norm(seen.inputs, _mixed(parts["query_key_value"][layer].T[:-1], d_projected))
+
+    def _forward(self, parts: dict, ids: np.ndarray, first: int = 0) -> tuple[_Normed, list[_Layer]]:
+        """From ids of shape (window, batch), the vectors that predict what follows each position from ``first`` on."""
+        stream, layers = parts["embedding"].take(ids, axis=0).transpose(2, 0, 1).copy(), []
+        stream += parts["position"][:, :, None]
+        for layer in range(self.architecture.layers):
+            stream, seen = self._layer(parts, layer, stream, first if layer == self.architecture.layers - 1 else 0)
+            layers.append(seen)
+        return _layer_norm(stream), layers
 
     def _class_places(self, targets: np.ndarray) -> np.ndarray:
         """Where each target's class lies in the flattened odds."""
         return self.class_of.take(targets) * targets.size + np.arange(targets.size).reshape(targets.shape)
 
+    @staticmethod
+    def _steps(parts: dict, hidden: _Normed, paths: Paths) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per step of the ``paths``: the vector that decides it, its fork's weights, and the odds against it."""
+        vectors = paths.spread(_flat(hidden.values))
+        forks = parts["forks"].take(paths.forks, axis=0).T.repeat(np.diff(paths.runs), axis=1)
+        return vectors, forks, _exponential(np.einsum("ds,ds->s", vectors, forks) * -paths.sides)
+
     def log_probabilities(self, ids: np.ndarray, targets: np.ndarray, first: int = 0) -> np.ndarray:
         """The natural log of the probability of each of the ``targets`` from position ``first`` on."""
-        odds, targets = self._forward(ids, first).class_odds, targets[first:]
-        probabilities = odds.take(self._class_places(targets)) / odds.sum(axis=0) * self.share_of_class.take(targets)
-        return np.log(np.maximum(probabilities, np.finfo(np.float32).tiny))
+        parts, targets = self.parts(), targets[first:]
+        hidden, paths = self._forward(parts, ids, first)[0], self._trees.paths(targets.ravel())
+        odds = _exponential(_mixed(parts["output"], hidden.values))
+        within_class = -paths.total(np.log(1 + self._steps(parts, hidden, paths)[-1]))
+        return np.log(odds.take(self._class_places(targets)) / odds.sum(axis=0)) + within_class.reshape(targets.shape)
 
     def gradients(self, ids: np.ndarray, targets: np.ndarray, is_real: np.ndarray) -> tuple[dict, np.ndarray]:
         """Those of the summed loss of the real targets: by name for the shared weights, and for each input vector."""
-        parts, seen = self.parts(), self._forward(ids)
-        d_logits = seen.class_odds
+        parts = self.parts()
+        found = {name: np.zeros_like(values) for name, values in parts.items() if name != "embedding"}
+        (hidden, layers), paths = self._forward(parts, ids), self._trees.paths(targets.ravel())
+        d_logits = _exponential(_mixed(parts["output"], hidden.values))
         d_logits *= is_real / d_logits.sum(axis=0)
         d_logits.ravel()[self._class_places(targets)] -= is_real
-        d_inputs = _mixed(parts["output"].T[:-1], d_logits)
-        found = {
-            "output": _outer_sum(d_logits, seen.hidden),
-            "value": _outer_sum(d_inputs, seen.context),
-            "distance_bias": np.zeros_like(parts["distance_bias"]),
-        }
-        d_context, d_queries = _mixed(parts["value"].T, d_inputs), np.empty_like(seen.queries)
-        for (own, n_keys, distances), attention in zip(self._tiles(0), seen.attention):
-            keys = seen.inputs[:, :n_keys]
-            d_scores = np.einsum("dqb,dkb->qkb", d_context[:, own], keys)
-            d_scores -= np.einsum("qkb,qkb->qb", d_scores, attention)[:, None]
-            d_scores *= attention
-            np.add.at(found["distance_bias"], distances, np.einsum("qkb->qk", d_scores))
-            np.einsum("qkb,dkb->dqb", d_scores, keys, out=d_queries[:, own])
-            d_inputs[:, :n_keys] += np.einsum("qkb,dqb->dkb", attention, d_context[:, own])
-            d_inputs[:, :n_keys] += np.einsum("qkb,dqb->dkb", d_scores, seen.queries[:, own])
-        found["query"] = _outer_sum(d_queries, seen.inputs)
-        d_inputs += _mixed(parts["query"].T, d_queries)
-        return found, d_inputs
+        found["output"] = _outer_sum(d_logits, hidden.values)
+        d_hidden = _mixed(parts["output"].T[:-1], d_logits)
+        vectors, forks, against = self._steps(parts, hidden, paths)
+        d_steps = against / (1 + against) * -paths.sides * paths.spread(is_real.ravel())
+        vectors *= d_steps
+        used, by_fork = _row_sums(paths.forks, np.add.reduceat(vectors, paths.runs[:-1], axis=1))
+        found["forks"][used] = by_fork
+        forks *= d_steps
+        d_hidden += paths.total(forks[:-1]).reshape(d_hidden.shape)
+        d_stream = _through_norm(hidden, d_hidden)
+        for layer in reversed(range(len(layers))):
+            self._through_layer(parts, layer, layers[layer], d_stream, found)
+        found["position"] = np.einsum("dqb->dq", d_stream)
+        return found, d_stream
 
     def _batches(self, ids: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Inputs, targets and real places of the windows that predict ``ids`` from each start up to its stop."""
@@ -185,15 +281,14 @@ class Network:
         order = np.concatenate([rng.permutation(len(starts)) for _ in range(epochs)])
         optimisers = {name: Adam(values) for name, values in self.parts().items()}
         rates = np.linspace(rate, rate / 10, ceil(len(order) / self._batch_windows)).tolist()
-        row_of = np.empty(len(self.class_of), np.intp)
         for batch, step_rate in zip(self._batches(ids, starts[order], offsets[1:][texts][order]), rates):
             shared, d_inputs = self.gradients(*batch)
+            by_fork = shared.pop("forks")
+            passed = np.flatnonzero(by_fork[:, -1] != 0)
+            optimisers["forks"].step(by_fork[passed], step_rate, rows=passed)
             for name, gradient in shared.items():
                 optimisers[name].step(gradient, step_rate * _RATE_FACTORS.get(name, 1))
-            used = np.flatnonzero(np.bincount(batch[0].ravel()) > 0)
-            row_of[used] = np.arange(len(used))
-            rows = row_of.take(batch[0].ravel())
-            by_id = np.stack([np.bincount(rows, it.ravel()) for it in d_inputs], axis=1, dtype=np.float32)
+            used, by_id = _row_sums(batch[0].ravel(), _flat(d_inputs))
             optimisers["embedding"].step(by_id, step_rate, rows=used)
 
     def score(self, ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:

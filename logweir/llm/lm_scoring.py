@@ -105,8 +105,7 @@ def _train_wave(network: Network, shares: DataFrame, id_type: np.dtype, rate: fl
         ids, offsets = _unpacked(in_order["ids"].combine_chunks(), id_type)
         own = deepcopy(start.value)
         own.train(ids, offsets, rate, seed + share["share"][0].as_py())
-        per_embedding = np.repeat(np.bincount(ids, minlength=own.end_id + 1), own.architecture.width)
-        support = np.pad(per_embedding, (0, len(own.weights) - len(per_embedding)), constant_values=len(ids))
+        support = own.support(ids)
         places = np.flatnonzero(support)
         return pa.table({"place": places, "support": support[places], "weight": own.weights[places].astype(float)})
 

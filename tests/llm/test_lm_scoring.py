@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm import attention, queries
 from logweir.llm.attention import Architecture, Network
+from logweir.llm.learning import softmax
 from logweir.llm.lm_scoring import fit_language_model, score_corpus, score_texts
 from logweir.llm.vocabularies import vocabulary_file
 from tests.comparing import assert_rows, records
@@ -55,6 +56,57 @@ def test_gradients_match_finite_differences(network, monkeypatch):
             assert found[name][place] == pytest.approx((losses[0] - losses[1]) / 2e-5, abs=1e-5), name
 
 
+def _plain_class_probabilities(network: Network, ids: np.ndarray) -> np.ndarray:
+    """A textbook transformer on one window, in double precision, with positions as rows."""
+    parts = {name: values.astype(float) for name, values in network.parts().items()}
+
+    def normed(rows: np.ndarray) -> np.ndarray:
+        unit = (rows - rows.mean(axis=1, keepdims=True)) / np.sqrt(rows.var(axis=1, keepdims=True) + 1e-5)
+        return np.column_stack([unit, np.ones(len(rows))])
+
+    stream, distances = parts["embedding"][ids] + parts["position"].T, np.subtract(*np.indices((len(ids), len(ids))))
+    for layer in range(network.architecture.layers):
+        projected, heads = parts["query_key_value"][layer] @ normed(stream).T, []
+        by_head = projected.reshape(3, network.architecture.heads, -1, len(ids))
+        for queries, keys, values, bias in zip(*by_head, parts["distance_bias"][layer]):
+            scores = queries.T @ keys / np.sqrt(len(keys)) + bias[distances]
+            heads.append(softmax(np.where(distances < 0, -np.inf, scores), axis=1) @ values.T)
+        stream += np.hstack(heads) @ parts["merge"][layer].T
+        stream += np.maximum(normed(stream) @ parts["expand"][layer].T, 0) @ parts["contract"][layer].T
+    return softmax(normed(stream) @ parts["output"].T, axis=1)
+
+
+@pytest.fixture
+def deep_network() -> Network:
+    """Two layers with random weights throughout, and classes of one to seven subwords."""
+    architecture = Architecture(width=5, window=7, overlap=2, layers=2, heads=3)
+    deep = Network(architecture, np.arange(12) ** 2, np.repeat(np.arange(3), [7, 4, 1]))
+    deep.weights = np.random.default_rng(3).normal(0, 0.5, len(deep.weights))
+    return deep
+
+
+@pytest.mark.parametrize("first", [0, 2])
+def test_the_network_is_a_whole_transformer(deep_network, first):
+    ids = np.random.default_rng(4).integers(12, size=7)
+    windows, targets = np.meshgrid(ids, np.arange(12), indexing="ij")
+    by_class = np.exp(deep_network.log_probabilities(windows, targets, first)) @ np.eye(3)[deep_network.class_of]
+    assert by_class == pytest.approx(_plain_class_probabilities(deep_network, ids)[first:], abs=1e-9)
+
+
+def test_gradients_reach_through_every_layer_and_fork(deep_network, monkeypatch):
+    test_gradients_match_finite_differences(deep_network, monkeypatch)
+
+
+@pytest.mark.parametrize("class_of", [np.zeros(8, int), np.arange(8)], ids=["one class", "a class each"])
+def test_context_chooses_the_subword_and_not_only_its_class(class_of):
+    cycle = np.append(np.tile(np.arange(7), 500), 7)
+    network = Network(Architecture(), np.bincount(cycle), class_of)
+    network.train(np.tile(cycle, 10), len(cycle) * np.arange(11), rate=0.05, seed=0)
+    backwards = np.append(cycle[-2::-1], 7)
+    seen, unseen = network.score(np.concatenate([cycle, backwards]), len(cycle) * np.arange(3)) / len(cycle)
+    assert seen > log10(0.9) and unseen < log10(0.05)
+
+
 def test_overlapping_windows_score_each_subword_once(network):
     rng = np.random.default_rng(2)
     texts = [[*rng.integers(11, size=length), network.end_id] for length in (0, 1, 6, 7, 11, 12, 40)]
