@@ -2,7 +2,7 @@
 
 import json
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from contextlib import suppress
 from decimal import Decimal
 from json.encoder import encode_basestring
@@ -23,7 +23,7 @@ _LONGEST_INTEGER = 100
 _COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), check_circular=False)
 _INDENTED = json.JSONEncoder(indent=4, check_circular=False)
 
-# Results take many times more memory as Python objects than in Arrow, so a batch is converted in slices.
+# Results take many times more memory than their documents, so they are made and sent back a slice at a time.
 _SLICE_ROWS = 100
 
 
@@ -131,9 +131,11 @@ def per_document(function: Callable, result_type: str, text: Column | str, *argu
         except UnicodeEncodeError:
             return pa.array(escape_surrogates(results), arrow_type)
 
-    def on_batch(*columns: pa.Array) -> pa.Array:
-        starts = range(0, max(len(columns[0]), 1), _SLICE_ROWS)
-        return pa.concat_arrays([on_slice([it.slice(start, _SLICE_ROWS) for it in columns]) for start in starts])
+    def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for start in range(0, len(batch), _SLICE_ROWS):
+                yield on_slice(batch.slice(start, _SLICE_ROWS).flatten())
 
-    on_batch.__name__ = function.__name__
-    return F.arrow_udf(on_batch, spark_type)(F.try_validate_utf8(text), *arguments)
+    on_batches.__name__ = function.__name__
+    inputs = (it.alias(f"c{place}") for place, it in enumerate([F.try_validate_utf8(text), *arguments]))
+    return F.arrow_udf(on_batches, spark_type)(F.struct(*inputs))

@@ -16,14 +16,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from logweir.llm.arrays import chunks_by_size, list_lengths
+from logweir.operators.rows import limit_arrow_batches
 
 # Working arrays take tens of bytes per byte of text, so Spark's batches are cut into slices of about this size.
 _SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
 
-# Spark's default lets each task hold batches of 64 MB outside the heap, in the JVM and again in Python.
-_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
-
 
 def text_of(column: str = "text") -> Column:
     """A text column as the operators read it: null is empty, and bytes that are not UTF-8 become U+FFFD."""
@@ -64,8 +62,7 @@ def map_rows(
     ``compute`` gets one Arrow array per input, sliced by the size of the first, and returns one array or list per
     column of ``schema``. Nothing is shuffled. A session that sets no size for Arrow batches is given a small one.
     """
-    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
-        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    limit_arrow_batches(rows)
     added, types = StructType.fromDDL(schema), arrow_schema(schema).types
     kept = [name for name in keep if name.lower() not in map(str.lower, added.names)]
     narrow = rows.select(*(it.alias(f"c{place}") for place, it in enumerate([*map(quoted, kept), *inputs])))

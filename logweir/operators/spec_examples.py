@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from logweir.functions import examples
 from logweir.functions.examples import EXAMPLE_KEYWORDS, example_json, node_examples, schema_error
 from logweir.functions.json_walk import COMPONENT_PREFIX, Search, cut_at_nodes, expand_schema
-from logweir.operators.rows import having, shuffle_partitions, with_evaluated
+from logweir.operators.rows import having, limit_arrow_batches, shuffle_partitions, with_evaluated
 from logweir.operators.spec_structure import (
     PARAMETER_SCHEMAS,
     PATHS,
@@ -170,6 +170,7 @@ def annotate(specs: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     document passes through unchanged, with its ``error``. Python parses a document once, and returns it cut where
     the examples go; built-in functions make these and splice them in.
     """
+    limit_arrow_batches(specs)
     search = Search(PARAMETER_SCHEMAS, node_members=EXAMPLE_KEYWORDS | {"old_example": "example"})
     cut = with_evaluated(specs, "cut", cut_at_nodes("spec_json", "example", search, paths=PATHS))
     found = {
