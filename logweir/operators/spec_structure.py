@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.json_text import unquote
 from logweir.functions.json_walk import Search, search_json
-from logweir.operators.rows import with_evaluated
+from logweir.operators.rows import limit_arrow_batches, with_evaluated
 
 PARAMETER_SCHEMAS = ("paths/*/parameters/#/schema", "paths/*/*-parameters/parameters/#/schema")
 PATHS = Search(("paths",))
@@ -23,6 +23,7 @@ def with_searches(specs: DataFrame, **searches: Search) -> DataFrame:
 
     A document is *readable* if it is a JSON object whose ``paths`` is an object.
     """
+    limit_arrow_batches(specs)
     found = search_json("spec_json", paths=PATHS, **searches)
     columns = {
         "is_json": F.col("_found").isNotNull(),

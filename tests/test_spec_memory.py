@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions import json_batches
-from logweir.operators import spec_examples
+from logweir.operators import example_requests, spec_examples
 from tests.builders import document, specs
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -19,6 +19,7 @@ WIDE = {"type": "object", "properties": {"k" * 5_000: {"type": "boolean"}, "next
 # Each operator with its number of rows per document.
 OPERATORS = {
     spec_examples.annotate: 1,
+    example_requests.example_requests: 1,
 }
 
 
