@@ -20,6 +20,7 @@ WIDE = {"type": "object", "properties": {"k" * 5_000: {"type": "boolean"}, "next
 OPERATORS = {
     spec_examples.annotate: 1,
     example_requests.example_requests: 1,
+    spec_examples.resolved_ref_examples: 1,
 }
 
 
