@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.functions import json_batches
-from logweir.operators import example_requests, spec_examples
+from logweir.operators import example_requests, spec_examples, spec_structure
 from tests.builders import document, specs
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -21,6 +21,7 @@ OPERATORS = {
     spec_examples.annotate: 1,
     example_requests.example_requests: 1,
     spec_examples.resolved_ref_examples: 1,
+    spec_structure.schema_nodes: 3,
 }
 
 
