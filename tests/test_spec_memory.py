@@ -22,6 +22,7 @@ OPERATORS = {
     example_requests.example_requests: 1,
     spec_examples.resolved_ref_examples: 1,
     spec_structure.schema_nodes: 3,
+    spec_examples.typed_node_examples: 2,
 }
 
 
