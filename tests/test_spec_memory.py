@@ -23,6 +23,7 @@ OPERATORS = {
     spec_examples.resolved_ref_examples: 1,
     spec_structure.schema_nodes: 3,
     spec_examples.typed_node_examples: 2,
+    spec_examples.body_examples: 1,
 }
 
 
