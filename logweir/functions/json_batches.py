@@ -1,8 +1,9 @@
 """Calling a small Python function on each JSON document of a column, without changing any value on the way."""
 
 import json
+import pickle
 import sys
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from decimal import Decimal
 from json.encoder import encode_basestring
@@ -23,8 +24,8 @@ _LONGEST_INTEGER = 100
 _COMPACT = json.JSONEncoder(ensure_ascii=False, separators=(",", ":"), check_circular=False)
 _INDENTED = json.JSONEncoder(indent=4, check_circular=False)
 
-# Results take many times more memory than their documents, so they are made and sent back a slice at a time.
-_SLICE_ROWS = 100
+# Even a short document can have a large result, so results are sent back as soon as they add up to this size.
+_SLICE_BYTES = 256 << 10
 
 
 def _refuse(constant: str) -> None:
@@ -112,6 +113,19 @@ def escape_surrogates(value: Any) -> Any:
     return value.encode(errors="backslashreplace").decode() if isinstance(value, str) else value
 
 
+def _slices(results: Iterable) -> Iterator[list]:
+    """All results in order, in lists that end on reaching ``_SLICE_BYTES``. Pickling is a quick way to weigh one."""
+    held, size = [], 0
+    for result in results:
+        held.append(result)
+        size += len(pickle.dumps(result))
+        if size >= _SLICE_BYTES:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def per_document(function: Callable, result_type: str, text: Column | str, *arguments: Column) -> Column:
     """Call ``function`` on each parsed text, in Arrow batches. Text that is not strict JSON gives null."""
     spark_type = DataType.fromDDL(result_type)
@@ -124,8 +138,7 @@ def per_document(function: Callable, result_type: str, text: Column | str, *argu
             return None
         return function(document, *rest)
 
-    def on_slice(columns: list[pa.Array]) -> pa.Array:
-        results = [on_row(*row) for row in zip(*(column.to_pylist() for column in columns))]
+    def to_arrow(results: list) -> pa.Array:
         try:
             return pa.array(results, arrow_type)
         except UnicodeEncodeError:
@@ -133,8 +146,8 @@ def per_document(function: Callable, result_type: str, text: Column | str, *argu
 
     def on_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for start in range(0, len(batch), _SLICE_ROWS):
-                yield on_slice(batch.slice(start, _SLICE_ROWS).flatten())
+            results = (on_row(*(value.as_py() for value in row)) for row in zip(*batch.flatten()))
+            yield from map(to_arrow, _slices(results))
 
     on_batches.__name__ = function.__name__
     inputs = (it.alias(f"c{place}") for place, it in enumerate([F.try_validate_utf8(text), *arguments]))

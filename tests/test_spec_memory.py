@@ -1,6 +1,7 @@
 """Python workers hold a bounded part of a table of API documents, however many rows a task has."""
 
 import json
+import sys
 
 import pyarrow as pa
 import pytest
@@ -13,6 +14,9 @@ from tests.builders import document, specs
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 DOCUMENTS = 2_000
 
+# A schema of 1,000 nodes takes about 5,000 Python objects, so a worker may hold only a few of these copies.
+COPIES, MOST_OBJECTS = 100, 50_000
+
 # Made up for the tests: a long key makes the result of each document large.
 WIDE = {"type": "object", "properties": {"k" * 5_000: {"type": "boolean"}, "next": {"$ref": "#/components/schemas/A"}}}
 
@@ -62,3 +66,46 @@ def test_two_functions_of_one_document_can_stand_side_by_side(spark):
     sizes, totals = (json_batches.per_document(function, "int", "text") for function in (len, sum))
     lists = spark.range(250, numPartitions=1).select(F.format_string("[%d, 1]", "id").alias("text"))
     assert lists.select(sizes, totals).collect() == [(2, number + 1) for number in range(250)]
+
+
+def wide_object(member: dict, width: int) -> dict:
+    return {"type": "object", "properties": {f"p{number}": member for number in range(width)}}
+
+
+def wide_example(member: str, width: int) -> str:
+    return "{" + ",".join(f'"p{number}":{member}' for number in range(width)) + "}"
+
+
+@pytest.fixture
+def run_on_copies(spark, tmp_path, monkeypatch):
+    """Runs an operator on copies of a document in one task.
+
+    Gives the count of each distinct row of the chosen columns, and the most Python objects that a worker gained.
+    """
+    session, load, readings = spark.newSession(), json_batches.load, tmp_path / "readings"
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    at_start = {}
+
+    def watched_load(text):
+        # Arrow's first conversion imports further modules, whose objects must not count.
+        pa.array([])
+        held = sys.getallocatedblocks()
+        with readings.open("a") as lines:
+            lines.write(f"{held - at_start.setdefault('held', held)}\n")
+        return load(text)
+
+    def run(operator, source, *columns):
+        ids = session.range(COPIES, numPartitions=1).toDF("spec_id")
+        rows = operator(ids.withColumn("spec_json", F.lit(json.dumps(source)))).groupBy(*columns).count().collect()
+        return {row[:-1]: row[-1] for row in rows}, max(map(int, readings.read_text().split()))
+
+    monkeypatch.setattr(json_batches, "load", watched_load)
+    return run
+
+
+def test_short_documents_with_large_expansions_do_not_pile_up(run_on_copies):
+    inner = {"Row": wide_object({"type": "boolean"}, 30)}
+    source = document(wide_object({"$ref": "#/components/schemas/Row"}, 30), components={"schemas": inner})
+    counts, gained = run_on_copies(spec_examples.resolved_ref_examples, source, "error", "example_json")
+    assert counts == {(None, wide_example(wide_example("true", 30), 30)): COPIES}
+    assert gained < MOST_OBJECTS
