@@ -109,3 +109,10 @@ def test_short_documents_with_large_expansions_do_not_pile_up(run_on_copies):
     counts, gained = run_on_copies(spec_examples.resolved_ref_examples, source, "error", "example_json")
     assert counts == {(None, wide_example(wide_example("true", 30), 30)): COPIES}
     assert gained < MOST_OBJECTS
+
+
+def test_the_nodes_of_wide_schemas_do_not_pile_up(run_on_copies):
+    source = document(wide_object({"type": "string"}, 1_000))
+    counts, gained = run_on_copies(spec_structure.schema_nodes, source, "depth", "child_index", "schema_type")
+    assert counts == {(0, 0, "object"): COPIES} | {(1, number, "string"): COPIES for number in range(1_000)}
+    assert gained < MOST_OBJECTS
