@@ -116,3 +116,10 @@ def test_the_nodes_of_wide_schemas_do_not_pile_up(run_on_copies):
     counts, gained = run_on_copies(spec_structure.schema_nodes, source, "depth", "child_index", "schema_type")
     assert counts == {(0, 0, "object"): COPIES} | {(1, number, "string"): COPIES for number in range(1_000)}
     assert gained < MOST_OBJECTS
+
+
+def test_the_constant_examples_of_many_parameters_do_not_pile_up(run_on_copies):
+    source = document(*[{"type": "number"}, {"type": "boolean"}] * 150)
+    counts, gained = run_on_copies(spec_examples.typed_node_examples, source, "schema_type", "example_json")
+    assert counts == {("number", "0.198"): 150 * COPIES, ("boolean", "true"): 150 * COPIES}
+    assert gained < MOST_OBJECTS
