@@ -123,3 +123,13 @@ def test_the_constant_examples_of_many_parameters_do_not_pile_up(run_on_copies):
     counts, gained = run_on_copies(spec_examples.typed_node_examples, source, "schema_type", "example_json")
     assert counts == {("number", "0.198"): 150 * COPIES, ("boolean", "true"): 150 * COPIES}
     assert gained < MOST_OBJECTS
+
+
+def test_the_examples_of_wide_bodies_do_not_pile_up(run_on_copies):
+    schema = wide_object({"type": "boolean"}, 300)
+    body = {"content": {"application/json": {"schema": schema}}}
+    operation = {"requestBody": body, "responses": {"200": body}}
+    source = {"paths": {"/things": {"post": operation}}, "components": {"schemas": {"Thing": schema}}}
+    counts, gained = run_on_copies(spec_examples.body_examples, source, "section", "example_json")
+    assert counts == {(section, wide_example("true", 300)): COPIES for section in ("request", "response", "component")}
+    assert gained < MOST_OBJECTS
