@@ -2,7 +2,7 @@
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -49,7 +49,9 @@ def _with_robot_probability(clients: DataFrame, training: DataFrame) -> DataFram
             return clients.withColumn("bot_score", F.lit((robots + 1) / (robots + people + 3)))
         learner = LogisticRegression(regParam=0.01, tol=1e-4, maxIter=100)
         model = learner.fit(examples.withColumn("label", F.col("is_bot").cast("double")))
-    return model.transform(clients).withColumn("bot_score", vector_to_array(F.col("probability"))[1])
+    # ``transform`` would send the model to tasks along with its session, which fails once that has observed metrics.
+    terms = (F.col("numbers")[place] * weight for place, weight in enumerate(model.coefficients.toArray().tolist()))
+    return clients.withColumn("bot_score", 1 / (1 + F.exp(-(sum(terms) + model.intercept))))
 
 
 def classify_robots(logs: DataFrame, labels: DataFrame, held_out_endings: str = "012") -> DataFrame:

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from logweir.operators.anomalies import anomaly_scores
@@ -49,6 +50,14 @@ def test_without_both_kinds_of_label_every_address_scores_alike(spark, labels):
     assert 0 < score < 1
 
 
+def test_robots_are_scored_in_a_session_that_has_observed_metrics(spark):
+    session = spark.newSession()
+    session.range(1).observe(Observation(), F.count("*")).collect()
+    requests = logs(session, [request(remote_addr="a", request_url="/robots.txt"), request(remote_addr="b")])
+    scored = classify_robots(requests, frame(session, [("a", True), ("b", False)], BOT_LABELS))
+    assert_rows(scored.select("remote_addr", "predicted_bot"), [("a", True), ("b", False)])
+
+
 def test_clusters_are_tight_and_settled(spark, data_dir):
     by_address = defaultdict(list)
     for row in stored_records(data_dir, "access_logs"):
