@@ -8,7 +8,7 @@ from logweir.jobs.log_loads import load_parsed
 from logweir.jobs.log_store import LogStore
 from logweir.operators.error_matching import FAILURE_COLUMNS, failures_and_matches
 from logweir.operators.log_parsing import parse_access_lines, unwrap
-from logweir.operators.rows import having
+from logweir.operators.rows import having, with_evaluated
 from logweir.schemas import LINE_PLACE, LOG_LINES, LONG, STRING, TIMESTAMP, schema_of
 from logweir.sources.keyed_tables import KeyedTable
 from logweir.sources.log_files import ACCESS_FOLDER, lines_of
@@ -44,15 +44,18 @@ def stream_distinct_entries(
 
     An entry is its id together with its payload, and the state holds only a SHA-256 of the two. Lines without an
     id are all kept, and need no state. Copies are dropped first among the lines that one task reads and only then
-    among all, so that a flood of one entry does not meet in one task.
+    among all, so that a flood of one entry does not meet in one task. Lines with and without an id part only
+    after the first shuffle, which both kinds share, so that each file is read and parsed once.
     """
     table = entry_table(spark, destination).create_if_absent()
     lines = lines_of(bucket, watch_bucket(spark, bucket, ACCESS_FOLDER, schedule))
     entries = having(unwrap(lines, with_insert_id=True), "payload").select(_ENTRIES.names)
     digest = F.unhex(F.sha2(F.concat_ws(":", F.octet_length("insert_id"), *_ENTRIES.names), 256))
-    named = having(entries, "insert_id").withColumns({"digest": digest, "reader": F.spark_partition_id()})
-    firsts = named.dropDuplicates(["digest", "reader"]).dropDuplicates(["digest"]).select(_ENTRIES.names)
-    kept = firsts.union(entries.where(F.col("insert_id").isNull()))
+    dealt = entries.withColumns({"digest": digest, "reader": F.spark_partition_id()}).repartition("digest", "reader")
+    # A filter on insert_id itself would be pushed below the shuffle, and each branch would read the files again.
+    dealt = with_evaluated(dealt, "has_id", F.col("insert_id").isNotNull())
+    firsts = dealt.where("has_id").dropDuplicates(["digest", "reader"]).dropDuplicates(["digest"])
+    kept = firsts.select(_ENTRIES.names).union(dealt.where("NOT has_id").select(_ENTRIES.names))
     return start(kept, "append", table.append_once, schedule, source_can_end=False)
 
 

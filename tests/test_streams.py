@@ -2,7 +2,9 @@
 
 import os
 import time
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
+from io import StringIO
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -58,6 +60,15 @@ class Feed:
             self.run()
         self.run()
 
+    def plan_of_step(self, content):
+        """The plan by which the stream took in the content."""
+        self.deliver(content)
+        query = self.start(Schedule(str(self.folder / "checkpoint"), interval=None))
+        query.awaitTermination()
+        with redirect_stdout(StringIO()) as printed:
+            query.explain()
+        return printed.getvalue()
+
 
 def test_each_batch_appends_one_cumulative_snapshot(spark, tmp_path):
     feed = Feed(spark, tmp_path, stream_snapshots, EVENTS)
@@ -176,6 +187,19 @@ def test_only_redelivered_entries_are_dropped(spark, tmp_path):
     assert_rows(raw_logs.entry_table(spark, feed.destination).read(), expected)
 
 
+def test_entries_with_and_without_an_id_come_from_one_read_of_the_files(spark, tmp_path):
+    feed = Feed(spark, tmp_path, raw_logs.stream_distinct_entries)
+    named = [envelope("x", insertId="1"), envelope("x", insertId=""), envelope("", insertId="1")]
+    nameless = [envelope("x"), envelope("x", insertId=None), envelope("1:1:x"), envelope("")]
+    text = "\n".join([*named, *nameless, envelope(None, insertId="2"), "", "{"] * 2)
+    for name in "stdout/a", "stdout/b":
+        plan = feed.plan_of_step({name: text})
+        assert plan.count("MapInArrow") == plan.count("from_json(StructField(items") == 1
+        assert plan.count("- Exchange") == 3
+    expected = [("1", "x"), ("", "x"), ("1", ""), *[(None, "x"), (None, "x"), (None, "1:1:x"), (None, "")] * 4]
+    assert_rows(raw_logs.entry_table(spark, feed.destination).read(), expected)
+
+
 def test_a_bucket_streams_into_a_table_of_numbered_lines(spark, tmp_path):
     feed = Feed(spark, tmp_path, raw_logs.stream_lines)
     feed.step({"stdout/a": "one\n\nthree\n"})
