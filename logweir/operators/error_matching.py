@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.requests import is_server_error
 from logweir.functions.times import slot_of
 from logweir.operators.log_parsing import accepted, parse_error_lines, valid_requests
+from logweir.operators.rows import having
 from logweir.operators.sequences import with_time_blocks
 from logweir.sources.log_files import ERROR_FOLDER, is_under
 
@@ -32,10 +33,13 @@ def failures_and_matches(lines: DataFrame, lead_seconds: int = 5, salts: int = 1
     An error matches if it names the same client and request at most ``lead_seconds`` earlier. The join key
     includes a short block of time, so a client that fails all day meets only the errors of the moment. A
     stream cannot measure which keys are hot, so all failures are dealt to ``salts`` parts and errors go to each.
+    Both kinds of row take their failures from the join's shuffle, so the access log is scanned and parsed once.
     """
     block_seconds = 2 * lead_seconds + 1
     failures = _failures(lines).withColumn("block", slot_of("time_local", block_seconds))
     failures = failures.withColumn("salt", F.pmod(F.hash("file_path", "line_no"), F.lit(salts)))
+    # No failure lacks these. The join would add the test to its own branch only, which then could not be shared.
+    failures = having(failures, "time_local", *_REQUEST).repartition(*_REQUEST)
     errors = accepted(parse_error_lines(lines.where(is_under(ERROR_FOLDER))))
     errors = (
         with_time_blocks(errors, "logged_at", block_seconds, lead_seconds)
@@ -45,6 +49,6 @@ def failures_and_matches(lines: DataFrame, lead_seconds: int = 5, salts: int = 1
     )
     lead = F.unix_seconds("time_local") - F.unix_seconds("logged_at")
     matches = failures.join(errors, _REQUEST).where(lead.between(0, lead_seconds))
-    return matches.select(*FAILURE_COLUMNS, "error_file", "error_line", "message").unionByName(
-        failures.select(*FAILURE_COLUMNS), allowMissingColumns=True
-    )
+    pairs = matches.select(*FAILURE_COLUMNS, "error_file", "error_line", "message")
+    # Unless it names its columns anew, a union's first branch gets a scan plan of its own on a stream.
+    return pairs.toDF(*pairs.columns).unionByName(failures.select(*FAILURE_COLUMNS), allowMissingColumns=True)
