Shuffle the rows once in access_log_compaction

Symptom: Compaction shuffled every row twice, once to fold copies and again to divide the table by day.
Evidence: On 0.02 GB it wrote and read 156 MB of shuffle, 79 MB for the folding and 77 MB for the days, and combining before the first shuffle only cut 900,000 rows to 886,924.
Fix: A scan of the times alone sizes the days, one shuffle deals each day to its own partitions, and the sort for the files folds the copies; days with a crowded instant are still folded first, so a flood of one request does not meet in one task.
Effect: at 1 GB of input CPU 380 -> 426 s, shuffle 1.69 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.47 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 235 -> 50 MB; at 6 GB of input CPU 1240 -> 1243 s, shuffle 10.21 -> 5.04 GB, spill 0.00 -> 0.00 GB, read 2.57 -> 4.03 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 738 -> 671 MB; with hot keys, at 1 GB of input CPU 394 -> 401 s, shuffle 1.69 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.46 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 235 -> 50 MB.

@@ -17,9 +17,9 @@ _CLIENT_SKETCHES = schema_of(log_day=DATE, requests=LONG, clients=BINARY)
 def compact(logs: DataFrame, output: str) -> DataFrame:
     """Rewrite the requests by day, identical ones folded into one row with ``copies``. Returns the new table.
 
-    Rebalancing splits a large day over many files and gathers a small one into one; each is sorted by time.
+    Folding splits a large day over many files and gathers a small one into one; each is sorted by time.
     """
-    by_day = fold_copies(logs).hint("rebalance", "log_day").sortWithinPartitions("log_day", "time_local")
+    by_day = fold_copies(logs).sortWithinPartitions("log_day", "time_local")
     return write_new_table(by_day, output, partition_by=["log_day"])
 
 

@@ -1,11 +1,15 @@
 """Upkeep and export of the typed log table."""
 
-from pyspark.sql import DataFrame
+from itertools import accumulate
+from math import ceil
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.requests import escape_apostrophes, ipv4_network, is_given, keyed_token
-from logweir.functions.times import utc_day
+from logweir.functions.times import DAY, slot_of, utc_day
 from logweir.functions.urls import url_path
+from logweir.operators.rows import shuffle_partitions
 from logweir.operators.sequences import with_range
 from logweir.schemas import ACCESS_LOGS
 
@@ -14,11 +18,47 @@ ESCAPED_FIELDS = ("http_method", "request_url", "http_protocol", "http_user_agen
 
 _COPIES_PER_TASK = 1_000_000
 
+# Days are cut into parts of one shuffle partition's share of the rows, within these bounds.
+_LEAST_PART_ROWS, _MOST_PART_ROWS = 100_000, 1_000_000
+
+
+def _deal_by_day(rows: DataFrame, day: Column, parts: dict[int, int]) -> DataFrame:
+    """Give each day as many partitions of its own as ``parts`` says. Identical requests get the same ``_part``."""
+
+    def of_day(values: dict[int, int]) -> Column:
+        return F.create_map(*(F.lit(it) for pair in values.items() for it in pair)).cast("map<bigint,int>")[day]
+
+    firsts = dict(zip(parts, accumulate(parts.values(), initial=0)))
+    part = of_day(firsts) + F.pmod(F.hash(*ACCESS_LOGS.names), of_day(parts))
+    return rows.withColumn("_part", part).repartitionById(max(sum(parts.values()), 1), "_part")
+
 
 def fold_copies(logs: DataFrame) -> DataFrame:
-    """One row per distinct request, with its ``log_day`` and the number of ``copies`` it stands for."""
-    distinct = logs.groupBy(ACCESS_LOGS.names).agg(F.count("*").alias("copies"))
-    return distinct.select(*ACCESS_LOGS.names, utc_day("time_local").alias("log_day"), "copies")
+    """One row per distinct request, with its ``log_day`` and the number of ``copies`` it stands for.
+
+    Copies share their day, so one shuffle both brings them together and divides the rows by day, and one sort both
+    folds them and orders them by time. A first look at the times alone tells how many partitions each day needs.
+    A day with a crowded instant is folded beforehand, so that a flood of one request does not meet in one task.
+    """
+    names = ACCESS_LOGS.names
+    day = F.zeroifnull(slot_of("time_local", DAY))  # Rows without a time are dealt with those of day 0.
+    instants = logs.groupBy("time_local").count()
+    days = instants.groupBy(day.alias("day")).agg(F.sum("count").alias("rows"), F.max("count").alias("peak")).collect()
+    share = sum(it.rows for it in days) // shuffle_partitions(logs)
+    part_rows = min(max(share, _LEAST_PART_ROWS), _MOST_PART_ROWS)
+
+    is_crowded = day.isin([it.day for it in days if it.peak > part_rows / 10])
+    crowded = logs.where(is_crowded).groupBy(names).agg(F.count("*").alias("copies"))
+    counted = crowded.unionByName(logs.where(~is_crowded).select(*names, F.lit(1).alias("copies")))
+    dealt = _deal_by_day(counted, day, {it.day: ceil(it.rows / part_rows) for it in days})
+
+    others = [name for name in names if name != "time_local"]
+    copies = Window.partitionBy("log_day", "time_local", *others, "_part").orderBy("copies")
+    total = F.sum("copies").over(copies.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    numbered = dealt.withColumn("log_day", utc_day("time_local")).withColumns(
+        {"_nth": F.row_number().over(copies), "_total": total}
+    )
+    return numbered.where("_nth = 1").select(*names, "log_day", F.col("_total").alias("copies"))
 
 
 def count_overlap(source: DataFrame, target: DataFrame) -> DataFrame:
